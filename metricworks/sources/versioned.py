@@ -1,0 +1,124 @@
+"""Parquet tables that change in one step and never lose files.
+
+A write puts its rows in a new folder under ``data/`` and then records, in ``_versions/``, which
+folders now make up the table. A job that stops halfway leaves the previous version in force, a
+reader keeps the version it opened, and a job may read the table that it is replacing. Each table
+takes one writer at a time.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterable
+from typing import Any
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from metricworks.functions.columns import ColumnOrName, as_column
+from metricworks.sources.constants import constant_table
+from metricworks.sources.storage import Folder, JsonLog
+
+_PART_COLUMN = "table_part"
+
+
+class VersionedTable:
+    """A table of named parts, with properties that are committed together with its rows.
+
+    Keyword arguments of the writing methods become properties. Jobs use them to record which
+    loads or batches the rows already include.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.location = location.rstrip("/")
+        self._log = JsonLog(spark, f"{self.location}/_versions")
+        self.version = self._log.last_number()
+        self._current = self._log.read(self.version) if self.version else {}
+
+    def exists(self) -> bool:
+        """Whether any version has been committed."""
+        return self.version > 0
+
+    @property
+    def properties(self) -> dict[str, Any]:
+        """The properties of the current version."""
+        return self._current.get("properties", {})
+
+    @property
+    def parts(self) -> dict[str, str]:
+        """The folder of each current part, relative to the table's location."""
+        return self._current.get("parts", {})
+
+    def read(self, parts: Iterable[object] | None = None) -> DataFrame:
+        """The current rows, or only those in the given parts, such as a list of months."""
+        if not self.exists():
+            raise FileNotFoundError(f"no table has been published at {self.location}")
+        wanted = self.parts.keys() if parts is None else self.parts.keys() & set(map(str, parts))
+        folders = [f"{self.location}/{self.parts[name]}" for name in sorted(wanted)]
+        schema = StructType.fromJson(self._current["schema"])
+        if not folders:
+            return constant_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def create_if_absent(self, ddl: str, **properties: Any) -> VersionedTable:
+        """Start the table empty, with the given columns, unless it exists. Returns the table."""
+        if not self.exists():
+            self._commit(StructType.fromDDL(ddl), {}, properties)
+        return self
+
+    def replace(
+        self, df: DataFrame, partition_by: ColumnOrName | None = None, **properties: Any
+    ) -> None:
+        """Make ``df`` the whole table, with one part per value of ``partition_by`` if given."""
+        if partition_by is None:
+            self._commit(df.schema, {"all": self._write(df)}, properties)
+        else:
+            self._commit(df.schema, self._write_partitions(df, partition_by), properties)
+
+    def replace_partitions(
+        self, df: DataFrame, partition_by: ColumnOrName, **properties: Any
+    ) -> None:
+        """Replace the parts for which ``df`` has rows, and leave the others' files as they are."""
+        self._commit(df.schema, self.parts | self._write_partitions(df, partition_by), properties)
+
+    def put(self, part: str, df: DataFrame, **properties: Any) -> None:
+        """Store ``df`` as one part. Putting the same part again replaces it."""
+        self._commit(df.schema, self.parts | {part: self._write(df)}, properties)
+
+    def superseded_folders(self) -> list[str]:
+        """Data folders that the current version does not use, for a retention policy to expire."""
+        in_use = {folder.split("/")[1] for folder in self.parts.values()}
+        names = Folder(self.spark, f"{self.location}/data").names()
+        return [f"{self.location}/data/{name}" for name in names if name not in in_use]
+
+    def _new_folder(self) -> str:
+        return f"data/{self.version + 1:08d}-{uuid.uuid4().hex}"
+
+    def _write(self, df: DataFrame) -> str:
+        folder = self._new_folder()
+        df.write.parquet(f"{self.location}/{folder}")
+        return folder
+
+    def _write_partitions(self, df: DataFrame, partition_by: ColumnOrName) -> dict[str, str]:
+        folder = self._new_folder()
+        labelled = df.withColumn(_PART_COLUMN, as_column(partition_by))
+        labelled.write.partitionBy(_PART_COLUMN).parquet(f"{self.location}/{folder}")
+        prefix = f"{_PART_COLUMN}="
+        return {
+            unquote(name.removeprefix(prefix)): f"{folder}/{name}"
+            for name in Folder(self.spark, f"{self.location}/{folder}").names()
+            if name.startswith(prefix)
+        }
+
+    def _commit(
+        self, schema: StructType, parts: dict[str, str], properties: dict[str, Any]
+    ) -> None:
+        entry = {
+            "parts": parts,
+            "properties": self.properties | properties,
+            "schema": schema.jsonValue(),
+        }
+        self._log.write(self.version + 1, entry)
+        self.version, self._current = self.version + 1, entry
