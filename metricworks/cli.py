@@ -17,6 +17,7 @@ from metricworks.sources.outputs import JobOutput
 _ROWS_SHOWN = 50
 _OPTION_TYPES: dict[Any, dict[str, Any]] = {
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},

@@ -1,7 +1,7 @@
-"""P-values of normal and Student statistics.
+"""P-values of normal, Student and chi-square statistics.
 
-Spark SQL has no error or beta function, so these call the Commons Math classes that ship with
-Spark. Reflection is slow per row: apply them to aggregated rows.
+Spark SQL has no error, beta or gamma function, so these call the Commons Math classes that ship
+with Spark. Reflection is slow per row: apply them to aggregated rows.
 """
 
 from __future__ import annotations
@@ -41,6 +41,11 @@ def student_tail(t: Column, freedom: Column) -> Column:
     )
 
 
+def chi_square_tail(statistic: Column, freedom: Column) -> Column:
+    """The probability that a chi-square variable with these degrees of freedom is larger."""
+    return _special_function("Gamma", "regularizedGammaQ", freedom / 2, statistic / 2)
+
+
 def normal_p_value(z: ColumnOrName, alternative: Alternative) -> Column:
     """The p-value of a z statistic; null for a null statistic."""
     return _p_value(normal_tail, as_column(z), alternative)

@@ -10,8 +10,11 @@ from pyspark.sql import types as T
 
 from metricworks.functions.columns import ColumnOrName, as_column
 
-# The look-behind tries each run of white space once, which keeps long texts linear.
-_OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+# The characters that have Unicode's White_Space property.
+_WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 _PLAIN_NUMBER = r"\A-?\d++(\.\d++)?\z"
 _DECIMAL_NUMBER = r"\A\s*+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*+\z"
 _ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -20,7 +23,7 @@ _ISO_TIME = r"\d\d:\d\d(:\d\d(\.\d++)?)?"
 
 def strip_space(text: ColumnOrName) -> Column:
     """Remove Unicode white space from both ends; ``trim`` leaves tabs and no-break spaces."""
-    return F.regexp_replace(text, _OUTER_SPACE, "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def normalize_text(text: ColumnOrName) -> Column:

@@ -42,12 +42,14 @@ SUBJECTS = {
         demand.ticket_weekly_cycle,
         leaders.ticket_region_leaderboard,
         leaders.ticket_partner_leaderboard,
+        devices.ticket_device_overlap,
         devices.ticket_device_audience_mix,
         devices.ticket_buyer_box_stats,
         devices.ticket_device_test,
     ),
     "conversion experiments": (
         events.zipped_events_ingest,
+        events.event_type_overview,
         events.experiment_events_clean,
         events.events_per_user_distribution,
         events.missing_details_by_event,
@@ -55,9 +57,12 @@ SUBJECTS = {
         enrolment.experiment_contaminated_users,
         enrolment.experiment_audience_overlap,
         enrolment.experiment_arm_balance,
+        enrolment.experiment_sample_ratio_check,
         enrolment.experiment_enrolment_periods,
         conversion_readout.attribution_window_events,
+        conversion_readout.conversion_experiment_plan,
         conversion_readout.conversion_experiment_readout,
+        conversion_readout.conversion_funnel_by_arm,
         conversion_readout.conversion_tests_by_segment,
         conversion_readout.conversion_adjusted_effect,
     ),
@@ -67,6 +72,8 @@ SUBJECTS = {
         planning.session_daily_success,
         planning.session_experiment_plan,
         planning.sample_size_grid,
+        validity.repeated_sessions,
+        validity.session_false_alarm_rate,
         validity.session_first_day_check,
         validity.session_covariate_balance,
         session_readout.session_experiment_readout,
@@ -88,11 +95,13 @@ SUBJECTS = {
     ),
     "start-ups": (
         companies.startup_companies_split,
+        companies.startup_funding_rounds,
         funding.startup_round_size_by_year,
         funding.startup_funding_profile,
         funding.startup_status_rounds,
         funding.startup_category_prices,
         funding.startup_token_deal_outliers,
+        people.startup_headcount_quantiles,
         people.startup_education_gaps,
         people.startup_username_key_check,
     ),
@@ -130,6 +139,7 @@ SUBJECTS = {
         loads.monthly_bills_upsert,
         bills.plan_revenue,
         bills.plan_overpayment,
+        bills.plan_switch_savings,
     ),
     "streams": (
         stream_event_dedup,

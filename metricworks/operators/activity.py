@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import groupby
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricworks.functions.arithmetic import ratio
+from metricworks.functions.columns import any_of, named
 from metricworks.operators.reshape import labelled_rows
 
 # A sketch keeps 2 ** 14 hashes: exact up to that many users, about 0.8% standard error beyond.
 _SKETCH_SIZE_LOG2 = 14
+_MASK_DAYS = 64
+_AGE = "day_since_install"
+_PERIOD_STARTS = {
+    "week": lambda day: day - timedelta(day.weekday()),
+    "month": lambda day: day.replace(day=1),
+}
 
 
 def user_conversion(df: DataFrame, user: str, converts: Column, by: Sequence[str]) -> DataFrame:
@@ -70,6 +78,10 @@ class Retention:
 
     ``user``, ``first_day`` and ``day`` name the log's columns. Activity counts until ``end``. By
     default the last cohort is the last that can be followed for the whole ``horizon``.
+
+    A user's first days and active days are folded into 64-bit masks in one scan. Shifting one
+    mask against the other then answers for every N, so the log is never joined to itself and a
+    user takes the same space however many events they have.
     """
 
     user: str
@@ -80,9 +92,14 @@ class Retention:
     horizon: int = 7
     last_first_day: date | None = None
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.horizon < _MASK_DAYS:
+            raise ValueError(f"the horizon must be under {_MASK_DAYS} days, not {self.horizon}")
+
     def overall(self, log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Per group and day that retains anyone: retained users and their share of new users."""
-        return self._rates(self._count(self._histories(log, by), by), by, F.col("new_users"))
+        counts = self._count(log, by, lambda first_day: self.start)
+        return _with_rate(counts, by, F.col("new_users"))
 
     def by_cohort(
         self,
@@ -96,51 +113,64 @@ class Retention:
         Rates are relative to the cohort's best day so far, or to all of its users. The two agree
         when every user is active on the day of their first visit.
         """
-        cohort = f"cohort_{grain}"
-        periods = F.array_distinct(F.transform("first_days", lambda day: F.trunc(day, grain)))
-        in_cohort = F.filter("first_days", lambda day: F.trunc(day, grain) == F.col(cohort))
-        members = (
-            self._histories(log, by)
-            .withColumn(cohort, F.explode(periods))
-            .withColumn("first_days", in_cohort)
+        keys = [*by, "cohort"]
+        best_day = F.max("retained_users").over(Window.partitionBy(*keys).orderBy(_AGE))
+        bases = {"best_day": best_day, "cohort_size": F.col("new_users")}
+        rates = _with_rate(self._count(log, by, _PERIOD_STARTS[grain]), keys, bases[base])
+        return rates.withColumnRenamed("cohort", f"cohort_{grain}")
+
+    def _count(
+        self, log: DataFrame, by: Sequence[str], cohort_of: Callable[[date], date]
+    ) -> DataFrame:
+        masks, cohorts = {}, []
+        for cohort, spans in self._spans(cohort_of).items():
+            is_member, came_back = [], []
+            for since, until in spans:
+                first, active = f"first_{since:%Y%m%d}", f"active_{since:%Y%m%d}"
+                followed_until = min(until + timedelta(self.horizon), self.end)
+                masks[first] = _day_mask(self.first_day, since, until)
+                masks[active] = _day_mask(self.day, since, followed_until)
+                earlier = F.call_function("shiftrightunsigned", F.col(active), F.col(_AGE))
+                is_member.append(F.isnotnull(first))
+                came_back.append(earlier.bitwiseAND(F.col(first)) != 0)
+            fields = {"cohort": F.lit(cohort), "is_member": any_of(is_member)}
+            cohorts.append(F.struct(*named(fields), any_of(came_back).alias("came_back")))
+
+        is_relevant = any_of(
+            F.col(name).between(self.start, self.end) for name in (self.first_day, self.day)
         )
-        keys = [*by, cohort]
-        so_far = Window.partitionBy(*keys).orderBy("day_since_install")
-        bases = {
-            "best_day": F.max("retained_users").over(so_far),
-            "cohort_size": F.col("new_users"),
-        }
-        return self._rates(self._count(members, keys), keys, bases[base])
-
-    def _histories(self, log: DataFrame, by: Sequence[str]) -> DataFrame:
-        """One row per new user. Its two sets hold at most one entry per day of the period."""
-        last_first_day = self.last_first_day or self.end - timedelta(self.horizon)
-        first_day, day = F.col(self.first_day), F.col(self.day)
-        is_new = first_day.between(self.start, last_first_day)
-        is_active = day.between(self.start, self.end)
         return (
-            log.where(F.isnotnull(self.user) & (is_new | is_active))
+            log.where(F.isnotnull(self.user) & is_relevant)
             .groupBy(*by, self.user)
-            .agg(
-                F.collect_set(F.when(is_new, first_day)).alias("first_days"),
-                F.collect_set(F.when(is_active, day)).alias("active_days"),
-            )
-            .where(F.size("first_days") > 0)
-        )
-
-    def _count(self, histories: DataFrame, keys: Sequence[str]) -> DataFrame:
-        age = "day_since_install"
-        came_back = F.exists(
-            "first_days", lambda day: F.array_contains("active_days", F.date_add(day, age))
-        )
-        return (
-            histories.withColumn(age, F.explode(F.sequence(F.lit(0), F.lit(self.horizon))))
-            .groupBy(*keys, age)
-            .agg(F.count_if(came_back).alias("retained_users"), F.count("*").alias("new_users"))
+            .agg(*named(masks))
+            .withColumn(_AGE, F.explode(F.sequence(F.lit(0), F.lit(self.horizon))))
+            .select(*by, _AGE, F.inline(F.array(*cohorts)))
+            .where("is_member")
+            .groupBy(*by, "cohort", _AGE)
+            .agg(F.count_if("came_back").alias("retained_users"), F.count("*").alias("new_users"))
             .where(F.col("retained_users") > 0)
         )
 
-    @staticmethod
-    def _rates(counts: DataFrame, keys: Sequence[str], base: Column) -> DataFrame:
-        rate = ratio("retained_users", base, 2).alias("retention_rate")
-        return counts.select(*keys, "day_since_install", "retained_users", rate)
+    def _spans(self, cohort_of: Callable[[date], date]) -> dict[date, list[tuple[date, date]]]:
+        """Each cohort's first days, in spans that fit one mask together with the horizon."""
+        last = self.last_first_day or self.end - timedelta(self.horizon)
+        all_days = (self.start + timedelta(n) for n in range((last - self.start).days + 1))
+        longest = _MASK_DAYS - self.horizon
+        spans = {}
+        for cohort, (*days,) in groupby(all_days, cohort_of):
+            spans[cohort] = [
+                (since, min(since + timedelta(longest - 1), days[-1])) for since in days[::longest]
+            ]
+        # A period too short for any cohort gets one empty span, and so an empty result.
+        return spans or {self.start: [(self.start, last)]}
+
+
+def _day_mask(day: str, since: date, until: date) -> Column:
+    """Aggregate: bit N is set if a row falls N days after ``since``; null without such rows."""
+    offset = F.when(F.col(day).between(since, until), F.datediff(day, F.lit(since)))
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), offset))
+
+
+def _with_rate(counts: DataFrame, keys: Sequence[str], base: Column) -> DataFrame:
+    rate = ratio("retained_users", base, 2).alias("retention_rate")
+    return counts.select(*keys, _AGE, "retained_users", rate)

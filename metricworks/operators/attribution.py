@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from metricworks.functions.columns import any_of
 from metricworks.functions.dates import within_days
 from metricworks.operators.joins import join_lookup
 
@@ -33,25 +35,24 @@ class AttributionWindow:
         anchored = join_lookup(events, openings, [self.unit])
         return anchored.where(within_days(self.time, "opened_at", self.days))
 
-    def converters(self, events: DataFrame, goal: Column) -> DataFrame:
-        """The distinct units that have a ``goal`` event in their window.
+    def goals_reached(self, events: DataFrame, kind: str, goals: Sequence[str]) -> DataFrame:
+        """One row per unit and ``goal``, a value of the column ``kind``, met in the unit's window.
 
         Time is cut into blocks as long as the window, so a window covers the end of one block and
         the start of the next. It therefore holds a goal only if it holds some block's first or
-        last goal, and even the busiest unit shrinks to one row per block before the shuffle.
+        last one, and even the busiest unit shrinks to a few rows per block before the shuffle.
         """
-        time = F.col(self.time)
+        time, is_goal = F.col(self.time), F.col(kind).isin(*goals)
         block = F.floor(F.unix_date(F.to_date(time)) / self.days)
         blocks = (
-            events.where(self.opens | goal)
-            .groupBy(self.unit, block)
+            events.where(self.opens | is_goal)
+            .groupBy(self.unit, block, F.when(is_goal, F.col(kind)).alias("goal"))
             .agg(
                 F.min(F.when(self.opens, time)).alias("opened_at"),
-                F.min(F.when(goal, time)).alias("first_goal"),
-                F.max(F.when(goal, time)).alias("last_goal"),
+                F.min(time).alias("first_at"),
+                F.max(time).alias("last_at"),
             )
             .withColumn("opened_at", F.min("opened_at").over(Window.partitionBy(self.unit)))
         )
-        first_inside = within_days("first_goal", "opened_at", self.days)
-        last_inside = within_days("last_goal", "opened_at", self.days)
-        return blocks.where(first_inside | last_inside).select(self.unit).distinct()
+        inside = any_of(within_days(end, "opened_at", self.days) for end in ("first_at", "last_at"))
+        return blocks.where(F.isnotnull("goal") & inside).select(self.unit, "goal").distinct()

@@ -20,16 +20,16 @@ from metricworks.sources.inputs import SchemaError
 from metricworks.sources.scratch import materialize
 
 
-def snake_case_columns(df: DataFrame, renames: Mapping[str, str] | None = None) -> DataFrame:
-    """Lower-case the column names and join their words with underscores.
+def snake_case_names(headers: Sequence[str], renames: Mapping[str, str] | None = None) -> list[str]:
+    """Column names for ``toDF``: lower-cased, with their words joined by underscores.
 
-    Stops if two names become one; ``renames``, applied first, can tell them apart.
+    Stops if two headers become one name; ``renames``, applied first, can tell them apart.
     """
     renames = renames or {}
-    names = ["_".join(renames.get(name, name).lower().split()) for name in df.columns]
+    names = ["_".join(renames.get(header, header).lower().split()) for header in headers]
     if clashes := [name for name, uses in Counter(names).items() if uses > 1]:
         raise SchemaError(f"several columns would be named {', '.join(clashes)}")
-    return df.toDF(*names)
+    return names
 
 
 def impute_group_mean(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -80,15 +80,13 @@ class Fence:
 def fence_limits(df: DataFrame, fences: Sequence[Fence]) -> dict[Fence, float | None]:
     """Compute every fence's percentile, an observed value, in one scan of the table."""
     columns = sorted({fence.column for fence in fences})
-    levels = sorted({fence.level for fence in fences})
-    values = Distribution.of(melt(df, columns, [], "column", "value", "double"), "value", ["column"])
-    percentiles = F.array(*map(distribution.discrete_quantile, levels))
-    found = {
-        (column, level): limit
-        for column, limits in values.summarize(limits=percentiles).collect()
-        for level, limit in zip(levels, limits)
-    }
-    return {fence: found.get((fence.column, fence.level)) for fence in fences}
+    values = melt(df, columns, [], "column", "value", "double")
+    names = {fence: f"limit_{number}" for number, fence in enumerate(fences)}
+    percentiles = Distribution.of(values, "value", ["column"]).summarize(
+        **{name: distribution.discrete_quantile(fence.level) for fence, name in names.items()}
+    )
+    found = {row["column"]: row.asDict() for row in percentiles.collect()}
+    return {fence: found.get(fence.column, {}).get(name) for fence, name in names.items()}
 
 
 def within_fences(limits: Mapping[Fence, float | None]) -> Column:

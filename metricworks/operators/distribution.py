@@ -10,7 +10,7 @@ running totals::
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 
@@ -18,15 +18,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricworks.functions.arithmetic import ratio
-from metricworks.functions.columns import ColumnOrName, as_column, named
-from metricworks.operators.joins import with_group_values
+from metricworks.functions.columns import ColumnOrName, any_of, as_column, named
+from metricworks.operators.joins import join_lookup, with_group_values
 from metricworks.operators.ordering import running_totals
+from metricworks.operators.reshape import union_all
+from metricworks.session import rows_per_task
 from metricworks.sources.scratch import materialize_counted
 
 # Tukey's rule: fences lie this many interquartile ranges beyond the quartiles.
 FENCE_REACH = 1.5
 # Fences are computed in floating point, so a value that should sit on one may miss it slightly.
 _FENCE_TOLERANCE = 1e-6
+_RELATIVE_BIN_WIDTH = 0.001
+_WEIGHTS = ("frequency", "mass")
+
+
+@dataclass(frozen=True)
+class Quantile:
+    """A statistic that needs the values around one level in order."""
+
+    level: float
+    interpolated: bool
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.level <= 1:
+            raise ValueError(f"a quantile level lies between 0 and 1, not at {self.level}")
+
+    def column(self) -> Column:
+        """The aggregate over ranked values. Ranks are scaled so that they stay whole numbers."""
+        numerator, scale = Fraction(self.level).limit_denominator(100_000).as_integer_ratio()
+        passed, size = F.col("frequency_through") * scale, F.col("frequency_total")
+        if not self.interpolated:
+            return _first_value(passed >= size * numerator)
+        position = (size - 1) * numerator
+        lower = _first_value(passed > position).cast("double")
+        upper = _first_value(passed >= position + scale).cast("double")
+        return lower + (upper - lower) * (F.max(position % scale) / scale)
 
 
 @dataclass(frozen=True)
@@ -62,11 +89,20 @@ class Distribution:
         """The distribution of the values, or groups, that meet the condition."""
         return replace(self, counts=self.counts.where(condition))
 
-    def summarize(self, **statistics: Column) -> DataFrame:
-        """One row per group with the given statistics, built from this module's functions."""
+    def summarize(self, **statistics: Column | Quantile) -> DataFrame:
+        """One row per group with the given statistics, built from this module's functions.
+
+        Runs jobs when called if the frequency table is too large for one task.
+        """
+        quantiles = {name: q for name, q in statistics.items() if isinstance(q, Quantile)}
         weighted = self.counts.withColumn("mass", F.zeroifnull(_mass()))
-        ranked = running_totals(weighted, ["frequency", "mass"], ["value"], self.by, self.max_rows)
-        return ranked.groupBy(*self.by).agg(*named(statistics))
+        if self.max_rows <= rows_per_task(weighted.sparkSession):
+            ranked = running_totals(weighted, _WEIGHTS, ["value"], self.by, self.max_rows)
+        else:
+            near, far = _rank_near(weighted, self.by, {q.level for q in quantiles.values()})
+            ranked = near if len(quantiles) == len(statistics) else union_all([near, far])
+        columns = statistics | {name: q.column() for name, q in quantiles.items()}
+        return ranked.groupBy(*self.by).agg(*named(columns))
 
     def extend(self, summary: DataFrame, **statistics: Column) -> DataFrame:
         """Add statistics that compare values with a summary's columns, such as an outlier count."""
@@ -138,23 +174,14 @@ def stddev() -> Column:
     return F.sqrt(ratio(squares, F.sum("frequency") - 1))
 
 
-def quantile(level: float) -> Column:
+def quantile(level: float) -> Quantile:
     """The quantile interpolated between the two values around position ``level * (n - 1)``."""
-    numerator, denominator = _exact(level)
-    # Positions are scaled by the level's denominator to stay in whole numbers.
-    wanted = (F.col("frequency_total") - 1) * numerator
-    passed = F.col("frequency_through") * denominator
-    lower = _first_value(passed > wanted).cast("double")
-    upper = _first_value(passed >= wanted + denominator).cast("double")
-    return lower + (upper - lower) * (F.max(wanted % denominator) / denominator)
+    return Quantile(level, interpolated=True)
 
 
-def discrete_quantile(level: float) -> Column:
+def discrete_quantile(level: float) -> Quantile:
     """The smallest value whose cumulative share reaches ``level``, in the values' own type."""
-    numerator, denominator = _exact(level)
-    return _first_value(
-        F.col("frequency_through") * denominator >= F.col("frequency_total") * numerator
-    )
+    return Quantile(level, interpolated=False)
 
 
 def percentile_of(score: ColumnOrName) -> Column:
@@ -201,7 +228,32 @@ def _first_value(condition: Column) -> Column:
     return F.min(F.when(condition, F.col("value")))
 
 
-def _exact(level: float) -> tuple[int, int]:
-    if not 0 <= level <= 1:
-        raise ValueError(f"a quantile level lies between 0 and 1, not at {level}")
-    return Fraction(level).limit_denominator(100_000).as_integer_ratio()
+def _rank_near(
+    weighted: DataFrame, by: Sequence[str], levels: Iterable[float]
+) -> tuple[DataFrame, DataFrame]:
+    """Split a large frequency table into the values near the levels, ranked, and all the others.
+
+    Totals over narrow bins show which few bins hold the wanted ranks, so only those are sorted.
+    """
+    number = F.col("value").cast("double")
+    binned = weighted.withColumn(
+        "bin", F.signum(number) * F.rint(F.log1p(F.abs(number)) / _RELATIVE_BIN_WIDTH)
+    )
+    key = [*by, "bin"]
+    sums = binned.groupBy(*key).agg(*[F.sum(name).alias(name) for name in _WEIGHTS])
+    through, size = F.col("frequency_through"), F.col("frequency_total")
+    before = through - F.col("frequency")
+    # Either kind of quantile uses ranks within two places of level * n.
+    is_near = any_of((size * level).between(before - 2, through + 2) for level in levels)
+    bins = running_totals(sums, _WEIGHTS, ["bin"], by).select(
+        *key, "frequency_total", "mass_total", before.alias("before"), is_near.alias("is_near")
+    )
+
+    def values_in(some_bins: DataFrame) -> DataFrame:
+        return join_lookup(binned, some_bins, key, match_nulls=True, spread_by="value")
+
+    near = values_in(bins.where("is_near")).withColumn("in_bin", F.col("frequency"))
+    ranked = running_totals(near, ["in_bin"], ["value"], key).withColumn(
+        "frequency_through", F.col("before") + F.col("in_bin_through")
+    )
+    return ranked, values_in(bins.where(~F.col("is_near")))

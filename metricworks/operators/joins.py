@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricworks.functions.columns import ColumnOrName
-from metricworks.session import rows_per_task
+from metricworks.session import rows_per_task, shuffle_partitions
 
 JoinType = Literal["inner", "left", "semi", "anti"]
 
@@ -46,7 +46,7 @@ def join_lookup(
         return equi_join(rows, lookup, on, how, match_nulls)
 
     # Several salts per partition even out the collisions between their hashes.
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = 4 * shuffle_partitions(rows.sparkSession)
     fan_out = F.when(F.xxhash64(*on).isin(hot_keys), salts).otherwise(1)
     spread = F.spark_partition_id() if spread_by is None else F.hash(spread_by)
     salted = rows.withColumn("_salt", F.pmod(spread, fan_out))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricworks.operators.joins import equi_join
-from metricworks.session import rows_per_task
+from metricworks.session import rows_per_task, shuffle_partitions
 from metricworks.sources.scratch import materialize, materialize_counted
 
 
@@ -55,7 +55,10 @@ def running_totals(
     ranges = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
     piece = [*by, "_range"]
     carried = F.broadcast(_totals_of_other_ranges(ranges, weights, by))
-    joined = equi_join(_window_totals(ranges, weights, order, piece), carried, piece, "left", True)
+    # Hashing would put several ranges in some tasks and none in others.
+    one_per_task = ranges.repartitionById(shuffle_partitions(df.sparkSession), "_range")
+    local = _window_totals(one_per_task, weights, order, piece)
+    joined = equi_join(local, carried, piece, "left", match_nulls=True)
     totals = [f"{weight}_{kind}" for weight in weights for kind in ("through", "total")]
     return joined.select(
         *df.columns,

@@ -54,13 +54,15 @@ def text_type_profile(df: DataFrame) -> DataFrame:
     """Per text column: whether most values are numbers or dates, and how many others there are."""
     columns = [field.name for field in df.schema if isinstance(field.dataType, StringType)]
     texts = melt(df, columns, [], "column_name", "text", "string")
+    # Digits and the minus sign sort before the colon, so words never reach the patterns.
+    candidate = F.when(F.col("text") < ":", F.col("text"))
     counted = (
         with_placeholders(texts, "column_name", columns)
         .groupBy("column_name")
         .agg(
             F.count("text").alias("filled_count"),
-            F.count_if(is_plain_number("text")).alias("number_count"),
-            F.count(parse_date("text")).alias("date_count"),
+            F.count_if(is_plain_number(candidate)).alias("number_count"),
+            F.count(parse_date(candidate)).alias("date_count"),
         )
     )
     filled, numbers, dates = F.col("filled_count"), F.col("number_count"), F.col("date_count")

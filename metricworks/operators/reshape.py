@@ -20,6 +20,9 @@ def melt(
     value_type: str,
 ) -> DataFrame:
     """One row per input row and column: the column's name and its value as ``value_type``."""
+    if not columns:
+        nothing = {name: F.lit(None).cast("string"), value: F.lit(None).cast(value_type)}
+        return df.select(*keep, *named(nothing)).limit(0)
     same_type = [quoted(column).cast(value_type).alias(column) for column in columns]
     return df.unpivot(list(keep), same_type, name, value)
 

@@ -74,6 +74,40 @@ def plan_overpayment(
     return _per_tariff(above_fee, _mean_amount(excess).alias("overcost"))
 
 
+def plan_switch_savings(
+    spark: SparkSession, source: Source, *, tariffs: str | None = None
+) -> DataFrame:
+    """Count the active subscribers for whom each tariff would have been cheapest, and by how much.
+
+    Every billed month is priced again under the whole price list. A tie keeps the present tariff.
+    """
+    price_list = read_tariffs(spark, tariffs).withColumnRenamed("tariff", "offer")
+    offers = price_list.agg(F.collect_list(F.struct("*"))).scalar()
+    is_present = F.col("offer") == F.col("tariff")
+    saving = F.max(F.when(is_present, F.col("cost"))) - F.min("cost")
+    quotes = (
+        _active_bills(spark, source, tariffs)
+        .where(F.isnotnull("monthly_fee"))
+        .withColumn("offers", offers)
+        .select("user_id", "tariff", *BILLED_TOTALS, F.inline("offers"))
+    )
+    return (
+        with_charges(quotes)
+        .groupBy("user_id", "tariff", "offer")
+        .agg(F.avg("total_cost").alias("cost"))
+        .groupBy("user_id", "tariff")
+        .agg(
+            F.min_by("offer", F.struct("cost", ~is_present, "offer")).alias("cheapest_tariff"),
+            saving.alias("saving"),
+        )
+        .groupBy("tariff", "cheapest_tariff")
+        .agg(
+            F.count("*").alias("total_users"),
+            F.avg("saving").cast("double").alias("avg_monthly_saving"),
+        )
+    )
+
+
 def _active_bills(spark: SparkSession, source: Source, tariffs: str | None) -> DataFrame:
     months = add_up(meter_readings(USAGE_RECORDS.read(spark, source)))
     bills = price_months(months, SUBSCRIBERS.read(spark, source), tariffs)

@@ -1,14 +1,5 @@
--- with: monthly_usage
--- Costs are whole numbers of 1/102400ths, as data is metered in hundredths of a megabyte.
-SELECT *,
-       greatest(month_duration, minutes) - minutes AS duration_over,
-       greatest(month_mb_traffic, megabytes) - megabytes AS mb_over,
-       greatest(month_sms, messages) - messages AS sms_over,
-       102400 * (monthly_fee + duration_over * per_minute + sms_over * per_message)
-           + (100 * mb_over)::BIGINT * per_gb AS scaled_cost
+-- with: monthly_usage, usage_under_each_tariff
+SELECT *
 FROM monthly_usage
 LEFT JOIN (SELECT DISTINCT user_id, tariff FROM subscribers) USING (user_id)
-LEFT JOIN (
-    VALUES ('smart', 550, 500, 15360, 50, 3, 200, 3), ('ultra', 1950, 1000, 30720, 100, 1, 150, 1)
-) terms (tariff, monthly_fee, minutes, megabytes, messages, per_minute, per_gb, per_message)
-    USING (tariff)
+LEFT JOIN usage_under_each_tariff USING (user_id, dt_month, tariff)

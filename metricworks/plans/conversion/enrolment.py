@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricworks.functions.probability import chi_square_tail
 from metricworks.operators.assignment import (
     audience_overlap,
     classify_units,
@@ -14,7 +15,7 @@ from metricworks.operators.assignment import (
 )
 from metricworks.operators.joins import join_lookup
 from metricworks.operators.segments import cell_percent, total_within
-from metricworks.plans.conversion.events import EventLog
+from metricworks.plans.conversion.events import REGISTRATION, EventLog
 from metricworks.sources.inputs import Source
 from metricworks.sources.outputs import JobOutput
 from metricworks.sources.schemas import AB_EVENTS, AB_PARTICIPANTS
@@ -102,12 +103,38 @@ def experiment_arm_balance(
     )
 
 
+def experiment_sample_ratio_check(
+    spark: SparkSession, source: Source, *, alpha: float = 0.001
+) -> DataFrame:
+    """Flag the experiments whose arms differ in size by more than an even split would explain.
+
+    Such a mismatch means that assignment, logging or the removal of contaminated users favours
+    some arm, and voids the verdict. The chi-square test is strict, as it runs on every experiment.
+    """
+    users = drop_mixed(classify_participants(AB_PARTICIPANTS.read(spark, source)))
+    arms, size = F.count("*"), F.col("count")
+    chi_square = F.when(arms > 1, arms * F.var_pop(size) / F.avg(size))
+    return (
+        users.groupBy(*ARM)
+        .count()
+        .groupBy("ab_test")
+        .agg(
+            arms.alias("arm_count"),
+            F.min(size).alias("smallest_arm"),
+            F.max(size).alias("largest_arm"),
+            chi_square.alias("chi_square"),
+        )
+        .withColumn("p_value", chi_square_tail(F.col("chi_square"), F.col("arm_count") - 1))
+        .withColumn("is_mismatched", F.col("p_value") <= alpha)
+    )
+
+
 def experiment_enrolment_periods(spark: SparkSession, source: Source) -> DataFrame:
     """Give the span in which each experiment's users registered, and how many spans it meets."""
     participants = AB_PARTICIPANTS.read(spark, source)
     log = EventLog(AB_EVENTS.read(spark, source))
     registrations = log.without_heavy_users(
-        log.actions.where(F.col("event_name") == "registration")
+        log.actions.where(F.col("event_name") == REGISTRATION)
         .groupBy("user_id")
         .agg(F.min("event_dt").alias("earliest"), F.max("event_dt").alias("latest"))
     )

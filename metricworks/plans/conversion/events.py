@@ -20,6 +20,7 @@ from metricworks.sources.zip_archives import read_zipped_csv_text
 
 # Campaign markers that are logged as events although no user did anything.
 MARKETING_NOTICES = ("promo_start", "promo_end", "lottery_start")
+REGISTRATION = "registration"
 HEAVY_LEVEL = 0.99
 
 
@@ -140,6 +141,20 @@ def events_per_user_distribution(
     )
 
 
+def event_type_overview(spark: SparkSession, source: Source) -> DataFrame:
+    """Give each kind of raw event's rows, users and time span, to see what the log covers."""
+    return (
+        AB_EVENTS.read(spark, source)
+        .groupBy("event_name", is_notice().alias("is_notice"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("user_id").alias("user_count"),
+            F.min("event_dt").alias("first_event_dt"),
+            F.max("event_dt").alias("last_event_dt"),
+        )
+    )
+
+
 def missing_details_by_event(spark: SparkSession, source: Source) -> DataFrame:
     """Show how often each kind of action lacks details: always is by design, sometimes is loss."""
     actions = AB_EVENTS.read(spark, source).where(~is_notice()).distinct()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from metricworks.plans.conversion.enrolment import (
     classify_participants,
     with_each_device,
 )
-from metricworks.plans.conversion.events import EventLog
+from metricworks.plans.conversion.events import REGISTRATION, EventLog
 from metricworks.sources.inputs import Source
 from metricworks.sources.outputs import JobOutput
 from metricworks.sources.schemas import AB_EVENTS, AB_PARTICIPANTS
@@ -30,12 +32,13 @@ from metricworks.sources.scratch import materialize
 EXPERIMENT = "checkout_test"
 TREATMENT = "B"
 GOAL = "purchase"
+FUNNEL_STEPS = (REGISTRATION, "login", "product_page", "product_cart", GOAL)
 WINDOW_DAYS = 7
 
 
 def after_registration(days: int) -> AttributionWindow:
     """The days that follow a user's earliest registration."""
-    return AttributionWindow("user_id", "event_dt", F.col("event_name") == "registration", days)
+    return AttributionWindow("user_id", "event_dt", F.col("event_name") == REGISTRATION, days)
 
 
 def attribution_window_events(
@@ -57,6 +60,38 @@ def attribution_window_events(
     )
 
 
+def conversion_experiment_plan(
+    spark: SparkSession,
+    source: Source,
+    *,
+    gain: float = 0.03,
+    alpha: float = 0.05,
+    power: float = 0.8,
+    goal: str = GOAL,
+    days: int = WINDOW_DAYS,
+) -> DataFrame:
+    """Check that each experiment is large enough to notice a gain on its control's own rate.
+
+    The gain is absolute: 0.03 takes a rate of 30% to 33%. Where the smallest arm falls short, a
+    verdict of no effect says little.
+    """
+    units = drop_mixed(classify_participants(AB_PARTICIPANTS.read(spark, source)))
+    log = EventLog(AB_EVENTS.read(spark, source))
+    needed = sample_size("control_rate", F.col("control_rate") + gain, alpha, power)
+    return (
+        _with_outcome(units, log, goal, days)
+        .groupBy(*ARM)
+        .agg(F.count("*").alias("users"), F.avg(F.col("converted").cast("int")).alias("rate"))
+        .groupBy("ab_test")
+        .agg(
+            F.max(F.when(F.col("test_group") == CONTROL, F.col("rate"))).alias("control_rate"),
+            F.min("users").alias("smallest_arm"),
+        )
+        .withColumn("needed_per_arm", F.ceil(needed))
+        .withColumn("enough_users", F.col("smallest_arm") >= F.col("needed_per_arm"))
+    )
+
+
 def conversion_experiment_readout(
     spark: SparkSession,
     source: Source,
@@ -155,6 +190,30 @@ def conversion_tests_by_segment(
     )
 
 
+def conversion_funnel_by_arm(
+    spark: SparkSession, source: Source, *, days: int = WINDOW_DAYS
+) -> DataFrame:
+    """Count each arm's users at every step towards a purchase, to see where a change takes hold.
+
+    A user counts at a step without having passed the earlier ones, as the shop lets them skip.
+    """
+    units = drop_mixed(classify_participants(AB_PARTICIPANTS.read(spark, source)))
+    reached = _goals_reached(EventLog(AB_EVENTS.read(spark, source)), FUNNEL_STEPS, days)
+    journeys = reached.groupBy("user_id").agg(
+        *[F.bool_or(F.col("goal") == step).alias(step) for step in FUNNEL_STEPS]
+    )
+    arms = (
+        units.join(journeys, "user_id", "left")
+        .groupBy(*ARM)
+        .agg(F.count("*").alias("size"), *[F.count_if(step).alias(step) for step in FUNNEL_STEPS])
+    )
+    steps = {
+        step: {"step_no": F.lit(number), "users": F.col(step), "arm_share": ratio(step, "size")}
+        for number, step in enumerate(FUNNEL_STEPS, 1)
+    }
+    return labelled_rows(arms, "step", steps, keep=ARM)
+
+
 def conversion_adjusted_effect(
     spark: SparkSession,
     source: Source,
@@ -194,10 +253,14 @@ def _in_trial(experiment: str) -> Column:
     return (F.col("ab_test") == experiment) & F.col("test_group").isin(CONTROL, TREATMENT)
 
 
+def _goals_reached(log: EventLog, goals: Sequence[str], days: int) -> DataFrame:
+    window = after_registration(days)
+    return log.without_heavy_users(window.goals_reached(log.actions, "event_name", goals))
+
+
 def _with_outcome(units: DataFrame, log: EventLog, goal: str, days: int) -> DataFrame:
-    reached = after_registration(days).converters(log.actions, F.col("event_name") == goal)
-    converters = log.without_heavy_users(reached).withColumn("converted", F.lit(True))
-    return units.join(converters, "user_id", "left").fillna({"converted": False})
+    reached = _goals_reached(log, [goal], days)
+    return units.join(reached, "user_id", "left").withColumn("converted", F.isnotnull("goal"))
 
 
 def _device_mix(units: DataFrame, participants: DataFrame) -> DataFrame:

@@ -1,4 +1,6 @@
-WITH audiences AS (SELECT ab_test, list(DISTINCT user_id) AS users FROM ab_participants GROUP BY ALL)
+WITH audiences AS (
+    SELECT ab_test, list(DISTINCT user_id) AS users FROM ab_participants GROUP BY ALL
+)
 SELECT left_test, right_test, left_size - shared_users AS left_only, shared_users,
        right_size - shared_users AS right_only, shared_users / left_size AS left_share,
        shared_users / right_size AS right_share

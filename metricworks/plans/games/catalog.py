@@ -12,6 +12,7 @@ from metricworks.operators.cleaning import impute_group_mean
 from metricworks.operators.ordering import top_k
 from metricworks.operators.profiling import null_profile, row_loss
 from metricworks.operators.reshape import labelled_rows
+from metricworks.plans.games.ingest import LOADED_CATALOG
 from metricworks.sources.inputs import Source
 from metricworks.sources.outputs import JobOutput
 from metricworks.sources.schemas import GAME_CATALOG
@@ -43,7 +44,7 @@ def game_catalog_prepare(
     that each step removed.
     """
     out = JobOutput(spark, output)
-    raw = GAME_CATALOG.read(spark, source)
+    raw = _raw_catalog(spark, source)
     in_period, distinct = _released_in(first_year, last_year), Observation()
     games = _distinct_games(raw).observe(
         distinct, F.count("*").alias("deduplicated"), F.count_if(in_period).alias("in_period")
@@ -64,7 +65,7 @@ def game_score_bands(
     spark: SparkSession, source: Source, *, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
     """Count the period's releases in each band of the users' and of the critics' score."""
-    games = _distinct_games(GAME_CATALOG.read(spark, source))
+    games = _distinct_games(_raw_catalog(spark, source))
     bands = {kind: {"score_group": F.col(f"{kind}_score_group")} for kind in _SCORE_EDGES}
     return (
         labelled_rows(games.where(_released_in(first_year, last_year)), "score_kind", bands)
@@ -83,7 +84,7 @@ def game_top_platforms(
 ) -> DataFrame:
     """Rank the platforms that saw most releases in the period."""
     platforms = (
-        _distinct_games(GAME_CATALOG.read(spark, source))
+        _distinct_games(_raw_catalog(spark, source))
         .where(_released_in(first_year, last_year) & F.isnotnull("platform"))
         .groupBy("platform")
         .agg(F.count("*").alias("game_count"))
@@ -91,6 +92,14 @@ def game_top_platforms(
     return top_k(platforms, top, [F.desc("game_count"), F.asc("platform")])
 
 
+def _raw_catalog(spark: SparkSession, source: Source) -> DataFrame:
+    """The raw table, or else what the CSV ingest loaded, which differs in one column's name."""
+    if LOADED_CATALOG.is_in(spark, source) and not GAME_CATALOG.is_in(spark, source):
+        loaded = LOADED_CATALOG.read(spark, source).withColumnRenamed("name", "game_name")
+        source = {GAME_CATALOG.name: loaded}
+    return GAME_CATALOG.read(spark, source)
+
+
 def _released_in(first_year: int, last_year: int) -> Column:
     return F.col("year_of_release").between(first_year, last_year)
 

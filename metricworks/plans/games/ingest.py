@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from metricworks.functions.text import parse_number
-from metricworks.operators.cleaning import snake_case_columns
-from metricworks.sources.csv_files import load_delivery, read_csv_text, schema_parsers
+from metricworks.operators.cleaning import snake_case_names
+from metricworks.sources.csv_files import (
+    load_delivery,
+    read_csv_header,
+    read_csv_text,
+    schema_parsers,
+)
 from metricworks.sources.inputs import InputTable
 from metricworks.sources.outputs import JobOutput
 
@@ -30,7 +35,9 @@ def game_catalog_csv_ingest(
     report. Loading a folder again replaces its rows. Returns the whole table.
     """
     out = JobOutput(spark, output)
-    text = snake_case_columns(read_csv_text(spark, source))
+    header = read_csv_header(spark, source)
+    names = snake_case_names(header)
+    text = read_csv_text(spark, source, header).toDF(*names)
     LOADED_CATALOG.require_columns(text)
     parsers = schema_parsers(LOADED_CATALOG.schema)
     # Spreadsheets write years as 2006.0, which a direct cast to an integer rejects.

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from metricworks.operators.duplicates import duplicate_summary
 from metricworks.operators.profiling import null_profile, text_type_profile, value_counts
 from metricworks.operators.reshape import stack
-from metricworks.sources.inputs import Source
+from metricworks.sources.inputs import InputTable, Source
 from metricworks.sources.schemas import (
     AB_EVENTS,
     AB_PARTICIPANTS,
@@ -35,15 +37,12 @@ _CATEGORY_COLUMNS = {
 def column_null_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Give the type and the share of nulls of every column in the raw tables."""
     tables = (TICKET_ORDERS, TICKET_EVENTS, AB_EVENTS, APP_SESSIONS, COMPANY_ROUNDS, GAME_CATALOG)
-    profiles = {table.name: null_profile(table.read(spark, source)) for table in tables}
-    return stack(profiles, "table_name")
+    return _profile_each(spark, source, tables, null_profile)
 
 
 def text_column_type_check(spark: SparkSession, source: Source) -> DataFrame:
     """Find the text columns that mostly hold numbers or dates, and what converting would lose."""
-    tables = (GAME_CATALOG, COMPANY_ROUNDS)
-    profiles = {table.name: text_type_profile(table.read(spark, source)) for table in tables}
-    return stack(profiles, "table_name")
+    return _profile_each(spark, source, (GAME_CATALOG, COMPANY_ROUNDS), text_type_profile)
 
 
 def category_value_counts(spark: SparkSession, source: Source) -> DataFrame:
@@ -69,3 +68,14 @@ def duplicate_stats(spark: SparkSession, source: Source) -> DataFrame:
         for table, keys in identities.items()
     }
     return stack(summaries, "table_name")
+
+
+def _profile_each(
+    spark: SparkSession,
+    source: Source,
+    tables: Sequence[InputTable],
+    profile: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Tables are taken as stored, so that an unexpected column or type shows in the profile."""
+    profiles = {table.name: profile(table.read_as_stored(spark, source)) for table in tables}
+    return stack(profiles, "table_name")

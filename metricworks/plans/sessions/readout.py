@@ -22,7 +22,7 @@ from metricworks.plans.sessions.log import ARMS, MIN_PAGES, is_good, trial
 from metricworks.sources.inputs import Source
 from metricworks.sources.outputs import JobOutput
 
-_CATEGORIES = ("registration_flag", "region", "device", "test_group")
+_CATEGORIES = ("registration_flag", "page_counter", "region", "device", "test_group")
 
 
 def session_experiment_readout(

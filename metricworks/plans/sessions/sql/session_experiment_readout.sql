@@ -21,7 +21,8 @@ guardrail AS (
     SELECT var_samp(a) / count(a) AS error_a, var_samp(b) / count(b) AS error_b,
            (avg(a) - avg(b)) / nullif(sqrt(error_a + error_b), 0) AS t,
            pow(error_a + error_b, 2)
-               / nullif(pow(error_a, 2) / (count(a) - 1) + pow(error_b, 2) / (count(b) - 1), 0) AS df
+               / nullif(pow(error_a, 2) / (count(a) - 1) + pow(error_b, 2) / (count(b) - 1), 0)
+               AS df
     FROM days
 ),
 tails AS (

@@ -1,4 +1,4 @@
-"""Early checks of a running experiment, while a broken split can still be repaired."""
+"""Checks of the split, the log and the test itself, while an experiment can still be repaired."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ from metricworks.operators.assignment import size_gap_percent
 from metricworks.operators.duplicates import duplicate_summary
 from metricworks.operators.reshape import stack
 from metricworks.operators.segments import user_mix
-from metricworks.plans.sessions.log import ARMS, trial
+from metricworks.operators.significance import Comparison, proportion_test
+from metricworks.plans.sessions.log import ARMS, MIN_PAGES, history, is_good, trial
 from metricworks.sources.inputs import Source
+from metricworks.sources.schemas import APP_SESSIONS
 
 
 def session_first_day_check(spark: SparkSession, source: Source) -> DataFrame:
@@ -44,6 +46,48 @@ def session_covariate_balance(spark: SparkSession, source: Source) -> DataFrame:
     return mix.select("period", "covariate", "test_group", "segment", "user_count", "user_percent")
 
 
+def repeated_sessions(spark: SparkSession, source: Source) -> DataFrame:
+    """List the sessions that were logged more than once, and whether their copies disagree."""
+    return (
+        APP_SESSIONS.read(spark, source)
+        .groupBy("user_id", "session_id")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("page_counter").alias("min_pages"),
+            F.max("page_counter").alias("max_pages"),
+        )
+        .where(F.col("row_count") > 1)
+    )
+
+
+def session_false_alarm_rate(
+    spark: SparkSession,
+    source: Source,
+    *,
+    splits: int = 200,
+    min_pages: int = MIN_PAGES,
+    alpha: float = 0.05,
+) -> DataFrame:
+    """Run the session test on many random halves of past users, between whom nothing differs.
+
+    A sound test raises a false alarm in ``alpha`` of these splits, and its z statistic has a
+    spread of 1. Larger figures show by how much returning users inflate its significance.
+    """
+    users = (
+        history(spark, source)
+        .groupBy("user_id")
+        .agg(F.count_if(is_good(min_pages)).alias("good"), F.count("*").alias("sessions"))
+        .withColumn("split", F.explode(F.sequence(F.lit(1), F.lit(splits))))
+        .withColumn("half", F.xxhash64("user_id", "split") < 0)
+    )
+    halves = Comparison("half", False, True, alpha=alpha)
+    return proportion_test(users, "good", halves, ["split"], trials="sessions").agg(
+        F.count("reject").alias("tested_splits"),
+        F.avg(F.col("reject").cast("int")).alias("false_alarm_rate"),
+        F.stddev("z_statistic").alias("z_spread"),
+    )
+
+
 def _first_day(sessions: DataFrame) -> DataFrame:
     # As a literal, the date reaches the scan and skips the files of all later days.
     (first_day,) = sessions.agg(F.min("session_date")).first()

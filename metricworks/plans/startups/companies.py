@@ -74,6 +74,11 @@ def startup_companies_split(
     return published["companies"]
 
 
+def startup_funding_rounds(spark: SparkSession, source: Source) -> DataFrame:
+    """List the export's funding rounds on their own, each with its company and a real date."""
+    return _funding_round_table(read_export(spark, source))
+
+
 def _company_table(lines: DataFrame) -> DataFrame:
     owned = lines.where(F.isnotnull("company_id"))
     table = keep_first(

@@ -130,9 +130,10 @@ def _token_deals(lines: DataFrame) -> DataFrame:
 
 def _funding_fences(deals: DataFrame) -> DataFrame:
     funding = Distribution.of(deals, "funding_total")
-    lower, upper = distribution.fences(distribution.quantile(0.25), distribution.quantile(0.75))
+    quartiles = funding.summarize(q1=distribution.quantile(0.25), q3=distribution.quantile(0.75))
+    lower, upper = distribution.fences("q1", "q3")
     return funding.extend(
-        funding.summarize(lower_fence=F.greatest(lower, F.lit(0.0)), upper_fence=upper),
+        quartiles.withColumns({"lower_fence": F.greatest(lower, F.lit(0.0)), "upper_fence": upper}),
         lower_percentile=F.round(distribution.percentile_of("lower_fence")).cast("int"),
         upper_percentile=F.round(distribution.percentile_of("upper_fence")).cast("int"),
     )

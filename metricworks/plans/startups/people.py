@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from metricworks.functions.arithmetic import ratio
 from metricworks.functions.bands import right_closed_band
 from metricworks.functions.text import normalize_text
+from metricworks.operators import distribution
+from metricworks.operators.distribution import Distribution
 from metricworks.operators.profiling import key_match_profile
 from metricworks.operators.reshape import with_placeholders
 from metricworks.plans.startups.companies import companies, read_export
@@ -18,15 +20,32 @@ SIZE_GROUPS = ("single", "small", "medium", "large")
 _SIZE_CUTS = (1, 2, 10)
 
 
-def startup_education_gaps(spark: SparkSession, source: Source) -> DataFrame:
+def startup_headcount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
+    """Show how many people the companies list, which is what the size groups are cut by."""
+    headcounts = companies(read_export(spark, source), F.array_size("staff").alias("people"))
+    return Distribution.of_row_counts(headcounts.where(F.col("people") > 0), "people").summarize(
+        company_count=distribution.count(),
+        min_people=distribution.minimum(),
+        **{f"p{percent}": distribution.quantile(percent / 100) for percent in (25, 50, 75, 99)},
+        max_people=distribution.maximum(),
+    )
+
+
+def startup_education_gaps(
+    spark: SparkSession, source: Source, *, count_records: bool = False
+) -> DataFrame:
     """Show whether education records are missing more often in small companies or in large ones.
 
-    Each company weighs the same in its size group, and each person once in their company.
+    Each company weighs the same in its size group, and each person once in their company. With
+    ``count_records``, a person counts once per education record, as after a join of the two.
     """
+    entries = F.col("staff.institutions")
+    if count_records:
+        entries = F.flatten(F.transform(entries, _one_entry_per_record))
     headcounts = companies(
         read_export(spark, source),
-        F.array_size("staff").alias("people"),
-        F.array_size(F.filter("staff.institutions", _names_any)).alias("educated"),
+        F.array_size(entries).alias("people"),
+        F.array_size(F.filter(entries, _names_any)).alias("educated"),
     )
     people = F.col("people")
     staffed = headcounts.where(people > 0).withColumn(
@@ -57,3 +76,8 @@ def startup_username_key_check(spark: SparkSession, source: Source) -> DataFrame
 
 def _names_any(institutions: Column) -> Column:
     return F.exists(institutions, lambda institution: institution.isNotNull())
+
+
+def _one_entry_per_record(institutions: Column) -> Column:
+    records = F.transform(institutions, lambda institution: F.array(institution))
+    return F.when(F.array_size(institutions) > 0, records).otherwise(F.array(institutions))

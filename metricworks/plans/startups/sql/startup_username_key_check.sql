@@ -13,7 +13,8 @@ WITH usernames AS (
 shared AS (SELECT username FROM usernames GROUP BY username HAVING count(DISTINCT side) = 2)
 SELECT side, count(usernames.username) AS filled,
        count(DISTINCT usernames.username) AS distinct_names, filled - distinct_names AS surplus,
-       surplus / nullif(filled, 0) AS surplus_share, count(DISTINCT shared.username) AS shared_names,
+       surplus / nullif(filled, 0) AS surplus_share,
+       count(DISTINCT shared.username) AS shared_names,
        shared_names / nullif(distinct_names, 0) AS shared_share
 FROM (VALUES ('companies'), ('people')) sides (side)
 LEFT JOIN usernames USING (side)

@@ -55,6 +55,19 @@ def ticket_device_test(
     )
 
 
+def ticket_device_overlap(
+    spark: SparkSession, source: Source, *, season: str = "autumn"
+) -> DataFrame:
+    """Count the buyers on one device only and on both, to see how many the test must leave out."""
+    audience = F.when(F.col("is_mixed"), "both").otherwise(F.col("device")).alias("devices")
+    return (
+        _buyers(prepared_orders(spark, source), season)
+        .groupBy(audience)
+        .agg(F.count("*").alias("user_count"), F.sum("orders_per_user").alias("order_count"))
+        .withColumn("user_percent", cell_percent("user_count", []))
+    )
+
+
 def ticket_buyer_box_stats(
     spark: SparkSession, source: Source, *, season: str = "autumn"
 ) -> DataFrame:

@@ -10,29 +10,38 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from metricworks.functions.columns import named, quoted
 from metricworks.functions.text import parse_as
+from metricworks.sources.storage import Folder
 from metricworks.sources.versioned import VersionedTable
 
 
+def read_csv_header(spark: SparkSession, folder: str) -> list[str]:
+    """The header of one of the folder's files, as written. Spark would rename repeated names."""
+    header = spark.read.csv(folder, multiLine=True, escape='"').first()
+    if header is None:
+        raise FileNotFoundError(f"{folder} holds no CSV file with a header")
+    return [name or "" for name in header]
+
+
 def read_csv_text(
-    spark: SparkSession,
-    folder: str,
-    header: Sequence[str] | None = None,
-    multiline: bool = True,
+    spark: SparkSession, folder: str, header: Sequence[str], multiline: bool = True
 ) -> DataFrame:
     """Every field of the folder's UTF-8 CSV files as text.
 
-    Each file must start with ``header``, or else with the header of the first file. A file that
-    does not, or a record with the wrong number of fields, stops the job.
+    A file that does not start with ``header``, or a record with the wrong number of fields, stops
+    the job.
 
     Quoted fields may span lines, which makes a file the unit of parallelism. Turn ``multiline``
     off for large files that are known to hold one record per line, and Spark will split them.
     """
-    reader = spark.read.options(
-        header=True, enforceSchema=False, mode="FAILFAST", multiLine=multiline, escape='"'
+    return spark.read.csv(
+        folder,
+        StructType([StructField(name, StringType()) for name in header]),
+        header=True,
+        enforceSchema=False,
+        mode="FAILFAST",
+        multiLine=multiline,
+        escape='"',
     )
-    if header is not None:
-        reader = reader.schema(StructType([StructField(name, StringType()) for name in header]))
-    return reader.csv(folder)
 
 
 def schema_parsers(schema: StructType) -> dict[str, Column]:
@@ -55,5 +64,6 @@ def load_delivery(
     filled, typed = F.col("filled"), F.col("typed")
     losses = {name: F.count_if(filled[name] & F.isnull(typed[name])) for name in parsers}
     unreadable = Observation()
-    table.put(folder.rstrip("/"), staged.observe(unreadable, *named(losses)).select("typed.*"))
+    rows = staged.observe(unreadable, *named(losses)).select("typed.*")
+    table.put(Folder(table.spark, folder).uri, rows)
     return unreadable.get

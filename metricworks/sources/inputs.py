@@ -49,7 +49,7 @@ class InputTable:
 
     def read(self, spark: SparkSession, source: Source, *extra: str) -> DataFrame:
         """The declared columns in their declared types, followed by any ``extra`` columns."""
-        df = self._open(spark, source)
+        df = self.read_as_stored(spark, source)
         self.require_columns(df, *extra)
         found = dict(df.dtypes)
         casts = {
@@ -63,7 +63,7 @@ class InputTable:
     def read_stream(self, spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
         """The table's Parquet files as a stream, oldest first, including files yet to come."""
         location = self._required_location(spark, source)
-        if not spark.read.schema(self.schema).parquet(location).isEmpty():
+        if spark.read.schema(self.schema).parquet(location).inputFiles():
             self.require_columns(spark.read.parquet(location))
         reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(location)
@@ -73,7 +73,8 @@ class InputTable:
         if missing := [name for name in (*self.schema.names, *extra) if name not in df.columns]:
             raise SchemaError(f"{self.name} lacks the column(s) {', '.join(missing)}")
 
-    def _open(self, spark: SparkSession, source: Source) -> DataFrame:
+    def read_as_stored(self, spark: SparkSession, source: Source) -> DataFrame:
+        """The table with whatever columns and types it has."""
         if isinstance(source, Mapping):
             return source[self.name]
         if source.startswith(_CATALOG):

@@ -5,12 +5,15 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from metricworks.sources.storage import Folder
+from metricworks.session import rows_per_task
+from metricworks.sources.storage import TemporaryFolder
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
@@ -45,14 +48,29 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Like ``materialize``, also returning the number of rows, counted while they are written."""
+    """Like ``materialize``, also returning the number of rows, counted while they are written.
+
+    A table that turns out to fit one task is read by one, which spares later steps their shuffles.
+    """
     written = Observation()
     table = materialize(df.observe(written, F.count("*").alias("rows")))
-    return table, written.get["rows"]
+    rows = written.get["rows"]
+    return (table.coalesce(1) if rows <= rows_per_task(df.sparkSession) else table), rows
+
+
+@contextmanager
+def temporary_table(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a block only, so that a stream's batches do not pile up."""
+    folder = TemporaryFolder(spark, _run_folder(spark, shared_folder(spark)), "batch")
+    try:
+        df.write.parquet(f"{folder.location}/rows")
+        yield spark.read.schema(df.schema).parquet(f"{folder.location}/rows")
+    finally:
+        folder.remove()
 
 
 @cache
 def _run_folder(spark: SparkSession, parent: str) -> str:
-    location = f"{parent.rstrip('/')}/metricworks-{uuid.uuid4().hex}"
-    Folder(spark, location).create_temporary()
-    return location
+    folder = TemporaryFolder(spark, parent, "metricworks")
+    folder.remove_at_exit()
+    return folder.location

@@ -6,6 +6,7 @@ import json
 import uuid
 from contextlib import closing
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -20,8 +21,8 @@ class Folder:
 
     @property
     def uri(self) -> str:
-        """The location in full, with its scheme, for clients other than Hadoop's."""
-        return self._system.makeQualified(self._path).toUri().toASCIIString()
+        """The location in full and with its scheme, the same however it was spelled."""
+        return quote(self._system.makeQualified(self._path).toString(), safe="/:@")
 
     def exists(self) -> bool:
         """Whether anything is stored at this location."""
@@ -50,11 +51,23 @@ class Folder:
         if self.holds(name) or not self._system.rename(draft, self._new_path(self._path, name)):
             raise FileExistsError(f"{self._path.toString()}/{name} was written by another run")
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
+
+class TemporaryFolder(Folder):
+    """A folder newly made under a random name, and the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.location = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, self.location)
         if self.exists():
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(self.location)
         self._system.mkdirs(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder and what was written into it."""
+        self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
         self._system.deleteOnExit(self._path)
 
 

@@ -7,8 +7,9 @@ Tasks open the archives through Arrow's file systems, with the executors' own cr
 
 from __future__ import annotations
 
-import math
+import io
 import re
+import string
 import sys
 import zipfile
 import zlib
@@ -17,6 +18,7 @@ from contextlib import contextmanager
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import csv as arrow_csv
@@ -30,10 +32,12 @@ from metricworks.sources.scratch import materialize
 # The task functions travel with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_TINY_ARCHIVE_BYTES = 64 << 10
+_ARCHIVES_PER_TASK = 100
 _TEXT_BYTES_PER_TASK = 128 << 20
 # One record must fit in a block.
 _BLOCK_BYTES = 16 << 20
-_MEMBER_SCHEMA = "archive string, member int, text_bytes bigint"
+_MEMBERS = "archive string, member int, text_bytes bigint"
 
 
 def read_zipped_csv_text(spark: SparkSession, folder: str, header: Sequence[str]) -> DataFrame:
@@ -42,12 +46,14 @@ def read_zipped_csv_text(spark: SparkSession, folder: str, header: Sequence[str]
     A damaged archive, or a file that does not start with ``header``, stops the job with an error
     that names the archive.
     """
-    archives = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.[zZ][iI][pP]")
-    members = materialize(archives.select("path").mapInArrow(_list_members, _MEMBER_SCHEMA))
-    files, text_bytes = members.agg(F.count("*"), F.sum("text_bytes")).first()
-    wanted = max(
-        spark.sparkContext.defaultParallelism, math.ceil((text_bytes or 0) / _TEXT_BYTES_PER_TASK)
+    # Scanning the listing, rather than just taking its names, would pass over a file of no bytes.
+    uris = spark.read.load(folder, "binaryFile", pathGlobFilter="*.[zZ][iI][pP]").inputFiles()
+    archives = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+    members = materialize(
+        archives.coalesce(1 + len(uris) // _ARCHIVES_PER_TASK).mapInArrow(_list_members, _MEMBERS)
     )
+    files, text_bytes = members.agg(F.count("*"), F.zeroifnull(F.sum("text_bytes"))).first()
+    wanted = max(spark.sparkContext.defaultParallelism, text_bytes // _TEXT_BYTES_PER_TASK)
     return (
         members.repartition(max(1, min(files, wanted)))
         .sortWithinPartitions("archive", "member")
@@ -58,12 +64,20 @@ def read_zipped_csv_text(spark: SparkSession, folder: str, header: Sequence[str]
     )
 
 
+def arrow_file_system(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a Hadoop URI, which may hold letters beyond ASCII."""
+    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=string.punctuation))
+
+
 @contextmanager
 def _open_archive(uri: str) -> Iterator[zipfile.ZipFile]:
     try:
-        system, path = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-        with system.open_input_file(path) as file, zipfile.ZipFile(file) as archive:
-            yield archive
+        system, path = arrow_file_system(uri)
+        with system.open_input_file(path) as file:
+            # In a tiny archive the search for the directory seeks further back than Arrow allows.
+            content = io.BytesIO(file.read()) if file.size() < _TINY_ARCHIVE_BYTES else file
+            with zipfile.ZipFile(content) as archive:
+                yield archive
     except (OSError, EOFError, ValueError, RuntimeError, zipfile.BadZipFile, zlib.error) as error:
         raise ValueError(f"cannot load archive {uri}: {error}") from error
 
@@ -71,7 +85,7 @@ def _open_archive(uri: str) -> Iterator[zipfile.ZipFile]:
 def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"archive": pa.string(), "member": pa.int32(), "text_bytes": pa.int64()})
     for batch in batches:
-        for uri in batch["path"].to_pylist():
+        for uri in batch["uri"].to_pylist():
             with _open_archive(uri) as archive:
                 # Members go by position, as an archive may hold one name twice.
                 members = [

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from metricworks.operators.joins import join_lookup
 from metricworks.operators.reshape import labelled_rows, union_all
+from metricworks.plans.conversion.events import REGISTRATION
 from metricworks.plans.conversion.readout import GOAL, WINDOW_DAYS, after_registration
 from metricworks.sources.outputs import JobOutput
 from metricworks.sources.schemas import AB_EVENTS, AB_PARTICIPANTS
-from metricworks.sources.scratch import materialize
-from metricworks.streaming.batches import FILES_PER_BATCH, lacks_batch, run_batches
+from metricworks.sources.scratch import materialize, temporary_table
+from metricworks.streaming.batches import FILES_PER_BATCH, run_batches
 
 _STATUS_DDL = """
     user_id string, registration_dt timestamp_ntz, first_purchase_dt timestamp_ntz,
@@ -47,58 +48,51 @@ def stream_conversion_attribution(
     bucket = F.pmod(F.xxhash64("user_id"), F.lit(status.properties["buckets"]))
     participants = AB_PARTICIPANTS.read(spark, participants_source or source)
     enrolled = materialize(participants.select("user_id").distinct())
+    window = after_registration(days)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = join_lookup(batch, enrolled, ["user_id"], "semi").distinct().persist()
-        touched = [number for (number,) in arrived.select(bucket).distinct().collect()]
-        if lacks_batch(status, batch_id):
-            revised = _revise(status.read(touched), early.read(), arrived, days)
+        reached = Observation()
+        of_participants = join_lookup(batch, enrolled, ["user_id"], "semi").distinct()
+        observed = of_participants.observe(reached, F.collect_set(bucket).alias("buckets"))
+        with temporary_table(spark, observed) as arrived:
+            known = union_all([arrived, _milestones(status.read(reached.get["buckets"]))])
+            openings = window.openings(known)
+            registering = window.openings(arrived).select("user_id")
+            waiting = join_lookup(early.read(), registering, ["user_id"], "semi")
+            early.put(str(batch_id), _too_early(arrived, openings))
+            revised = _statuses(window.events_inside(union_all([known, waiting]), openings))
             status.replace_partitions(revised, bucket, batch_id=batch_id)
-        if lacks_batch(early, batch_id):
-            early.put(str(batch_id), _too_early(arrived, status.read(touched)), batch_id=batch_id)
-        arrived.unpersist()
 
     events = AB_EVENTS.read_stream(spark, source, files_per_batch).drop("details")
-    run_batches(events.where(_is_registration() | _is_purchase()), update, status, every_seconds)
+    run_batches(events.where(window.opens | _is_purchase()), update, status, every_seconds)
     return status.read()
 
 
-def _revise(status: DataFrame, early: DataFrame, arrived: DataFrame, days: int) -> DataFrame:
-    """Recompute statuses from the only past events that can still matter.
+def _milestones(status: DataFrame) -> DataFrame:
+    """The stored statuses as events.
 
-    A window only ever moves earlier, so of the purchases after its start only the first counts.
+    A window only ever moves earlier, so no past event after the first purchase can matter again.
     """
-    milestones = {
-        "registration": {"event_dt": F.col("registration_dt")},
+    events = {
+        REGISTRATION: {"event_dt": F.col("registration_dt")},
         GOAL: {"event_dt": F.col("first_purchase_dt")},
     }
-    remembered = labelled_rows(status, "event_name", milestones, ["user_id"]).dropna()
-    registering = arrived.where(_is_registration()).select("user_id").distinct()
-    waiting = join_lookup(early, registering, ["user_id"], "semi", spread_by="event_dt")
-    events = union_all([remembered, waiting, arrived])
-
-    window = after_registration(days)
-    first_purchase = F.min(F.when(_is_purchase(), F.col("event_dt")))
-    return (
-        window.events_inside(events, window.openings(events))
-        .groupBy("user_id", F.col("opened_at").alias("registration_dt"))
-        .agg(first_purchase.alias("first_purchase_dt"))
-        .withColumn("converted", F.isnotnull("first_purchase_dt"))
-    )
+    return labelled_rows(status, "event_name", events, ["user_id"]).dropna()
 
 
-def _too_early(arrived: DataFrame, status: DataFrame) -> DataFrame:
-    registrations = status.select("user_id", "registration_dt")
-    purchases = arrived.where(_is_purchase())
+def _too_early(arrived: DataFrame, openings: DataFrame) -> DataFrame:
     return (
-        join_lookup(purchases, registrations, ["user_id"], "left", spread_by="event_dt")
-        .where(F.isnull("registration_dt") | (F.col("event_dt") < F.col("registration_dt")))
-        .drop("registration_dt")
+        join_lookup(arrived.where(_is_purchase()), openings, ["user_id"], "left")
+        .where(F.isnull("opened_at") | (F.col("event_dt") < F.col("opened_at")))
+        .drop("opened_at")
     )
 
 
-def _is_registration() -> Column:
-    return F.col("event_name") == "registration"
+def _statuses(in_window: DataFrame) -> DataFrame:
+    first_purchase = F.min(F.when(_is_purchase(), F.col("event_dt")))
+    return in_window.groupBy("user_id", F.col("opened_at").alias("registration_dt")).agg(
+        first_purchase.alias("first_purchase_dt"), first_purchase.isNotNull().alias("converted")
+    )
 
 
 def _is_purchase() -> Column:

@@ -8,10 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricworks.functions.columns import named
+from metricworks.session import SHUFFLE_PARTITIONS, overridden
 from metricworks.sources.versioned import VersionedTable
 
 FILES_PER_BATCH = 1000
 
+# State that never expires would outgrow the heap, where Spark keeps it by default.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def sightings(stream: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Each batch's distinct keys, with aggregates over all batches so far and the flag ``is_new``.
@@ -25,41 +35,41 @@ def sightings(stream: DataFrame, keys: Sequence[str], **aggregates: Column) -> D
     return stamped.groupBy(*keys).agg(is_new.alias("is_new"), *named(aggregates))
 
 
-def lacks_batch(table: VersionedTable, batch_id: int) -> bool:
-    """Whether the batch has yet to be committed, under the property ``batch_id``, to the table."""
-    return table.properties.get("batch_id", -1) < batch_id
-
-
 def run_batches(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, int], None],
     table: VersionedTable,
     every_seconds: int | None,
+    state_partitions: int | None = None,
 ) -> None:
-    """Pass the stream's batches to ``apply_batch``, keeping the checkpoint inside ``table``.
+    """Have each batch take effect on ``table`` exactly once, keeping the checkpoint inside it.
 
-    A batch comes again if the job stopped before Spark noted its end, so ``apply_batch`` must
-    guard each of its writes with ``lacks_batch``.
+    ``apply_batch`` must end by writing ``table`` with the property ``batch_id``. After a stop, a
+    batch that got that far is passed over. One that did not is applied again, so any earlier
+    write must be safe to repeat. A batch of a stateful stream should be read only once.
     """
 
-    def apply_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # The stream's state advances only if all of the batch is read, even on a replay.
-            batch.count()
+    def apply_once(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > table.properties.get("batch_id", -1):
             apply_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
+        else:
+            # The stream's state advances only if the batch is read.
+            batch.write.format("noop").mode("append").save()
 
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{table.location}/_checkpoint")
-        .foreachBatch(apply_cached)
+        .foreachBatch(apply_once)
     )
-    if every_seconds is None:
-        query = writer.trigger(availableNow=True).start()
-    else:
-        query = writer.trigger(processingTime=f"{every_seconds} seconds").start()
+    settings = {key: table.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+    if state_partitions is not None:
+        settings[SHUFFLE_PARTITIONS] = str(state_partitions)
+    # A stream copies the session's settings as it starts.
+    with overridden(table.spark, settings):
+        if every_seconds is None:
+            query = writer.trigger(availableNow=True).start()
+        else:
+            query = writer.trigger(processingTime=f"{every_seconds} seconds").start()
     try:
         query.awaitTermination()
     finally:

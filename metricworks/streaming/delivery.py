@@ -9,7 +9,7 @@ from metricworks.operators.reshape import labelled_rows, union_all
 from metricworks.plans.delivery.log import as_money, commission_earned, is_order
 from metricworks.sources.outputs import JobOutput
 from metricworks.sources.schemas import DELIVERY_EVENTS
-from metricworks.streaming.batches import FILES_PER_BATCH, lacks_batch, run_batches, sightings
+from metricworks.streaming.batches import FILES_PER_BATCH, run_batches, sightings
 
 _CITY_DAY = ("city_name", "log_date")
 _COUNTS = ("visitors", "buyers", "order_count")
@@ -26,6 +26,7 @@ def stream_delivery_daily_metrics(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     every_seconds: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep ``delivery_daily_metrics`` exact: visitors, buyers, orders and commission per city-day.
 
@@ -37,10 +38,9 @@ def stream_delivery_daily_metrics(
     seen = sightings(_members(events), [*_CITY_DAY, "figure", "member"], earned=F.sum("earned"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if lacks_batch(table, batch_id):
-            table.replace(_merge(table.read(), batch), batch_id=batch_id)
+        table.replace(_merge(table.read(), batch), batch_id=batch_id)
 
-    run_batches(seen, update, table, every_seconds)
+    run_batches(seen, update, table, every_seconds, state_partitions)
     return table.read()
 
 
@@ -62,11 +62,9 @@ def _merge(stored: DataFrame, seen: DataFrame) -> DataFrame:
         *[F.count_if(F.col("is_new") & (F.col("figure") == name)).alias(name) for name in _COUNTS],
         as_money(F.zeroifnull(F.max("earned"))).alias("commission_now"),
     )
+    commission = F.coalesce(F.max("commission_now"), F.max("commission_total"))
     return (
         union_all([stored, changes])
         .groupBy(*_CITY_DAY)
-        .agg(
-            *[F.sum(name).alias(name) for name in _COUNTS],
-            F.coalesce(F.max("commission_now"), F.max("commission_total")).alias("commission_total"),
-        )
+        .agg(*[F.sum(name).alias(name) for name in _COUNTS], commission.alias("commission_total"))
     )

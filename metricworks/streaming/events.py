@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from metricworks.plans.conversion.events import is_notice
 from metricworks.sources.outputs import JobOutput
 from metricworks.sources.schemas import AB_EVENTS
-from metricworks.streaming.batches import FILES_PER_BATCH, lacks_batch, run_batches, sightings
+from metricworks.streaming.batches import FILES_PER_BATCH, run_batches, sightings
 
 
 def stream_event_dedup(
@@ -17,6 +17,7 @@ def stream_event_dedup(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     every_seconds: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Append each user action to ``landed_events`` the first time that it is delivered.
 
@@ -27,8 +28,7 @@ def stream_event_dedup(
     new_actions = sightings(actions, actions.columns).where("is_new").drop("is_new")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        if lacks_batch(landed, batch_id):
-            landed.put(str(batch_id), batch, batch_id=batch_id)
+        landed.put(str(batch_id), batch, batch_id=batch_id)
 
-    run_batches(new_actions, append, landed, every_seconds)
+    run_batches(new_actions, append, landed, every_seconds, state_partitions)
     return landed.read()

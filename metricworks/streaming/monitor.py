@@ -10,7 +10,8 @@ from metricworks.operators.reshape import labelled_rows, union_all
 from metricworks.plans.sessions.log import MIN_PAGES, is_good
 from metricworks.sources.outputs import JobOutput
 from metricworks.sources.schemas import APP_SESSIONS
-from metricworks.streaming.batches import FILES_PER_BATCH, lacks_batch, run_batches, sightings
+from metricworks.sources.scratch import temporary_table
+from metricworks.streaming.batches import FILES_PER_BATCH, run_batches, sightings
 
 _ARM_DAY = ("session_date", "test_group")
 _ARM_USER = ["test_group", "user_id"]
@@ -19,7 +20,7 @@ _MONITOR_DDL = """
     session_date date, test_group string, sessions bigint, good_sessions bigint,
     success_rate double, daily_users bigint, users_so_far bigint, new_users bigint
 """
-_FIRST_DAYS_DDL = "test_group string, user_id string, first_day date"
+_FIRST_DAYS_DDL = "test_group string, user_id string, first_day date, known_day date"
 
 
 def stream_experiment_monitor(
@@ -30,6 +31,7 @@ def stream_experiment_monitor(
     min_pages: int = MIN_PAGES,
     files_per_batch: int = FILES_PER_BATCH,
     every_seconds: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep ``experiment_monitor`` current: each arm's daily sessions, successes and audience.
 
@@ -43,16 +45,16 @@ def stream_experiment_monitor(
     sessions = APP_SESSIONS.read_stream(spark, source, files_per_batch)
     seen = sightings(_members(sessions, min_pages), [*_ARM_DAY, "figure", "member"])
 
-    def update(new_members: DataFrame, batch_id: int) -> None:
-        moves = _earlier_first_days(new_members, first_days.read()).persist()
-        # The monitor commits first: if the batch is replayed, the moves must come out the same.
-        if lacks_batch(monitor, batch_id):
+    def update(batch: DataFrame, batch_id: int) -> None:
+        part = str(batch_id)
+        # A repeated batch must not see the part that its first attempt left.
+        known = first_days.read(first_days.parts.keys() - {part})
+        with temporary_table(spark, batch) as new_members:
+            first_days.put(part, _earlier_first_days(new_members, known))
+            moves = first_days.read([part])
             monitor.replace(_merge(monitor.read(), new_members, moves), batch_id=batch_id)
-        if lacks_batch(first_days, batch_id):
-            first_days.put(str(batch_id), moves.drop("known_day"), batch_id=batch_id)
-        moves.unpersist()
 
-    run_batches(seen.where("is_new"), update, monitor, every_seconds)
+    run_batches(seen.where("is_new"), update, monitor, every_seconds, state_partitions)
     return monitor.read().drop("new_users")
 
 
