@@ -21,6 +21,12 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def query(folder: str | Path, sql: str) -> list[tuple]:
+    """The rows of a statement over the folder's tables."""
+    with connect(folder) as database:
+        return database.sql(sql).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> int:
     """Check names, types and rows, in any order. Returns the number of rows."""
     with connect(folder) as database:
