@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from metricworks.functions.arithmetic import percent_change, ratio
 from metricworks.functions.columns import ColumnOrName, any_of, named
 from metricworks.operators.ordering import running_totals
-from metricworks.sources.scratch import materialize_counted
+from metricworks.sources.scratch import materialize
 
 
 def classify_units(
@@ -60,13 +60,12 @@ def audience_overlap(df: DataFrame, unit: str, audience: str) -> DataFrame:
     """For every two audiences, ``left`` before ``right``: the units they share and do not share.
 
     Units are first counted by the set of audiences that they are in, which is stored when this
-    is called. Pairs are then drawn from those sets rather than from each unit's rows.
+    is called. Pairs are then drawn from those sets rather than from each unit's rows. A set is
+    no longer than the list of audiences, whose pairs are the result itself.
     """
     memberships = df.groupBy(unit).agg(F.sort_array(F.collect_set(audience)).alias("audiences"))
-    sets = memberships.groupBy("audiences").agg(F.count("*").alias("units"))
-    members, rows = materialize_counted(
-        sets.select("*", F.posexplode("audiences").alias("position", "left"))
-    )
+    sets = materialize(memberships.groupBy("audiences").agg(F.count("*").alias("units")))
+    members = sets.select("*", F.posexplode("audiences").alias("position", "left"))
 
     later = F.slice("audiences", F.col("position") + 2, F.size("audiences"))
     shared = (
@@ -77,7 +76,7 @@ def audience_overlap(df: DataFrame, unit: str, audience: str) -> DataFrame:
     sizes = members.groupBy(F.col("left").alias("name")).agg(F.sum("units").alias("size"))
     both = F.zeroifnull("shared")
     return (
-        _report_lines(sizes, rows)
+        _report_lines(sizes)
         .join(shared, ["left", "right"], "left")
         .select(
             "left",
@@ -91,9 +90,9 @@ def audience_overlap(df: DataFrame, unit: str, audience: str) -> DataFrame:
     )
 
 
-def _report_lines(sizes: DataFrame, max_rows: int) -> DataFrame:
+def _report_lines(sizes: DataFrame) -> DataFrame:
     """The overlap report's own lines: each audience against those that sort before it."""
-    numbered = running_totals(sizes.withColumn("n", F.lit(1)), ["n"], ["name"], max_rows=max_rows)
+    numbered = running_totals(sizes.withColumn("n", F.lit(1)), ["n"], ["name"])
     number = F.col("n_through")
     left = numbered.select(number, "name", "size").toDF("number", "left", "left_size")
     earlier = F.explode(F.sequence(F.lit(1), number - 1))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from metricworks.functions.arithmetic import ratio
 from metricworks.operators.joins import with_group_values
 from metricworks.operators.significance import Comparison
-from metricworks.sources.scratch import materialize_counted
+from metricworks.sources.scratch import materialize
 
 # The task function travels with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,7 +39,7 @@ def cluster_bootstrap_lift(
     is called. Each profile seeds its own draws, so partitioning and retries change nothing.
     """
     group = F.col(comparison.group)
-    profiles, profile_count = materialize_counted(
+    profiles = materialize(
         df.where(group.isin(comparison.a, comparison.b))
         .groupBy((group == comparison.b).alias("is_b"), unit)
         .agg(F.count_if(success).alias("successes"), F.count("*").alias("trials"))
@@ -47,7 +47,7 @@ def cluster_bootstrap_lift(
         .agg(F.count("*").alias("units"))
     )
     lifts = (
-        profiles.repartition(1 + profile_count * resamples // _DRAWS_PER_TASK)
+        profiles.repartition(1 + profiles.count() * resamples // _DRAWS_PER_TASK)
         .mapInArrow(
             partial(_resample, resamples=resamples, seed=seed),
             "resample bigint, is_b boolean, successes bigint, trials bigint",

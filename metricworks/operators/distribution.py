@@ -11,7 +11,7 @@ running totals::
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 from metricworks.functions.arithmetic import ratio
 from metricworks.functions.columns import ColumnOrName, any_of, as_column, named
 from metricworks.operators.joins import join_lookup, with_group_values
-from metricworks.operators.ordering import running_totals
+from metricworks.operators.ordering import running_totals, window_totals
 from metricworks.operators.reshape import union_all
-from metricworks.session import rows_per_task
-from metricworks.sources.scratch import materialize_counted
+from metricworks.sources.scratch import materialize_sized
 
 # Tukey's rule: fences lie this many interquartile ranges beyond the quartiles.
 FENCE_REACH = 1.5
@@ -60,19 +59,19 @@ class Quantile:
 class Distribution:
     """How often each value occurs in each group.
 
-    ``counts`` has the ``by`` columns, ``value`` and ``frequency``, in at most ``max_rows`` rows.
-    Null appears with frequency 0, which keeps a group that has no values in the results.
+    ``counts`` has the ``by`` columns, ``value`` and ``frequency``. Null appears with frequency 0,
+    which keeps a group that has no values in the results.
     """
 
     counts: DataFrame
     by: tuple[str, ...]
-    max_rows: int
+    fits_one_task: bool
 
     @classmethod
     def of(cls, df: DataFrame, value: ColumnOrName, by: Sequence[str] = ()) -> Distribution:
         """Count the values now and store the frequency table."""
-        counts, rows = materialize_counted(_frequencies(df, value, by))
-        return cls(counts, tuple(by), rows)
+        counts, fits_one_task = materialize_sized(_frequencies(df, value, by))
+        return cls(counts, tuple(by), fits_one_task)
 
     @classmethod
     def of_row_counts(
@@ -83,11 +82,7 @@ class Distribution:
         It takes some n * n / 2 rows to produce n different counts, so even a trillion rows leave
         a frequency table that one task can order.
         """
-        return cls(_frequencies(df, value, by), tuple(by), max_rows=0)
-
-    def where(self, condition: Column) -> Distribution:
-        """The distribution of the values, or groups, that meet the condition."""
-        return replace(self, counts=self.counts.where(condition))
+        return cls(_frequencies(df, value, by), tuple(by), fits_one_task=True)
 
     def summarize(self, **statistics: Column | Quantile) -> DataFrame:
         """One row per group with the given statistics, built from this module's functions.
@@ -96,8 +91,8 @@ class Distribution:
         """
         quantiles = {name: q for name, q in statistics.items() if isinstance(q, Quantile)}
         weighted = self.counts.withColumn("mass", F.zeroifnull(_mass()))
-        if self.max_rows <= rows_per_task(weighted.sparkSession):
-            ranked = running_totals(weighted, _WEIGHTS, ["value"], self.by, self.max_rows)
+        if self.fits_one_task:
+            ranked = window_totals(weighted, _WEIGHTS, ["value"], self.by)
         else:
             near, far = _rank_near(weighted, self.by, {q.level for q in quantiles.values()})
             ranked = near if len(quantiles) == len(statistics) else union_all([near, far])
@@ -125,20 +120,19 @@ class Distribution:
 
     def box_stats(self) -> DataFrame:
         """Quartiles, the last values inside the fences, and how many values lie beyond them."""
-        boxes = self.summarize(
-            value_count=count(), q1=quantile(0.25), q2=quantile(0.5), q3=quantile(0.75)
-        )
+        boxes = self.summarize(q1=quantile(0.25), q2=quantile(0.5), q3=quantile(0.75))
         low, high = fences("q1", "q3")
         value = F.col("value")
         below, above = low - value >= _FENCE_TOLERANCE, value - high >= _FENCE_TOLERANCE
         inside = F.when(~below & ~above, value)
-        return self.extend(
-            boxes,
-            whisker_low=F.min(inside),
-            whisker_high=F.max(inside),
-            outliers_low=count(below),
-            outliers_high=count(above),
-        )
+        whiskers = {
+            "whisker_low": F.min(inside),
+            "whisker_high": F.max(inside),
+            "outliers_low": count(below),
+            "outliers_high": count(above),
+        }
+        plots = self.extend(boxes, value_count=count(), **whiskers)
+        return plots.select(*self.by, "value_count", "q1", "q2", "q3", *whiskers)
 
 
 def count(condition: Column | None = None) -> Column:

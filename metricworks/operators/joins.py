@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricworks.functions.columns import ColumnOrName
@@ -41,13 +41,15 @@ def join_lookup(
     """
     if fits_broadcast(lookup):
         return equi_join(rows, F.broadcast(lookup), on, how, match_nulls)
-    hot_keys = _hot_key_hashes(rows if sample_from is None else sample_from, on)
+    # Equal keys of different types, such as int and bigint, must get the same hash.
+    key_hash = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
+    hot_keys = _common_values(rows if sample_from is None else sample_from, key_hash)
     if not hot_keys:
         return equi_join(rows, lookup, on, how, match_nulls)
 
     # Several salts per partition even out the collisions between their hashes.
     salts = 4 * shuffle_partitions(rows.sparkSession)
-    fan_out = F.when(F.xxhash64(*on).isin(hot_keys), salts).otherwise(1)
+    fan_out = F.when(key_hash.isin(hot_keys), salts).otherwise(1)
     spread = F.spark_partition_id() if spread_by is None else F.hash(spread_by)
     salted = rows.withColumn("_salt", F.pmod(spread, fan_out))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), fan_out - 1)))
@@ -95,8 +97,8 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    sampled = rows.select(F.xxhash64(*on).alias("key")).sample(_SAMPLE_FRACTION, seed=0)
+def _common_values(rows: DataFrame, key: Column) -> list[int]:
+    sampled = rows.select(key.alias("key")).sample(_SAMPLE_FRACTION, seed=0)
     common = (
         sampled.groupBy("key")
         .count()

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricworks.operators.joins import equi_join
-from metricworks.session import rows_per_task, shuffle_partitions
-from metricworks.sources.scratch import materialize, materialize_counted
+from metricworks.session import shuffle_partitions
+from metricworks.sources.scratch import materialize, materialize_sized
 
 
 def ascending(*columns: str) -> list[Column]:
@@ -30,25 +30,20 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], by: Sequence[str] = ()
 
 
 def running_totals(
-    df: DataFrame,
-    weights: Sequence[str],
-    order: Sequence[str],
-    by: Sequence[str] = (),
-    max_rows: int | None = None,
+    df: DataFrame, weights: Sequence[str], order: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``<weight>_through``, the sum up to and including each row, and ``<weight>_total``.
 
     Rows count in ascending ``order``, which must be unique within a group, with nulls last.
-    Weights must not be null. ``max_rows`` is a known bound on the size of ``df``; without it,
-    ``df`` is first written out and counted.
+    Weights must not be null.
 
-    A table that fits one task gets a plain window. A larger one is cut into sorted ranges that
-    are summed separately, and each range is then told what the others hold.
+    ``df`` is stored and counted when this is called. If it fits one task, it gets a plain window.
+    Otherwise it is cut into sorted ranges that are summed separately, and each range is then told
+    what the others hold.
     """
-    if max_rows is None:
-        df, max_rows = materialize_counted(df)
-    if max_rows <= rows_per_task(df.sparkSession):
-        return _window_totals(df, weights, order, by)
+    df, fits_one_task = materialize_sized(df)
+    if fits_one_task:
+        return window_totals(df, weights, order, by)
 
     # Range bounds come from a sample, so the ranges are stored before they are read twice.
     in_ranges = df.repartitionByRange(*ascending(*by, *order))
@@ -57,7 +52,7 @@ def running_totals(
     carried = F.broadcast(_totals_of_other_ranges(ranges, weights, by))
     # Hashing would put several ranges in some tasks and none in others.
     one_per_task = ranges.repartitionById(shuffle_partitions(df.sparkSession), "_range")
-    local = _window_totals(one_per_task, weights, order, piece)
+    local = window_totals(one_per_task, weights, order, piece)
     joined = equi_join(local, carried, piece, "left", match_nulls=True)
     totals = [f"{weight}_{kind}" for weight in weights for kind in ("through", "total")]
     return joined.select(
@@ -80,9 +75,10 @@ def equal_tiers(df: DataFrame, tiers: int, order: Sequence[str], name: str = "ti
     return ranked.select(*df.columns, (F.floor(index) + 1).cast("int").alias(name))
 
 
-def _window_totals(
+def window_totals(
     df: DataFrame, weights: Sequence[str], order: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
+    """``running_totals`` by a lazy window, for groups that are known to fit one task."""
     group = Window.partitionBy(*by).orderBy(*ascending(*order))
     frames = {
         "through": group.rowsBetween(Window.unboundedPreceding, Window.currentRow),
@@ -106,7 +102,7 @@ def _totals_of_other_ranges(
     per shuffle partition however large the data is.
     """
     pieces = ranges.groupBy(*by, "_range").agg(*[F.sum(name).alias(name) for name in weights])
-    summed = _window_totals(
+    summed = window_totals(
         pieces.withColumn("_piece", F.lit(1)), [*weights, "_piece"], ["_range"], by
     )
     return summed.where(F.col("_piece_total") > 1).select(

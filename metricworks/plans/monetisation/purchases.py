@@ -49,22 +49,18 @@ def item_popularity(spark: SparkSession, source: Source) -> DataFrame:
     Items that share a name count as one. Only purchases of listed items by listed players are
     counted, but every buyer belongs to the audience that ``user_share`` refers to.
     """
+    paid = read_purchases(spark, source).where(is_paid() & F.isnotnull("player_id"))
+    catalogue = ITEMS.read(spark, source).withColumn("is_listed", F.lit(True))
     baskets = materialize(
-        read_purchases(spark, source)
-        .where(is_paid() & F.isnotnull("player_id"))
-        .groupBy("player_id", "item_id")
+        join_lookup(paid, catalogue, ["item_id"], "left")
+        .groupBy("player_id", "is_listed", "item_name")
         .agg(F.count("*").alias("purchases"))
     )
     players = PLAYERS.read(spark, source).select("player_id")
-    known = join_lookup(baskets, players, ["player_id"], "semi", spread_by="item_id")
-    named = join_lookup(
-        known, ITEMS.read(spark, source), ["item_id"], spread_by="player_id", sample_from=baskets
-    )
     items = materialize(
-        named.groupBy("item_name").agg(
-            F.sum("purchases").alias("purchase_count"),
-            F.count_distinct("player_id").alias("buyers"),
-        )
+        join_lookup(baskets.where("is_listed"), players, ["player_id"], spread_by="item_name")
+        .groupBy("item_name")
+        .agg(F.sum("purchases").alias("purchase_count"), F.count("*").alias("buyers"))
     )
     all_purchases = items.agg(F.sum("purchase_count")).scalar()
     all_buyers = row_count(baskets.select("player_id").distinct())

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricworks.functions.arithmetic import ratio
 from metricworks.functions.power import duration_days, sample_size
 from metricworks.operators.activity import user_conversion
-from metricworks.operators.joins import with_group_values
 from metricworks.operators.profiling import rows_of_busiest
 from metricworks.plans.sessions.log import MIN_PAGES, history, is_good
 from metricworks.sources.inputs import Source
@@ -41,7 +40,8 @@ def session_daily_success(
 ) -> DataFrame:
     """Give each past day's share of good sessions beside the mean of all days' shares."""
     days = _days(history(spark, source), min_pages).drop("users")
-    return with_group_values(days, days.agg(F.avg("success_rate").alias("mean_success_rate")))
+    # The window sees one row per calendar day.
+    return days.withColumn("mean_success_rate", F.avg("success_rate").over(Window.partitionBy()))
 
 
 def session_experiment_plan(

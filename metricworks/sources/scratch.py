@@ -47,28 +47,35 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
-def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Like ``materialize``, also returning the number of rows, counted while they are written.
+def materialize_sized(df: DataFrame) -> tuple[DataFrame, bool]:
+    """Like ``materialize``, also saying whether the rows, counted while written, fit one task.
 
-    A table that turns out to fit one task is read by one, which spares later steps their shuffles.
+    If they do, one task reads them, which spares later steps their shuffles.
     """
     written = Observation()
     table = materialize(df.observe(written, F.count("*").alias("rows")))
-    rows = written.get["rows"]
-    return (table.coalesce(1) if rows <= rows_per_task(df.sparkSession) else table), rows
+    fits_one_task = written.get["rows"] <= rows_per_task(df.sparkSession)
+    return (table.coalesce(1) if fits_one_task else table), fits_one_task
 
 
 @contextmanager
-def temporary_table(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, for a block only, so that a stream's batches do not pile up."""
-    folder = TemporaryFolder(spark, _run_folder(spark, shared_folder(spark)), "batch")
+def temporary_location(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Like ``scratch_location``, but removed at the end of the block."""
+    folder = TemporaryFolder(spark, _run_folder(spark, shared_folder(spark)), purpose)
     try:
-        df.write.parquet(f"{folder.location}/rows")
-        yield spark.read.schema(df.schema).parquet(f"{folder.location}/rows")
+        yield f"{folder.location}/content"
     finally:
         folder.remove()
 
 
+@contextmanager
+def temporary_table(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a block only, so that a stream's batches do not pile up."""
+    with temporary_location(spark, "batch") as location:
+        df.write.parquet(location)
+        yield spark.read.schema(df.schema).parquet(location)
+
+
 @cache
 def _run_folder(spark: SparkSession, parent: str) -> str:
     folder = TemporaryFolder(spark, parent, "metricworks")

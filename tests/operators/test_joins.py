@@ -25,6 +25,13 @@ def test_result_is_that_of_a_plain_join(spark, how, match_nulls):
     assert_same_rows(joined.collect(), expected.collect())
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_key_matches_across_integer_types(spark):
+    rows = frame(spark, "id int, key int", [(n, 7) for n in range(1000)])
+    lookup = frame(spark, "key bigint", [(7,), (2**40,)])
+    assert join_lookup(rows, lookup, ["key"], spread_by="id").count() == 1000
+
+
 @pytest.mark.parametrize("spread_by", ["id", None])
 def test_a_key_with_half_of_the_rows_does_not_fill_one_task(spark, spread_by):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from metricworks.sources.inputs import InputTable, SchemaError
-from metricworks.sources.scratch import materialize_counted, shared_folder, temporary_table
+from metricworks.sources.scratch import materialize_sized, shared_folder, temporary_table
 from tests.comparison import assert_same_rows
 from tests.frames import frame
 
@@ -90,8 +90,8 @@ def test_the_latest_of_many_reports_is_found(out):
 
 
 def test_scratch_tables_lie_in_the_sessions_shared_folder(spark):
-    table, rows = materialize_counted(spark.range(7))
-    assert rows == 7
+    table, fits_one_task = materialize_sized(spark.range(7))
+    assert fits_one_task
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in table.inputFiles())
 
 
