@@ -34,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = JOBS[options.pop("job")]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("metricworks").setLevel(logging.INFO)
-    spark = build_session(f"metricworks {job.__name__}")
+    spark = build_session(f"metricworks {job.__name__}", dict(options.pop("conf")))
 
     publish_to = None if "output" in inspect.signature(job).parameters else options.pop("output")
     result = job(spark, **options)
@@ -69,6 +69,9 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument(
         "--output", required="output" in required, help="folder for tables and reports"
     )
+    command.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE"
+    )
     for name, parameter in parameters.items():
         if parameter.kind is not inspect.Parameter.KEYWORD_ONLY:
             continue
@@ -81,6 +84,11 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         command.add_argument(flag, **presence, **_OPTION_TYPES.get(types[name], {}))
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _job_listing() -> str:
     lines = []
     for subject, jobs in SUBJECTS.items():

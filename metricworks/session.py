@@ -13,10 +13,14 @@ DEFAULT_ROWS_PER_TASK = 250_000
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording a call site for every column expression slows the building of wide plans.
+    # A job is a chain of several queries, and the settings below cut the fixed cost of each.
+    # Do not record a call site for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Do not render the full plan again after every adaptive stage.
+    "spark.sql.ui.explainMode": "simple",
+    # Let all queries of the application share their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -20,7 +20,6 @@ TEST_SETTINGS = {
     "spark.sql.session.timeZone": "America/Los_Angeles",
     # Tests run many tiny queries, for which compiling costs more than it saves.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 AS_IF_LARGE = {
     ROWS_PER_TASK: "5",

@@ -19,6 +19,7 @@ def test_options_take_their_parameters_types():
     assert (grid.effect_percents, grid.alpha, grid.min_pages) == ([2, 4], 0.1, 4)
     assert parse("ticket_orders_csv_ingest --source in --no-multiline".split()).multiline is False
     assert parse("stream_event_dedup --source in --every-seconds 5".split()).every_seconds == 5
+    assert parse("delivery_dau --source in --conf a=b=c".split()).conf == [("a", "b=c")]
 
 
 def test_a_load_needs_its_id_and_table(capsys):
