@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from metricworks.functions.arithmetic import percent_change, ratio
@@ -33,6 +33,12 @@ def drop_mixed(units: DataFrame) -> DataFrame:
     return units.where(~F.col("is_mixed")).drop("is_mixed")
 
 
+def drop_mixed_counted(units: DataFrame) -> tuple[DataFrame, Observation]:
+    """``drop_mixed``, and an observation that holds the dropped ``units`` once it is written."""
+    dropped = Observation()
+    return drop_mixed(units.observe(dropped, F.count_if("is_mixed").alias("units"))), dropped
+
+
 def size_gap_percent(control_size: ColumnOrName, arm_size: ColumnOrName) -> Column:
     """How far an arm's size is from the control's, as a percentage to two places."""
     return F.abs(percent_change(control_size, arm_size, 2))

@@ -11,7 +11,7 @@ from metricworks.functions.arithmetic import ratio
 from metricworks.functions.dates import elapsed_days
 from metricworks.functions.power import sample_size
 from metricworks.operators.adjustment import StratifiedFit, fit_stratified_odds
-from metricworks.operators.assignment import drop_mixed
+from metricworks.operators.assignment import drop_mixed, drop_mixed_counted
 from metricworks.operators.attribution import AttributionWindow
 from metricworks.operators.joins import with_group_values
 from metricworks.operators.reshape import labelled_rows
@@ -115,8 +115,8 @@ def conversion_experiment_readout(
     participants = AB_PARTICIPANTS.read(spark, source)
     log = EventLog(AB_EVENTS.read(spark, source))
     classified = classify_participants(participants, enrolled=F.bool_or(_in_trial(experiment)))
-    enrolled = materialize(classified.where("enrolled"))
-    units = drop_mixed(enrolled)
+    clean, contaminated = drop_mixed_counted(classified.where("enrolled"))
+    units = materialize(clean)
 
     comparison = Comparison("test_group", CONTROL, TREATMENT, "less", alpha)
     tested = proportion_test(_with_outcome(units, log, goal, days), "converted", comparison)
@@ -140,7 +140,7 @@ def conversion_experiment_readout(
         "conversion_experiment_readout",
         experiment=experiment,
         **log.removals(),
-        contaminated_users_removed=enrolled.where("is_mixed").count(),
+        contaminated_users_removed=contaminated.get["units"],
         verdict=published["conversion_verdict"].first().asDict(),
         device_mix_table=out.table("conversion_device_mix").location,
     )

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricworks.operators.assignment import classify_units, drop_mixed
+from metricworks.operators.assignment import classify_units, drop_mixed_counted
 from metricworks.operators.cleaning import quantile_limits, within_limits
 from metricworks.operators.distribution import Distribution
 from metricworks.operators.reshape import stack
@@ -35,13 +35,14 @@ def two_city_spend_test(
     cities = [first_city, second_city]
     comparison = Comparison("city_name", *cities, alternative="greater", alpha=alpha)
     sales = _sales(spark, source).where(F.col("city_name").isin(cities))
-    mixed = Observation()
-    classified = classify_units(
-        sales, "user_id", ["city_name"], spend=F.sum("revenue").cast("double")
-    ).observe(mixed, F.count_if("is_mixed").alias("users_in_both_cities"))
-    customers = materialize(drop_mixed(classified).drop("user_id"))
+    residents, mixed = drop_mixed_counted(
+        classify_units(sales, "user_id", ["city_name"], spend=F.sum("revenue").cast("double"))
+    )
+    customers = materialize(residents.drop("user_id"))
     limits = quantile_limits(customers, "spend", "city_name", cities, trim_level)
-    JobOutput(spark, output).report("two_city_spend_test", **mixed.get, trimming_limits=limits)
+    JobOutput(spark, output).report(
+        "two_city_spend_test", users_in_both_cities=mixed.get["units"], trimming_limits=limits
+    )
 
     trimmed = customers.where(within_limits("spend", "city_name", limits))
     by_mean = welch_test(trimmed, "spend", comparison)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricworks.operators.assignment import classify_units, drop_mixed
+from metricworks.operators.assignment import classify_units, drop_mixed, drop_mixed_counted
 from metricworks.operators.distribution import Distribution
 from metricworks.operators.reshape import melt, with_placeholders
 from metricworks.operators.segments import cell_percent
@@ -34,12 +34,9 @@ def ticket_device_test(
     to neither sample; the report counts them. The others are published as ``ticket_buyers``.
     """
     out = JobOutput(spark, output)
-    mixed = Observation()
-    classified = _buyers(prepared_orders(spark, source), season).observe(
-        mixed, F.count_if("is_mixed").alias("users_on_both_devices")
-    )
-    buyers = out.publish("ticket_buyers", drop_mixed(classified))
-    out.report("ticket_device_test", **mixed.get)
+    loyal, mixed = drop_mixed_counted(_buyers(prepared_orders(spark, source), season))
+    buyers = out.publish("ticket_buyers", loyal)
+    out.report("ticket_device_test", users_on_both_devices=mixed.get["units"])
 
     values = with_placeholders(_metric_values(buyers), "metric", _BUYER_METRICS)
     comparison = Comparison("device", *DEVICES, alternative="greater", alpha=alpha)

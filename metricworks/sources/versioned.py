@@ -9,7 +9,7 @@ takes one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from typing import Any
 from urllib.parse import unquote
 
@@ -87,6 +87,12 @@ class VersionedTable:
         """Store ``df`` as one part. Putting the same part again replaces it."""
         self._commit(df.schema, self.parts | {part: self._write(df)}, properties)
 
+    def merge_parts(self, parts: Collection[str], into: str) -> None:
+        """Rewrite several parts as one, which leaves the rows as they are but in fewer files."""
+        merged = self.read(parts)
+        others = {name: folder for name, folder in self.parts.items() if name not in parts}
+        self._commit(merged.schema, others | {into: self._write(merged)}, {})
+
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not use, for a retention policy to expire."""
         in_use = {folder.split("/")[1] for folder in self.parts.values()}

@@ -34,7 +34,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TINY_ARCHIVE_BYTES = 64 << 10
 _ARCHIVES_PER_TASK = 100
-_TEXT_BYTES_PER_TASK = 128 << 20
+_MIN_TASK_BYTES, _MAX_TASK_BYTES = 4 << 20, 128 << 20
 # One record must fit in a block.
 _BLOCK_BYTES = 16 << 20
 _MEMBERS = "archive string, member int, text_bytes bigint"
@@ -53,9 +53,8 @@ def read_zipped_csv_text(spark: SparkSession, folder: str, header: Sequence[str]
         archives.coalesce(1 + len(uris) // _ARCHIVES_PER_TASK).mapInArrow(_list_members, _MEMBERS)
     )
     files, text_bytes = members.agg(F.count("*"), F.zeroifnull(F.sum("text_bytes"))).first()
-    wanted = max(spark.sparkContext.defaultParallelism, text_bytes // _TEXT_BYTES_PER_TASK)
     return (
-        members.repartition(max(1, min(files, wanted)))
+        members.repartition(_task_count(spark, files, text_bytes))
         .sortWithinPartitions("archive", "member")
         .mapInArrow(
             partial(_read_members, header=list(header)),
@@ -69,6 +68,13 @@ def arrow_file_system(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=string.punctuation))
 
 
+def _task_count(spark: SparkSession, files: int, text_bytes: int) -> int:
+    """Share the text among the cores as Spark shares plain files, within bounds per task."""
+    per_core = text_bytes / spark.sparkContext.defaultParallelism
+    per_task = min(max(per_core, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
+    return max(1, min(files, round(text_bytes / per_task)))
+
+
 @contextmanager
 def _open_archive(uri: str) -> Iterator[zipfile.ZipFile]:
     try:

@@ -12,7 +12,7 @@ from metricworks.plans.conversion.readout import GOAL, WINDOW_DAYS, after_regist
 from metricworks.sources.outputs import JobOutput
 from metricworks.sources.schemas import AB_EVENTS, AB_PARTICIPANTS
 from metricworks.sources.scratch import materialize, temporary_table
-from metricworks.streaming.batches import FILES_PER_BATCH, run_batches
+from metricworks.streaming.batches import FILES_PER_BATCH, append_batch, run_batches
 
 _STATUS_DDL = """
     user_id string, registration_dt timestamp_ntz, first_purchase_dt timestamp_ntz,
@@ -59,7 +59,7 @@ def stream_conversion_attribution(
             openings = window.openings(known)
             registering = window.openings(arrived).select("user_id")
             waiting = join_lookup(early.read(), registering, ["user_id"], "semi")
-            early.put(str(batch_id), _too_early(arrived, openings))
+            append_batch(early, _too_early(arrived, openings), batch_id)
             revised = _statuses(window.events_inside(union_all([known, waiting]), openings))
             status.replace_partitions(revised, bucket, batch_id=batch_id)
 

@@ -12,6 +12,7 @@ from metricworks.session import SHUFFLE_PARTITIONS, overridden
 from metricworks.sources.versioned import VersionedTable
 
 FILES_PER_BATCH = 1000
+BATCHES_PER_MERGE = 100
 
 # State that never expires would outgrow the heap, where Spark keeps it by default.
 _STATE_DEFAULTS = {
@@ -35,6 +36,17 @@ def sightings(stream: DataFrame, keys: Sequence[str], **aggregates: Column) -> D
     return stamped.groupBy(*keys).agg(is_new.alias("is_new"), *named(aggregates))
 
 
+def append_batch(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
+    """Add a batch's rows as the part named by its id, replacing those of an earlier attempt.
+
+    Finished batches are merged now and then, or a long run would leave countless small files.
+    """
+    finished = [part for part in table.parts if part.isdigit() and int(part) < batch_id]
+    if len(finished) >= BATCHES_PER_MERGE:
+        table.merge_parts(finished, f"before-{batch_id}")
+    table.put(str(batch_id), rows, batch_id=batch_id)
+
+
 def run_batches(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, int], None],

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from metricworks.plans.conversion.events import is_notice
 from metricworks.sources.outputs import JobOutput
 from metricworks.sources.schemas import AB_EVENTS
-from metricworks.streaming.batches import FILES_PER_BATCH, run_batches, sightings
+from metricworks.streaming.batches import FILES_PER_BATCH, append_batch, run_batches, sightings
 
 
 def stream_event_dedup(
@@ -26,9 +28,5 @@ def stream_event_dedup(
     landed = JobOutput(spark, output).table("landed_events").create_if_absent(AB_EVENTS.ddl)
     actions = AB_EVENTS.read_stream(spark, source, files_per_batch).where(~is_notice())
     new_actions = sightings(actions, actions.columns).where("is_new").drop("is_new")
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        landed.put(str(batch_id), batch, batch_id=batch_id)
-
-    run_batches(new_actions, append, landed, every_seconds, state_partitions)
+    run_batches(new_actions, partial(append_batch, landed), landed, every_seconds, state_partitions)
     return landed.read()

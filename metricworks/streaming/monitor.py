@@ -11,7 +11,7 @@ from metricworks.plans.sessions.log import MIN_PAGES, is_good
 from metricworks.sources.outputs import JobOutput
 from metricworks.sources.schemas import APP_SESSIONS
 from metricworks.sources.scratch import temporary_table
-from metricworks.streaming.batches import FILES_PER_BATCH, run_batches, sightings
+from metricworks.streaming.batches import FILES_PER_BATCH, append_batch, run_batches, sightings
 
 _ARM_DAY = ("session_date", "test_group")
 _ARM_USER = ["test_group", "user_id"]
@@ -50,7 +50,7 @@ def stream_experiment_monitor(
         # A repeated batch must not see the part that its first attempt left.
         known = first_days.read(first_days.parts.keys() - {part})
         with temporary_table(spark, batch) as new_members:
-            first_days.put(part, _earlier_first_days(new_members, known))
+            append_batch(first_days, _earlier_first_days(new_members, known), batch_id)
             moves = first_days.read([part])
             monitor.replace(_merge(monitor.read(), new_members, moves), batch_id=batch_id)
 

@@ -1,7 +1,11 @@
 """The jobs that have no exact SQL statement, against exact figures from the same tables."""
 
+import random
+from datetime import datetime, timedelta
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from metricworks.plans.conversion.events import approx_active_users
 from metricworks.plans.conversion.readout import conversion_adjusted_effect
@@ -10,9 +14,10 @@ from metricworks.plans.quality.orders import approx_revenue_quantiles
 from metricworks.plans.quality.tables import column_null_profile
 from metricworks.plans.sessions.readout import session_lift_user_interval
 from metricworks.plans.sessions.validity import session_false_alarm_rate
-from metricworks.sources.schemas import APP_SESSIONS
+from metricworks.sources.schemas import AB_EVENTS, AB_PARTICIPANTS, APP_SESSIONS
+from tests.awkward_tables import awkward_rows
 from tests.comparison import assert_same_rows, connect, query
-from tests.frames import source
+from tests.frames import source, write_parquet
 
 
 @pytest.fixture(params=["sample_tables", "awkward_tables"])
@@ -20,6 +25,27 @@ def tables(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["sample", "built"])
+def trial_tables(request, spark, sample_tables, tmp_path):
+    """Tables with enough ordinary users for an estimate; the built ones add awkward rows."""
+    if request.param == "sample":
+        return sample_tables
+    chance, start = random.Random(6), datetime(2020, 12, 1)
+    logs = (AB_PARTICIPANTS, AB_EVENTS, APP_SESSIONS)
+    rows = {table: awkward_rows(table, 60, seed=6) for table in logs}
+    for number in range(900):
+        user = {"user_id": f"u{number}", "test_group": chance.choice("AB")}
+        device = chance.choice(["phone", "Phone", "tv", None])
+        rows[AB_PARTICIPANTS].append(user | {"ab_test": "checkout_test", "device": device})
+        for name, days in (("registration", 0), ("purchase", chance.choice([-1, 7, 8]))):
+            rows[AB_EVENTS].append(user | {"event_name": name, "event_dt": start + timedelta(days)})
+        session = user | {"page_counter": chance.choice([3, 4, None])}
+        rows[APP_SESSIONS] += [session] * chance.randint(1, 6)
+    for table, built in rows.items():
+        write_parquet(tmp_path / f"{table.name}.parquet", table, built)
+    return str(tmp_path)
+
+
 def test_active_users(spark, tables):
     exact = query(
         tables,
@@ -43,9 +69,9 @@ def test_revenue_quantiles(spark, tables):
         assert np.abs(ranks - count * percent / 100).min() <= 1 + count / 10_000
 
 
-def test_lift_interval(spark, sample_tables):
+def test_lift_interval(spark, trial_tables):
     (users_a, rate_a, variance_a), (users_b, rate_b, variance_b) = query(
-        sample_tables,
+        trial_tables,
         """
         SELECT count(*), max(rate), sum(pow(s - rate * n, 2)) / pow(sum(n), 2)
         FROM (
@@ -57,14 +83,14 @@ def test_lift_interval(spark, sample_tables):
         """,
     )
     lift, error = rate_b - rate_a, np.sqrt(variance_a + variance_b)
-    result = session_lift_user_interval(spark, sample_tables).first()
+    result = session_lift_user_interval(spark, trial_tables).first()
     assert result[:3] == pytest.approx((users_a, users_b, lift))
     assert result[3:] == pytest.approx((lift - 1.96 * error, lift + 1.96 * error), abs=error / 4)
 
 
-def test_adjusted_effect_solves_the_likelihood_equations(spark, sample_tables, out):
+def test_adjusted_effect_solves_the_likelihood_equations(spark, trial_tables, out):
     units = query(
-        sample_tables,
+        trial_tables,
         f"""
         SELECT 'device_' || min(device), min(test_group), bool_or(converted)
         FROM ({plain_sql("enrolment_outcomes")})
@@ -72,7 +98,7 @@ def test_adjusted_effect_solves_the_likelihood_equations(spark, sample_tables, o
         GROUP BY user_id HAVING count(DISTINCT device) = 1
         """,
     )
-    model = conversion_adjusted_effect(spark, sample_tables, out.location)
+    model = conversion_adjusted_effect(spark, trial_tables, out.location)
     terms, counts, odds = zip(*model.collect())
     applies = [{"intercept", device, f"arm_{arm.lower()}"} for device, arm, _ in units]
     design = np.array([[term in own for term in terms] for own in applies])
@@ -105,6 +131,21 @@ def test_all_of_them_on_empty_tables(spark, empty_tables):
     assert [row[3:] for row in profile] == [(0, 0, 0, None)] * 76
 
 
+def test_false_alarms_equal_testing_each_split_by_hand(spark, awkward_tables):
+    halves = F.array(*[F.xxhash64("user_id", F.lit(split)) < 0 for split in range(1, 31)])
+    past = APP_SESSIONS.read(spark, awkward_tables).where("test_group IS NULL")
+    sessions = past.select(F.zeroifnull("page_counter") >= 4, halves).collect()
+    good, in_b = map(np.array, zip(*sessions))
+    z = np.array(
+        [
+            (good[~b].mean() - good[b].mean()) / np.sqrt(good.var() * (1 / sum(b) + 1 / sum(~b)))
+            for b in in_b.T
+        ]
+    )
+    result = session_false_alarm_rate(spark, awkward_tables, splits=30).first()
+    assert result == pytest.approx((30, np.mean(np.abs(z) > 1.959964), z.std(ddof=1)))
+
+
 @pytest.mark.parametrize("visits, false_alarms", [(1, 0.05), (9, 0.51)])
 def test_false_alarms_rise_when_users_repeat_themselves(spark, visits, false_alarms):
     # Repeating each outcome n times adds no information but multiplies z by the root of n.

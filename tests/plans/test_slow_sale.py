@@ -45,6 +45,26 @@ def test_scores_do_not_depend_on_the_outcomes_being_predicted(spark, sample_tabl
     assert_same_rows(blind.collect(), [(row[0], row.slow_probability) for row in trained[1]])
 
 
+def test_a_price_is_judged_against_its_own_locality(spark, out):
+    chance, rows = np.random.default_rng(2), []
+    for number in range(1500):
+        city, level = [("cheap", 40_000), ("dear", 160_000), ("middling", 80_000)][number % 3]
+        markup, area = chance.lognormal(0, 0.15), chance.uniform(30, 90)
+        in_thousands = number % 100 == 0
+        rows.append(
+            {
+                "listing_id": number,
+                "city": city,
+                "first_day_exposition": date(2017 if number < 1000 else 2018, 6, 1),
+                "days_exposition": 200.0 if markup > 1 else 20.0,
+                "total_area": None if number % 100 == 1 else area,
+                "last_price": level * markup * area / (1000 if in_thousands else 1),
+            }
+        )
+    listing_slow_sale_model(spark, source(spark, {FLAT_LISTINGS: rows}), out.location)
+    assert out.last_report("listing_slow_sale_model")["held_out_auc"] > 0.97
+
+
 def test_missing_and_absurd_features_lose_no_listing(spark):
     rows = awkward_rows(FLAT_LISTINGS, 300, seed=4)
     scores = listing_slow_sale_model(spark, source(spark, {FLAT_LISTINGS: rows})).collect()

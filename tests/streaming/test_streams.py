@@ -1,6 +1,8 @@
 """Streams end in the table that all rows at once would give, whatever the batches and stops."""
 
+import time
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -9,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from metricworks.sources.schemas import AB_EVENTS, AB_PARTICIPANTS, APP_SESSIONS, DELIVERY_EVENTS
 from metricworks.sources.storage import JsonLog
+from metricworks.streaming import batches
 from metricworks.streaming.attribution import stream_conversion_attribution
 from metricworks.streaming.delivery import stream_delivery_daily_metrics
 from metricworks.streaming.events import stream_event_dedup
@@ -101,6 +104,7 @@ def stop_at_commit(patch, batch_id, committed):
 def test_stops_on_either_side_of_a_commit_change_nothing(spark, arrivals, out, monkeypatch, job):
     table, expected = STREAMS[job]
     rows = awkward_rows(table, 600, seed=7)
+    monkeypatch.setattr(batches, "BATCHES_PER_MERGE", 1)
 
     def run():
         return job(spark, str(arrivals), out.location, files_per_batch=1).collect()
@@ -117,6 +121,28 @@ def test_stops_on_either_side_of_a_commit_change_nothing(spark, arrivals, out, m
     assert_same_rows(run(), expected(rows))
 
 
+def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, arrivals, out):
+    folder = arrivals / AB_EVENTS.name
+    folder.mkdir()
+    rows = awkward_rows(AB_EVENTS, 100, seed=8)
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_event_dedup, spark, str(arrivals), out.location, every_seconds=1)
+        try:
+            for batch_id in range(2):
+                write_parquet(folder / "_incoming", AB_EVENTS, rows[batch_id::2])
+                (folder / "_incoming").rename(folder / f"{batch_id}.parquet")
+                deadline = time.monotonic() + 120
+                while out.table("landed_events").properties.get("batch_id") != batch_id:
+                    assert not job.done() and time.monotonic() < deadline
+                    time.sleep(0.2)
+                spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(job.result().collect(), distinct_actions(rows))
+
+
 def test_a_late_registration_moves_the_window(spark, arrivals, out):
     def day(number):
         return datetime(2020, 12, number)
