@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from metricworks.functions.arithmetic import nan_to_null
 from metricworks.functions.columns import ColumnOrName, as_column
 
 # The characters that have Unicode's White_Space property.
@@ -39,7 +40,8 @@ def is_plain_number(text: ColumnOrName) -> Column:
 def parse_number(text: ColumnOrName) -> Column:
     """A finite double, or null. A bare cast would also accept ``NaN``, ``inf`` and ``1d``."""
     number = _matching(text, _DECIMAL_NUMBER).try_cast("double")
-    return F.when(F.abs(number) < math.inf, number)
+    # Modulo infinity, an overflow becomes NaN. Testing for it would run the pattern a second time.
+    return nan_to_null(number % math.inf)
 
 
 def parse_date(text: ColumnOrName) -> Column:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,8 @@ class Comparison:
     def __post_init__(self) -> None:
         if self.a == self.b:
             raise ValueError(f"cannot compare {self.a!r} with itself")
+        if self.alternative not in get_args(Alternative):
+            raise ValueError(f"the alternative is one of {get_args(Alternative)}")
         if not 0 < self.alpha < 1:
             raise ValueError(f"alpha lies between 0 and 1, not at {self.alpha}")
 

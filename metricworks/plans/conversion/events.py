@@ -1,4 +1,4 @@
-"""Loading and cleaning of the shop's event log, on which conversion experiments are judged."""
+"""Loading and cleaning of the shop's event log, on which conversion experiments are decided."""
 
 from __future__ import annotations
 

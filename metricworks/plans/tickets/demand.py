@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from metricworks.functions.arithmetic import ratio
 from metricworks.functions.dates import month_name
 from metricworks.operators.segments import period_change, segment_mix, weekly_cycle
-from metricworks.plans.tickets.prepare import prepared_orders
+from metricworks.plans.tickets.prepare import in_seasons, prepared_orders
 from metricworks.sources.inputs import Source
 
 _MIX_DIMENSIONS = ("event_type_main", "device_type_canonical", "age_limit")
@@ -29,7 +29,8 @@ def ticket_season_mix(
 ) -> DataFrame:
     """Show which event types, devices and age ratings gain or lose share between two seasons."""
     seasons = (before, after)
-    mix = segment_mix(prepared_orders(spark, source), _MIX_DIMENSIONS, "season", seasons)
+    orders = prepared_orders(spark, source).where(in_seasons(*seasons))
+    mix = segment_mix(orders, _MIX_DIMENSIONS, "season", seasons)
     return mix.withColumnsRenamed({f"{name}_rows": f"{name}_orders" for name in seasons})
 
 
@@ -40,7 +41,8 @@ def ticket_unit_revenue_change(
 
     Every order weighs the same in the means, however many tickets it holds.
     """
-    typed = prepared_orders(spark, source).dropna(subset="event_type_main")
+    orders = prepared_orders(spark, source).where(in_seasons(before, after))
+    typed = orders.dropna(subset="event_type_main")
     return period_change(
         typed, "one_ticket_revenue_rub", ["event_type_main"], "season", before, after
     )
@@ -51,7 +53,7 @@ def ticket_daily_kpis(spark: SparkSession, source: Source, *, season: str = "aut
     orders, buyers = F.count("*"), F.count_distinct("user_id")
     return (
         prepared_orders(spark, source)
-        .where(F.col("season") == season)
+        .where(in_seasons(season))
         .groupBy("created_dt_msk")
         .agg(
             orders.alias("orders_count"),

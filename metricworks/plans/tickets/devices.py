@@ -10,7 +10,7 @@ from metricworks.operators.distribution import Distribution
 from metricworks.operators.reshape import melt, with_placeholders
 from metricworks.operators.segments import cell_percent
 from metricworks.operators.significance import Comparison, mann_whitney_test
-from metricworks.plans.tickets.prepare import prepared_orders
+from metricworks.plans.tickets.prepare import in_seasons, prepared_orders
 from metricworks.sources.inputs import Source
 from metricworks.sources.outputs import JobOutput
 from metricworks.sources.scratch import materialize
@@ -107,7 +107,7 @@ def ticket_device_audience_mix(
 def _compared_device(season: str) -> Column:
     """The order's device if the order takes part in the comparison, otherwise null."""
     device = F.col("device_type_canonical")
-    return F.when((F.col("season") == season) & device.isin(*DEVICES), device)
+    return F.when(in_seasons(season) & device.isin(*DEVICES), device)
 
 
 def _buyers(orders: DataFrame, season: str) -> DataFrame:

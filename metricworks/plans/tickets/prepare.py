@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from metricworks.functions.arithmetic import ratio
 from metricworks.functions.columns import ColumnOrName
-from metricworks.functions.dates import season
+from metricworks.functions.dates import SEASONS, season
 from metricworks.operators.cleaning import convert_currency, quantile_limits, within_limits
 from metricworks.operators.duplicates import drop_copies_under_new_ids
 from metricworks.operators.joins import JoinType, join_lookup
@@ -71,6 +71,13 @@ def prepared_orders(spark: SparkSession, source: Source) -> DataFrame:
     return _enrich(_OrderCleaning(spark, source, TRIM_LEVEL).kept(), rates)
 
 
+def in_seasons(*seasons: str) -> Column:
+    """Whether a prepared order belongs to one of the seasons. A misspelt name is an error."""
+    if not set(seasons) <= set(SEASONS):
+        raise ValueError(f"the seasons are {', '.join(SEASONS)}, but got {', '.join(seasons)}")
+    return F.col("season").isin(*seasons)
+
+
 class _OrderCleaning:
     """The raw tables together with their revenue limits, which are computed on construction."""
 

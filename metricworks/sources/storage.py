@@ -34,6 +34,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The last in sort order of the names that match a glob, without fetching the others."""
+        matches = self._system.globStatus(self._new_path(self._path, pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def holds(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
         return self._system.exists(self._new_path(self._path, name))
@@ -72,27 +77,15 @@ class TemporaryFolder(Folder):
 
 
 class JsonLog:
-    """JSON documents numbered from 1 without gaps. Entries are only ever added."""
+    """JSON documents numbered from 1. Entries are only ever added."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._folder = Folder(spark, location)
 
     def last_number(self) -> int:
-        """The number of the newest entry, 0 if there is none.
-
-        Probing by doubling and halving stays cheap after years of streaming batches, which
-        listing the folder would not.
-        """
-        present, absent = 0, 1
-        while self._folder.holds(self._name(absent)):
-            present, absent = absent, absent * 2
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            if self._folder.holds(self._name(middle)):
-                present = middle
-            else:
-                absent = middle
-        return present
+        """The number of the newest entry, 0 if there is none."""
+        name = self._folder.last_name("[0-9]*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def read(self, number: int) -> dict[str, Any]:
         """The entry of this number."""

@@ -62,10 +62,16 @@ class VersionedTable:
             return constant_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def create_if_absent(self, ddl: str, **properties: Any) -> VersionedTable:
-        """Start the table empty, with the given columns, unless it exists. Returns the table."""
+    def create_if_absent(self, ddl: str, **settings: Any) -> VersionedTable:
+        """Start the table empty, with the given columns, unless it exists. Returns the table.
+
+        ``settings`` are parameters that the stored rows depend on, and that may not change later.
+        """
         if not self.exists():
-            self._commit(StructType.fromDDL(ddl), {}, properties)
+            self._commit(StructType.fromDDL(ddl), {}, settings)
+        original = {name: self.properties.get(name) for name in settings}
+        if original != settings:
+            raise ValueError(f"{self.location} was started with {original}, not {settings}")
         return self
 
     def replace(

@@ -43,9 +43,10 @@ def stream_conversion_attribution(
     if they are not in ``source``.
     """
     out = JobOutput(spark, output)
-    status = out.table("conversion_status").create_if_absent(_STATUS_DDL, buckets=buckets)
+    status = out.table("conversion_status")
+    status.create_if_absent(_STATUS_DDL, days=days, buckets=buckets)
     early = out.table("early_purchases").create_if_absent(_EVENT_DDL)
-    bucket = F.pmod(F.xxhash64("user_id"), F.lit(status.properties["buckets"]))
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets))
     participants = AB_PARTICIPANTS.read(spark, participants_source or source)
     enrolled = materialize(participants.select("user_id").distinct())
     window = after_registration(days)

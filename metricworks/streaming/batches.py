@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_ONE_START_AT_A_TIME = threading.Lock()
 
 
 def sightings(stream: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -77,7 +79,7 @@ def run_batches(
     if state_partitions is not None:
         settings[SHUFFLE_PARTITIONS] = str(state_partitions)
     # A stream copies the session's settings as it starts.
-    with overridden(table.spark, settings):
+    with _ONE_START_AT_A_TIME, overridden(table.spark, settings):
         if every_seconds is None:
             query = writer.trigger(availableNow=True).start()
         else:

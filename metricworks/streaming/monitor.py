@@ -40,7 +40,7 @@ def stream_experiment_monitor(
     audience corrected on all days in between.
     """
     out = JobOutput(spark, output)
-    monitor = out.table("experiment_monitor").create_if_absent(_MONITOR_DDL)
+    monitor = out.table("experiment_monitor").create_if_absent(_MONITOR_DDL, min_pages=min_pages)
     first_days = out.table("experiment_first_days").create_if_absent(_FIRST_DAYS_DDL)
     sessions = APP_SESSIONS.read_stream(spark, source, files_per_batch)
     seen = sightings(_members(sessions, min_pages), [*_ARM_DAY, "figure", "member"])

@@ -7,25 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from metricworks.session import ROWS_PER_TASK, build_session, overridden
+from metricworks.session import build_session, overridden
 from metricworks.sources.outputs import JobOutput
 from tests.awkward_tables import write_awkward_tables
-
-TEST_SETTINGS = {
-    "spark.master": "local[*]",
-    "spark.driver.memory": "4g",
-    "spark.sql.shuffle.partitions": "8",
-    "spark.ui.showConsoleProgress": "false",
-    # A zone with daylight saving shows up any zone-less time that is wrongly converted.
-    "spark.sql.session.timeZone": "America/Los_Angeles",
-    # Tests run many tiny queries, for which compiling costs more than it saves.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-}
-AS_IF_LARGE = {
-    ROWS_PER_TASK: "5",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.settings import AS_IF_LARGE, TEST_SETTINGS
 
 
 @pytest.fixture(scope="session")

@@ -36,3 +36,8 @@ def test_the_years_split_the_listings_and_any_city_can_be_the_main_one(spark, sa
     late = listings(main_city="nowhere", first_year=2017)
     assert early.keys() == late.keys() == {"province"}
     assert early["province"] + late["province"] == sum(listings().values())
+
+
+def test_a_misspelt_season_is_an_error_rather_than_an_empty_report(spark, sample_tables):
+    with pytest.raises(ValueError, match="but got fall"):
+        JOBS["ticket_daily_kpis"](spark, sample_tables, season="fall")

@@ -45,7 +45,7 @@ def test_scores_do_not_depend_on_the_outcomes_being_predicted(spark, sample_tabl
     assert_same_rows(blind.collect(), [(row[0], row.slow_probability) for row in trained[1]])
 
 
-def test_a_price_is_judged_against_its_own_locality(spark, out):
+def test_a_price_is_compared_with_its_own_locality(spark, out):
     chance, rows = np.random.default_rng(2), []
     for number in range(1500):
         city, level = [("cheap", 40_000), ("dear", 160_000), ("middling", 80_000)][number % 3]

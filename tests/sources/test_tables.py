@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from metricworks.sources.inputs import InputTable, SchemaError
 from metricworks.sources.scratch import materialize_sized, shared_folder, temporary_table
+from metricworks.sources.versioned import VersionedTable
 from tests.comparison import assert_same_rows
 from tests.frames import frame
 
@@ -83,6 +84,21 @@ def test_the_second_of_two_concurrent_writers_is_refused(spark, out):
     assert out.table("sales").read().collect() == [(MAY, 1)]
 
 
+def test_a_table_outlives_its_old_version_files(spark, tmp_path):
+    location = tmp_path / "sales 2021"
+    for _ in range(3):
+        VersionedTable(spark, str(location)).replace(months(spark, (MAY, 1)))
+    (location / "_versions" / "00000001.json").unlink()
+    assert VersionedTable(spark, str(location)).read().collect() == [(MAY, 1)]
+
+
+def test_a_table_cannot_be_continued_with_other_settings(out):
+    out.table("status").create_if_absent("user string", days=7)
+    assert out.table("status").create_if_absent("user string", days=7).read().isEmpty()
+    with pytest.raises(ValueError, match="was started with"):
+        out.table("status").create_if_absent("user string", days=14)
+
+
 def test_the_latest_of_many_reports_is_found(out):
     for run in range(1, 12):
         out.report("job", run=run, day=MAY, city="Зорёвец")

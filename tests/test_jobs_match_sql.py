@@ -8,8 +8,8 @@ from metricworks.jobs import JOBS
 from metricworks.plans.plain_sql import plain_sql, statement_files
 from metricworks.session import overridden
 from tests.comparison import assert_matches_sql
-from tests.conftest import AS_IF_LARGE
 from tests.frames import physical_plan
+from tests.settings import AS_IF_LARGE
 
 STATED_JOBS = [name for name in JOBS if name in statement_files()]
 UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "percentile(")
