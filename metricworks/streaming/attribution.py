@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from metricworks.operators.attribution import AttributionWindow
 from metricworks.operators.joins import join_lookup
 from metricworks.operators.reshape import labelled_rows, union_all
 from metricworks.plans.conversion.events import REGISTRATION
@@ -12,6 +15,7 @@ from metricworks.plans.conversion.readout import GOAL, WINDOW_DAYS, after_regist
 from metricworks.sources.outputs import JobOutput
 from metricworks.sources.schemas import AB_EVENTS, AB_PARTICIPANTS
 from metricworks.sources.scratch import materialize, temporary_table
+from metricworks.sources.versioned import VersionedTable
 from metricworks.streaming.batches import FILES_PER_BATCH, append_batch, run_batches
 
 _STATUS_DDL = """
@@ -46,29 +50,44 @@ def stream_conversion_attribution(
     status = out.table("conversion_status")
     status.create_if_absent(_STATUS_DDL, days=days, buckets=buckets)
     early = out.table("early_purchases").create_if_absent(_EVENT_DDL)
-    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets))
     participants = AB_PARTICIPANTS.read(spark, participants_source or source)
-    enrolled = materialize(participants.select("user_id").distinct())
     window = after_registration(days)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        reached = Observation()
-        of_participants = join_lookup(batch, enrolled, ["user_id"], "semi").distinct()
-        observed = of_participants.observe(reached, F.collect_set(bucket).alias("buckets"))
-        with temporary_table(spark, observed) as arrived:
-            known = union_all([arrived, _milestones(status.read(reached.get["buckets"]))])
-            openings = window.openings(known)
-            registering = window.openings(arrived).select("user_id")
-            waiting = join_lookup(early.read(), registering, ["user_id"], "semi")
-            append_batch(early, _too_early(arrived, openings), batch_id)
-            revised = _statuses(window.events_inside(union_all([known, waiting]), openings))
-            status.replace_partitions(revised, bucket, batch_id=batch_id)
-
+    keeper = _StatusKeeper(
+        status, early, materialize(participants.select("user_id").distinct()), window, buckets
+    )
     events = AB_EVENTS.read_stream(spark, source, files_per_batch).drop("details")
-    run_batches(events.where(window.opens | _is_purchase()), update, status, every_seconds)
+    run_batches(events.where(window.opens | _is_purchase()), keeper.apply, status, every_seconds)
     return status.read()
 
 
+@dataclass(frozen=True)
+class _StatusKeeper:
+    status: VersionedTable
+    early: VersionedTable
+    enrolled: DataFrame
+    window: AttributionWindow
+    buckets: int
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Work out the batch's users anew; the other rows of their buckets are only copied."""
+        bucket, reached = F.pmod(F.xxhash64("user_id"), F.lit(self.buckets)), Observation()
+        of_participants = join_lookup(batch, self.enrolled, ["user_id"], "semi").distinct()
+        observed = of_participants.observe(reached, F.collect_set(bucket).alias("buckets"))
+        with temporary_table(self.status.spark, observed) as arrived:
+            stored = self.status.read(reached.get["buckets"])
+            users = arrived.select("user_id").distinct()
+            known = union_all([arrived, _milestones(stored.join(users, "user_id", "semi"))])
+            openings = self.window.openings(known)
+            waiting = join_lookup(self.early.read(), users, ["user_id"], "semi")
+            append_batch(self.early, _too_early(arrived, openings), batch_id)
+
+            revised = _statuses(self.window.events_inside(union_all([known, waiting]), openings))
+            # Without this, every task would write a small file to every bucket.
+            by_bucket = revised.withColumn("bucket", bucket).hint("rebalance", "bucket")
+            rows = union_all([stored.join(users, "user_id", "anti"), by_bucket.drop("bucket")])
+            self.status.replace_partitions(rows, bucket, batch_id=batch_id)
+
+
 def _milestones(status: DataFrame) -> DataFrame:
     """The stored statuses as events.
 
