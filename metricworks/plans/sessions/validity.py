@@ -90,5 +90,5 @@ def session_false_alarm_rate(
 
 def _first_day(sessions: DataFrame) -> DataFrame:
     # As a literal, the date reaches the scan and skips the files of all later days.
-    (first_day,) = sessions.agg(F.min("session_date")).first()
-    return sessions.where(F.col("session_date") == F.lit(first_day))
+    (first_day,) = sessions.agg(F.unix_date(F.min("session_date"))).first()
+    return sessions.where(F.col("session_date") == F.date_from_unix_date(F.lit(first_day)))

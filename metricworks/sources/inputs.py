@@ -63,6 +63,8 @@ class InputTable:
     def read_stream(self, spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
         """The table's Parquet files as a stream, oldest first, including files yet to come."""
         location = self._required_location(spark, source)
+        if VersionedTable(spark, location).exists():
+            raise ValueError(f"{location} is a published table, not a folder of arriving files")
         if spark.read.schema(self.schema).parquet(location).inputFiles():
             self.require_columns(spark.read.parquet(location))
         reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)

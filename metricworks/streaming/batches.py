@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from metricworks.functions.columns import named
 from metricworks.session import SHUFFLE_PARTITIONS, overridden
+from metricworks.sources.storage import Folder
 from metricworks.sources.versioned import VersionedTable
 
 FILES_PER_BATCH = 1000
@@ -62,6 +63,10 @@ def run_batches(
     batch that got that far is passed over. One that did not is applied again, so any earlier
     write must be safe to repeat. A batch of a stateful stream should be read only once.
     """
+    checkpoint = f"{table.location}/_checkpoint"
+    if "batch_id" in table.properties and not Folder(table.spark, checkpoint).exists():
+        # Spark would count batches from 0 again, and the first ones would pass for applied.
+        raise FileNotFoundError(f"{checkpoint} is gone; start over with a new output folder")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id > table.properties.get("batch_id", -1):
@@ -72,7 +77,7 @@ def run_batches(
 
     writer = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{table.location}/_checkpoint")
+        .option("checkpointLocation", checkpoint)
         .foreachBatch(apply_once)
     )
     settings = {key: table.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}

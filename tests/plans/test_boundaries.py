@@ -68,6 +68,13 @@ def test_both_arms_must_reach_the_planned_size(spark, users, enough):
     assert JOBS["conversion_experiment_readout"](spark, tables).first().enough_users is enough
 
 
+def test_a_placeholder_date_shows_up_as_the_first_day(spark):
+    days = [{"session_date": date.min}, {"session_date": date(2025, 10, 14)}]
+    sessions = source(spark, {schemas.APP_SESSIONS: numbered(days, user_id="u", test_group="B")})
+    check = JOBS["session_first_day_check"](spark, sessions).collect()
+    assert check == [(date.min, 0, 1, 0, None, 0)]
+
+
 def test_half_a_cent_rounds_away_from_zero_and_no_commission_is_no_value(spark):
     sales = [
         {"rest_id": "gain", "revenue": Decimal(1), "commission": Decimal("0.005")},

@@ -143,6 +143,19 @@ def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, arrivals
     assert_same_rows(job.result().collect(), distinct_actions(rows))
 
 
+def test_a_stream_does_not_resume_without_its_checkpoint(spark, arrivals, out):
+    (arrivals / AB_EVENTS.name).mkdir()
+    out.table("landed_events").create_if_absent(AB_EVENTS.ddl, batch_id=4)
+    with pytest.raises(FileNotFoundError, match="_checkpoint"):
+        stream_event_dedup(spark, str(arrivals), out.location)
+
+
+def test_a_published_table_is_not_mistaken_for_an_idle_stream(spark, out):
+    out.table(AB_EVENTS.name).create_if_absent(AB_EVENTS.ddl)
+    with pytest.raises(ValueError, match="published table"):
+        stream_event_dedup(spark, out.location)
+
+
 def test_a_late_registration_moves_the_window(spark, arrivals, out):
     def day(number):
         return datetime(2020, 12, number)
