@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from metricworks.functions.arithmetic import percent_change, ratio
 from metricworks.functions.columns import ColumnOrName, any_of, named
 from metricworks.operators.ordering import running_totals
+from metricworks.session import shuffle_partitions
 from metricworks.sources.scratch import materialize
 
 
@@ -75,7 +76,8 @@ def audience_overlap(df: DataFrame, unit: str, audience: str) -> DataFrame:
 
     later = F.slice("audiences", F.col("position") + 2, F.size("audiences"))
     shared = (
-        members.select("left", F.explode(later).alias("right"), "units")
+        _spread(members, "audiences", "left")
+        .select("left", F.explode(later).alias("right"), "units")
         .groupBy("left", "right")
         .agg(F.sum("units").alias("shared"))
     )
@@ -102,5 +104,10 @@ def _report_lines(sizes: DataFrame) -> DataFrame:
     number = F.col("n_through")
     left = numbered.select(number, "name", "size").toDF("number", "left", "left_size")
     earlier = F.explode(F.sequence(F.lit(1), number - 1))
-    right = numbered.where(number > 1).select(earlier, "name", "size")
+    right = _spread(numbered.where(number > 1), "name").select(earlier, "name", "size")
     return right.toDF("number", "right", "right_size").join(left, "number")
+
+
+def _spread(df: DataFrame, *by: str) -> DataFrame:
+    """Deal rows to all tasks ahead of a fan-out. Left to itself, Spark would keep few in one."""
+    return df.repartition(shuffle_partitions(df.sparkSession), *by)

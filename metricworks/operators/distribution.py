@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,15 +44,15 @@ class Quantile:
             raise ValueError(f"a quantile level lies between 0 and 1, not at {self.level}")
 
     def column(self) -> Column:
-        """The aggregate over ranked values. Ranks are scaled so that they stay whole numbers."""
-        numerator, scale = Fraction(self.level).limit_denominator(100_000).as_integer_ratio()
-        passed, size = F.col("frequency_through") * scale, F.col("frequency_total")
+        """The aggregate over ranked values. Ranks are decimals, so they hold the level exactly."""
+        level = F.lit(Decimal(str(float(self.level))))
+        passed, size = F.col("frequency_through"), F.col("frequency_total")
         if not self.interpolated:
-            return _first_value(passed >= size * numerator)
-        position = (size - 1) * numerator
-        lower = _first_value(passed > position).cast("double")
-        upper = _first_value(passed >= position + scale).cast("double")
-        return lower + (upper - lower) * (F.max(position % scale) / scale)
+            return _first_value(passed >= F.ceil(size * level))
+        position = (size - 1) * level
+        lower = _first_value(passed > F.floor(position)).cast("double")
+        upper = _first_value(passed > F.ceil(position)).cast("double")
+        return lower + (upper - lower) * F.max((position % 1).cast("double"))
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,8 @@ class Distribution:
     def of(cls, df: DataFrame, value: ColumnOrName, by: Sequence[str] = ()) -> Distribution:
         """Count the values now and store the frequency table."""
         counts, fits_one_task = materialize_sized(_frequencies(df, value, by))
-        return cls(counts, tuple(by), fits_one_task)
+        # One task can order and summarise a small table without any shuffle.
+        return cls(counts.coalesce(1) if fits_one_task else counts, tuple(by), fits_one_task)
 
     @classmethod
     def of_row_counts(

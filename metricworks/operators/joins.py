@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from metricworks.functions.columns import ColumnOrName
 from metricworks.session import rows_per_task, shuffle_partitions
+from metricworks.sources.scratch import materialize_observed
 
 JoinType = Literal["inner", "left", "semi", "anti"]
 
 _SAMPLE_FRACTION = 0.01
-# Any key beyond these holds under a thousandth of the rows and is joined without salt.
-_MAX_SALTED_KEYS = 1000
+# Several salts per task even out the collisions between their hashes.
+_SALTS_PER_TASK = 4
+# A table of a few numbers per row may be broadcast up to this many rows.
+BROADCAST_ROWS = 1_000_000
 
 
 def join_lookup(
@@ -31,9 +34,9 @@ def join_lookup(
     """Join ``rows`` to a ``lookup`` that has few rows per key, whatever the size of either.
 
     A lookup within the session's broadcast threshold is broadcast. For a larger one, a job first
-    finds the keys that are too common for one task; their rows are salted across all shuffle
-    partitions, and their lookup rows copied to each. The sample that finds them decides only
-    where rows go, never which rows match.
+    finds all keys that are too common for one task. Each gets salts in proportion to its rows,
+    and its lookup rows are copied to every salt. The sample that finds them decides only where
+    rows go, never which rows match.
 
     ``spread_by`` is a column that varies within a key, ideally a row id; by default rows spread
     by their input partition. ``sample_from`` is a cheaper table with the same mix of keys as
@@ -43,17 +46,19 @@ def join_lookup(
         return equi_join(rows, F.broadcast(lookup), on, how, match_nulls)
     # Equal keys of different types, such as int and bigint, must get the same hash.
     key_hash = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
-    hot_keys = _common_values(rows if sample_from is None else sample_from, key_hash)
-    if not hot_keys:
+    sampled = (rows if sample_from is None else sample_from).select(key_hash.alias("_hash"))
+    hot, found = materialize_observed(_hot_keys(sampled))
+    if not found["rows"]:
         return equi_join(rows, lookup, on, how, match_nulls)
 
-    # Several salts per partition even out the collisions between their hashes.
-    salts = 4 * shuffle_partitions(rows.sparkSession)
-    fan_out = F.when(key_hash.isin(hot_keys), salts).otherwise(1)
+    salts = F.coalesce("_salts", F.lit(1))
     spread = F.spark_partition_id() if spread_by is None else F.hash(spread_by)
-    salted = rows.withColumn("_salt", F.pmod(spread, fan_out))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), fan_out - 1)))
-    return equi_join(salted, copied, [*on, "_salt"], how, match_nulls).drop("_salt")
+    salted = _with_salts(rows.withColumn("_hash", key_hash), hot, found["rows"], spread)
+    copied = _with_salts(lookup.withColumn("_hash", key_hash), hot, found["rows"], F.lit(0))
+    salted = salted.withColumn("_salt", F.pmod("_spread", salts))
+    copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    left, right = (side.drop("_hash", "_spread", "_salts") for side in (salted, copied))
+    return equi_join(left, right, [*on, "_salt"], how, match_nulls).drop("_salt")
 
 
 def equi_join(
@@ -97,12 +102,24 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _common_values(rows: DataFrame, key: Column) -> list[int]:
-    sampled = rows.select(key.alias("key")).sample(_SAMPLE_FRACTION, seed=0)
-    common = (
-        sampled.groupBy("key")
-        .count()
-        .where(F.col("count") > rows_per_task(rows.sparkSession) * _SAMPLE_FRACTION)
-        .orderBy(F.desc("count"))
-    )
-    return [row.key for row in common.take(_MAX_SALTED_KEYS)]
+def _hot_keys(hashes: DataFrame) -> DataFrame:
+    """The ``_hash`` of each key with more rows than a task should take, and its ``_salts``."""
+    spark = hashes.sparkSession
+    tasks = F.ceil(F.col("count") / (rows_per_task(spark) * _SAMPLE_FRACTION))
+    salts = F.least(tasks, F.lit(shuffle_partitions(spark))).cast("int") * _SALTS_PER_TASK
+    counts = hashes.sample(_SAMPLE_FRACTION, seed=0).groupBy("_hash").count()
+    return counts.where(tasks > 1).select("_hash", salts.alias("_salts"))
+
+
+def _with_salts(df: DataFrame, hot: DataFrame, hot_count: int, spread: Column) -> DataFrame:
+    """Add each row's ``_spread`` and the ``_salts`` of its key, null unless the key is hot.
+
+    If there are too many hot keys to broadcast, all of them are salted alike for this one join.
+    """
+    df = df.withColumn("_spread", spread)
+    if hot_count <= BROADCAST_ROWS:
+        return equi_join(df, F.broadcast(hot), ["_hash"], "left")
+    lanes = shuffle_partitions(df.sparkSession)
+    in_lane = df.withColumn("_lane", F.pmod("_spread", F.lit(lanes)))
+    in_every_lane = hot.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    return equi_join(in_lane, in_every_lane, ["_hash", "_lane"], "left").drop("_lane")

@@ -37,14 +37,23 @@ def running_totals(
     Rows count in ascending ``order``, which must be unique within a group, with nulls last.
     Weights must not be null.
 
-    ``df`` is stored and counted when this is called. If it fits one task, it gets a plain window.
-    Otherwise it is cut into sorted ranges that are summed separately, and each range is then told
-    what the others hold.
+    ``df`` is stored and counted when this is called. If it fits one task, it gets a plain window,
+    so repartition the result before multiplying its rows. Otherwise it goes to ``ranged_totals``.
     """
     df, fits_one_task = materialize_sized(df)
     if fits_one_task:
-        return window_totals(df, weights, order, by)
+        return window_totals(df.coalesce(1), weights, order, by)
+    return ranged_totals(df, weights, order, by)
+
 
+def ranged_totals(
+    df: DataFrame, weights: Sequence[str], order: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """``running_totals`` of a stored table in which a group may be of any size.
+
+    The rows are cut into sorted ranges that are summed separately, and each range is then told
+    what the others hold.
+    """
     # Range bounds come from a sample, so the ranges are stored before they are read twice.
     in_ranges = df.repartitionByRange(*ascending(*by, *order))
     ranges = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))

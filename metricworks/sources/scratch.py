@@ -8,10 +8,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from metricworks.functions.columns import named
 from metricworks.session import rows_per_task
 from metricworks.sources.storage import TemporaryFolder
 
@@ -47,15 +49,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
-def materialize_sized(df: DataFrame) -> tuple[DataFrame, bool]:
-    """Like ``materialize``, also saying whether the rows, counted while written, fit one task.
+def materialize_observed(df: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``, with the number of ``rows`` and any other aggregates of the table.
 
-    If they do, one task reads them, which spares later steps their shuffles.
+    They are taken while the rows are written, so they cost no further pass.
     """
     written = Observation()
-    table = materialize(df.observe(written, F.count("*").alias("rows")))
-    fits_one_task = written.get["rows"] <= rows_per_task(df.sparkSession)
-    return (table.coalesce(1) if fits_one_task else table), fits_one_task
+    table = materialize(df.observe(written, F.count("*").alias("rows"), *named(figures)))
+    return table, written.get
+
+
+def materialize_sized(df: DataFrame) -> tuple[DataFrame, bool]:
+    """Like ``materialize``, also saying whether the rows are few enough for one task to order."""
+    table, figures = materialize_observed(df)
+    return table, figures["rows"] <= rows_per_task(df.sparkSession)
 
 
 @contextmanager

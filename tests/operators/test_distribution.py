@@ -18,7 +18,7 @@ SAMPLES = {
     "tiny": CHANCE.normal(0, 1e-9, 101),
     None: np.array([4.0, 1.0, 3.0, 2.0]),
 }
-LEVELS = (0, 0.01, 0.5, 0.99, 1)
+LEVELS = (0, 1e-7, 0.01, 0.123456789012345, 0.5, 0.99, 0.999999, 1)
 
 
 @pytest.fixture(scope="module")

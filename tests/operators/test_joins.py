@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from metricworks.operators import joins
 from metricworks.operators.joins import fits_broadcast, join_lookup, with_group_values
 from metricworks.session import ROWS_PER_TASK, overridden
 from tests.comparison import assert_same_rows
@@ -51,6 +52,22 @@ def test_a_key_with_half_of_the_rows_does_not_fill_one_task(spark, spread_by):
     assert max(sizes) < 40_000
 
 
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 10])
+def test_every_one_of_many_hot_keys_is_split(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    rows = spark.range(2_200_000, numPartitions=8).withColumn("key", F.col("id") % 1100)
+    settings = {
+        ROWS_PER_TASK: "100",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with overridden(spark, settings):
+        joined = join_lookup(rows, spark.range(1100).toDF("key"), ["key"], spread_by="id")
+        pieces = joined.groupBy("key", F.spark_partition_id()).count().collect()
+    assert sum(size for *_, size in pieces) == 2_200_000
+    assert max(size for *_, size in pieces) < 1500
+
+
 def test_group_values_reach_the_null_group_and_the_whole_table(spark):
     rows = frame(spark, "key string, x int", [("a", 1), (None, 2), (None, 4)])
     per_key = with_group_values(rows, rows.groupBy("key").agg(F.sum("x").alias("own")), ["key"])
