@@ -15,14 +15,12 @@ from pyspark.sql import functions as F
 
 from metricworks.llm.batches import text_slices
 from metricworks.llm.toxicity.terms import Words
-from metricworks.llm.toxicity.voters import Voter
+from metricworks.llm.toxicity.voters import FEWEST_HITS, Voter, hits_needed
 
 # So many of the terms that are commonest in toxic texts are then counted in all texts.
 _CANDIDATES = 50_000
 # A text supports a term with at most this many different words, and a term needs this much support.
 _SUPPORT_PER_TEXT, _LEAST_SUPPORT = 3, 5
-# A mined lexicon should account for this many words of each toxic text.
-_WORDS_EXPLAINED = 2
 _LEAST_PRECISION = 0.6
 
 
@@ -43,7 +41,7 @@ def telling_terms(sample: DataFrame, most: int) -> list[str]:
     best = (
         _support(sample, candidates)
         .groupBy("term")
-        .agg(toxic.alias("toxic"), F.sum("support").alias("support"))
+        .agg(toxic.alias("toxic"), F.round(F.sum("support"), 6).alias("support"))
         .where(F.col("toxic") >= F.col("support") * _LEAST_PRECISION)
         .where(F.col("toxic") >= _LEAST_SUPPORT)
         .orderBy(F.desc("toxic"), "term")
@@ -59,13 +57,14 @@ def mine_lexicons(labelled: DataFrame, most: int) -> list[Voter]:
     toxic texts is not taken once those are explained. Of equal terms the longer wins.
     """
     terms = sorted(telling_terms(labelled, most), key=lambda term: (-len(term.rstrip("*")), term))
-    cells = _support(labelled, terms).toArrow()
+    cells = _support(labelled, terms).toArrow().sort_by("key")
     _, text = np.unique(cells["key"].to_numpy(), return_inverse=True)
     term, support = cells["term"].to_numpy(), cells["support"].to_numpy()
     is_toxic = cells["target"].to_numpy() >= 0.5
 
-    unexplained = np.full(len(text), _WORDS_EXPLAINED)
-    cost = np.bincount(term, support * ~is_toxic, len(terms)) * 2.0
+    unexplained = np.full(len(text), float(FEWEST_HITS))
+    # One stray hit in a clean text is only a faint vote, and costs far less than several.
+    cost = np.bincount(term, support**2 / FEWEST_HITS * ~is_toxic, len(terms)).astype(float)
     # Among terms that explain as much, prefer the one that matches more words.
     cost -= np.bincount(term, support * is_toxic, len(terms)) / (support.sum() + 1)
     chosen: list[str] = []
@@ -73,7 +72,7 @@ def mine_lexicons(labelled: DataFrame, most: int) -> list[Voter]:
         explains = np.minimum(support, unexplained[text]) * is_toxic
         gains = np.bincount(term, explains, len(terms)) - cost
         best = int(gains.argmax())
-        if gains[best] < _WORDS_EXPLAINED + 1:
+        if gains[best] < FEWEST_HITS + 1:
             break
         chosen.append(terms[best])
         unexplained[text[term == best]] -= explains[term == best]
@@ -93,7 +92,7 @@ def _overlap(one: str, other: str) -> bool:
 def _support(sample: DataFrame, terms: Sequence[str]) -> DataFrame:
     """One row per text and term in it: the text's ``key`` and ``target``, and its ``support``."""
     keyed = sample.select(F.xxhash64("text").alias("key"), "target", "text")
-    ddl = "key bigint, target double, term bigint, support bigint"
+    ddl = "key bigint, target double, term bigint, support double"
     return keyed.mapInArrow(partial(_count_support, terms=terms), ddl)
 
 
@@ -106,9 +105,12 @@ def _count_support(
     batches: Iterator[pa.RecordBatch], terms: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
     for rows, texts in text_slices(batches):
-        found = Words(texts).matches(terms)
+        words = Words(texts)
+        found = words.matches(terms)
         cells, forms = np.unique(found.text << 32 | found.term, return_counts=True)
-        columns = {"term": cells & 0xFFFFFFFF, "support": np.minimum(forms, _SUPPORT_PER_TEXT)}
+        # A word counts for less in a long text, where it is likelier to turn up by chance.
+        support = forms * (FEWEST_HITS / hits_needed(words))[cells >> 32]
+        columns = {"term": cells & 0xFFFFFFFF, "support": np.minimum(support, _SUPPORT_PER_TEXT)}
         yield pa.record_batch(
             {name: rows[name].take(cells >> 32) for name in ("key", "target")} | columns
         )
