@@ -30,6 +30,7 @@ def join_lookup(
     match_nulls: bool = False,
     spread_by: ColumnOrName | None = None,
     sample_from: DataFrame | None = None,
+    most_per_key: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key, whatever the size of either.
 
@@ -40,10 +41,13 @@ def join_lookup(
 
     ``spread_by`` is a column that varies within a key, ideally a row id; by default rows spread
     by their input partition. ``sample_from`` is a cheaper table with the same mix of keys as
-    ``rows``, for when ``rows`` is costly to compute twice.
+    ``rows``, for when ``rows`` is costly to compute twice. ``most_per_key`` is a known bound on
+    the rows of one key; if one task can take that many, no hot keys are looked for.
     """
     if fits_broadcast(lookup):
         return equi_join(rows, F.broadcast(lookup), on, how, match_nulls)
+    if most_per_key is not None and most_per_key <= rows_per_task(rows.sparkSession):
+        return equi_join(rows, lookup, on, how, match_nulls)
     # Equal keys of different types, such as int and bigint, must get the same hash.
     key_hash = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
     sampled = (rows if sample_from is None else sample_from).select(key_hash.alias("_hash"))
