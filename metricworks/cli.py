@@ -22,6 +22,7 @@ _OPTION_TYPES: dict[Any, dict[str, Any]] = {
     bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[int]: {"type": int, "nargs": "+"},
+    Sequence[str]: {"nargs": "*"},
 }
 
 

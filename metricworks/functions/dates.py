@@ -21,6 +21,11 @@ def season(day: ColumnOrName) -> Column:
     return _label(SEASONS, F.floor(F.month(day) % 12 / 3))
 
 
+def months_of(season_name: str) -> list[int]:
+    """The numbers of a season's three months."""
+    return [month for month in range(1, 13) if SEASONS[month % 12 // 3] == season_name]
+
+
 def month_name(month_number: ColumnOrName) -> Column:
     """The English name of month 1 to 12."""
     return F.date_format(F.make_date(F.lit(2000), month_number, F.lit(15)), "MMMM")

@@ -1,6 +1,6 @@
 """Every job that can be run from the command line, by subject."""
 
-from metricworks.plans.billing import audit, bills, loads, usage
+from metricworks.plans.billing import audit, bills, loads, price_changes, usage
 from metricworks.plans.conversion import enrolment, events
 from metricworks.plans.conversion import readout as conversion_readout
 from metricworks.plans.delivery import audience, cities, dashboard, earnings
@@ -11,7 +11,7 @@ from metricworks.plans.monetisation import players, purchases
 from metricworks.plans.quality import orders, tables
 from metricworks.plans.sessions import planning, validity
 from metricworks.plans.sessions import readout as session_readout
-from metricworks.plans.startups import companies, funding, people
+from metricworks.plans.startups import companies, funding, people, records
 from metricworks.plans.tickets import demand, devices, leaders, prepare
 from metricworks.plans.tickets.ingest import ticket_orders_csv_ingest
 from metricworks.streaming.attribution import stream_conversion_attribution
@@ -21,10 +21,13 @@ from metricworks.streaming.monitor import stream_experiment_monitor
 
 SUBJECTS = {
     "data quality": (
+        tables.table_profile,
+        tables.table_profile_report,
         tables.column_null_profile,
         tables.text_column_type_check,
         tables.category_value_counts,
         tables.duplicate_stats,
+        tables.single_enrolment_users,
         orders.numeric_describe,
         orders.revenue_box_stats,
         orders.approx_revenue_quantiles,
@@ -58,6 +61,7 @@ SUBJECTS = {
         enrolment.experiment_audience_overlap,
         enrolment.experiment_arm_balance,
         enrolment.experiment_sample_ratio_check,
+        enrolment.experiment_planned_split_check,
         enrolment.experiment_enrolment_periods,
         conversion_readout.attribution_window_events,
         conversion_readout.conversion_experiment_plan,
@@ -69,6 +73,7 @@ SUBJECTS = {
     "session experiments": (
         planning.most_active_user_sessions,
         planning.session_daily_registration,
+        planning.session_history_page_depth,
         planning.session_daily_success,
         planning.session_experiment_plan,
         planning.sample_size_grid,
@@ -96,6 +101,7 @@ SUBJECTS = {
     "start-ups": (
         companies.startup_companies_split,
         companies.startup_funding_rounds,
+        records.startup_records_prepare,
         funding.startup_round_size_by_year,
         funding.startup_funding_profile,
         funding.startup_status_rounds,
@@ -108,6 +114,7 @@ SUBJECTS = {
     "game catalogue": (
         game_catalog_csv_ingest,
         catalog.game_catalog_prepare,
+        catalog.game_catalog_duplicate_rows,
         catalog.game_score_bands,
         catalog.game_top_platforms,
     ),
@@ -137,6 +144,7 @@ SUBJECTS = {
         usage.monthly_usage,
         bills.monthly_bills,
         loads.monthly_bills_upsert,
+        price_changes.tariff_change_bills,
         bills.plan_revenue,
         bills.plan_overpayment,
         bills.plan_switch_savings,

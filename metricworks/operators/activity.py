@@ -2,27 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from itertools import groupby
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricworks.functions.arithmetic import ratio
-from metricworks.functions.columns import any_of, named
+from metricworks.functions.columns import any_of
 from metricworks.operators.reshape import labelled_rows
 
 # A sketch keeps 2 ** 14 hashes: exact up to that many users, about 0.8% standard error beyond.
 _SKETCH_SIZE_LOG2 = 14
 _MASK_DAYS = 64
 _AGE = "day_since_install"
-_PERIOD_STARTS = {
-    "week": lambda day: day - timedelta(day.weekday()),
-    "month": lambda day: day.replace(day=1),
-}
 
 
 def user_conversion(df: DataFrame, user: str, converts: Column, by: Sequence[str]) -> DataFrame:
@@ -79,9 +74,9 @@ class Retention:
     ``user``, ``first_day`` and ``day`` name the log's columns. Activity counts until ``end``. By
     default the last cohort is the last that can be followed for the whole ``horizon``.
 
-    A user's first days and active days are folded into 64-bit masks in one scan. Shifting one
-    mask against the other then answers for every N, so the log is never joined to itself and a
-    user takes the same space however many events they have.
+    A user's first days and active days are folded into bit masks in one scan, which then answer
+    for every N. The log is never joined to itself, a user takes the same space however many events
+    they have, and each is looked at only in their own cohorts.
     """
 
     user: str
@@ -93,12 +88,12 @@ class Retention:
     last_first_day: date | None = None
 
     def __post_init__(self) -> None:
-        if not 0 <= self.horizon < _MASK_DAYS:
-            raise ValueError(f"the horizon must be under {_MASK_DAYS} days, not {self.horizon}")
+        if self.horizon < 0:
+            raise ValueError(f"the horizon cannot be {self.horizon} days")
 
     def overall(self, log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Per group and day that retains anyone: retained users and their share of new users."""
-        counts = self._count(log, by, lambda first_day: self.start)
+        counts = self._count(log, by, None)
         return _with_rate(counts, by, F.col("new_users"))
 
     def by_cohort(
@@ -116,59 +111,52 @@ class Retention:
         keys = [*by, "cohort"]
         best_day = F.max("retained_users").over(Window.partitionBy(*keys).orderBy(_AGE))
         bases = {"best_day": best_day, "cohort_size": F.col("new_users")}
-        rates = _with_rate(self._count(log, by, _PERIOD_STARTS[grain]), keys, bases[base])
+        rates = _with_rate(self._count(log, by, grain), keys, bases[base])
         return rates.withColumnRenamed("cohort", f"cohort_{grain}")
 
-    def _count(
-        self, log: DataFrame, by: Sequence[str], cohort_of: Callable[[date], date]
-    ) -> DataFrame:
-        masks, cohorts = {}, []
-        for cohort, spans in self._spans(cohort_of).items():
-            is_member, came_back = [], []
-            for since, until in spans:
-                first, active = f"first_{since:%Y%m%d}", f"active_{since:%Y%m%d}"
-                followed_until = min(until + timedelta(self.horizon), self.end)
-                masks[first] = _day_mask(self.first_day, since, until)
-                masks[active] = _day_mask(self.day, since, followed_until)
-                earlier = F.call_function("shiftrightunsigned", F.col(active), F.col(_AGE))
-                is_member.append(F.isnotnull(first))
-                came_back.append(earlier.bitwiseAND(F.col(first)) != 0)
-            fields = {"cohort": F.lit(cohort), "is_member": any_of(is_member)}
-            cohorts.append(F.struct(*named(fields), any_of(came_back).alias("came_back")))
+    def _count(self, log: DataFrame, by: Sequence[str], grain: str | None) -> DataFrame:
+        def cohort_of(offset: Column) -> Column:
+            start = F.lit(self.start)
+            return F.trunc(F.date_add(start, offset), grain) if grain else start
 
+        last = self.last_first_day or self.end - timedelta(self.horizon)
+        offsets = F.lit(list(range((last - self.start).days + 1))).cast("array<int>")
         is_relevant = any_of(
             F.col(name).between(self.start, self.end) for name in (self.first_day, self.day)
         )
+        own = F.filter("firsts", lambda offset: cohort_of(offset) == F.col("cohort"))
+        came_back = F.exists("firsts", lambda offset: _has_day("active", offset + F.col(_AGE)))
         return (
             log.where(F.isnotnull(self.user) & is_relevant)
             .groupBy(*by, self.user)
-            .agg(*named(masks))
+            .agg(
+                _day_masks(self.first_day, self.start, last).alias("first"),
+                _day_masks(self.day, self.start, self.end).alias("active"),
+            )
+            .withColumn("firsts", F.filter(offsets, lambda offset: _has_day("first", offset)))
+            .withColumn("cohort", F.explode(F.array_distinct(F.transform("firsts", cohort_of))))
+            .withColumn("firsts", own)
             .withColumn(_AGE, F.explode(F.sequence(F.lit(0), F.lit(self.horizon))))
-            .select(*by, _AGE, F.inline(F.array(*cohorts)))
-            .where("is_member")
             .groupBy(*by, "cohort", _AGE)
-            .agg(F.count_if("came_back").alias("retained_users"), F.count("*").alias("new_users"))
+            .agg(F.count_if(came_back).alias("retained_users"), F.count("*").alias("new_users"))
             .where(F.col("retained_users") > 0)
         )
 
-    def _spans(self, cohort_of: Callable[[date], date]) -> dict[date, list[tuple[date, date]]]:
-        """Each cohort's first days, in spans that fit one mask together with the horizon."""
-        last = self.last_first_day or self.end - timedelta(self.horizon)
-        all_days = (self.start + timedelta(n) for n in range((last - self.start).days + 1))
-        longest = _MASK_DAYS - self.horizon
-        spans = {}
-        for cohort, (*days,) in groupby(all_days, cohort_of):
-            spans[cohort] = [
-                (since, min(since + timedelta(longest - 1), days[-1])) for since in days[::longest]
-            ]
-        # A period too short for any cohort gets one empty span, and so an empty result.
-        return spans or {self.start: [(self.start, last)]}
-
-
-def _day_mask(day: str, since: date, until: date) -> Column:
-    """Aggregate: bit N is set if a row falls N days after ``since``; null without such rows."""
-    offset = F.when(F.col(day).between(since, until), F.datediff(day, F.lit(since)))
-    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), offset))
+
+def _day_masks(day: str, since: date, until: date) -> Column:
+    """Aggregate: 64-bit words in which bit N is set if a row falls N days after ``since``."""
+    offset, days = F.datediff(day, F.lit(since)), (until - since).days + 1
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), offset % _MASK_DAYS)
+    words = [
+        F.bit_or(F.when(offset.between(first, min(first + _MASK_DAYS, days) - 1), bit))
+        for first in range(0, max(days, 1), _MASK_DAYS)
+    ]
+    return F.array(*words)
+
+
+def _has_day(masks: str, offset: Column) -> Column:
+    word = F.get(masks, (offset / _MASK_DAYS).cast("int"))
+    return F.bit_get(word, offset % _MASK_DAYS) == 1
 
 
 def _with_rate(counts: DataFrame, keys: Sequence[str], base: Column) -> DataFrame:

@@ -37,8 +37,8 @@ class StratifiedFit:
 
     @property
     def converged(self) -> bool:
-        """Whether a finite best odds ratio exists and was reached."""
-        return self.odds_ratio is not None
+        """Whether a finite best fit of every term exists and was reached. Runs a small job."""
+        return self.odds_ratio is not None and self.strata.where(F.isnull("base_odds")).isEmpty()
 
 
 def fit_stratified_odds(

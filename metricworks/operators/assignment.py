@@ -29,6 +29,21 @@ def classify_units(
     )
 
 
+def classify_among(
+    df: DataFrame, unit: str, group: str, listed: Sequence[str], **aggregates: Column
+) -> DataFrame:
+    """``classify_units`` over the rows of a few listed groups; a mixed unit gets the first.
+
+    Groups are aggregated by their number in the list, as the extremes of a text need a sort.
+    """
+    names, number = F.lit(list(listed)), F.col(group).cast("int")
+    numbered = df.where(F.col(group).isin(*listed)).withColumn(
+        group, F.array_position(names, F.col(group))
+    )
+    units = classify_units(numbered, unit, [group], **aggregates)
+    return units.withColumn(group, F.try_element_at(names, number))
+
+
 def drop_mixed(units: DataFrame) -> DataFrame:
     """Of classified units, those that belong to one group only and can be compared."""
     return units.where(~F.col("is_mixed")).drop("is_mixed")

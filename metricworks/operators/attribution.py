@@ -35,12 +35,15 @@ class AttributionWindow:
         anchored = join_lookup(events, openings, [self.unit])
         return anchored.where(within_days(self.time, "opened_at", self.days))
 
-    def goals_reached(self, events: DataFrame, kind: str, goals: Sequence[str]) -> DataFrame:
+    def goals_reached(
+        self, events: DataFrame, kind: str, goals: Sequence[str], among: DataFrame | None = None
+    ) -> DataFrame:
         """One row per unit and ``goal``, a value of the column ``kind``, met in the unit's window.
 
         Time is cut into blocks as long as the window, so a window covers the end of one block and
         the start of the next. It therefore holds a goal only if it holds some block's first or
         last one, and even the busiest unit shrinks to a few rows per block before the shuffle.
+        With ``among``, only the blocks of that table's units go any further.
         """
         time, is_goal = F.col(self.time), F.col(kind).isin(*goals)
         block = F.floor(F.unix_date(F.to_date(time)) / self.days)
@@ -52,7 +55,10 @@ class AttributionWindow:
                 F.min(time).alias("first_at"),
                 F.max(time).alias("last_at"),
             )
-            .withColumn("opened_at", F.min("opened_at").over(Window.partitionBy(self.unit)))
         )
+        if among is not None:
+            blocks = blocks.join(among, self.unit, "semi")
+        opened_at = F.min("opened_at").over(Window.partitionBy(self.unit))
+        blocks = blocks.withColumn("opened_at", opened_at)
         inside = any_of(within_days(end, "opened_at", self.days) for end in ("first_at", "last_at"))
         return blocks.where(F.isnotnull("goal") & inside).select(self.unit, "goal").distinct()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+import warnings
 from collections.abc import Iterator
 from functools import partial
 
@@ -15,12 +16,13 @@ from pyspark.sql import functions as F
 from metricworks.functions.arithmetic import ratio
 from metricworks.operators.joins import with_group_values
 from metricworks.operators.significance import Comparison
-from metricworks.sources.scratch import materialize
+from metricworks.sources.scratch import materialize_observed
 
 # The task function travels with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _DRAWS_PER_TASK = 20_000_000
+_DOMINANT_SHARE = 0.1
 
 
 def cluster_bootstrap_lift(
@@ -37,17 +39,24 @@ def cluster_bootstrap_lift(
     of times. Units with the same successes and trials are interchangeable, so n of them take one
     Poisson(n) draw. The work thus follows the number of such profiles, which are stored when this
     is called. Each profile seeds its own draws, so partitioning and retries change nothing.
+
+    Warns if one unit has over a tenth of its arm's trials. The interval is then lopsided, because
+    it mostly shows how often that one unit was drawn.
     """
-    group = F.col(comparison.group)
-    profiles = materialize(
+    group, units, is_b = F.col(comparison.group), F.col("units"), F.col("is_b")
+    trials_by_arm = [F.when(in_arm, F.col("trials")) for in_arm in (is_b, ~is_b)]
+    profiles, found = materialize_observed(
         df.where(group.isin(comparison.a, comparison.b))
         .groupBy((group == comparison.b).alias("is_b"), unit)
         .agg(F.count_if(success).alias("successes"), F.count("*").alias("trials"))
         .groupBy("is_b", "successes", "trials")
-        .agg(F.count("*").alias("units"))
+        .agg(F.count("*").alias("units")),
+        share=F.greatest(*[ratio(F.max(own), F.sum(own * units)) for own in trials_by_arm]),
     )
+    if (found["share"] or 0) > _DOMINANT_SHARE:
+        warnings.warn(f"one {unit} has {found['share']:.0%} of its arm's rows", stacklevel=2)
     lifts = (
-        profiles.repartition(1 + profiles.count() * resamples // _DRAWS_PER_TASK)
+        profiles.repartition(1 + found["rows"] * resamples // _DRAWS_PER_TASK)
         .mapInArrow(
             partial(_resample, resamples=resamples, seed=seed),
             "resample bigint, is_b boolean, successes bigint, trials bigint",
@@ -59,7 +68,6 @@ def cluster_bootstrap_lift(
         F.percentile("lift", comparison.alpha / 2).alias("ci_low"),
         F.percentile("lift", 1 - comparison.alpha / 2).alias("ci_high"),
     )
-    units, is_b = F.col("units"), F.col("is_b")
     observed = profiles.agg(
         F.zeroifnull(F.sum(F.when(~is_b, units))).alias("units_a"),
         F.zeroifnull(F.sum(F.when(is_b, units))).alias("units_b"),

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from metricworks.functions.arithmetic import ratio
-from metricworks.functions.columns import named
+from metricworks.functions.columns import named, quoted
 from metricworks.operators.joins import join_lookup
+from metricworks.session import rows_per_task, shuffle_partitions
 from metricworks.sources.scratch import materialize
 
 
@@ -45,6 +46,39 @@ def copies_under_new_ids(df: DataFrame, row_id: str) -> DataFrame:
     return join_lookup(df, repeated, content, match_nulls=True, spread_by=row_id)
 
 
+def numbered_copies(df: DataFrame) -> DataFrame:
+    """Every row that has an identical one, with its ``group_size`` and a ``copy_no`` from 1.
+
+    Identical rows cannot be told apart, so they are counted and then written out again, a large
+    group in pieces that spread over the tasks.
+    """
+    spark, size, first = df.sparkSession, F.col("group_size"), F.col("_first")
+    step = rows_per_task(spark)
+    return (
+        df.groupBy(*map(quoted, df.columns))
+        .agg(F.count("*").alias("group_size"))
+        .where(size > 1)
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), size, F.lit(step))))
+        .repartition(shuffle_partitions(spark), *map(quoted, df.columns), first)
+        .withColumn("copy_no", F.explode(F.sequence(first, F.least(first + step - 1, size))))
+        .drop("_first")
+    )
+
+
+def rows_of_single_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Observation]:
+    """The rows whose key, with nulls equal, is on no other row, not even an identical one.
+
+    Once the result is written, the observation holds the ``rows`` before and the ``kept`` ones.
+    """
+    counts, uses = Observation(), F.col("_uses")
+    others = [F.first(quoted(name)).alias(name) for name in df.columns if name not in keys]
+    per_key = df.groupBy(*map(quoted, keys)).agg(F.count("*").alias("_uses"), *others)
+    observed = per_key.observe(
+        counts, F.zeroifnull(F.sum(uses)).alias("rows"), F.count_if(uses == 1).alias("kept")
+    )
+    return observed.where(uses == 1).select(*map(quoted, df.columns)), counts
+
+
 def drop_copies_under_new_ids(df: DataFrame, row_id: str) -> DataFrame:
     """Of the rows that differ only in their id, keep the one with the smallest."""
     content = df.drop(row_id).columns

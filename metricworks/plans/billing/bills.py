@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricworks.operators.joins import join_lookup
 from metricworks.operators.profiling import multi_valued_keys, row_count
 from metricworks.plans.billing.tariffs import read_tariffs, with_charges
 from metricworks.plans.billing.usage import BILLED_TOTALS, USER_MONTH, add_up, meter_readings
@@ -19,12 +20,19 @@ def price_months(months: DataFrame, subscribers: DataFrame, tariffs: str | None)
     ``is_active`` says whether that contract still runs. Unlisted users and unpriced tariffs keep
     their usage and get null charges, so that nothing disappears unnoticed.
     """
-    # The price list is a hand-kept file that is already in memory, so it is safe to broadcast.
-    terms = F.broadcast(read_tariffs(months.sparkSession, tariffs))
+    terms = read_tariffs(months.sparkSession, tariffs)
+    return with_charges(with_contracts(months, subscribers, terms))
+
+
+def with_contracts(months: DataFrame, subscribers: DataFrame, per_tariff: DataFrame) -> DataFrame:
+    """Repeat each user's months for every tariff they are listed with, adding that tariff's row."""
     contracts = subscribers.groupBy("user_id", "tariff").agg(
         F.bool_or(F.isnull("churn_date")).alias("is_active")
     )
-    return with_charges(months.join(contracts, "user_id", "left").join(terms, "tariff", "left"))
+    priced = join_lookup(
+        contracts, per_tariff, ["tariff"], "left", spread_by="user_id", sample_from=subscribers
+    )
+    return months.join(priced, "user_id", "left")
 
 
 def monthly_bills(
@@ -32,9 +40,10 @@ def monthly_bills(
 ) -> DataFrame:
     """Bill every month with usage: the tariff's fee plus charges for use above its allowances.
 
-    ``tariffs`` is the location of a JSON price list. The table ``monthly_bills`` is replaced as a
-    whole and has one part per month. The report counts what needs a person's attention: records
-    without a date, bills without a price and users listed under several tariffs.
+    ``tariffs`` is a JSON price list, or a source that holds the table ``price_list``. The table
+    ``monthly_bills`` is replaced as a whole and is partitioned by month. The report counts what
+    needs a person's attention: records without a date, bills without a price and users listed
+    under several tariffs.
     """
     out = JobOutput(spark, output)
     records, subscribers = USAGE_RECORDS.read(spark, source), SUBSCRIBERS.read(spark, source)

@@ -17,9 +17,9 @@ from metricworks.plans.billing.usage import (
 )
 from metricworks.sources.inputs import Source
 from metricworks.sources.outputs import JobOutput
+from metricworks.sources.published import PublishedTable
 from metricworks.sources.schemas import SUBSCRIBERS, USAGE_RECORDS
 from metricworks.sources.scratch import materialize
-from metricworks.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -37,18 +37,18 @@ def monthly_bills_upsert(
     again.
     """
     table = JobOutput(spark, output).table(RUNNING_BILLS)
-    applied = table.properties.get("loads", [])
-    if load_id in applied:
+    table.finish_moves()
+    if table.has_receipt(load_id):
         log.info("load %s is already part of %s", load_id, table.location)
     else:
         records, subscribers = USAGE_RECORDS.read(spark, source), SUBSCRIBERS.read(spark, source)
         bills = _bills_of_touched_months(table, records, subscribers, tariffs)
-        table.replace_partitions(bills, "dt_month", loads=[*applied, load_id])
+        table.replace_partitions(bills, "dt_month", receipt=load_id)
     return table.read().drop("call_minutes")
 
 
 def _bills_of_touched_months(
-    table: VersionedTable, records: DataFrame, subscribers: DataFrame, tariffs: str | None
+    table: PublishedTable, records: DataFrame, subscribers: DataFrame, tariffs: str | None
 ) -> DataFrame:
     def priced(months: DataFrame) -> DataFrame:
         # Bills keep their unrounded minutes, or every load would round up once more.
@@ -66,7 +66,8 @@ def _bills_of_touched_months(
 
     key, totals = list(USER_MONTH), [*USER_MONTH, *EXACT_TOTALS]
     arrived = materialize(arrived.select(*totals))
-    stored = table.read(month for (month,) in arrived.select("dt_month").distinct().collect())
+    (months,) = arrived.agg(F.collect_set("dt_month")).first()
+    stored = table.read_partitions("dt_month", months)
     # A user with two tariffs has the same totals on two bills.
     earlier = stored.join(arrived, key, "semi").select(*totals).distinct()
     corrected = priced(add_up(earlier.unionByName(arrived)))

@@ -7,16 +7,18 @@ import posixpath
 from collections import Counter
 from decimal import Decimal
 from importlib import resources
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from metricworks.sources.constants import constant_table
-from metricworks.sources.inputs import InputTable, SchemaError
+from metricworks.sources.inputs import InputTable, SchemaError, Source
 from metricworks.sources.storage import Folder
 
-TARIFFS = InputTable(
-    "tariffs",
+PRICE_LIST = InputTable(
+    "price_list",
     """
     tariff string, monthly_fee int, minutes_included int, mb_included int, messages_included int,
     minute_price decimal(8,2), gb_price decimal(8,2), message_price decimal(8,2)
@@ -24,23 +26,27 @@ TARIFFS = InputTable(
 )
 
 _GB_PER_MB = Decimal(1) / 1024
+# A price list is kept by hand and checked in memory; a longer table is surely something else.
+_MOST_TARIFFS = 100_000
 
 
-def read_tariffs(spark: SparkSession, location: str | None = None) -> DataFrame:
-    """The price list in the JSON file at ``location``, by default the packaged ``tariffs.json``."""
-    if location is None:
-        text = resources.files(__package__).joinpath("tariffs.json").read_text()
+def read_tariffs(spark: SparkSession, location: Source | None = None) -> DataFrame:
+    """The price list in a JSON file, by default the packaged one, or in a source's ``price_list``.
+
+    A missing or repeated entry is refused, and so is an amount that its column would round.
+    """
+    if location is None or isinstance(location, str) and location.endswith(".json"):
+        given = _json_entries(spark, location)
     else:
-        folder, name = posixpath.split(location)
-        text = Folder(spark, folder or ".").read_text(name)
-    tariffs = json.loads(text, parse_float=Decimal)
-    for tariff in tariffs:
-        if missing := [name for name in TARIFFS.schema.names if tariff.get(name) is None]:
-            raise SchemaError(f"tariff {tariff.get('tariff')} lacks {', '.join(missing)}")
+        stored = PRICE_LIST.read_as_stored(spark, location)
+        given = [row.asDict() for row in stored.take(_MOST_TARIFFS + 1)]
+    if len(given) > _MOST_TARIFFS:
+        raise ValueError(f"a price list holds at most {_MOST_TARIFFS} tariffs")
+    tariffs = [{field.name: _exact(entry, field) for field in PRICE_LIST.schema} for entry in given]
     listings = Counter(tariff["tariff"] for tariff in tariffs)
     if repeated := [name for name, times in listings.items() if times > 1]:
         raise ValueError(f"the price list repeats {', '.join(repeated)}")
-    return constant_table(spark, tariffs, TARIFFS.schema)
+    return constant_table(spark, tariffs, PRICE_LIST.schema)
 
 
 def with_charges(usage_and_terms: DataFrame) -> DataFrame:
@@ -64,3 +70,24 @@ def with_charges(usage_and_terms: DataFrame) -> DataFrame:
 def _beyond(used: str, included: str) -> Column:
     excess = F.zeroifnull(used) - F.col(included)
     return F.when(excess < 0, 0).otherwise(excess)
+
+
+def _json_entries(spark: SparkSession, location: str | None) -> list[dict[str, Any]]:
+    if location is None:
+        text = resources.files(__package__).joinpath("tariffs.json").read_text()
+    else:
+        folder, name = posixpath.split(location)
+        text = Folder(spark, folder or ".").read_text(name)
+    return json.loads(text, parse_float=Decimal)
+
+
+def _exact(entry: dict[str, Any], field: StructField) -> str | int | Decimal:
+    value, tariff = entry.get(field.name), entry.get("tariff")
+    if value is None:
+        raise SchemaError(f"tariff {tariff} lacks {field.name}")
+    if isinstance(field.dataType, StringType):
+        return value
+    amount, places = Decimal(str(value)), getattr(field.dataType, "scale", 0)
+    if round(amount, places) != amount:
+        raise ValueError(f"{field.name} of tariff {tariff} has over {places} decimals: {amount}")
+    return round(amount, places) if places else int(amount)

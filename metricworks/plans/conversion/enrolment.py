@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricworks.functions.arithmetic import ratio
+from metricworks.functions.columns import named
 from metricworks.functions.probability import chi_square_tail
 from metricworks.operators.assignment import (
     audience_overlap,
@@ -18,7 +20,7 @@ from metricworks.operators.segments import cell_percent, total_within
 from metricworks.plans.conversion.events import REGISTRATION, EventLog
 from metricworks.sources.inputs import Source
 from metricworks.sources.outputs import JobOutput
-from metricworks.sources.schemas import AB_EVENTS, AB_PARTICIPANTS
+from metricworks.sources.schemas import AB_PARTICIPANTS, AB_PLAN
 
 CONTROL = "A"
 ARM = ("ab_test", "test_group")
@@ -29,6 +31,12 @@ def classify_participants(participants: DataFrame, **aggregates: Column) -> Data
     return classify_units(participants, "user_id", ARM, **aggregates)
 
 
+def arm_sizes(units: DataFrame, participants: DataFrame, **aggregates: Column) -> DataFrame:
+    """The ``users`` among ``units`` in every arm that enrolled anyone, 0 if none is left."""
+    sizes = units.groupBy(*ARM).agg(F.count("*").alias("users"), *named(aggregates))
+    return participants.select(*ARM).distinct().join(sizes, list(ARM), "left").fillna({"users": 0})
+
+
 def with_each_device(users: DataFrame, participants: DataFrame) -> DataFrame:
     """Repeat each user's row for every device they enrolled on, an unknown one included."""
     return users.join(participants.select("user_id", "device").distinct(), "user_id")
@@ -109,14 +117,14 @@ def experiment_sample_ratio_check(
     """Flag the experiments whose arms differ in size by more than an even split would explain.
 
     Such a mismatch means that assignment, logging or the removal of contaminated users favours
-    some arm, and voids the verdict. The chi-square test is strict, as it runs on every experiment.
+    some arm, and voids the verdict. An arm that lost all its users counts with size 0. The
+    chi-square test is strict, as it runs on every experiment.
     """
-    users = drop_mixed(classify_participants(AB_PARTICIPANTS.read(spark, source)))
-    arms, size = F.count("*"), F.col("count")
-    chi_square = F.when(arms > 1, arms * F.var_pop(size) / F.avg(size))
+    participants = AB_PARTICIPANTS.read(spark, source)
+    arms, size = F.count("*"), F.col("users")
+    chi_square = F.when(arms > 1, ratio(arms * F.var_pop(size), F.avg(size)))
     return (
-        users.groupBy(*ARM)
-        .count()
+        arm_sizes(drop_mixed(classify_participants(participants)), participants)
         .groupBy("ab_test")
         .agg(
             arms.alias("arm_count"),
@@ -129,10 +137,44 @@ def experiment_sample_ratio_check(
     )
 
 
-def experiment_enrolment_periods(spark: SparkSession, source: Source) -> DataFrame:
+def experiment_planned_split_check(
+    spark: SparkSession, source: Source, *, alpha: float = 0.001
+) -> DataFrame:
+    """Compare each arm's clean users with its planned share, to tell design from fault.
+
+    An arm's weight is its latest entry in ``ab_plan``, or 0 without one. The chi-square test covers
+    the arms of positive weight. An experiment is mismatched if that test fails or any other arm
+    has users. Arms that were planned but never filled are listed too.
+    """
+    participants = AB_PARTICIPANTS.read(spark, source)
+    latest = F.max_by("weight", "plan_id").alias("weight")
+    plan = AB_PLAN.read(spark, source).groupBy(*ARM).agg(latest)
+    users, weight, expected = F.col("users"), F.col("weight"), F.col("expected_users")
+
+    def planned_total(amount: Column) -> Column:
+        return total_within(F.when(weight > 0, amount), ["ab_test"])
+
+    share = F.when(weight > 0, weight / planned_total(weight) * planned_total(users)).otherwise(0.0)
+    tested = (
+        arm_sizes(drop_mixed(classify_participants(participants)), participants)
+        .join(plan, list(ARM), "full")
+        .fillna({"users": 0, "weight": 0})
+        .withColumn("expected_users", share)
+        .withColumn("chi_square", planned_total(ratio((users - expected) ** 2, expected)))
+        .withColumn("freedom", F.nullif(planned_total(F.lit(1)) - 1, F.lit(0)))
+        .withColumn("p_value", chi_square_tail(F.col("chi_square"), F.col("freedom")))
+    )
+    has_strays = total_within(F.when(weight <= 0, users), ["ab_test"]) > 0
+    is_mismatched = F.coalesce(has_strays | (F.col("p_value") <= alpha), F.lit(False))
+    return tested.withColumn("is_mismatched", is_mismatched).drop("freedom")
+
+
+def experiment_enrolment_periods(
+    spark: SparkSession, source: Source, *, cleaned: str | None = None
+) -> DataFrame:
     """Give the span in which each experiment's users registered, and how many spans it meets."""
     participants = AB_PARTICIPANTS.read(spark, source)
-    log = EventLog(AB_EVENTS.read(spark, source))
+    log = EventLog.read(spark, source, cleaned)
     registrations = log.without_heavy_users(
         log.actions.where(F.col("event_name") == REGISTRATION)
         .groupBy("user_id")

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricworks.operators import distribution
 from metricworks.operators.activity import estimate_active_users
 from metricworks.operators.distribution import Distribution
-from metricworks.operators.joins import join_lookup
+from metricworks.operators.joins import estimated_bytes, join_lookup
 from metricworks.operators.profiling import missing_share_by
 from metricworks.operators.reshape import stack, with_placeholders
-from metricworks.sources.csv_files import load_delivery, schema_parsers
+from metricworks.sources.csv_records import RECORD_MB
+from metricworks.sources.deliveries import load_delivery, schema_parsers
 from metricworks.sources.inputs import Source
 from metricworks.sources.outputs import JobOutput
 from metricworks.sources.schemas import AB_EVENTS
@@ -22,6 +25,7 @@ from metricworks.sources.zip_archives import read_zipped_csv_text
 MARKETING_NOTICES = ("promo_start", "promo_end", "lottery_start")
 REGISTRATION = "registration"
 HEAVY_LEVEL = 0.99
+USER_COUNTS = "user_event_counts"
 
 
 def is_notice() -> Column:
@@ -29,26 +33,52 @@ def is_notice() -> Column:
     return F.col("event_name").isin(*MARKETING_NOTICES)
 
 
+def user_counts(events: DataFrame) -> DataFrame:
+    """Per user: distinct actions as ``event_count``, and their ``notices`` and ``copies``."""
+    rows = F.col("count")
+    return (
+        events.groupBy(*events.columns)
+        .count()
+        .groupBy("user_id")
+        .agg(
+            F.count_if(~is_notice()).alias("event_count"),
+            F.sum(F.when(is_notice(), rows)).alias("notices"),
+            F.sum(F.when(~is_notice(), rows - 1)).alias("copies"),
+        )
+    )
+
+
 class EventLog:
     """The raw log, and which users are too active to be people: bots and shared accounts.
 
-    Construction stores one row of counts per user and computes ``limit``, the ``heavy_level``
-    quantile of distinct actions per user. Users above it are heavy.
+    ``users`` is a stored table of ``user_counts``. Construction computes ``limit``, the
+    ``heavy_level`` quantile of distinct actions per user. Users above it are heavy.
     """
 
-    def __init__(self, events: DataFrame, heavy_level: float = HEAVY_LEVEL):
+    @classmethod
+    def read(
+        cls,
+        spark: SparkSession,
+        source: Source,
+        cleaned: str | None = None,
+        heavy_level: float = HEAVY_LEVEL,
+    ) -> EventLog:
+        """The source's log. Counting its users' events shuffles every distinct row.
+
+        ``cleaned``, the output folder of ``experiment_events_clean``, supplies those counts
+        instead. They are refused if the log's files have changed since.
+        """
+        events = AB_EVENTS.read(spark, source)
+        if cleaned is None:
+            return cls(events, materialize(user_counts(events)), heavy_level)
+        counts = JobOutput(spark, cleaned).table(USER_COUNTS)
+        if counts.properties.get("log") != _signature(events):
+            raise ValueError(f"{counts.location} was not counted from this log; clean it again")
+        return cls(events, counts.read(), heavy_level)
+
+    def __init__(self, events: DataFrame, users: DataFrame, heavy_level: float):
         self.actions = events.where(~is_notice())
-        rows = F.col("count")
-        self.users = materialize(
-            events.groupBy(*events.columns)
-            .count()
-            .groupBy("user_id")
-            .agg(
-                F.count_if(~is_notice()).alias("event_count"),
-                F.sum(F.when(is_notice(), rows)).alias("notices"),
-                F.sum(F.when(~is_notice(), rows - 1)).alias("copies"),
-            )
-        )
+        self.users = users
         counts = Distribution.of_row_counts(self.active_users(), "event_count")
         (self.limit,) = counts.summarize(limit=distribution.quantile(heavy_level)).first()
 
@@ -84,7 +114,9 @@ class EventLog:
         return {"event_limit": self.limit, **totals.first().asDict()}
 
 
-def zipped_events_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def zipped_events_ingest(
+    spark: SparkSession, source: str, output: str | None = None, *, record_mb: int = RECORD_MB
+) -> DataFrame:
     """Load a folder of ZIP archives of CSV event logs into the typed table ``ab_events``.
 
     A damaged archive or an unexpected header stops the load, names the archive and leaves the
@@ -92,7 +124,7 @@ def zipped_events_ingest(spark: SparkSession, source: str, output: str | None =
     """
     out = JobOutput(spark, output)
     table = out.table(AB_EVENTS.name)
-    text = read_zipped_csv_text(spark, source, AB_EVENTS.schema.names)
+    text = read_zipped_csv_text(spark, source, AB_EVENTS.schema.names, record_mb)
     unreadable = load_delivery(table, source, text, schema_parsers(AB_EVENTS.schema))
     out.report("zipped_events_ingest", folder=source, unreadable=unreadable)
     return table.read()
@@ -108,9 +140,13 @@ def experiment_events_clean(
     """Publish ``clean_ab_events``: the log without notices, repeated rows and heavy users.
 
     The users who were removed are published as ``heavy_users``; the report gives the limit.
+    Everyone's counts are published as ``user_event_counts``, and the other conversion jobs reuse
+    them when given this output folder as ``cleaned``.
     """
     out = JobOutput(spark, output)
-    log = EventLog(AB_EVENTS.read(spark, source), heavy_level)
+    events, counts = AB_EVENTS.read(spark, source), out.table(USER_COUNTS)
+    counts.replace(user_counts(events), log=_signature(events))
+    log = EventLog(events, counts.read(), heavy_level)
     heavy_users = out.publish("heavy_users", log.heavy_users())
     kept = join_lookup(log.actions, heavy_users.select("user_id"), ["user_id"], "anti")
     cleaned = out.publish("clean_ab_events", kept.distinct())
@@ -119,10 +155,14 @@ def experiment_events_clean(
 
 
 def events_per_user_distribution(
-    spark: SparkSession, source: Source, *, heavy_level: float = HEAVY_LEVEL
+    spark: SparkSession,
+    source: Source,
+    *,
+    heavy_level: float = HEAVY_LEVEL,
+    cleaned: str | None = None,
 ) -> DataFrame:
     """Describe actions per user with and without the heavy users, to show what trimming does."""
-    log = EventLog(AB_EVENTS.read(spark, source), heavy_level)
+    log = EventLog.read(spark, source, cleaned, heavy_level)
     users = log.active_users()
     stages = {"all_users": users, "trimmed": users.where(~log.is_heavy())}
     counts = with_placeholders(stack(stages, "stage"), "stage", list(stages))
@@ -164,3 +204,9 @@ def missing_details_by_event(spark: SparkSession, source: Source) -> DataFrame:
 def approx_active_users(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the shop's daily, weekly and monthly active users without shuffling the log."""
     return estimate_active_users(AB_EVENTS.read(spark, source), "user_id", "event_dt")
+
+
+def _signature(events: DataFrame) -> str:
+    """A digest of the names and the total size of the files behind a table."""
+    listing = [str(estimated_bytes(events)), *sorted(events.inputFiles())]
+    return hashlib.sha256("\n".join(listing).encode()).hexdigest()

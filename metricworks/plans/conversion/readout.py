@@ -20,13 +20,14 @@ from metricworks.operators.significance import Comparison, proportion_test, with
 from metricworks.plans.conversion.enrolment import (
     ARM,
     CONTROL,
+    arm_sizes,
     classify_participants,
     with_each_device,
 )
 from metricworks.plans.conversion.events import REGISTRATION, EventLog
 from metricworks.sources.inputs import Source
 from metricworks.sources.outputs import JobOutput
-from metricworks.sources.schemas import AB_EVENTS, AB_PARTICIPANTS
+from metricworks.sources.schemas import AB_PARTICIPANTS
 from metricworks.sources.scratch import materialize
 
 EXPERIMENT = "checkout_test"
@@ -42,14 +43,14 @@ def after_registration(days: int) -> AttributionWindow:
 
 
 def attribution_window_events(
-    spark: SparkSession, source: Source, *, days: int = WINDOW_DAYS
+    spark: SparkSession, source: Source, *, days: int = WINDOW_DAYS, cleaned: str | None = None
 ) -> DataFrame:
     """Keep participants' cleaned events from their first days, with the account's age in days.
 
     Equal windows make users who registered early and late comparable.
     """
     enrolled = AB_PARTICIPANTS.read(spark, source).select("user_id").distinct()
-    log = EventLog(AB_EVENTS.read(spark, source))
+    log = EventLog.read(spark, source, cleaned)
     window = after_registration(days)
     openings = log.without_heavy_users(window.openings(log.actions)).join(enrolled, "user_id")
     return (
@@ -69,19 +70,19 @@ def conversion_experiment_plan(
     power: float = 0.8,
     goal: str = GOAL,
     days: int = WINDOW_DAYS,
+    cleaned: str | None = None,
 ) -> DataFrame:
     """Check that each experiment is large enough to notice a gain on its control's own rate.
 
     The gain is absolute: 0.03 takes a rate of 30% to 33%. Where the smallest arm falls short, a
-    verdict of no effect says little.
+    verdict of no effect says little. An arm that lost all its users to cleaning has size 0.
     """
-    units = drop_mixed(classify_participants(AB_PARTICIPANTS.read(spark, source)))
-    log = EventLog(AB_EVENTS.read(spark, source))
+    participants = AB_PARTICIPANTS.read(spark, source)
+    log = EventLog.read(spark, source, cleaned)
+    units = _with_outcome(drop_mixed(classify_participants(participants)), log, goal, days)
     needed = sample_size("control_rate", F.col("control_rate") + gain, alpha, power)
     return (
-        _with_outcome(units, log, goal, days)
-        .groupBy(*ARM)
-        .agg(F.count("*").alias("users"), F.avg(F.col("converted").cast("int")).alias("rate"))
+        arm_sizes(units, participants, rate=F.avg(F.col("converted").cast("int")))
         .groupBy("ab_test")
         .agg(
             F.max(F.when(F.col("test_group") == CONTROL, F.col("rate"))).alias("control_rate"),
@@ -103,6 +104,7 @@ def conversion_experiment_readout(
     alpha: float = 0.05,
     planned_baseline: float = 0.30,
     planned_gain: float = 0.03,
+    cleaned: str | None = None,
 ) -> DataFrame:
     """Decide whether arm B converts more users than arm A, by a one-sided test of proportions.
 
@@ -113,7 +115,7 @@ def conversion_experiment_readout(
     """
     out = JobOutput(spark, output)
     participants = AB_PARTICIPANTS.read(spark, source)
-    log = EventLog(AB_EVENTS.read(spark, source))
+    log = EventLog.read(spark, source, cleaned)
     classified = classify_participants(participants, enrolled=F.bool_or(_in_trial(experiment)))
     clean, contaminated = drop_mixed_counted(classified.where("enrolled"))
     units = materialize(clean)
@@ -142,7 +144,7 @@ def conversion_experiment_readout(
         **log.removals(),
         contaminated_users_removed=contaminated.get["units"],
         verdict=published["conversion_verdict"].first().asDict(),
-        device_mix_table=out.table("conversion_device_mix").location,
+        device_mix=out.for_report("conversion_device_mix"),
     )
     return published["conversion_verdict"]
 
@@ -154,13 +156,14 @@ def conversion_tests_by_segment(
     goal: str = GOAL,
     days: int = WINDOW_DAYS,
     alpha: float = 0.05,
+    cleaned: str | None = None,
 ) -> DataFrame:
     """Test every treatment arm against its control, on each device, in all experiments at once.
 
     The p-values are not corrected for the number of tests: read them as leads, not as verdicts.
     """
     participants = AB_PARTICIPANTS.read(spark, source)
-    log = EventLog(AB_EVENTS.read(spark, source))
+    log = EventLog.read(spark, source, cleaned)
     units = _with_outcome(drop_mixed(classify_participants(participants)), log, goal, days)
     cells = (
         with_each_device(units, participants.dropna(subset="device"))
@@ -191,14 +194,14 @@ def conversion_tests_by_segment(
 
 
 def conversion_funnel_by_arm(
-    spark: SparkSession, source: Source, *, days: int = WINDOW_DAYS
+    spark: SparkSession, source: Source, *, days: int = WINDOW_DAYS, cleaned: str | None = None
 ) -> DataFrame:
     """Count each arm's users at every step towards a purchase, to see where a change takes hold.
 
     A user counts at a step without having passed the earlier ones, as the shop lets them skip.
     """
     units = drop_mixed(classify_participants(AB_PARTICIPANTS.read(spark, source)))
-    reached = _goals_reached(EventLog(AB_EVENTS.read(spark, source)), FUNNEL_STEPS, days)
+    reached = _goals_reached(units, EventLog.read(spark, source, cleaned), FUNNEL_STEPS, days)
     journeys = reached.groupBy("user_id").agg(
         *[F.bool_or(F.col("goal") == step).alias(step) for step in FUNNEL_STEPS]
     )
@@ -222,15 +225,16 @@ def conversion_adjusted_effect(
     experiment: str = EXPERIMENT,
     goal: str = GOAL,
     days: int = WINDOW_DAYS,
+    cleaned: str | None = None,
 ) -> DataFrame:
     """Estimate arm B's odds ratio with devices held equal, in case the arms' mixes differ.
 
     Returns the terms of a logistic model fitted on the users with one known device. Device terms
-    compare with the device that sorts first. A term without a finite estimate is null, and the
-    report says whether the fit converged.
+    compare with the device that sorts first. A term without a finite estimate is null. The report
+    says whether the fit converged, which needs every term, and whether at least the arm's did.
     """
     participants = AB_PARTICIPANTS.read(spark, source)
-    log = EventLog(AB_EVENTS.read(spark, source))
+    log = EventLog.read(spark, source, cleaned)
     only_device = F.when(F.min("device") == F.max("device"), F.min("device"))
     units = drop_mixed(classify_participants(participants, device=only_device))
     kept = units.where(_in_trial(experiment)).dropna(subset="device")
@@ -244,6 +248,7 @@ def conversion_adjusted_effect(
         "conversion_adjusted_effect",
         experiment=experiment,
         converged=fit.converged,
+        arm_converged=fit.odds_ratio is not None,
         newton_steps=fit.steps,
     )
     return _model_terms(fit)
@@ -253,13 +258,13 @@ def _in_trial(experiment: str) -> Column:
     return (F.col("ab_test") == experiment) & F.col("test_group").isin(CONTROL, TREATMENT)
 
 
-def _goals_reached(log: EventLog, goals: Sequence[str], days: int) -> DataFrame:
-    window = after_registration(days)
-    return log.without_heavy_users(window.goals_reached(log.actions, "event_name", goals))
+def _goals_reached(units: DataFrame, log: EventLog, goals: Sequence[str], days: int) -> DataFrame:
+    reached = after_registration(days).goals_reached(log.actions, "event_name", goals, among=units)
+    return log.without_heavy_users(reached)
 
 
 def _with_outcome(units: DataFrame, log: EventLog, goal: str, days: int) -> DataFrame:
-    reached = _goals_reached(log, [goal], days)
+    reached = _goals_reached(units, log, [goal], days)
     return units.join(reached, "user_id", "left").withColumn("converted", F.isnotnull("goal"))
 
 

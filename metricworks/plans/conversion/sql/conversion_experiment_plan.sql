@@ -3,8 +3,10 @@ WITH experiments AS (
     SELECT ab_test, avg(converted::INT) FILTER (test_group = 'A') AS control_rate,
            min(arm_users) AS smallest_arm, (FROM detectable_shift) AS shift
     FROM (
-        SELECT *, count(*) OVER (PARTITION BY ab_test, test_group) AS arm_users
-        FROM (SELECT DISTINCT * EXCLUDE (device) FROM enrolment_outcomes)
+        SELECT *, count(user_id) OVER (PARTITION BY ab_test, test_group) AS arm_users
+        FROM (SELECT DISTINCT ab_test, test_group FROM ab_participants)
+        LEFT JOIN (SELECT DISTINCT * EXCLUDE (device) FROM enrolment_outcomes)
+            USING (ab_test, test_group)
     )
     GROUP BY ab_test
 )

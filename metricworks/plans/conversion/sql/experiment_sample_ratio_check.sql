@@ -1,10 +1,11 @@
 -- with: clean_enrolments
 WITH tests AS (
     SELECT ab_test, count(*) AS arm_count, min(n) AS smallest_arm, max(n) AS largest_arm,
-           if(arm_count > 1, sum(pow(n - even, 2) / even), NULL) AS chi_square
+           if(arm_count > 1, sum(pow(n - even, 2) / nullif(even, 0)), NULL) AS chi_square
     FROM (
         SELECT ab_test, count(DISTINCT user_id) AS n, avg(n) OVER (PARTITION BY ab_test) AS even
-        FROM clean_enrolments
+        FROM (SELECT DISTINCT ab_test, test_group FROM ab_participants)
+        LEFT JOIN clean_enrolments USING (ab_test, test_group)
         GROUP BY ab_test, test_group
     )
     GROUP BY ab_test

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricworks.operators.assignment import classify_units, drop_mixed_counted
+from metricworks.operators.assignment import classify_among, drop_mixed_counted
 from metricworks.operators.cleaning import quantile_limits, within_limits
 from metricworks.operators.distribution import Distribution
 from metricworks.operators.reshape import stack
@@ -34,9 +34,9 @@ def two_city_spend_test(
     """
     cities = [first_city, second_city]
     comparison = Comparison("city_name", *cities, alternative="greater", alpha=alpha)
-    sales = _sales(spark, source).where(F.col("city_name").isin(cities))
+    spend = F.sum("revenue").cast("double")
     residents, mixed = drop_mixed_counted(
-        classify_units(sales, "user_id", ["city_name"], spend=F.sum("revenue").cast("double"))
+        classify_among(_sales(spark, source), "user_id", "city_name", cities, spend=spend)
     )
     customers = materialize(residents.drop("user_id"))
     limits = quantile_limits(customers, "spend", "city_name", cities, trim_level)

@@ -10,20 +10,24 @@ from pyspark.sql import functions as F
 
 from metricworks.operators.reshape import union_all
 from metricworks.plans.delivery import audience, earnings
-from metricworks.plans.delivery.log import END, START, as_money
+from metricworks.plans.delivery.log import END, ORDER, START, as_money, is_order
 from metricworks.sources.inputs import Source
 from metricworks.sources.outputs import JobOutput
 from metricworks.sources.schemas import DELIVERY_EVENTS
+from metricworks.sources.scratch import materialize
 
-REPORTS = (
+_AUDIENCE_REPORTS = (
     audience.delivery_dau,
     audience.delivery_daily_conversion,
+    audience.delivery_retention,
+    audience.delivery_cohort_retention,
+)
+_EARNINGS_REPORTS = (
     earnings.delivery_average_order_value,
     earnings.delivery_top_restaurants,
     earnings.delivery_top_dishes,
-    audience.delivery_retention,
-    audience.delivery_cohort_retention,
 )
+REPORTS = _AUDIENCE_REPORTS + _EARNINGS_REPORTS
 
 
 def delivery_dashboard_refresh(
@@ -37,18 +41,34 @@ def delivery_dashboard_refresh(
 ) -> DataFrame:
     """Publish the dashboard's seven reports and return one line of headline figures per city.
 
-    Each report replaces the table of its own name, for all cities or just for ``city``. The
-    headlines are read back from those tables, so they cannot disagree with them.
+    Each report replaces the table of its own name, or with ``city`` just that city's rows in it.
+    The log is scanned twice, for activity and for sales, and all reports are built from those two
+    extracts. The headlines are read back from the tables, so they cannot disagree with them.
     """
-    events = DELIVERY_EVENTS.read(spark, source)
-    if city is not None:
-        events = events.where(F.col("city_name") == city)
-    # All reports share one listing of the log's files, even if more arrive meanwhile.
-    snapshot = {DELIVERY_EVENTS.name: events}
-    published = JobOutput(spark, output).publish_all(
-        **{report.__name__: report(spark, snapshot, start=start, end=end) for report in REPORTS}
-    )
-    return _headlines(published)
+    out = JobOutput(spark, output)
+    in_scope = F.isnotnull("city_name") if city is None else F.col("city_name") == city
+    events = DELIVERY_EVENTS.read(spark, source).where(in_scope)
+    in_period = F.col("log_date").between(start, end)
+    activity = _activity(events.where(in_period | F.col("first_date").between(start, end)))
+    sales = materialize(events.where(in_period & F.isnotnull("revenue")))
+
+    tables = {}
+    for reports, extract in ((_AUDIENCE_REPORTS, activity), (_EARNINGS_REPORTS, sales)):
+        for report in reports:
+            rows = report(spark, {DELIVERY_EVENTS.name: extract}, start=start, end=end)
+            stored = out.table(report.__name__)
+            if city is not None:
+                others = stored.create_if_absent(rows.schema).read().where(~in_scope)
+                rows = rows.unionByName(others)
+            tables[report.__name__] = rows
+    return _headlines(out.publish_all(**tables)).where(in_scope)
+
+
+def _activity(events: DataFrame) -> DataFrame:
+    """The log reduced to one event per city, user and day, which is an order if any was."""
+    days = events.groupBy("city_name", "user_id", "first_date", "log_date")
+    stored = materialize(days.agg(F.when(F.bool_or(is_order()), ORDER).alias("event_name")))
+    return union_all([events.limit(0), stored])
 
 
 def _headlines(reports: Mapping[str, DataFrame]) -> DataFrame:

@@ -12,6 +12,7 @@ from metricworks.sources.schemas import DELIVERY_EVENTS
 
 # The period that reports cover unless told otherwise, both days included.
 START, END = date(2021, 5, 1), date(2021, 6, 30)
+ORDER = "order"
 
 
 def city_events(spark: SparkSession, source: Source) -> DataFrame:
@@ -26,7 +27,7 @@ def period_events(spark: SparkSession, source: Source, start: date, end: date) -
 
 def is_order() -> Column:
     """Whether an event is a line of an order."""
-    return F.col("event_name") == "order"
+    return F.col("event_name") == ORDER
 
 
 def commission_earned() -> Column:

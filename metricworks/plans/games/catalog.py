@@ -9,8 +9,9 @@ from metricworks.functions.bands import left_closed_band
 from metricworks.functions.columns import any_null
 from metricworks.functions.text import normalize_text, parse_number, strip_space
 from metricworks.operators.cleaning import impute_group_mean
+from metricworks.operators.duplicates import numbered_copies
 from metricworks.operators.ordering import top_k
-from metricworks.operators.profiling import null_profile, row_loss
+from metricworks.operators.profiling import row_loss
 from metricworks.operators.reshape import labelled_rows
 from metricworks.plans.games.ingest import LOADED_CATALOG
 from metricworks.sources.inputs import Source
@@ -44,23 +45,37 @@ def game_catalog_prepare(
     that each step removed.
     """
     out = JobOutput(spark, output)
-    raw = _raw_catalog(spark, source)
-    in_period, distinct = _released_in(first_year, last_year), Observation()
-    games = _distinct_games(raw).observe(
+    raw, given, distinct = _raw_catalog(spark, source), Observation(), Observation()
+    observed = raw.observe(
+        given,
+        F.count("*").alias("raw"),
+        F.count_if(~any_null(_ESSENTIAL)).alias("complete"),
+        *[F.count_if(F.isnull(name)).alias(name) for name in raw.columns],
+    )
+    in_period = _released_in(first_year, last_year)
+    games = _distinct_games(observed).observe(
         distinct, F.count("*").alias("deduplicated"), F.count_if(in_period).alias("in_period")
     )
     prepared = out.publish("prepared_game_catalog", games.where(in_period))
 
-    kept = raw.agg(F.count("*").alias("raw"), F.count_if(~any_null(_ESSENTIAL)).alias("complete"))
-    steps = row_loss(kept.withColumns({step: F.lit(n) for step, n in distinct.get.items()}))
+    kept = {step: given.get[step] for step in ("raw", "complete")} | distinct.get
+    steps = row_loss(spark.range(1).select(*[F.lit(n).alias(step) for step, n in kept.items()]))
     out.report(
         "game_catalog_prepare",
-        missing_values=dict(null_profile(raw).select("column_name", "null_count").collect()),
+        missing_values={name: given.get[name] for name in raw.columns},
         steps=[step.asDict() for step in steps.collect()],
     )
     return prepared
 
 
+def game_catalog_duplicate_rows(spark: SparkSession, source: Source) -> DataFrame:
+    """List all rows of every year that cleaning makes identical, to see copies before they go.
+
+    Preparing the catalogue removes exactly those with a ``copy_no`` above 1.
+    """
+    return numbered_copies(_cleaned_games(_raw_catalog(spark, source)))
+
+
 def game_score_bands(
     spark: SparkSession, source: Source, *, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
@@ -105,6 +120,14 @@ def _released_in(first_year: int, last_year: int) -> Column:
 
 
 def _distinct_games(raw: DataFrame) -> DataFrame:
+    bands = {
+        f"{kind}_score_group": left_closed_band(f"{kind}_score", edges, _SCORE_GROUPS)
+        for kind, edges in _SCORE_EDGES.items()
+    }
+    return _cleaned_games(raw).distinct().withColumns(bands)
+
+
+def _cleaned_games(raw: DataFrame) -> DataFrame:
     """Sales are imputed before text is tidied and copies go, so copies weigh on the means."""
     numbers = {name: parse_number(name) for name in ("eu_sales", "jp_sales", "user_score")}
     typed = raw.where(~any_null(_ESSENTIAL)).withColumns(numbers)
@@ -119,8 +142,4 @@ def _distinct_games(raw: DataFrame) -> DataFrame:
         "critic_score": F.coalesce("critic_score", F.lit(NO_SCORE)).try_cast("int"),
         "user_score": F.coalesce("user_score", F.lit(NO_SCORE)),
     }
-    bands = {
-        f"{kind}_score_group": left_closed_band(f"{kind}_score", edges, _SCORE_GROUPS)
-        for kind, edges in _SCORE_EDGES.items()
-    }
-    return imputed.withColumns(tidied).distinct().withColumns(bands)
+    return imputed.withColumns(tidied)

@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metricworks.functions.text import parse_number
 from metricworks.operators.cleaning import snake_case_names
-from metricworks.sources.csv_files import (
-    load_delivery,
-    read_csv_header,
-    read_csv_text,
-    schema_parsers,
-)
+from metricworks.sources.csv_files import read_csv_header, read_csv_text
+from metricworks.sources.csv_records import RECORD_MB
+from metricworks.sources.deliveries import load_delivery, schema_parsers
 from metricworks.sources.inputs import InputTable
 from metricworks.sources.outputs import JobOutput
 
@@ -26,7 +23,12 @@ LOADED_CATALOG = InputTable(
 
 
 def game_catalog_csv_ingest(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    multiline: bool = True,
+    record_mb: int = RECORD_MB,
 ) -> DataFrame:
     """Load a folder of catalogue CSV files into ``loaded_game_catalog``, with tidy names and types.
 
@@ -37,7 +39,7 @@ def game_catalog_csv_ingest(
     out = JobOutput(spark, output)
     header = read_csv_header(spark, source)
     names = snake_case_names(header)
-    text = read_csv_text(spark, source, header).toDF(*names)
+    text = read_csv_text(spark, source, header, multiline, record_mb).toDF(*names)
     LOADED_CATALOG.require_columns(text)
     parsers = schema_parsers(LOADED_CATALOG.schema)
     # Spreadsheets write years as 2006.0, which a direct cast to an integer rejects.

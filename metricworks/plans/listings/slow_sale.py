@@ -25,9 +25,9 @@ from metricworks.operators.reshape import melt
 from metricworks.operators.significance import Comparison, mann_whitney_test
 from metricworks.sources.inputs import Source
 from metricworks.sources.outputs import JobOutput
+from metricworks.sources.published import PublishedTable
 from metricworks.sources.schemas import FLAT_LISTINGS
 from metricworks.sources.scratch import materialize
-from metricworks.sources.versioned import VersionedTable
 
 MODEL_TABLE = "slow_sale_model"
 # Measurements are clipped to these percentiles, which tames typing errors without losing rows.
@@ -123,13 +123,13 @@ class SlowSaleModel:
         return replace(model, intercept=fitted.intercept, weights=weights)
 
     @classmethod
-    def load(cls, table: VersionedTable) -> SlowSaleModel:
+    def load(cls, table: PublishedTable) -> SlowSaleModel:
         """The model last saved in ``table``."""
         localities, saved = table.read(), table.properties
         ranges = {name: UsualRange(**limits) for name, limits in saved["ranges"].items()}
         return cls(ranges, localities, saved["intercept"], saved["weights"])
 
-    def save(self, table: VersionedTable) -> None:
+    def save(self, table: PublishedTable) -> None:
         """Store the localities and the coefficients as one version of ``table``."""
         table.replace(
             self.localities,

@@ -6,10 +6,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metricworks.operators.duplicates import duplicate_summary
+from metricworks.operators.duplicates import duplicate_summary, rows_of_single_keys
 from metricworks.operators.profiling import null_profile, text_type_profile, value_counts
-from metricworks.operators.reshape import stack
-from metricworks.sources.inputs import InputTable, Source
+from metricworks.operators.reshape import stack, union_all
+from metricworks.operators.table_profile import table_findings
+from metricworks.sources.inputs import InputTable, Source, read_table
+from metricworks.sources.outputs import JobOutput
 from metricworks.sources.schemas import (
     AB_EVENTS,
     AB_PARTICIPANTS,
@@ -32,6 +34,75 @@ _CATEGORY_COLUMNS = {
     APP_SESSIONS: ("registration_flag", "page_counter", "region", "device", "test_group"),
     GAME_CATALOG: ("platform", "genre", "rating"),
 }
+# The tables that every new delivery is profiled for, with their category columns and their ids.
+_ROUTINE_PROFILES = {
+    TICKET_EVENTS: (
+        ("event_type_main", "region_name", "city_name", "venue_name", "organizers"),
+        ("event_id",),
+    ),
+    AB_PARTICIPANTS: (("test_group", "ab_test", "device"), ()),
+    COMPANY_ROUNDS: (
+        ("category_code", "status", "country_code", "funding_round_type"),
+        ("line_no",),
+    ),
+}
+
+
+def table_profile(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    table: str,
+    categories: Sequence[str] = (),
+    ids: Sequence[str] = (),
+) -> DataFrame:
+    """Profile any one table: rows, copies, nulls, distinct values and the values of categories.
+
+    Copies are rows that differ at most in ``ids``. The findings are published as
+    ``<table>_profile``, and the report gives each column's type.
+    """
+    out, rows = JobOutput(spark, output), read_table(spark, source, table)
+    findings = stack({table: table_findings(rows, categories, ids)}, "table_name")
+    published = out.publish(f"{table}_profile", findings)
+    out.report("table_profile", table=table, column_types=dict(rows.dtypes))
+    return published
+
+
+def table_profile_report(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
+    """Run ``table_profile`` on the ticketed events, the enrolments and the start-up export."""
+    return union_all(
+        table_profile(spark, source, output, table=table.name, categories=categories, ids=ids)
+        for table, (categories, ids) in _ROUTINE_PROFILES.items()
+    )
+
+
+def single_enrolment_users(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    table: str = AB_PARTICIPANTS.name,
+    keys: Sequence[str] = ("user_id",),
+) -> DataFrame:
+    """Keep only the rows whose key occurs once, by default the users with a single enrolment.
+
+    When a key is repeated there is no telling which row is right, so all of its rows go. The rest
+    are published as ``single_<table>``, and the report says how many were removed.
+    """
+    out = JobOutput(spark, output)
+    single, counts = rows_of_single_keys(read_table(spark, source, table), keys)
+    published = out.publish(f"single_{table}", single)
+    rows, kept = counts.get["rows"], counts.get["kept"]
+    out.report(
+        "single_enrolment_users",
+        rows_kept=kept,
+        rows_removed=rows - kept,
+        removed_percent=100 * (rows - kept) / rows if rows else None,
+    )
+    return published
 
 
 def column_null_profile(spark: SparkSession, source: Source) -> DataFrame:

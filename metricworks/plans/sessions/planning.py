@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from metricworks.functions.arithmetic import ratio
 from metricworks.functions.power import duration_days, sample_size
 from metricworks.operators.activity import user_conversion
+from metricworks.operators.ordering import running_totals
 from metricworks.operators.profiling import rows_of_busiest
 from metricworks.plans.sessions.log import MIN_PAGES, history, is_good
 from metricworks.sources.inputs import Source
@@ -35,6 +36,21 @@ def session_daily_registration(spark: SparkSession, source: Source) -> DataFrame
     )
 
 
+def session_history_page_depth(spark: SparkSession, source: Source) -> DataFrame:
+    """Count past sessions by pages viewed, to choose how many pages make a good session.
+
+    ``share_at_least`` is the success rate that each threshold would give. Sessions of unknown depth
+    have no row, but count among all sessions.
+    """
+    depths = history(spark, source).groupBy("page_counter")
+    counted = depths.agg(F.count("*").alias("sessions"), F.count("page_counter").alias("known"))
+    summed = running_totals(counted, ["sessions", "known"], ["page_counter"])
+    at_least = F.col("known_total") - F.col("known_through") + F.col("known")
+    return summed.dropna(subset="page_counter").select(
+        "page_counter", "sessions", ratio(at_least, "sessions_total").alias("share_at_least")
+    )
+
+
 def session_daily_success(
     spark: SparkSession, source: Source, *, min_pages: int = MIN_PAGES
 ) -> DataFrame:

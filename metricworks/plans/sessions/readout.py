@@ -53,7 +53,7 @@ def session_experiment_readout(
     out.report(
         "session_experiment_readout",
         repeated_sessions=duplicate_summary(sessions, ["user_id", "session_id"]).first().asDict(),
-        category_values_table=out.table("session_category_values").location,
+        category_values=out.for_report("session_category_values"),
     )
 
     arms = Comparison("test_group", *ARMS, alpha=alpha)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from metricworks.functions.columns import ColumnOrName
@@ -52,9 +52,11 @@ def market_participants(lines: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return marked.where("takes_part").drop("takes_part")
 
 
-def count_orphan_lines(lines: DataFrame) -> int:
-    """Count the lines that have no company id even after the repair."""
-    return lines.where(F.isnull("company_id")).count()
+def counting_orphans(lines: DataFrame) -> tuple[DataFrame, Observation]:
+    """The lines, and an observation of the ``lines_without_company`` among them once read."""
+    orphans = Observation()
+    without_company = F.count_if(F.isnull("company_id")).alias("lines_without_company")
+    return lines.observe(orphans, without_company), orphans
 
 
 def startup_companies_split(
@@ -67,10 +69,11 @@ def startup_companies_split(
     """
     out = JobOutput(spark, output)
     lines = read_export(spark, source)
+    counted, orphans = counting_orphans(lines)
     published = out.publish_all(
-        companies=_company_table(lines), funding_rounds=_funding_round_table(lines)
+        companies=_company_table(lines), funding_rounds=_funding_round_table(counted)
     )
-    out.report("startup_companies_split", lines_without_company=count_orphan_lines(lines))
+    out.report("startup_companies_split", **orphans.get)
     return published["companies"]
 
 

@@ -12,7 +12,7 @@ from metricworks.operators.distribution import Distribution
 from metricworks.operators.joins import with_group_values
 from metricworks.operators.ordering import top_k
 from metricworks.plans.startups.companies import (
-    count_orphan_lines,
+    counting_orphans,
     market_participants,
     read_export,
 )
@@ -95,7 +95,7 @@ def startup_token_deal_outliers(
     that belong to no company.
     """
     out = JobOutput(spark, output)
-    lines = read_export(spark, source)
+    lines, orphans = counting_orphans(read_export(spark, source))
     deals = materialize(_token_deals(lines))
     flagged = with_group_values(deals, _funding_fences(deals)).select(
         *deals.columns,
@@ -112,9 +112,7 @@ def startup_token_deal_outliers(
             found, outliers.alias("outliers"), ratio(outliers, F.count("*")).alias("outlier_share")
         ),
     )
-    out.report(
-        "startup_token_deal_outliers", lines_without_company=count_orphan_lines(lines), **found.get
-    )
+    out.report("startup_token_deal_outliers", **orphans.get, **found.get)
     return published
 
 

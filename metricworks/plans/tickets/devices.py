@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricworks.operators.assignment import classify_units, drop_mixed, drop_mixed_counted
+from metricworks.operators.assignment import (
+    classify_among,
+    classify_units,
+    drop_mixed,
+    drop_mixed_counted,
+)
 from metricworks.operators.distribution import Distribution
 from metricworks.operators.reshape import melt, with_placeholders
 from metricworks.operators.segments import cell_percent
@@ -111,11 +116,11 @@ def _compared_device(season: str) -> Column:
 
 
 def _buyers(orders: DataFrame, season: str) -> DataFrame:
-    compared = orders.withColumn("device", _compared_device(season)).dropna(subset="device")
-    return classify_units(
-        compared,
+    return classify_among(
+        orders.where(in_seasons(season)).withColumnRenamed("device_type_canonical", "device"),
         "user_id",
-        ["device"],
+        "device",
+        DEVICES,
         orders_per_user=F.count("*"),
         mean_days_between=F.avg("days_since_prev"),
     )

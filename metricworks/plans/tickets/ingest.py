@@ -4,13 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metricworks.sources.csv_files import load_delivery, read_csv_text, schema_parsers
+from metricworks.sources.csv_files import read_csv_text
+from metricworks.sources.csv_records import RECORD_MB
+from metricworks.sources.deliveries import load_delivery, schema_parsers
 from metricworks.sources.outputs import JobOutput
 from metricworks.sources.schemas import TICKET_ORDERS
 
 
 def ticket_orders_csv_ingest(
-    spark: SparkSession, source: str, output: str | None = None, *, multiline: bool = True
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    multiline: bool = True,
+    record_mb: int = RECORD_MB,
 ) -> DataFrame:
     """Load a folder of CSV order exports into the typed table ``ticket_orders``.
 
@@ -20,7 +27,7 @@ def ticket_orders_csv_ingest(
     """
     out = JobOutput(spark, output)
     table = out.table(TICKET_ORDERS.name)
-    text = read_csv_text(spark, source, TICKET_ORDERS.schema.names, multiline)
+    text = read_csv_text(spark, source, TICKET_ORDERS.schema.names, multiline, record_mb)
     unreadable = load_delivery(table, source, text, schema_parsers(TICKET_ORDERS.schema))
     out.report("ticket_orders_csv_ingest", folder=source, unreadable=unreadable)
     return table.read()

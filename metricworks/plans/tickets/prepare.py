@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from metricworks.functions.arithmetic import ratio
-from metricworks.functions.columns import ColumnOrName
-from metricworks.functions.dates import SEASONS, season
+from metricworks.functions.dates import SEASONS, months_of, season
 from metricworks.operators.cleaning import convert_currency, quantile_limits, within_limits
 from metricworks.operators.duplicates import drop_copies_under_new_ids
-from metricworks.operators.joins import JoinType, join_lookup
+from metricworks.operators.joins import join_lookup
 from metricworks.operators.profiling import row_count, row_loss
 from metricworks.sources.inputs import InputTable, Source
 from metricworks.sources.outputs import JobOutput
 from metricworks.sources.schemas import FX_RATES, TICKET_EVENTS, TICKET_ORDERS
+from metricworks.sources.scratch import materialize
 
 ROUBLE, TENGE = "rub", "kzt"
 TRIM_LEVEL = 0.99
@@ -41,12 +41,13 @@ def ticket_orders_prepare(
 
     Orders for unlisted events or in unsupported currencies go first, then refunds and the
     largest revenues of each currency, which would swamp every mean, and last the orders that
-    were recorded again under a new id. The report says what each step removed.
+    were recorded again under a new id. The table is partitioned by month, so a report on one
+    season reads only its files. The run's report says what each step removed.
     """
     out = JobOutput(spark, output)
     rates = FX_RATES.read(spark, source)
     cleaning = _OrderCleaning(spark, source, trim_level)
-    prepared = out.publish(PREPARED_ORDERS.name, _enrich(cleaning.kept(), rates))
+    prepared = out.publish(PREPARED_ORDERS.name, _enrich(cleaning.kept(), rates), "month_number")
     out.report(
         "ticket_orders_prepare",
         revenue_limits=cleaning.limits,
@@ -75,37 +76,42 @@ def in_seasons(*seasons: str) -> Column:
     """Whether a prepared order belongs to one of the seasons. A misspelt name is an error."""
     if not set(seasons) <= set(SEASONS):
         raise ValueError(f"the seasons are {', '.join(SEASONS)}, but got {', '.join(seasons)}")
-    return F.col("season").isin(*seasons)
+    return F.col("month_number").isin([month for name in seasons for month in months_of(name)])
 
 
 class _OrderCleaning:
-    """The raw tables together with their revenue limits, which are computed on construction."""
+    """The orders that have a listed event and a supported currency, and their revenue limits.
+
+    Construction joins the raw orders to the events once, and stores the result for all later steps.
+    """
 
     def __init__(self, spark: SparkSession, source: Source, trim_level: float):
-        self._orders = TICKET_ORDERS.read(spark, source)
-        self._events = TICKET_EVENTS.read(spark, source)
+        events = TICKET_EVENTS.read(spark, source).select(
+            "event_id", "event_type_main", "region_name", F.lit(True).alias("listed")
+        )
+        orders = TICKET_ORDERS.read(spark, source)
+        joined = join_lookup(orders, events, ["event_id"], "left", spread_by="order_id")
+        is_usable, self._counts = F.col("listed") & _currency().isin(ROUBLE, TENGE), Observation()
+        counted = joined.observe(
+            self._counts,
+            F.count("*").alias("raw"),
+            F.count_if("listed").alias("known_event"),
+            F.count_if(is_usable).alias("known_currency"),
+        )
+        self._orders = materialize(counted.where(is_usable).drop("listed"))
 
         # Rouble refunds count towards the rouble percentile; in tenge only earnings do.
-        sets_limit = (_currency() == ROUBLE) | (F.col("revenue") > 0)
-        listed = self._join_events(self._orders.where(sets_limit), "semi")
-        self.limits = quantile_limits(listed, "revenue", _currency(), [ROUBLE, TENGE], trim_level)
+        ranked = self._orders.where((_currency() == ROUBLE) | (F.col("revenue") > 0))
+        self.limits = quantile_limits(ranked, "revenue", _currency(), [ROUBLE, TENGE], trim_level)
 
     def kept(self) -> DataFrame:
         """The orders that survive cleaning, with their event's type and region."""
-        # Copies share their event, so merging them before the join changes nothing but its size.
-        distinct = drop_copies_under_new_ids(self._orders.where(self._in_range()), "order_id")
-        return self._join_events(distinct, "inner", "event_type_main", "region_name")
+        return drop_copies_under_new_ids(self._orders.where(self._in_range()), "order_id")
 
     def losses(self, kept: DataFrame) -> DataFrame:
         """One row per step, from the raw orders down to ``kept``."""
-        marked = self._join_events(self._orders, "left", F.lit(True).alias("listed"))
-        listed = F.col("listed")
-        counts = marked.agg(
-            F.count("*").alias("raw"),
-            F.count_if(listed).alias("known_event"),
-            F.count_if(listed & _currency().isin(ROUBLE, TENGE)).alias("known_currency"),
-            F.count_if(listed & self._in_range()).alias("revenue_in_range"),
-        )
+        earlier = [F.lit(n).cast("bigint").alias(step) for step, n in self._counts.get.items()]
+        counts = self._orders.agg(*earlier, F.count_if(self._in_range()).alias("revenue_in_range"))
         return row_loss(counts.withColumn("deduplicated", row_count(kept)))
 
     def _in_range(self) -> Column:
@@ -113,12 +119,6 @@ class _OrderCleaning:
         is_sale = (revenue > 0) | ((revenue == 0) & (_currency() == ROUBLE))
         return is_sale & within_limits("revenue", _currency(), self.limits)
 
-    def _join_events(self, orders: DataFrame, how: JoinType, *columns: ColumnOrName) -> DataFrame:
-        events = self._events.select("event_id", *columns)
-        return join_lookup(
-            orders, events, ["event_id"], how, spread_by="order_id", sample_from=self._orders
-        )
-
 
 def _enrich(orders: DataFrame, tenge_rates: DataFrame) -> DataFrame:
     rates = tenge_rates.withColumns({"currency": F.lit(TENGE), "rate": F.col("curs")})

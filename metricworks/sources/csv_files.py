@@ -1,17 +1,18 @@
-"""CSV deliveries: read as text, check the headers, then type the columns and count the losses."""
+"""CSV deliveries, read as text against an expected header."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from metricworks.functions.columns import named, quoted
-from metricworks.functions.text import parse_as
-from metricworks.sources.storage import Folder
-from metricworks.sources.versioned import VersionedTable
+from metricworks.session import shuffle_partitions
+from metricworks.sources.csv_records import RECORD_MB, read_files
+from metricworks.sources.deliveries import delivered_files, hidden_files
+
+_CSV = "*.[cC][sS][vV]"
 
 
 def read_csv_header(spark: SparkSession, folder: str) -> list[str]:
@@ -23,47 +24,29 @@ def read_csv_header(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_csv_text(
-    spark: SparkSession, folder: str, header: Sequence[str], multiline: bool = True
+    spark: SparkSession,
+    folder: str,
+    header: Sequence[str],
+    multiline: bool = True,
+    record_mb: int = RECORD_MB,
 ) -> DataFrame:
     """Every field of the folder's UTF-8 CSV files as text.
 
-    A file that does not start with ``header``, or a record with the wrong number of fields, stops
-    the job.
+    A file that does not start with ``header``, or a record with the wrong number of fields or over
+    ``record_mb`` megabytes, stops the job.
 
-    Quoted fields may span lines, which makes a file the unit of parallelism. Turn ``multiline``
-    off for large files that are known to hold one record per line, and Spark will split them.
+    Quoted fields may span lines, which makes a file the unit of parallelism. Such files are parsed
+    by Arrow, because Spark's parser rewrites line ends inside quotes. Turn ``multiline`` off for
+    large files that are known to hold one record per line, and Spark will split them.
     """
+    schema = StructType([StructField(name, StringType()) for name in header])
+    if multiline:
+        files, count = delivered_files(spark, folder, "*", _CSV)
+        read = partial(read_files, header=list(header), record_mb=record_mb)
+        tasks = min(count, shuffle_partitions(spark)) or 1
+        return files.repartition(tasks).mapInArrow(read, schema)
+    if hidden := hidden_files(spark, folder, _CSV):
+        raise ValueError(f"Spark cannot split hidden files; rename {', '.join(hidden)}")
     return spark.read.csv(
-        folder,
-        StructType([StructField(name, StringType()) for name in header]),
-        header=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-        multiLine=multiline,
-        escape='"',
-    )
-
-
-def schema_parsers(schema: StructType) -> dict[str, Column]:
-    """For each field, the expression that reads it from the text column of the same name."""
-    return {field.name: parse_as(quoted(field.name), field.dataType) for field in schema}
-
-
-def load_delivery(
-    table: VersionedTable, folder: str, text: DataFrame, parsers: Mapping[str, Column]
-) -> dict[str, int]:
-    """Store a delivery's typed rows and return how many values per column could not be read.
-
-    The rows become the table's part for ``folder``: loading that folder again replaces them, and
-    loading another adds to them. The counts are taken during the write, so the text is read once.
-    """
-    staged = text.select(
-        F.struct(*[(quoted(name) != "").alias(name) for name in parsers]).alias("filled"),
-        F.struct(*named(parsers)).alias("typed"),
+        folder, schema, header=True, enforceSchema=False, mode="FAILFAST", escape='"'
     )
-    filled, typed = F.col("filled"), F.col("typed")
-    losses = {name: F.count_if(filled[name] & F.isnull(typed[name])) for name in parsers}
-    unreadable = Observation()
-    rows = staged.observe(unreadable, *named(losses)).select("typed.*")
-    table.put(Folder(table.spark, folder).uri, rows)
-    return unreadable.get

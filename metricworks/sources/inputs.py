@@ -9,8 +9,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from metricworks.sources.published import PublishedTable
 from metricworks.sources.storage import Folder
-from metricworks.sources.versioned import VersionedTable
 
 Source = str | Mapping[str, DataFrame]
 """Where a job finds its tables by name.
@@ -63,7 +63,7 @@ class InputTable:
     def read_stream(self, spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
         """The table's Parquet files as a stream, oldest first, including files yet to come."""
         location = self._required_location(spark, source)
-        if VersionedTable(spark, location).exists():
+        if PublishedTable(spark, location).exists():
             raise ValueError(f"{location} is a published table, not a folder of arriving files")
         if spark.read.schema(self.schema).parquet(location).inputFiles():
             self.require_columns(spark.read.parquet(location))
@@ -83,7 +83,7 @@ class InputTable:
             return spark.table(self._catalog_name(source))
         location = self._required_location(spark, source)
         if not location.endswith(".parquet"):
-            published = VersionedTable(spark, location)
+            published = PublishedTable(spark, location)
             if published.exists():
                 return published.read()
         return spark.read.parquet(location)
@@ -103,3 +103,8 @@ class InputTable:
         if location := self._location(spark, source):
             return location
         raise FileNotFoundError(f"{source} holds no table named {self.name}")
+
+
+def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """Any table of the source, with whatever columns it has."""
+    return InputTable(name, "").read_as_stored(spark, source)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -9,13 +10,15 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from metricworks.functions.columns import ColumnOrName
+from metricworks.sources.published import PublishedTable
 from metricworks.sources.scratch import scratch_location
-from metricworks.sources.storage import JsonLog
-from metricworks.sources.versioned import VersionedTable
+from metricworks.sources.storage import Folder
 
 log = logging.getLogger(__name__)
 
+_REPORTS = "[0-9]*.json"
+_ROWS_IN_A_REPORT = 1000
+
 
 class JobOutput:
     """A folder of published tables, with the reports of each run under ``_reports/``.
@@ -27,17 +30,15 @@ class JobOutput:
         self.spark = spark
         self.location = (location or scratch_location(spark, "output")).rstrip("/")
 
-    def table(self, name: str) -> VersionedTable:
+    def table(self, name: str) -> PublishedTable:
         """The table of this name, which need not exist yet."""
-        return VersionedTable(self.spark, f"{self.location}/{name}")
+        return PublishedTable(self.spark, f"{self.location}/{name}")
 
-    def publish(
-        self, name: str, df: DataFrame, partition_by: ColumnOrName | None = None
-    ) -> DataFrame:
+    def publish(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace the named table with ``df`` and return the rows as stored."""
         table = self.table(name)
         table.replace(df, partition_by)
-        log.info("published version %d of %s", table.version, table.location)
+        log.info("published %s", table.location)
         return table.read()
 
     def publish_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -53,14 +54,24 @@ class JobOutput:
         """Log what a run found and keep it as JSON beside the reports of earlier runs."""
         log.info("%s: %s", job, figures)
         reports = self._reports(job)
-        reports.write(reports.last_number() + 1, figures)
+        number = 1 + int((reports.last_name(_REPORTS) or "0").removesuffix(".json"))
+        text = json.dumps(figures, indent=2, ensure_ascii=False, default=str)
+        reports.create_text(f"{number:08d}.json", text)
+
+    def for_report(self, name: str) -> dict[str, Any]:
+        """Where a published table is, and also its rows if they are few enough to read there."""
+        table = self.table(name)
+        rows = table.read().take(_ROWS_IN_A_REPORT + 1)
+        if len(rows) > _ROWS_IN_A_REPORT:
+            return {"table": table.location}
+        return {"table": table.location, "rows": sorted((row.asDict() for row in rows), key=str)}
 
     def last_report(self, job: str) -> dict[str, Any]:
         """What the job's latest run reported."""
         reports = self._reports(job)
-        if not (number := reports.last_number()):
+        if not (name := reports.last_name(_REPORTS)):
             raise FileNotFoundError(f"{job} has left no report in {self.location}")
-        return reports.read(number)
+        return json.loads(reports.read_text(name))
 
-    def _reports(self, job: str) -> JsonLog:
-        return JsonLog(self.spark, f"{self.location}/_reports/{job}")
+    def _reports(self, job: str) -> Folder:
+        return Folder(self.spark, f"{self.location}/_reports/{job}")

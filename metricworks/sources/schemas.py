@@ -27,6 +27,8 @@ AB_PARTICIPANTS = InputTable(
     "ab_participants", "user_id string, test_group string, ab_test string, device string"
 )
 
+AB_PLAN = InputTable("ab_plan", "plan_id bigint, ab_test string, test_group string, weight int")
+
 AB_EVENTS = InputTable(
     "ab_events", "user_id string, event_dt timestamp_ntz, event_name string, details string"
 )
@@ -99,6 +101,15 @@ USAGE_RECORDS = InputTable(
     """,
 )
 
+TARIFFS = InputTable(
+    "tariffs",
+    """
+    price_id bigint, tariff_name string, valid_from date, monthly_fee decimal(10,2),
+    minutes_included int, mb_included int, messages_included int, price_per_minute decimal(10,2),
+    price_per_gb decimal(10,2), price_per_message decimal(10,2)
+    """,
+)
+
 PLAYERS = InputTable("players", "player_id bigint, is_payer boolean, race_id int")
 
 RACES = InputTable("races", "race_id int, race string")

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import json
 import uuid
 from contextlib import closing
-from typing import Any
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -15,6 +13,7 @@ class Folder:
     """A folder addressed through Hadoop's file system API, as Spark's readers address it."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark, self.location = spark, location
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -34,11 +33,26 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted names of the files that match a glob, hidden ones included."""
+        matches = self._system.globStatus(self._new_path(self._path, pattern)) or []
+        return [entry.getPath().getName() for entry in matches if entry.isFile()]
+
     def last_name(self, pattern: str) -> str | None:
         """The last in sort order of the names that match a glob, without fetching the others."""
         matches = self._system.globStatus(self._new_path(self._path, pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def child(self, name: str) -> Folder:
+        """The entry of this name, which need not exist."""
+        return Folder(self._spark, f"{self.location.rstrip('/')}/{name}")
+
+    def move_to(self, target: Folder) -> None:
+        """Give the entry a new location, which must be unused."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(f"cannot move {self.location} to {target.location}")
+
     def holds(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
         return self._system.exists(self._new_path(self._path, name))
@@ -61,8 +75,7 @@ class TemporaryFolder(Folder):
     """A folder newly made under a random name, and the only kind that the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.location = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-        super().__init__(spark, self.location)
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
         if self.exists():
             raise FileExistsError(self.location)
         self._system.mkdirs(self._path)
@@ -74,28 +87,3 @@ class TemporaryFolder(Folder):
     def remove_at_exit(self) -> None:
         """Have the folder removed when the application ends."""
         self._system.deleteOnExit(self._path)
-
-
-class JsonLog:
-    """JSON documents numbered from 1. Entries are only ever added."""
-
-    def __init__(self, spark: SparkSession, location: str):
-        self._folder = Folder(spark, location)
-
-    def last_number(self) -> int:
-        """The number of the newest entry, 0 if there is none."""
-        name = self._folder.last_name("[0-9]*.json")
-        return int(name.removesuffix(".json")) if name else 0
-
-    def read(self, number: int) -> dict[str, Any]:
-        """The entry of this number."""
-        return json.loads(self._folder.read_text(self._name(number)))
-
-    def write(self, number: int, document: dict[str, Any]) -> None:
-        """Add an entry; dates and decimals are stored as text."""
-        text = json.dumps(document, indent=2, ensure_ascii=False, default=str)
-        self._folder.create_text(self._name(number), text)
-
-    @staticmethod
-    def _name(number: int) -> str:
-        return f"{number:08d}.json"

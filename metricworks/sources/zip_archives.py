@@ -2,14 +2,11 @@
 
 One stage reads the archives' directories and a second spreads their members over the cluster, so
 a large archive is shared among tasks. Members are streamed block by block and never held whole.
-Tasks open the archives through Arrow's file systems, with the executors' own credentials.
 """
 
 from __future__ import annotations
 
 import io
-import re
-import string
 import sys
 import zipfile
 import zlib
@@ -18,15 +15,14 @@ from contextlib import contextmanager
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import csv as arrow_csv
-from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricworks.sources.csv_records import RECORD_MB, arrow_file_system, read_records
+from metricworks.sources.deliveries import delivered_files
 from metricworks.sources.scratch import materialize
 
 # The task functions travel with the job, so executors do not need this package installed.
@@ -35,39 +31,33 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _TINY_ARCHIVE_BYTES = 64 << 10
 _ARCHIVES_PER_TASK = 100
 _MIN_TASK_BYTES, _MAX_TASK_BYTES = 4 << 20, 128 << 20
-# One record must fit in a block.
-_BLOCK_BYTES = 16 << 20
+_ZIP = "*.[zZ][iI][pP]"
 _MEMBERS = "archive string, member int, text_bytes bigint"
 
 
-def read_zipped_csv_text(spark: SparkSession, folder: str, header: Sequence[str]) -> DataFrame:
+def read_zipped_csv_text(
+    spark: SparkSession, folder: str, header: Sequence[str], record_mb: int = RECORD_MB
+) -> DataFrame:
     """Every field of every CSV file in the folder's archives, as text.
 
-    A damaged archive, or a file that does not start with ``header``, stops the job with an error
-    that names the archive.
+    A damaged archive, a file that does not start with ``header`` or a record of over ``record_mb``
+    megabytes stops the job with an error that names the archive.
     """
-    # Scanning the listing, rather than just taking its names, would pass over a file of no bytes.
-    uris = spark.read.load(folder, "binaryFile", pathGlobFilter="*.[zZ][iI][pP]").inputFiles()
-    archives = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+    archives, count = delivered_files(spark, folder, _ZIP, _ZIP)
     members = materialize(
-        archives.coalesce(1 + len(uris) // _ARCHIVES_PER_TASK).mapInArrow(_list_members, _MEMBERS)
+        archives.coalesce(1 + count // _ARCHIVES_PER_TASK).mapInArrow(_list_members, _MEMBERS)
     )
     files, text_bytes = members.agg(F.count("*"), F.zeroifnull(F.sum("text_bytes"))).first()
     return (
         members.repartition(_task_count(spark, files, text_bytes))
         .sortWithinPartitions("archive", "member")
         .mapInArrow(
-            partial(_read_members, header=list(header)),
+            partial(_read_members, header=list(header), record_mb=record_mb),
             ", ".join(f"`{name}` string" for name in header),
         )
     )
 
 
-def arrow_file_system(uri: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a Hadoop URI, which may hold letters beyond ASCII."""
-    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=string.punctuation))
-
-
 def _task_count(spark: SparkSession, files: int, text_bytes: int) -> int:
     """Share the text among the cores as Spark shares plain files, within bounds per task."""
     per_core = text_bytes / spark.sparkContext.defaultParallelism
@@ -103,24 +93,12 @@ def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_pylist(members, schema)
 
 
-def _read_members(batches: Iterator[pa.RecordBatch], header: list[str]) -> Iterator[pa.RecordBatch]:
+def _read_members(
+    batches: Iterator[pa.RecordBatch], header: list[str], record_mb: int
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for uri, members in groupby(batch.to_pylist(), key=itemgetter("archive")):
             with _open_archive(uri) as archive:
                 for member in members:
-                    yield from _read_csv(archive, archive.infolist()[member["member"]], header)
-
-
-def _read_csv(
-    archive: zipfile.ZipFile, entry: zipfile.ZipInfo, header: list[str]
-) -> Iterator[pa.RecordBatch]:
-    with archive.open(entry) as text:
-        records = arrow_csv.open_csv(
-            text,
-            arrow_csv.ReadOptions(block_size=_BLOCK_BYTES, use_threads=False),
-            arrow_csv.ParseOptions(newlines_in_values=True),
-            arrow_csv.ConvertOptions(column_types=dict.fromkeys(header, pa.string())),
-        )
-        if records.schema.names != header:
-            raise ValueError(f"{entry.filename} has header {records.schema.names}, not {header}")
-        yield from records
+                    with archive.open(archive.infolist()[member["member"]]) as text:
+                        yield from read_records(text, header, record_mb)

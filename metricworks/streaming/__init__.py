@@ -3,6 +3,7 @@
 None of them sets a watermark: a row counts however late it comes, so the final table is the one
 that a batch job would compute. By default a job takes the files that are there and returns its
 table; with ``every_seconds`` it keeps running. Starting it again with the same ``output`` resumes
-where it stopped. State is split ``state_partitions`` ways, by default as the session splits a
-shuffle; Spark fixes that number at the first start.
+where it stopped. What a batch writes follows the batch, not the history. A job with state splits it
+``state_partitions`` ways, by default as the session splits a shuffle; Spark fixes that number at
+the first start.
 """

@@ -3,26 +3,28 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from metricworks.operators.attribution import AttributionWindow
-from metricworks.operators.joins import join_lookup
+from metricworks.operators.joins import equi_join, join_lookup
 from metricworks.operators.reshape import labelled_rows, union_all
 from metricworks.plans.conversion.events import REGISTRATION
 from metricworks.plans.conversion.readout import GOAL, WINDOW_DAYS, after_registration
 from metricworks.sources.outputs import JobOutput
+from metricworks.sources.published import PublishedTable
 from metricworks.sources.schemas import AB_EVENTS, AB_PARTICIPANTS
 from metricworks.sources.scratch import materialize, temporary_table
-from metricworks.sources.versioned import VersionedTable
-from metricworks.streaming.batches import FILES_PER_BATCH, append_batch, run_batches
+from metricworks.streaming.batches import FILES_PER_BATCH, run_batches
+from metricworks.streaming.events import DAY
 
 _STATUS_DDL = """
     user_id string, registration_dt timestamp_ntz, first_purchase_dt timestamp_ntz,
     converted boolean
 """
-_EVENT_DDL = "user_id string, event_dt timestamp_ntz, event_name string"
+_EVENT_DDL = f"user_id string, event_dt timestamp_ntz, event_name string, {DAY} date"
 
 
 def stream_conversion_attribution(
@@ -32,60 +34,97 @@ def stream_conversion_attribution(
     *,
     participants_source: str | None = None,
     days: int = WINDOW_DAYS,
-    buckets: int = 8,
+    refresh_batches: int = 100,
     files_per_batch: int = FILES_PER_BATCH,
     every_seconds: int | None = None,
 ) -> DataFrame:
     """Keep ``conversion_status`` current: each participant's registration and first purchase.
 
-    A purchase that precedes every known registration waits in ``early_purchases``, because an
-    earlier registration may still arrive. Keeping those in a table rather than in per-user state
-    lets even a shared account's purchases spread over many tasks.
+    A batch appends only the statuses that it changes to ``conversion_changes``. They are folded
+    into ``conversion_status``, one row per user, every ``refresh_batches`` batches and at the end
+    of a run; ``current_status`` includes those in between.
 
-    The status table is hashed into ``buckets`` parts, fixed when it is created, and a batch
-    rewrites only those that it touches. Enrolments are read once, from ``participants_source``
-    if they are not in ``source``.
+    A purchase that precedes every known registration waits in ``early_purchases``, because an
+    earlier registration may still arrive, which then reads just the days of its window. Enrolments
+    are read once, from ``participants_source`` if they are not in ``source``.
     """
     out = JobOutput(spark, output)
-    status = out.table("conversion_status")
-    status.create_if_absent(_STATUS_DDL, days=days, buckets=buckets)
-    early = out.table("early_purchases").create_if_absent(_EVENT_DDL)
     participants = AB_PARTICIPANTS.read(spark, participants_source or source)
-    window = after_registration(days)
     keeper = _StatusKeeper(
-        status, early, materialize(participants.select("user_id").distinct()), window, buckets
+        out.table("conversion_status").create_if_absent(_STATUS_DDL, days=days),
+        out.table("conversion_changes").create_if_absent(f"{_STATUS_DDL}, batch_id bigint"),
+        out.table("early_purchases").create_if_absent(_EVENT_DDL),
+        materialize(participants.select("user_id").distinct()),
+        after_registration(days),
+        refresh_batches,
     )
     events = AB_EVENTS.read_stream(spark, source, files_per_batch).drop("details")
-    run_batches(events.where(window.opens | _is_purchase()), keeper.apply, status, every_seconds)
-    return status.read()
+    relevant = events.where(keeper.window.opens | _is_purchase())
+    run_batches(relevant, keeper.apply, keeper.status, every_seconds)
+    keeper.refresh()
+    return keeper.status.read()
+
+
+def current_status(spark: SparkSession, output: str) -> DataFrame:
+    """Each participant's latest status, while the stream that writes ``output`` is running."""
+    out = JobOutput(spark, output)
+    return _latest(_versions(out.table("conversion_status"), out.table("conversion_changes")))
 
 
 @dataclass(frozen=True)
 class _StatusKeeper:
-    status: VersionedTable
-    early: VersionedTable
+    status: PublishedTable
+    changes: PublishedTable
+    early: PublishedTable
     enrolled: DataFrame
     window: AttributionWindow
-    buckets: int
+    refresh_batches: int
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Work out the batch's users anew; the other rows of their buckets are only copied."""
-        bucket, reached = F.pmod(F.xxhash64("user_id"), F.lit(self.buckets)), Observation()
+        """Work out the batch's users anew. Done twice, it finds nothing more to change."""
+        opened, day = Observation(), F.to_date("event_dt")
         of_participants = join_lookup(batch, self.enrolled, ["user_id"], "semi").distinct()
-        observed = of_participants.observe(reached, F.collect_set(bucket).alias("buckets"))
+        opening_days = F.collect_set(F.when(self.window.opens, day)).alias("days")
+        observed = of_participants.observe(opened, opening_days)
         with temporary_table(self.status.spark, observed) as arrived:
-            stored = self.status.read(reached.get["buckets"])
             users = arrived.select("user_id").distinct()
-            known = union_all([arrived, _milestones(stored.join(users, "user_id", "semi"))])
+            before = _latest(_versions(self.status, self.changes).join(users, "user_id", "semi"))
+            known = union_all([arrived, _milestones(before)])
             openings = self.window.openings(known)
-            waiting = join_lookup(self.early.read(), users, ["user_id"], "semi")
-            append_batch(self.early, _too_early(arrived, openings), batch_id)
+
+            ages = range(self.window.days + 1)
+            in_windows = [first + timedelta(age) for first in opened.get["days"] for age in ages]
+            early = self.early.read_partitions(DAY, in_windows).drop(DAY)
+            waiting = join_lookup(early, users, ["user_id"], "semi")
+            self.early.append(_too_early(arrived, openings).withColumn(DAY, day), DAY)
 
             revised = _statuses(self.window.events_inside(union_all([known, waiting]), openings))
-            # Without this, every task would write a small file to every bucket.
-            by_bucket = revised.withColumn("bucket", bucket).hint("rebalance", "bucket")
-            rows = union_all([stored.join(users, "user_id", "anti"), by_bucket.drop("bucket")])
-            self.status.replace_partitions(rows, bucket, batch_id=batch_id)
+            changed = equi_join(revised, before, before.columns, "anti", match_nulls=True)
+            self.changes.append(changed.withColumn("batch_id", F.lit(batch_id)), "batch_id")
+        if (batch_id + 1) % self.refresh_batches == 0:
+            self.refresh()
+
+    def refresh(self) -> None:
+        """Fold the changes into the table of one row per user."""
+        (last,) = _unfolded(self.status, self.changes).agg(F.max("batch_id")).first()
+        if last is not None:
+            self.status.replace(_latest(_versions(self.status, self.changes)), folded_until=last)
+
+
+def _unfolded(status: PublishedTable, changes: PublishedTable) -> DataFrame:
+    # The last folded batch counts again, as it may have been cut short and then repeated.
+    return changes.read().where(F.col("batch_id") >= status.properties.get("folded_until", 0))
+
+
+def _versions(status: PublishedTable, changes: PublishedTable) -> DataFrame:
+    return union_all([status.read(), _unfolded(status, changes).drop("batch_id")])
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    """Each user's newest status. A change only ever brings one of the two times forward."""
+    progress = F.struct("registration_dt", ~F.col("converted"), "first_purchase_dt", "converted")
+    newest = versions.groupBy("user_id").agg(F.min(progress).alias("newest"))
+    return newest.select("user_id", *[f"newest.{name}" for name in versions.columns[1:]])
 
 
 def _milestones(status: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from metricworks.functions.columns import named
 from metricworks.session import SHUFFLE_PARTITIONS, overridden
+from metricworks.sources.published import PublishedTable
 from metricworks.sources.storage import Folder
-from metricworks.sources.versioned import VersionedTable
 
 FILES_PER_BATCH = 1000
-BATCHES_PER_MERGE = 100
+# The column that tells a row's batch to the aggregates of ``sightings``.
+BATCH = "_batch"
 
 # State that never expires would outgrow the heap, where Spark keeps it by default.
 _STATE_DEFAULTS = {
@@ -34,37 +35,27 @@ def sightings(stream: DataFrame, keys: Sequence[str], **aggregates: Column) -> D
     aggregation merges copies before the shuffle. The current timestamp is fixed for a batch, also
     when it is replayed, and so tells a key's first batch from its later ones.
     """
-    stamped = stream.withColumn("_batch", F.current_timestamp())
-    is_new = F.min("_batch") == F.max("_batch")
+    stamped = stream.withColumn(BATCH, F.current_timestamp())
+    is_new = F.min(BATCH) == F.max(BATCH)
     return stamped.groupBy(*keys).agg(is_new.alias("is_new"), *named(aggregates))
 
 
-def append_batch(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
-    """Add a batch's rows as the part named by its id, replacing those of an earlier attempt.
-
-    Finished batches are merged now and then, or a long run would leave countless small files.
-    """
-    finished = [part for part in table.parts if part.isdigit() and int(part) < batch_id]
-    if len(finished) >= BATCHES_PER_MERGE:
-        table.merge_parts(finished, f"before-{batch_id}")
-    table.put(str(batch_id), rows, batch_id=batch_id)
-
-
 def run_batches(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, int], None],
-    table: VersionedTable,
+    table: PublishedTable,
     every_seconds: int | None,
     state_partitions: int | None = None,
 ) -> None:
-    """Have each batch take effect on ``table`` exactly once, keeping the checkpoint inside it.
+    """Have each batch take effect on ``table`` exactly once, keeping the checkpoint beside it.
 
-    ``apply_batch`` must end by writing ``table`` with the property ``batch_id``. After a stop, a
-    batch that got that far is passed over. One that did not is applied again, so any earlier
-    write must be safe to repeat. A batch of a stateful stream should be read only once.
+    After a stop, the last batch is applied again, so ``apply_batch`` must be safe to repeat. If it
+    ends by replacing ``table`` with the property ``batch_id``, a batch that got that far is passed
+    over instead. A batch of a stateful stream should be read only once.
     """
-    checkpoint = f"{table.location}/_checkpoint"
-    if "batch_id" in table.properties and not Folder(table.spark, checkpoint).exists():
+    checkpoint = table.beside("_checkpoints")
+    counts_batches = table.properties.keys() & {"batch_id", "folded_until"}
+    if counts_batches and not Folder(table.spark, checkpoint).exists():
         # Spark would count batches from 0 again, and the first ones would pass for applied.
         raise FileNotFoundError(f"{checkpoint} is gone; start over with a new output folder")
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from metricworks.operators.joins import equi_join
 from metricworks.plans.conversion.events import is_notice
 from metricworks.sources.outputs import JobOutput
 from metricworks.sources.schemas import AB_EVENTS
-from metricworks.streaming.batches import FILES_PER_BATCH, append_batch, run_batches, sightings
+from metricworks.sources.scratch import temporary_table
+from metricworks.streaming.batches import FILES_PER_BATCH, run_batches
+
+DAY = "event_date"
 
 
 def stream_event_dedup(
@@ -19,14 +22,25 @@ def stream_event_dedup(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     every_seconds: int | None = None,
-    state_partitions: int | None = None,
 ) -> DataFrame:
     """Append each user action to ``landed_events`` the first time that it is delivered.
 
-    A copy may come at any later time, so the stream's state remembers every event.
+    The table is partitioned by ``event_date``, and a copy has its original's date however late it
+    comes. A batch is therefore compared with its own dates only, the stream needs no state, and a
+    repeated batch finds that its rows have landed.
     """
-    landed = JobOutput(spark, output).table("landed_events").create_if_absent(AB_EVENTS.ddl)
+    landed = JobOutput(spark, output).table("landed_events")
+    landed.create_if_absent(f"{AB_EVENTS.ddl}, {DAY} date")
     actions = AB_EVENTS.read_stream(spark, source, files_per_batch).where(~is_notice())
-    new_actions = sightings(actions, actions.columns).where("is_new").drop("is_new")
-    run_batches(new_actions, partial(append_batch, landed), landed, every_seconds, state_partitions)
-    return landed.read()
+
+    def land(batch: DataFrame, _: int) -> None:
+        reached, event = Observation(), AB_EVENTS.schema.names
+        dated = batch.distinct().withColumn(DAY, F.to_date("event_dt"))
+        with temporary_table(spark, dated.observe(reached, F.collect_set(DAY).alias(DAY))) as rows:
+            earlier = landed.read_partitions(DAY, reached.get[DAY])
+            # With the batch on the right, Spark can broadcast it and leave the history in place.
+            copies = equi_join(earlier, rows, event, "semi", match_nulls=True)
+            landed.append(equi_join(rows, copies, event, "anti", match_nulls=True), DAY)
+
+    run_batches(actions, land, landed, every_seconds)
+    return landed.read().drop(DAY)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricworks.functions.arithmetic import ratio
@@ -10,17 +10,14 @@ from metricworks.operators.reshape import labelled_rows, union_all
 from metricworks.plans.sessions.log import MIN_PAGES, is_good
 from metricworks.sources.outputs import JobOutput
 from metricworks.sources.schemas import APP_SESSIONS
-from metricworks.sources.scratch import temporary_table
-from metricworks.streaming.batches import FILES_PER_BATCH, append_batch, run_batches, sightings
+from metricworks.streaming.batches import BATCH, FILES_PER_BATCH, run_batches, sightings
 
 _ARM_DAY = ("session_date", "test_group")
-_ARM_USER = ["test_group", "user_id"]
 _COUNTS = ("sessions", "good_sessions", "daily_users")
 _MONITOR_DDL = """
     session_date date, test_group string, sessions bigint, good_sessions bigint,
     success_rate double, daily_users bigint, users_so_far bigint, new_users bigint
 """
-_FIRST_DAYS_DDL = "test_group string, user_id string, first_day date, known_day date"
 
 
 def stream_experiment_monitor(
@@ -35,68 +32,68 @@ def stream_experiment_monitor(
 ) -> DataFrame:
     """Keep ``experiment_monitor`` current: each arm's daily sessions, successes and audience.
 
-    A late session can show that a user joined earlier than was known. The side table
-    ``experiment_first_days`` remembers what was known, so that the user can be moved and the
-    audience corrected on all days in between.
+    A late session can show that a user joined earlier than was known. The stream's state holds the
+    days on which it has seen each user, so that the user can be moved and the audience corrected
+    on all days in between without looking at anyone else.
     """
-    out = JobOutput(spark, output)
-    monitor = out.table("experiment_monitor").create_if_absent(_MONITOR_DDL, min_pages=min_pages)
-    first_days = out.table("experiment_first_days").create_if_absent(_FIRST_DAYS_DDL)
+    monitor = JobOutput(spark, output).table("experiment_monitor")
+    monitor.create_if_absent(_MONITOR_DDL, min_pages=min_pages)
     sessions = APP_SESSIONS.read_stream(spark, source, files_per_batch)
-    seen = sightings(_members(sessions, min_pages), [*_ARM_DAY, "figure", "member"])
+    seen = sightings(
+        _members(sessions, min_pages),
+        [*_ARM_DAY, "figure", "member"],
+        visits=F.collect_set(F.when(F.isnotnull("day"), F.struct("day", BATCH))),
+        now=F.max(BATCH),
+    )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        part = str(batch_id)
-        # A repeated batch must not see the part that its first attempt left.
-        known = first_days.read(first_days.parts.keys() - {part})
-        with temporary_table(spark, batch) as new_members:
-            append_batch(first_days, _earlier_first_days(new_members, known), batch_id)
-            moves = first_days.read([part])
-            monitor.replace(_merge(monitor.read(), new_members, moves), batch_id=batch_id)
-
-    run_batches(seen.where("is_new"), update, monitor, every_seconds, state_partitions)
+        monitor.replace(_merge(monitor.read(), _changes(batch)), batch_id=batch_id)
+
+    run_batches(seen, update, monitor, every_seconds, state_partitions)
     return monitor.read().drop("new_users")
 
 
 def _members(sessions: DataFrame, min_pages: int) -> DataFrame:
+    """Whom or what each session adds to each figure. Only an arm's audience spans all days."""
+    members = {
+        "sessions": F.col("session_id"),
+        "good_sessions": F.when(is_good(min_pages), F.col("session_id")),
+        "daily_users": F.col("user_id"),
+    }
+    day, no_day = F.col("session_date"), F.lit(None).cast("date")
     figures = {
-        "sessions": {"member": F.col("session_id")},
-        "good_sessions": {"member": F.when(is_good(min_pages), F.col("session_id"))},
-        "daily_users": {"member": F.col("user_id")},
+        name: {"member": member, "session_date": day, "day": no_day}
+        for name, member in members.items()
     }
+    figures["new_users"] = {"member": F.col("user_id"), "session_date": no_day, "day": day}
     in_arms = sessions.where(F.isnotnull("test_group"))
-    return labelled_rows(in_arms, "figure", figures, _ARM_DAY).dropna(subset="member")
+    return labelled_rows(in_arms, "figure", figures, ["test_group"]).dropna(subset="member")
 
 
-def _earlier_first_days(new_members: DataFrame, first_days: DataFrame) -> DataFrame:
-    """The users who are new to an arm, or whose ``first_day`` now precedes the ``known_day``."""
-    arrivals = (
-        new_members.where(F.col("figure") == "daily_users")
-        .groupBy("test_group", F.col("member").alias("user_id"))
-        .agg(F.min("session_date").alias("first_day"))
-    )
-    known = (
-        first_days.join(arrivals, _ARM_USER, "semi")
-        .groupBy(*_ARM_USER)
-        .agg(F.min("first_day").alias("known_day"))
-    )
-    return arrivals.join(known, _ARM_USER, "left").where(
-        F.isnull("known_day") | (F.col("first_day") < F.col("known_day"))
-    )
+def _changes(seen: DataFrame) -> DataFrame:
+    """What a batch adds to each figure. A user counts on their first day, and leaves any other."""
 
+    def step(day: Column, amount: int) -> Column:
+        return F.struct(day.alias("session_date"), F.lit(amount).alias("amount"))
 
-def _merge(stored: DataFrame, new_members: DataFrame, moves: DataFrame) -> DataFrame:
-    additions = new_members.select(
-        *_ARM_DAY, *[(F.col("figure") == name).cast("bigint").alias(name) for name in _COUNTS]
+    earlier_visits = F.filter("visits", lambda visit: visit[BATCH] < F.col("now"))
+    steps = F.array(
+        step(F.when(F.col("is_new"), F.col("session_date")), 1),
+        step(F.array_min("visits.day"), 1),
+        step(F.array_min(earlier_visits["day"]), -1),
     )
-    ends = {
-        "to": {"session_date": F.col("first_day"), "new_users": F.lit(1)},
-        "from": {"session_date": F.col("known_day"), "new_users": F.lit(-1)},
-    }
-    transfers = labelled_rows(moves, "end", ends, ["test_group"]).dropna(subset="session_date")
+    amounts = [
+        F.when(F.col("figure") == name, F.col("amount")).alias(name)
+        for name in (*_COUNTS, "new_users")
+    ]
+    dated = seen.select("test_group", "figure", F.inline(steps)).dropna(subset="session_date")
+    return dated.select(*_ARM_DAY, *amounts)
+
+
+def _merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("test_group").orderBy("session_date")
     return (
-        union_all([stored, additions, transfers])
+        union_all([stored, changes])
         .groupBy(*_ARM_DAY)
         .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in (*_COUNTS, "new_users")])
         .withColumn("success_rate", ratio("good_sessions", "sessions"))

@@ -181,12 +181,21 @@ _TABLES = {
             "mb_used": _decimals("0.00", "0.01", "15360.00", "18429.34"),
         },
     ),
+    schemas.TARIFFS: (
+        True,
+        set(schemas.TARIFFS.ddl.split()[::2]),
+        {
+            "tariff_name": ["smart", "ultra", "unused"],
+            "valid_from": _days("2018-10-01", 0, 1, 15, 92, 93),
+        },
+    ),
 }
 _POOLS_BY_TYPE = {
     "string": _TEXT,
     "int": [0, 1, 2, 18],
     "bigint": list(range(40)),
     "double": [0.0, 0.25, 2.5, 7.0, 1e7],
+    "decimal(10,2)": _decimals("0.00", "0.25", "3.00", "549.99"),
     "date": _days("2025-10-14", 0, 1, 2, 20),
     "timestamp_ntz": _MOMENTS,
 }

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import threading
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from metricworks.sources.constants import constant_table
 from metricworks.sources.inputs import InputTable
+from metricworks.sources.outputs import JobOutput
 
 
 def frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
@@ -35,3 +40,24 @@ def write_parquet(file: Path, table: InputTable, rows: Iterable[dict]) -> None:
 def physical_plan(df: DataFrame) -> str:
     """The text of the plan that Spark would run."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def written_plans() -> Iterator[Callable[[], str]]:
+    """Record the plan of every table that is written.
+
+    Gives a function that returns those of the calling thread since it was last called.
+    """
+    plans, write = defaultdict(list), DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans[threading.get_ident()].append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record_and_write):
+        with patch.object(JobOutput, "publish_all", _publish_in_turn):
+            yield lambda: "\n".join(plans.pop(threading.get_ident(), []))
+
+
+def _publish_in_turn(out: JobOutput, **tables: DataFrame) -> dict[str, DataFrame]:
+    return {name: out.publish(name, df) for name, df in tables.items()}

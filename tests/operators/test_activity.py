@@ -38,7 +38,7 @@ def brute_force_retention(log, horizon, cohort_of):
     ]
 
 
-@pytest.mark.parametrize("horizon", [0, 7, 45])
+@pytest.mark.parametrize("horizon", [0, 7, 90])
 def test_retention_over_periods_longer_than_one_mask(spark, horizon):
     rows = random_log()
     log = frame(spark, LOG_DDL, rows)

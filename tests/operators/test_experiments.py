@@ -45,6 +45,13 @@ def test_audience_overlap_lists_disjoint_pairs_too(spark):
     assert_same_rows(overlap.collect(), expected)
 
 
+def test_the_pairs_of_many_audiences_are_built_by_many_tasks(spark):
+    overlap = audience_overlap(spark.range(2000).withColumn("test", F.col("id")), "id", "test")
+    tasks = [rows for _, rows in overlap.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 1_999_000
+    assert max(tasks) < 1_999_000 / 3
+
+
 @pytest.mark.parametrize("days", [1, 7])
 def test_goals_reached_equal_a_search_of_every_event(spark, days):
     chance = random.Random(days)
@@ -92,10 +99,19 @@ def test_bootstrap_interval_has_the_clustered_width_and_is_repeatable(spark):
 
 def test_bootstrap_of_an_empty_arm_is_null(spark):
     sessions = frame(spark, "arm string, user int, won boolean", [("A", 1, True), ("A", 1, None)])
-    result = cluster_bootstrap_lift(sessions, "user", F.col("won"), ARMS).first()
+    with pytest.warns(UserWarning, match="100%"):
+        result = cluster_bootstrap_lift(sessions, "user", F.col("won"), ARMS).first()
     assert result == (1, 0, None, None, None)
 
 
+def test_bootstrap_warns_of_a_dominant_user(spark):
+    rows = [(arm, user, user % 3 == 0) for arm in "AB" for user in range(300)]
+    sessions = frame(spark, "arm string, user int, won boolean", rows + [("B", -1, True)] * 150)
+    with pytest.warns(UserWarning, match="one user has 33% of its arm's rows"):
+        result = cluster_bootstrap_lift(sessions, "user", F.col("won"), ARMS).first()
+    assert result.ci_low < 0 < result.lift < result.ci_high
+
+
 def fit(spark, units):
     table = frame(spark, "device int, treated boolean, won boolean", units)
     return fit_stratified_odds(table, "device", F.col("treated"), F.col("won"))
@@ -115,7 +131,7 @@ def test_adjusted_odds_equal_a_full_logistic_regression(spark, effect):
     always_wins = [(4, True, True), (4, False, True)]
     result = fit(spark, [*zip(device.tolist(), treated.tolist(), won.tolist()), *always_wins])
     *odds, unbounded = (row.base_odds for row in sorted(result.strata.collect()))
-    assert result.converged
+    assert not result.converged
     assert [*odds, result.odds_ratio] == pytest.approx(np.exp(weights), rel=1e-9)
     assert unbounded is None
 

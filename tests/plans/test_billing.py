@@ -10,7 +10,7 @@ from metricworks.plans.billing.bills import monthly_bills
 from metricworks.plans.billing.loads import RUNNING_BILLS, monthly_bills_upsert
 from metricworks.plans.billing.tariffs import read_tariffs
 from metricworks.sources.schemas import SUBSCRIBERS, USAGE_RECORDS
-from metricworks.sources.storage import JsonLog
+from metricworks.sources.storage import Folder
 from tests.awkward_tables import awkward_rows
 from tests.comparison import assert_same_rows
 from tests.frames import source
@@ -41,7 +41,11 @@ def tables(spark, records, contracts):
     return source(spark, {USAGE_RECORDS: records, SUBSCRIBERS: subscribers})
 
 
-def test_bills_and_what_the_run_reports(spark, out):
+def stop(*_):
+    raise OSError("simulated stop")
+
+
+def test_bills_and_what_the_run_reports(spark, out, monkeypatch):
     records = [
         *(call(1, "409"), data(1, "18429.34")),
         *(call(2, "499.60"), call(2, "0.40"), data(2, "15360"), call(2, "500.01", OCTOBER)),
@@ -49,7 +53,12 @@ def test_bills_and_what_the_run_reports(spark, out):
     ]
     contracts = [(1, "smart"), (2, "smart"), (2, "smart"), (3, "ultra"), (3, "legacy"), (4, None)]
     for _ in range(2):
-        bills = monthly_bills(spark, tables(spark, records, contracts), out.location)
+        monthly_bills(spark, tables(spark, records, contracts), out.location)
+    monkeypatch.setattr(Folder, "move_to", stop)
+    with pytest.raises(OSError, match="simulated stop"):
+        monthly_bills(spark, tables(spark, records, contracts), out.location)
+
+    bills = spark.read.parquet(f"{out.location}/monthly_bills")
     assert_same_rows(
         bills.select("user_id", "tariff", "month_duration", "month_sms", "total_cost").collect(),
         [
@@ -62,7 +71,7 @@ def test_bills_and_what_the_run_reports(spark, out):
             (5, None, 1, None, None),
         ],
     )
-    assert out.table("monthly_bills").read([OCTOBER]).count() == 1
+    assert spark.read.parquet(f"{out.location}/monthly_bills/dt_month={OCTOBER}").count() == 1
     findings = {"unpriced_bills": 3, "undated_records": 1, "users_with_several_tariffs": 1}
     assert out.last_report("monthly_bills") == findings
 
@@ -72,11 +81,18 @@ def test_the_price_list_is_data(spark, tmp_path):
     prices.write_text(json.dumps([METERED]))
     usage = tables(spark, [call(1, "2.5"), data(1, "512")], [(1, "metered")])
     assert monthly_bills(spark, usage, tariffs=str(prices)).first().total_cost == 14.75
+    spark.read.json(str(prices)).write.parquet(str(tmp_path / "price_list"))
+    assert monthly_bills(spark, usage, tariffs=str(tmp_path)).first().total_cost == 14.75
 
 
 @pytest.mark.parametrize(
     "tariffs, complaint",
-    [([METERED, METERED], "repeats metered"), ([METERED | {"gb_price": None}], "lacks gb_price")],
+    [
+        ([METERED, METERED], "repeats metered"),
+        ([METERED | {"gb_price": None}], "lacks gb_price"),
+        ([METERED | {"monthly_fee": 549.99}], "monthly_fee .* decimals: 549.99"),
+        ([METERED | {"minute_price": 0.125}], "minute_price .* decimals: 0.125"),
+    ],
 )
 def test_a_faulty_price_list_is_refused(spark, tmp_path, tariffs, complaint):
     prices = tmp_path / "prices.json"
@@ -93,13 +109,10 @@ def test_loads_add_up_to_the_full_bills_despite_repeats_and_a_stop(spark, out, m
         load = source(spark, {USAGE_RECORDS: loads[name], SUBSCRIBERS: subscribers})
         return monthly_bills_upsert(spark, load, out.location, load_id=name)
 
-    def stop(*_):
-        raise OSError("simulated stop")
-
     for name in ("a", "nothing", "a"):
         deliver(name)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated stop"):
-        patch.setattr(JsonLog, "write", stop)
+        patch.setattr(Folder, "move_to", stop)
         deliver("b")
     for name in ("b", "c", "b"):
         stored = deliver(name)
@@ -113,7 +126,7 @@ def test_a_load_leaves_other_bills_and_months_alone(spark, out):
     first = [call(1, "0.40"), call(2, "1"), call(1, "1", OCTOBER)]
     before, after = [(1, "smart"), (2, "smart")], [(1, "ultra"), (2, "ultra")]
     monthly_bills_upsert(spark, tables(spark, first, before), out.location, load_id="1")
-    october = out.table(RUNNING_BILLS).parts[str(OCTOBER)]
+    october = out.table(RUNNING_BILLS).read_partitions("dt_month", [OCTOBER]).inputFiles()
 
     late = tables(spark, [call(1, "0.40")], after)
     bills = monthly_bills_upsert(spark, late, out.location, load_id="2")
@@ -121,4 +134,4 @@ def test_a_load_leaves_other_bills_and_months_alone(spark, out):
         bills.select("user_id", "dt_month", "tariff", "month_duration").collect(),
         [(1, SEPTEMBER, "ultra", 1), (2, SEPTEMBER, "smart", 1), (1, OCTOBER, "smart", 1)],
     )
-    assert out.table(RUNNING_BILLS).parts[str(OCTOBER)] == october
+    assert out.table(RUNNING_BILLS).read_partitions("dt_month", [OCTOBER]).inputFiles() == october

@@ -8,6 +8,7 @@ from metricworks.jobs import JOBS
 from metricworks.plans.delivery.dashboard import REPORTS
 from metricworks.plans.plain_sql import plain_sql
 from tests.comparison import assert_matches_sql, assert_same_rows, query
+from tests.frames import frame
 
 
 @pytest.fixture
@@ -70,6 +71,7 @@ def test_conversion_readout_takes_its_experiment_and_goal(out, run, count):
     assert verdict.converters_a == verdict.converters_b == 0
     assert report["verdict"] == verdict.asDict()
     assert {row.ab_test for row in out.table("conversion_device_mix").read().collect()} == {"Z"}
+    assert {row["ab_test"] for row in report["device_mix"]["rows"]} == {"Z"}
 
 
 def test_session_readout_delivers_its_days_and_categories(out, run, count):
@@ -88,13 +90,50 @@ def test_session_readout_delivers_its_days_and_categories(out, run, count):
     assert repeats["surplus_rows"] == rows - distinct
 
 
-def test_a_dashboard_refresh_replaces_all_seven_reports(awkward_tables, out, run):
+def test_a_refresh_of_one_city_replaces_its_rows_and_keeps_the_others(awkward_tables, out, run):
     run("delivery_dashboard_refresh", start=date(2021, 4, 1), end=date(2021, 5, 20))
+    tables = {report.__name__: out.table(report.__name__) for report in REPORTS}
+    own, other = "city_name = 'Ostrivan'", "city_name != 'Ostrivan'"
+    others = {name: table.read().where(other).collect() for name, table in tables.items()}
     headlines = run("delivery_dashboard_refresh", city="Ostrivan")
     assert [row.city_name for row in headlines.collect()] == ["Ostrivan"]
-    for name in (report.__name__ for report in REPORTS):
-        one_city = f"FROM ({plain_sql(name)}) WHERE city_name = 'Ostrivan'"
-        assert_matches_sql(out.table(name).read(), one_city, awkward_tables)
+    for name, table in tables.items():
+        one_city = f"FROM ({plain_sql(name)}) WHERE {own}"
+        assert_matches_sql(table.read().where(own), one_city, awkward_tables)
+        assert others[name]
+        assert_same_rows(table.read().where(other).collect(), others[name])
+
+
+def test_conversion_jobs_reuse_the_counts_of_their_log(spark, awkward_tables, out, run, request):
+    run("experiment_events_clean")
+    name = "events_per_user_distribution"
+    reusing = JOBS[name](spark, awkward_tables, cleaned=out.location)
+    assert all("user_event_counts" in file for file in reusing.inputFiles())
+    assert_matches_sql(reusing, plain_sql(name), awkward_tables)
+    with pytest.raises(ValueError, match="not counted from this log"):
+        JOBS[name](spark, request.getfixturevalue("empty_tables"), cleaned=out.location)
+
+
+def test_any_table_can_be_profiled_or_cut_to_its_single_keys(spark, out):
+    rows = [(1, "Rex", [1]), (2, " rex", [1]), (3, "Rex", [1]), (4, None, None)]
+    pets = {"pets": frame(spark, "id int, `pet.name` string, count array<int>", rows)}
+    found = JOBS["table_profile"](
+        spark, pets, out.location, table="pets", categories=["pet.name"], ids=["id"]
+    )
+    expected = [
+        *[("rows", None, None, 4), ("copies", None, None, 1), ("tidy_copies", None, None, 2)],
+        *[("nulls", name, None, n) for name, n in [("id", 0), ("pet.name", 1), ("count", 1)]],
+        *[("distinct", name, None, n) for name, n in [("id", 4), ("pet.name", 2), ("count", 1)]],
+        *[("value", "pet.name", text, n) for text, n in [("Rex", 2), (" rex", 1), (None, 1)]],
+    ]
+    assert_same_rows(found.drop("table_name").collect(), expected)
+    assert out.last_report("table_profile")["column_types"]["count"] == "array<int>"
+
+    job = JOBS["single_enrolment_users"]
+    single = job(spark, pets, out.location, table="pets", keys=["pet.name"])
+    assert_same_rows(single.collect(), rows[1::2])
+    figures = {"rows_kept": 2, "rows_removed": 2, "removed_percent": 50}
+    assert out.last_report("single_enrolment_users") == figures
 
 
 def test_city_test_reports_its_exclusions_and_limits(out, run, count):

@@ -59,6 +59,44 @@ def test_orders_survive_csv_and_a_second_load(spark, delivery, out):
         assert_same_rows(loaded.collect(), with_empty_text_as_null(rows))
 
 
+def test_line_breaks_in_quotes_survive_windows_line_ends(spark, tmp_path):
+    text = "a\r\nb\nc\r"
+    order = {"order_id": 1, "service_name": text, "days_since_prev": 2.5}
+    files = {
+        "games": f'{GAME_HEADER}\r\n"{text}",PC,,,,,,,,,E\r\nGo,,,,,,,,,,"{text}"\r\n'.encode(),
+        "orders": as_csv(TICKET_ORDERS.schema.names, [order], "\r\n"),
+    }
+    for name, content in files.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "export.csv").write_bytes(content)
+    games = game_catalog_csv_ingest(spark, str(tmp_path / "games")).select("name", "rating")
+    assert_same_rows(games.collect(), [(text, "E"), ("Go", text)])
+    orders = ticket_orders_csv_ingest(spark, str(tmp_path / "orders"))
+    assert orders.select(*order).first().asDict() == order
+
+
+def test_files_with_hidden_names_are_loaded_or_named(spark, delivery):
+    events = as_csv(AB_EVENTS.schema.names, [{"user_id": "u"}])
+    (delivery / "csv").mkdir()
+    (delivery / "csv" / "_SUCCESS").touch()
+    for name in ("a", "_b", ".c"):
+        write_archive(delivery / f"{name}.zip", {"events.csv": events})
+        content = as_csv(TICKET_ORDERS.schema.names, [{"user_id": name}])
+        (delivery / "csv" / f"{name}.csv").write_bytes(content)
+    assert zipped_events_ingest(spark, str(delivery)).count() == 3
+    assert ticket_orders_csv_ingest(spark, str(delivery / "csv")).count() == 3
+    with pytest.raises(ValueError, match="_b.csv"):
+        ticket_orders_csv_ingest(spark, str(delivery / "csv"), multiline=False)
+
+
+def test_the_longest_record_is_a_setting(spark, delivery):
+    content = as_csv(AB_EVENTS.schema.names, [{"details": "x" * (3 << 20)}])
+    write_archive(delivery / "long.zip", {"events.csv": content})
+    with pytest.raises(Exception, match="cannot load archive .*long.zip"):
+        zipped_events_ingest(spark, str(delivery), record_mb=1)
+    assert zipped_events_ingest(spark, str(delivery), record_mb=4).count() == 1
+
+
 def test_unreadable_fields_are_counted_and_other_folders_add_up(spark, tmp_path, out):
     damaged = {"created_dt_msk": "2024-06-01", "created_ts_msk": "unknown", "age_limit": "6+"}
     for order_id in (1, 2):

@@ -1,8 +1,8 @@
-"""Declared inputs, versioned outputs and scratch space."""
+"""Declared inputs, published outputs and scratch space."""
 
 from datetime import date
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 from urllib.parse import urlparse
 
 import pytest
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from metricworks.sources.inputs import InputTable, SchemaError
 from metricworks.sources.scratch import materialize_sized, shared_folder, temporary_table
-from metricworks.sources.versioned import VersionedTable
+from metricworks.sources.storage import Folder
 from tests.comparison import assert_same_rows
 from tests.frames import frame
 
@@ -47,13 +47,11 @@ def test_a_missing_table_or_column_stops_the_job(spark, tmp_path):
         PETS.read_stream(spark, str(tmp_path), 1)
 
 
-def test_publishing_replaces_the_rows_but_not_under_a_reader(spark, out):
+def test_publishing_replaces_the_rows_for_any_reader_and_keeps_the_old_ones(spark, out):
     before = out.publish("sales", months(spark, (MAY, 1)))
     out.publish("sales", before.withColumn("amount", F.col("amount") + 1))
-    assert out.table("sales").read().collect() == [(MAY, 2)]
-    assert before.collect() == [(MAY, 1)]
-    (superseded,) = out.table("sales").superseded_folders()
-    assert all(superseded in file for file in before.inputFiles())
+    assert spark.read.parquet(f"{out.location}/sales").collect() == [(MAY, 2)]
+    assert spark.read.parquet(f"{out.location}/_superseded/sales/*").collect() == [(MAY, 1)]
 
 
 def test_a_failed_write_leaves_the_previous_version(spark, out):
@@ -63,33 +61,47 @@ def test_a_failed_write_leaves_the_previous_version(spark, out):
     assert out.table("sales").read().collect() == [(MAY, 1)]
 
 
-def test_parts_are_read_and_replaced_separately(spark, out):
-    table = out.table("sales")
+def test_partitions_are_read_and_replaced_separately(spark, out):
+    table = out.table("sales 2021")
     table.replace(months(spark, (MAY, 1), (JUNE, 2), (None, 3)), "month", note="kept")
-    may_files = table.read([MAY]).inputFiles()
-    table.replace_partitions(months(spark, (JUNE, 20)), "month", load=2)
+    may_files = table.read_partitions("month", [MAY]).inputFiles()
+    table.replace_partitions(months(spark, (JUNE, 20)), "month", receipt="load 2/3")
 
-    reopened = out.table("sales")
+    reopened = out.table("sales 2021")
     assert_same_rows(reopened.read().collect(), [(MAY, 1), (JUNE, 20), (None, 3)])
-    assert reopened.read([MAY]).inputFiles() == may_files
-    assert reopened.read([date(1999, 1, 1)]).isEmpty()
-    assert reopened.properties == {"note": "kept", "load": 2}
+    assert reopened.read_partitions("month", [MAY]).inputFiles() == may_files
+    assert reopened.read_partitions("month", [date(1999, 1, 1)]).isEmpty()
+    assert reopened.properties == {"note": "kept"}
+    assert reopened.has_receipt("load 2/3")
 
 
-def test_the_second_of_two_concurrent_writers_is_refused(spark, out):
-    first, second = out.table("sales"), out.table("sales")
-    first.replace(months(spark, (MAY, 1)))
-    with pytest.raises(FileExistsError):
-        second.replace(months(spark, (MAY, 2)))
-    assert out.table("sales").read().collect() == [(MAY, 1)]
+def test_an_empty_partitioned_table_has_its_columns_for_any_reader(spark, out):
+    assert out.publish("sales", months(spark), "month").isEmpty()
+    assert spark.read.parquet(f"{out.location}/sales").columns == ["month", "amount"]
+
+
+@pytest.mark.parametrize("whole, moves", [(True, 1), (True, 2), (False, 2), (False, 5)])
+def test_a_run_stopped_among_its_moves_is_finished_by_the_next(spark, out, whole, moves):
+    table, move, allowed = out.table("sales"), Folder.move_to, iter(range(moves))
+    table.replace(months(spark, (MAY, 1), (JUNE, 2)), "month")
+
+    def move_or_stop(folder, target):
+        if next(allowed, None) is None:
+            raise OSError("simulated stop")
+        move(folder, target)
+
+    rows = [(MAY, 10), (JUNE, 20)]
+    write = table.replace if whole else table.replace_partitions
+    with patch.object(Folder, "move_to", move_or_stop), pytest.raises(OSError, match="stop"):
+        write(months(spark, *rows), "month", receipt="load")
+    assert_same_rows(table.create_if_absent("month date, amount int").read().collect(), rows)
 
 
-def test_a_table_outlives_its_old_version_files(spark, tmp_path):
-    location = tmp_path / "sales 2021"
-    for _ in range(3):
-        VersionedTable(spark, str(location)).replace(months(spark, (MAY, 1)))
-    (location / "_versions" / "00000001.json").unlink()
-    assert VersionedTable(spark, str(location)).read().collect() == [(MAY, 1)]
+def test_a_folder_that_was_not_published_is_never_displaced(spark, out):
+    months(spark, (MAY, 1)).write.parquet(f"{out.location}/sales")
+    with pytest.raises(FileExistsError, match="other than a published table"):
+        out.publish("sales", months(spark, (MAY, 2)))
+    assert spark.read.parquet(f"{out.location}/sales").collect() == [(MAY, 1)]
 
 
 def test_a_table_cannot_be_continued_with_other_settings(out):

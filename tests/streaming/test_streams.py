@@ -5,14 +5,14 @@ from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from metricworks.sources.published import PublishedTable
 from metricworks.sources.schemas import AB_EVENTS, AB_PARTICIPANTS, APP_SESSIONS, DELIVERY_EVENTS
-from metricworks.sources.storage import JsonLog
-from metricworks.streaming import batches
-from metricworks.streaming.attribution import stream_conversion_attribution
+from metricworks.streaming.attribution import current_status, stream_conversion_attribution
 from metricworks.streaming.delivery import stream_delivery_daily_metrics
 from metricworks.streaming.events import stream_event_dedup
 from metricworks.streaming.monitor import stream_experiment_monitor
@@ -86,25 +86,28 @@ def arrivals(spark, tmp_path):
     return folder
 
 
-def stop_at_commit(patch, batch_id, committed):
-    """Fail the job just before, or just after, its main table records the batch."""
-    write = JsonLog.write
+def stop_at_commit(patch, commits, committed):
+    """Let some batches through, and fail just before or just after the next one's last write."""
+    allowed = iter(range(commits))
 
-    def write_and_stop(log, number, document):
-        is_due = document["properties"].get("batch_id") == batch_id
-        if committed or not is_due:
-            write(log, number, document)
-        if is_due:
-            raise OSError("simulated stop")
+    def stopping(write):
+        def write_and_stop(table, *arguments, **properties):
+            is_due = "early_purchases" not in table.location and next(allowed, None) is None
+            if committed or not is_due:
+                write(table, *arguments, **properties)
+            if is_due:
+                raise OSError("simulated stop")
 
-    patch.setattr(JsonLog, "write", write_and_stop)
+        return write_and_stop
+
+    for name in ("append", "replace"):
+        patch.setattr(PublishedTable, name, stopping(getattr(PublishedTable, name)))
 
 
 @pytest.mark.parametrize("job", STREAMS)
 def test_stops_on_either_side_of_a_commit_change_nothing(spark, arrivals, out, monkeypatch, job):
     table, expected = STREAMS[job]
     rows = awkward_rows(table, 600, seed=7)
-    monkeypatch.setattr(batches, "BATCHES_PER_MERGE", 1)
 
     def run():
         return job(spark, str(arrivals), out.location, files_per_batch=1).collect()
@@ -113,9 +116,9 @@ def test_stops_on_either_side_of_a_commit_change_nothing(spark, arrivals, out, m
     assert run() == []
     for number in range(3):
         write_parquet(arrivals / table.name / f"{number}.parquet", table, rows[number::3])
-    for committed in (False, True):
+    for commits, committed in ((1, False), (0, True)):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stop"):
-            stop_at_commit(patch, 1, committed)
+            stop_at_commit(patch, commits, committed)
             run()
     assert_same_rows(run(), expected(rows))
     assert_same_rows(run(), expected(rows))
@@ -125,6 +128,7 @@ def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, arrivals
     folder = arrivals / AB_EVENTS.name
     folder.mkdir()
     rows = awkward_rows(AB_EVENTS, 100, seed=8)
+    checkpoint = Path(out.table("landed_events").beside("_checkpoints"))
 
     with ThreadPoolExecutor(1) as pool:
         job = pool.submit(stream_event_dedup, spark, str(arrivals), out.location, every_seconds=1)
@@ -133,7 +137,7 @@ def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, arrivals
                 write_parquet(folder / "_incoming", AB_EVENTS, rows[batch_id::2])
                 (folder / "_incoming").rename(folder / f"{batch_id}.parquet")
                 deadline = time.monotonic() + 120
-                while out.table("landed_events").properties.get("batch_id") != batch_id:
+                while not (checkpoint / "commits" / str(batch_id)).exists():
                     assert not job.done() and time.monotonic() < deadline
                     time.sleep(0.2)
                 spark.streams.active[0].processAllAvailable()
@@ -144,10 +148,28 @@ def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, arrivals
 
 
 def test_a_stream_does_not_resume_without_its_checkpoint(spark, arrivals, out):
-    (arrivals / AB_EVENTS.name).mkdir()
-    out.table("landed_events").create_if_absent(AB_EVENTS.ddl, batch_id=4)
+    (arrivals / DELIVERY_EVENTS.name).mkdir()
+    out.table("delivery_daily_metrics").create_if_absent("city_name string", batch_id=4)
     with pytest.raises(FileNotFoundError, match="_checkpoint"):
-        stream_event_dedup(spark, str(arrivals), out.location)
+        stream_delivery_daily_metrics(spark, str(arrivals), out.location)
+
+
+def test_a_small_batch_writes_only_its_own_rows(spark, arrivals, out):
+    def event(user, kind, day):
+        return {"user_id": user, "event_name": kind, "event_dt": datetime(2020, 12, day)}
+
+    history = [event(user, "registration", 1) for user in ENROLLED]
+    small = [history[5], event("007", "purchase", 2)]
+    for number, rows in enumerate([history, small]):
+        write_parquet(arrivals / AB_EVENTS.name / f"{number}.parquet", AB_EVENTS, rows)
+        earlier = set(Path(out.location).rglob("*.parquet"))
+        for job in (stream_event_dedup, stream_conversion_attribution):
+            status = job(spark, str(arrivals), out.location)
+
+    for name in ("landed_events", "conversion_changes"):
+        written = set(Path(out.location, name).rglob("*.parquet")) - earlier
+        assert spark.read.parquet(*map(str, written)).select("user_id").collect() == [("007",)]
+    assert_same_rows(current_status(spark, out.location).collect(), status.collect())
 
 
 def test_a_published_table_is_not_mistaken_for_an_idle_stream(spark, out):

@@ -8,7 +8,7 @@ from metricworks.jobs import JOBS
 from metricworks.plans.plain_sql import plain_sql, statement_files
 from metricworks.session import overridden
 from tests.comparison import assert_matches_sql
-from tests.frames import physical_plan
+from tests.frames import physical_plan, written_plans
 from tests.settings import AS_IF_LARGE
 
 STATED_JOBS = [name for name in JOBS if name in statement_files()]
@@ -24,17 +24,18 @@ def checks(request, spark):
     """
     folder = request.getfixturevalue(request.param)
 
-    def check(name):
+    def check(name, written):
         result = JOBS[name](spark, folder)
-        plan = physical_plan(result)
+        plan = written() + physical_plan(result)
         assert not [step for step in UNSCALABLE_STEPS if step in plan]
         rows = assert_matches_sql(result, plain_sql(name), folder)
         assert rows > 0 or request.param == "empty_tables"
 
     tests = [item for item in request.session.items if item.module is request.module]
     selected = dict.fromkeys(item.callspec.params["name"] for item in tests)
-    with overridden(spark, SETTINGS[request.param]), ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(check, name) for name in selected}
+    settings = overridden(spark, SETTINGS[request.param])
+    with settings, written_plans() as written, ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name, written) for name in selected}
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)

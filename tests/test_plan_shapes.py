@@ -6,7 +6,8 @@ import pytest
 
 from metricworks.jobs import JOBS
 from metricworks.session import overridden
-from tests.frames import physical_plan
+from tests.frames import physical_plan, written_plans
+from tests.settings import AS_IF_LARGE
 
 
 @pytest.fixture
@@ -27,7 +28,6 @@ def scans_of(plan, table):
         ("session_daily_success", "app_sessions", 3, 2),
         ("approx_active_users", "ab_events", 2, 2),
         ("monthly_usage", "usage_records", 5, 1),
-        ("ticket_monthly_volume", "ticket_orders", 13, 2),
     ],
 )
 def test_one_narrow_scan_and_few_shuffles(plan_of, name, table, columns, shuffles):
@@ -49,3 +49,29 @@ def test_one_narrow_scan_and_few_shuffles(plan_of, name, table, columns, shuffle
 )
 def test_filters_reach_the_scan(plan_of, name, table, pushed):
     assert any(pushed in scan for scan in scans_of(plan_of(name), table))
+
+
+@pytest.mark.usefixtures("plan_of")
+@pytest.mark.parametrize(
+    "name, table, settings, scans",
+    [
+        ("ticket_monthly_volume", "ticket_orders", {}, 1),
+        ("ticket_orders_prepare", "ticket_orders", AS_IF_LARGE, 2),
+        ("ticket_cleaning_row_loss", "ticket_orders", AS_IF_LARGE, 2),
+        ("delivery_dashboard_refresh", "delivery_events", {}, 2),
+        ("game_catalog_prepare", "game_catalog", {}, 2),
+        ("startup_token_deal_outliers", "company_rounds", {}, 1),
+    ],
+)
+def test_scans_of_the_raw_table_in_a_whole_job(spark, awkward_tables, name, table, settings, scans):
+    with overridden(spark, settings), written_plans() as written:
+        returned = physical_plan(JOBS[name](spark, awkward_tables))
+        assert len(scans_of(written() + returned, table)) == scans
+
+
+@pytest.mark.usefixtures("plan_of")
+def test_an_autumn_report_reads_only_autumn_files(spark, awkward_tables, out):
+    JOBS["ticket_orders_prepare"](spark, awkward_tables, out.location)
+    for name in ("ticket_daily_kpis", "ticket_device_overlap"):
+        plan = physical_plan(JOBS[name](spark, out.location))
+        assert re.search(r"PartitionFilters: \[month_number#\d+ IN \(9,10,11\)", plan)
