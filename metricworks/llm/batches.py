@@ -34,14 +34,16 @@ def with_computed(
     fields = list(to_arrow_schema(schema))
 
     @F.arrow_udf(schema)
-    def computed(*columns: pa.Array) -> pa.Array:
-        sizes = sum(byte_lengths(column) for column in columns)
-        parts = []
-        for start, stop in slices(sizes):
-            values = compute(*[filled(column[start:stop]) for column in columns])
-            arrays = [pa.array(value, field.type) for value, field in zip(values, fields)]
-            parts.append(pa.StructArray.from_arrays(arrays, fields=fields))
-        return pa.concat_arrays(parts)
+    def computed(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            # Spark passes a single column bare.
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for start, stop in slices(sum(map(byte_lengths, columns))):
+                values = compute(*[filled(column[start:stop]) for column in columns])
+                arrays = [pa.array(value, field.type) for value, field in zip(values, fields)]
+                yield pa.StructArray.from_arrays(arrays, fields=fields)
+        # The worker outlives the task, and would keep Arrow's spare memory from the next one.
+        pa.default_memory_pool().release_unused()
 
     # Behind a generator the function runs once, even if a later filter refers to its result.
     once = F.explode(F.array(computed(*map(as_column, texts)))).alias("new")
