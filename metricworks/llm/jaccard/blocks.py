@@ -1,9 +1,9 @@
 """Filtering pairs of prefix groups and verifying their members, in tasks of bounded size.
 
-Sets of the same size and prefix form a group, and pass or fail every filter together. Each set
-lives in a block with others whose most popular prefix shingle is the same; a large family is cut
-into as many blocks as it needs. A set visits another block only if its group passes the filters
-against that block. Pairs exist only as cells of a matrix inside a task, and each is looked at once.
+Each set lives in a block with others of its family, and a large family is cut into as many blocks
+as it needs. A block's sets of the same size and prefix are collapsed into a group, which passes or
+fails every filter as one. A group visits another block only if it passes the filters against that
+block. Pairs exist only as cells of a matrix inside a task, and each is looked at once.
 """
 
 from __future__ import annotations
@@ -20,8 +20,10 @@ from metricworks.llm.jaccard.similarity import Similarity
 from metricworks.operators.joins import join_lookup
 from metricworks.sources.scratch import materialize
 
-# A set of more shingles than this takes more than one set's room in a block.
+# A set takes one place in a block for every so many shingles.
 _SHINGLES_PER_PLACE = 2000
+# Families of more places than this receive visits from smaller ones rather than pay them.
+_SMALL_FAMILY = 8
 _COLUMNS_AT_ONCE = 4096
 
 
@@ -33,79 +35,69 @@ def verify_in_blocks(
     The root is the smallest set that it reaches within that task, so the rows connect exactly the
     sets that the links connect. ``partners`` counts the documents that it links to there.
     """
-    places = F.greatest(F.col("size") / _SHINGLES_PER_PLACE, F.lit(1)) / block_sets
-    members = materialize(
-        prefixes.select("*", F.xxhash64("size", "prefix").alias("group"), places.alias("load"))
-    )
-    groups = materialize(members.select("group", "size", "shared", "prefix").distinct())
-    entries = groups.select("*", F.posexplode("prefix").alias("position", "shingle")).select(
-        "group", "shingle", "size", (F.col("shared") - F.col("position")).alias("rest")
-    )
-    housed = materialize(_housed(members, entries))
-    visits = join_lookup(housed, _visits(housed, entries, similarity), ["group", "block"])
-    visitors = materialize(visits.select("set_id", "load", F.col("host").alias("block")))
+    groups = materialize(_groups(materialize(prefixes), block_sets))
+    visits = materialize(_visits(groups, similarity))
 
     # Many visitors are received in several shifts, each by a copy of the block.
-    shifts = materialize(visitors.groupBy("block").agg(_parts_needed()))
-    arrivals = join_lookup(visitors, shifts, ["block"], spread_by="set_id").select(
-        "set_id", "block", _own_part().alias("shift"), F.lit(False).alias("is_host")
-    )
-    every_shift = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
-    hosts = join_lookup(housed, shifts, ["block"], "left", spread_by="set_id").select(
-        "set_id", "block", every_shift.alias("shift"), F.lit(True).alias("is_host")
-    )
+    crowds = visits.groupBy("host").agg(_parts(F.sum("places"), block_sets).alias("shifts"))
+    crowded = materialize(crowds.where(F.col("shifts") > 1))
+    seats = visits.select("group", "host").union(groups.select("group", "block"))
+    is_host, shifts = F.col("host") == F.col("block"), F.coalesce("shifts", F.lit(1))
+    own_shift = F.array(F.pmod(F.hash("set_id", "host"), shifts))
     return (
-        hosts.unionByName(arrivals)
-        .join(members.select("set_id", "shared", "prefix"), "set_id")
+        join_lookup(seats, crowded, ["host"], "left", spread_by="group")
+        .join(groups, "group")
+        .withColumn("set_id", F.explode("members"))
+        .withColumn("shift", F.explode(F.when(is_host, _up_to(shifts)).otherwise(own_shift)))
+        .select("host", "shift", is_host.alias("is_host"), "group", "set_id", "shared", "prefix")
         .join(sets, "set_id")
-        .groupBy("block", "shift")
+        .groupBy("host", "shift")
         .applyInArrow(
             lambda rows: _verify(rows, similarity), "set_id bigint, root bigint, partners bigint"
         )
     )
 
 
-def _parts_needed() -> Column:
-    return F.ceil(F.sum("load")).cast("int").alias("parts")
+def _parts(amount: Column, per_part: int) -> Column:
+    return F.ceil(amount / per_part).cast("int")
 
 
-def _own_part() -> Column:
-    return F.pmod(F.hash("set_id", "parts"), F.col("parts"))
+def _up_to(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)
 
 
-def _housed(members: DataFrame, entries: DataFrame) -> DataFrame:
-    """Give each set its ``block``. Blocks sort by the popularity of the shingle they stand for."""
-    popularity = materialize(entries.groupBy("shingle").count())
-    anchors = (
-        join_lookup(entries, popularity, ["shingle"], spread_by="group")
-        .groupBy("group")
-        .agg(F.max(F.struct("count", "shingle")).alias("anchor"))
+def _groups(prefixes: DataFrame, block_sets: int) -> DataFrame:
+    """One row per ``group`` with its ``members``. Blocks sort by the size of their family."""
+    places = F.sum(_parts(F.col("size"), _SHINGLES_PER_PLACE)).alias("places")
+    is_large = F.col("places") > min(_SMALL_FAMILY, block_sets)
+    large = materialize(prefixes.groupBy("family").agg(places).where(is_large))
+    family_places = F.coalesce("places", F.lit(1))
+    part = F.pmod(F.xxhash64("set_id"), _parts(family_places, block_sets))
+    block = F.format_string("%012x %016x %x", family_places, "family", part)
+    return (
+        join_lookup(prefixes, large, ["family"], "left", spread_by="set_id")
+        .groupBy(block.alias("block"), "size", "shared", "prefix")
+        .agg(F.min("set_id").alias("group"), F.collect_list("set_id").alias("members"), places)
     )
-    narrow = members.select("set_id", "group", "load")
-    anchored = join_lookup(narrow, materialize(anchors), ["group"], spread_by="set_id")
-    families = materialize(anchored.groupBy("anchor").agg(_parts_needed()))
-    block = F.format_string("%012x %016x %x", "anchor.count", "anchor.shingle", _own_part())
-    sized = join_lookup(anchored, families, ["anchor"], spread_by="set_id")
-    return sized.select(*narrow.columns, block.alias("block"))
 
 
-def _visits(housed: DataFrame, entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``host`` blocks that the sets of a group and block must visit, all later than their own.
+def _visits(groups: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``host`` blocks that each group must visit, all of them later than its own.
 
     If a shingle is the first that two sets share, they share at most the ``rest`` of either. The
     bound is tried against the smallest size and the longest rest that the host has for the shingle.
+    Both sides of the join come straight from a shuffle, so Spark splits a popular shingle.
     """
-    lodged = entries.join(housed.select("group", "block").distinct(), "group")
-    index = materialize(
-        lodged.groupBy("shingle", F.col("block").alias("host")).agg(
-            F.min("size").alias("host_size"), F.max("rest").alias("host_rest")
-        )
+    entries = groups.select("*", F.posexplode("prefix").alias("position", "shingle"))
+    entries = entries.withColumn("rest", F.col("shared") - F.col("position"))
+    index = entries.groupBy("shingle", F.col("block").alias("host")).agg(
+        F.min("size").alias("host_size"), F.max("rest").alias("host_rest")
     )
     may_link = similarity.links(F.least("rest", "host_rest"), F.col("size"), F.col("host_size"))
-    return materialize(
-        join_lookup(lodged, index, ["shingle"], spread_by="group", sample_from=entries)
+    return (
+        entries.join(index, "shingle")
         .where((F.col("host") > F.col("block")) & may_link)
-        .select("group", "block", "host")
+        .select("group", "places", "host")
         .distinct()
     )
 
@@ -115,25 +107,16 @@ def _verify(rows: pa.Table, similarity: Similarity) -> pa.Table:
     ids, sizes, shared, copies, is_host = (
         rows[name].to_numpy() for name in ("set_id", "size", "shared", "copies", "is_host")
     )
-    prefixes, shingles = rows["prefix"].combine_chunks(), rows["shingles"].combine_chunks()
-
-    first_alike: dict[tuple[int, bytes], int] = {}
-    leaders, group = np.unique(
-        [
-            first_alike.setdefault((size, prefix.values.to_numpy().tobytes()), at)
-            for at, (size, prefix) in enumerate(zip(sizes.tolist(), prefixes))
-        ],
-        return_inverse=True,
-    )
+    _, leaders, group = np.unique(rows["group"].to_numpy(), return_index=True, return_inverse=True)
     most_shared = np.minimum.outer(shared[leaders], shared[leaders])
     group_pairs = similarity.links(most_shared, sizes[leaders, None], sizes[leaders])
-    group_pairs &= _overlaps(prefixes, leaders, leaders) > 0
+    group_pairs &= _overlaps(rows["prefix"].combine_chunks(), leaders, leaders) > 0
 
     # Hosts meet every visitor, and each other once, in the first shift.
     among_hosts = np.greater.outer(ids, ids) & (rows["shift"][0].as_py() == 0)
     candidates = group_pairs[np.ix_(group, group)] & is_host & (~is_host[:, None] | among_hosts)
     left, right = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))
-    overlaps = _overlaps(shingles, left, right)
+    overlaps = _overlaps(rows["shingles"].combine_chunks(), left, right)
     candidates[np.ix_(left, right)] &= similarity.links(overlaps, sizes[left, None], sizes[right])
 
     links = candidates | candidates.T

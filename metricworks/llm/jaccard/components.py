@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricworks.operators.joins import join_lookup
-from metricworks.sources.scratch import materialize
+from metricworks.sources.scratch import materialize, materialize_observed
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,14 +19,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every pass is stored. Runs jobs when called.
     """
     edges = _stored_edges(links)
-    while not _are_stars(edges):
-        larger = _with_least(edges.toDF("other", "node"), edges)
-        edges = _stored_edges(larger.select("other", "least"))
-        if _are_stars(edges):
-            break
-        smaller = _with_least(edges.toDF("node", "other"), edges)
-        edges = _stored_edges(smaller.select(F.explode(F.array("node", "other")), "least"))
-    return edges.toDF("node", "component")
+    for contract in cycle([_large_star, _small_star]):
+        # The graph is done when every node that has a smaller neighbour has no other.
+        least, found = materialize_observed(
+            _smallest_neighbours(edges), unfinished=F.count_if(F.col("degree") > 1)
+        )
+        if not found["unfinished"]:
+            return edges.toDF("node", "component")
+        edges = _stored_edges(contract(edges, least.drop("degree")))
 
 
 def _stored_edges(links: DataFrame) -> DataFrame:
@@ -33,15 +35,23 @@ def _stored_edges(links: DataFrame) -> DataFrame:
     return materialize(ordered.toDF("high", "low").distinct())
 
 
-def _with_least(pairs: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add the ``least`` of each pair's ``node`` and that node's neighbours."""
-    least = materialize(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least")))
-    joined = join_lookup(pairs, least, ["node"], "left", spread_by="other")
-    return joined.withColumn("least", F.coalesce("least", "node"))
+def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that has a smaller neighbour, with the ``least`` of them and its ``degree``."""
+    return (
+        edges.select("low", F.explode(F.array("low", "high")).alias("node"))
+        .groupBy("node")
+        .agg(F.min("low").alias("least"), F.count("*").alias("degree"))
+        .where(F.col("least") < F.col("node"))
+    )
+
+
+def _large_star(edges: DataFrame, least: DataFrame) -> DataFrame:
+    """Hand each node's larger neighbours over to its smallest one."""
+    joined = join_lookup(edges.toDF("other", "node"), least, ["node"], "left", spread_by="other")
+    return joined.select("other", F.coalesce("least", "node"))
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other neighbour."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("n"))
-    return not degrees.where((F.col("is_high") == 1) & (F.col("n") > 1)).count()
+def _small_star(edges: DataFrame, least: DataFrame) -> DataFrame:
+    """Hand each node and its smaller neighbours over to the smallest of them."""
+    joined = join_lookup(edges.toDF("node", "other"), least, ["node"], spread_by="other")
+    return joined.select(F.explode(F.array("node", "other")), "least")

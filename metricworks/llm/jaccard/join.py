@@ -8,7 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricworks.llm.batches import list_array, with_computed
@@ -17,8 +17,9 @@ from metricworks.llm.jaccard.components import connected_components
 from metricworks.llm.jaccard.prefixes import count_private_shingles, shared_prefixes
 from metricworks.llm.jaccard.shingles import shingle_sets
 from metricworks.llm.jaccard.similarity import Similarity
-from metricworks.llm.tables import id_table, keep_once
+from metricworks.llm.tables import broadcast_if_few, keep_once
 from metricworks.operators.joins import join_lookup
+from metricworks.operators.reshape import union_all
 from metricworks.sources.scratch import materialize, materialize_observed
 
 _SUMMARY = "size bigint, digest binary"
@@ -42,49 +43,32 @@ def near_duplicates(
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     describe = partial(_describe, width=similarity.width)
-    described = with_computed(texts, lambda some: describe(some)[:2], ["text"], _SUMMARY)
-    profiles, totals = materialize_observed(
-        described.groupBy("doc_id")
-        .agg(F.max(F.struct("size", "digest")).alias("set"), F.count("*").alias("listings"))
-        .select("doc_id", "set.*", "listings"),
+    summaries, totals = materialize_observed(
+        with_computed(texts, lambda some: describe(some)[:2], ["text"], _SUMMARY).drop("text"),
         shingles=F.zeroifnull(F.sum("size")),
-        repeated=F.count_if(F.col("listings") > 1),
-    )
-    can_link = F.isnotnull("doc_id") & (F.col("size") > 0)
-    classes = materialize(
-        profiles.where(can_link)
-        .groupBy("digest", "size")
-        .agg(
-            F.min("doc_id").alias("doc_id"),
-            F.count("*").alias("copies"),
-            F.max("listings").alias("listings"),
-        )
-    )
-
-    private = count_private_shingles(
-        texts.where(F.isnotnull("doc_id")), similarity, totals["shingles"]
     )
-    # The count of an id with several rows may include shingles of its other texts.
-    is_alone = (F.zeroifnull("private") >= similarity.prefix_length(F.col("size"))) & (
-        F.col("listings") == 1
-    )
-    wanted = id_table(
-        classes.join(private, "doc_id", "left")
-        .where(~is_alone)
-        .select("doc_id", F.col("digest").alias("wanted"), "copies")
+    named = texts.where(F.isnotnull("doc_id"))
+    private = count_private_shingles(named, similarity, totals["shingles"])
+    classes, found = materialize_observed(
+        _linkable_classes(summaries, private, similarity),
+        repeated=F.count_if(F.col("listings") > 1),
     )
+    wanted = classes.select("doc_id", F.col("digest").alias("wanted"), "copies")
+    chosen = named.join(broadcast_if_few(wanted, found["rows"]), "doc_id")
     sets = (
-        with_computed(texts.join(wanted, "doc_id"), describe, ["text"], _WHOLE_SET)
+        with_computed(chosen, describe, ["text"], _WHOLE_SET)
         .where(F.col("digest") == F.col("wanted"))
         .select(F.col("doc_id").alias("set_id"), "size", "copies", "shingles")
     )
-    sets = materialize(sets.dropDuplicates(["set_id"]) if totals["repeated"] else sets)
+    sets = materialize(sets.dropDuplicates(["set_id"]) if found["repeated"] else sets)
 
-    prefixes = shared_prefixes(sets, similarity)
-    linked = materialize(verify_in_blocks(sets, prefixes, similarity, block_sets))
-    outcomes = materialize(_outcomes(classes.withColumnRenamed("doc_id", "set_id"), linked))
-    keyed = profiles.withColumn("digest", F.when(can_link, F.col("digest")))
-    return join_lookup(keyed, outcomes, ["digest"], "left", spread_by="doc_id").select(
+    prefixes = shared_prefixes(sets, found["rows"], similarity)
+    outcomes = _outcomes(classes, verify_in_blocks(sets, prefixes, similarity, block_sets))
+    documents = _per_document(summaries).withColumn("digest", F.when(_can_link(), F.col("digest")))
+    judged = join_lookup(
+        documents, outcomes, ["digest"], "left", spread_by="doc_id", sample_from=summaries
+    )
+    return judged.select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -107,17 +91,54 @@ def _describe(texts: pa.Array, width: int) -> tuple[np.ndarray, list[bytes], pa.
     return np.diff(offsets), digests, list_array(hashes, offsets)
 
 
-def _outcomes(classes: DataFrame, linked: DataFrame) -> DataFrame:
-    """The component and the number of links of every set that has copies or links."""
-    components = connected_components(linked.select("set_id", "root")).toDF("set_id", "component")
-    partners = linked.groupBy("set_id").agg(F.sum("partners").alias("partners"))
+def _can_link() -> Column:
+    return F.isnotnull("doc_id") & (F.col("size") > 0)
+
+
+def _per_document(summaries: DataFrame, *more: Column) -> DataFrame:
+    largest = F.max(F.struct("size", "digest")).alias("set")
+    documents = summaries.groupBy("doc_id").agg(largest, F.count("size").alias("listings"), *more)
+    return documents.select("*", "set.*").drop("set")
+
+
+def _linkable_classes(
+    summaries: DataFrame, private: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """One row per distinct set that may have links, under its smallest id, with its ``copies``."""
+    has_no_prefix = F.zeroifnull("private") >= similarity.prefix_length(F.col("size"))
+    # The count of an id with several rows may include shingles of its other texts.
+    is_alone = has_no_prefix & (F.col("listings") == 1)
     return (
-        classes.join(components, "set_id", "left")
-        .join(partners, "set_id", "left")
-        .select(
-            "digest",
-            F.coalesce("component", "set_id").alias("component_id"),
-            (F.zeroifnull("partners") + F.col("copies") - 1).alias("n_links"),
+        _per_document(union_all([summaries, private]), F.sum("private").alias("private"))
+        .where(_can_link() & ~is_alone)
+        .groupBy("digest")
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("copies"),
+            F.max("listings").alias("listings"),
+        )
+    )
+
+
+def _outcomes(classes: DataFrame, linked: DataFrame) -> DataFrame:
+    """The component and the number of links of every set that has copies or links.
+
+    Most components lie within one task. Only the roots that a set joins across tasks go on to the
+    search for components.
+    """
+    own = classes.select("digest", "doc_id", "doc_id", F.col("copies") - 1)
+    per_set = materialize(
+        union_all([own.toDF("digest", *linked.columns), linked])
+        .groupBy("set_id")
+        .agg(
+            F.max("digest").alias("digest"),
+            F.collect_set("root").alias("roots"),
+            F.sum("partners").alias("n_links"),
         )
         .where(F.col("n_links") > 0)
+        .withColumn("node", F.array_min("roots"))
+    )
+    components = connected_components(per_set.select("node", F.explode("roots")))
+    return join_lookup(per_set, components, ["node"], "left", spread_by="set_id").select(
+        "digest", F.coalesce("component", "node").alias("component_id"), "n_links"
     )

@@ -28,7 +28,7 @@ _PREFIXES_SCREENED = 2.5
 
 
 def count_private_shingles(docs: DataFrame, similarity: Similarity, shingles: int) -> DataFrame:
-    """Per ``doc_id``, a lower bound ``private`` on its shingles that no other row has.
+    """Rows whose ``private`` sums to a lower bound on the shingles that only ``doc_id`` has.
 
     ``shingles``, their number in all rows, sets the number of buckets. Shingles are looked for in
     one range of hashes, in all rows, and travel as 32 bits within their bucket. Both savings can
@@ -43,27 +43,27 @@ def count_private_shingles(docs: DataFrame, similarity: Similarity, shingles: in
         docs.mapInArrow(deal, "bucket int, once array<int>, owners array<bigint>, again array<int>")
         .groupBy("bucket")
         .applyInArrow(_count_private, "doc_id bigint, private bigint")
-        .groupBy("doc_id")
-        .agg(F.sum("private").alias("private"))
     )
 
 
-def shared_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def shared_prefixes(sets: DataFrame, set_count: int, similarity: Similarity) -> DataFrame:
     """Per set with any: its ``prefix`` without the private shingles, which cannot match.
 
-    ``shared`` is the number of its shingles from the start of that prefix on.
+    ``shared`` is the number of its shingles from the start of that prefix on. ``family`` is the
+    smallest hash among them, which similar sets are likely to have in common.
     """
     postings = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
     counts = materialize(postings.groupBy("shingle").count().where(F.col("count") > 1))
     ordered = (
-        join_lookup(postings, counts, ["shingle"], spread_by="set_id")
+        join_lookup(postings, counts, ["shingle"], spread_by="set_id", most_per_key=set_count)
         .groupBy("set_id", "size")
         .agg(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("ordered"))
         .withColumn("shared", F.size("ordered").cast("bigint"))
     )
     length = similarity.prefix_length(F.col("size")) - (F.col("size") - F.col("shared"))
     prefix = F.slice("ordered", 1, length.cast("int")).alias("prefix")
-    return ordered.where(length > 0).select("set_id", "size", "shared", prefix)
+    family = F.array_min("ordered").alias("family")
+    return ordered.where(length > 0).select("set_id", "size", "shared", prefix, family)
 
 
 def _deal(

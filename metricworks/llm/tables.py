@@ -28,6 +28,14 @@ def packed(df: DataFrame, *columns: Column | str) -> DataFrame:
     return df.select(*columns, F.struct("*").alias("row"))
 
 
+def broadcast_if_few(ids: DataFrame, rows: int) -> DataFrame:
+    """Mark a narrow table of counted rows for broadcast, unless they are too many.
+
+    A short list of ids then spares the texts a shuffle, and a long one meets them in a plain join.
+    """
+    return F.broadcast(ids) if rows <= BROADCAST_ROWS else ids
+
+
 def id_table(ids: DataFrame) -> DataFrame:
     """Store a narrow table keyed by ``doc_id``, marked for broadcast if its rows are few enough.
 
@@ -51,9 +59,12 @@ def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     per_id = verdicts.groupBy("doc_id").agg(
         F.bool_or("kept").alias("kept"), F.sum("listings").alias("listings")
     )
-    exceptions = id_table(per_id.where(~F.col("kept") | (F.col("listings") > 1)))
+    exceptions, found = materialize_observed(
+        per_id.where(~F.col("kept") | (F.col("listings") > 1)), repeated=F.count_if("kept")
+    )
+    exceptions = broadcast_if_few(exceptions, found["rows"])
     listed_once = join_on_id(docs, exceptions.select("doc_id"), "anti")
-    repeated = exceptions.where("kept").select("doc_id")
-    if repeated.isEmpty():
+    if not found["repeated"]:
         return listed_once
-    return listed_once.union(join_on_id(docs, repeated, "semi").dropDuplicates(["doc_id", "text"]))
+    repeated = join_on_id(docs, exceptions.where("kept").select("doc_id"), "semi")
+    return listed_once.union(repeated.dropDuplicates(["doc_id", "text"]))
