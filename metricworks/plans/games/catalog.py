@@ -17,6 +17,7 @@ from metricworks.plans.games.ingest import LOADED_CATALOG
 from metricworks.sources.inputs import Source
 from metricworks.sources.outputs import JobOutput
 from metricworks.sources.schemas import GAME_CATALOG
+from metricworks.sources.scratch import materialize
 
 FIRST_YEAR, LAST_YEAR = 2000, 2013
 NO_SCORE = -1
@@ -53,7 +54,9 @@ def game_catalog_prepare(
         *[F.count_if(F.isnull(name)).alias(name) for name in raw.columns],
     )
     in_period = _released_in(first_year, last_year)
-    games = _distinct_games(observed).observe(
+    # Counts taken ahead of a shuffle would be lost if no row reached it.
+    complete = materialize(observed.where(~any_null(_ESSENTIAL)))
+    games = _distinct_games(complete).observe(
         distinct, F.count("*").alias("deduplicated"), F.count_if(in_period).alias("in_period")
     )
     prepared = out.publish("prepared_game_catalog", games.where(in_period))

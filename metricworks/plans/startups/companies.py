@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from metricworks.functions.columns import ColumnOrName
@@ -35,30 +35,33 @@ def read_export(spark: SparkSession, source: Source) -> DataFrame:
     return lines.withColumn("company_id", F.coalesce("company_id", "company_id_incomplete"))
 
 
-def companies(lines: DataFrame, *columns: ColumnOrName) -> DataFrame:
-    """One row per company, with the given columns of its first line, as later lines may differ."""
-    owned = lines.where(F.isnotnull("company_id")).select("company_id", "line_no", *columns)
-    return keep_first(owned, ["company_id"], "line_no")
+def companies(
+    lines: DataFrame, *columns: ColumnOrName, orphans: Observation | None = None
+) -> DataFrame:
+    """One row per company, with the given columns of its first line, as later lines may differ.
+
+    Once the result is written, ``orphans`` holds the number of ``lines_without_company``.
+    """
+    narrow = lines.select("company_id", "line_no", *columns)
+    first_lines = keep_first(narrow, ["company_id"], "line_no", _lines=F.count("*"))
+    if orphans is not None:
+        first_lines = first_lines.observe(orphans, _lines_without_company(F.col("_lines")))
+    return first_lines.where(F.isnotnull("company_id")).drop("_lines")
 
 
-def market_participants(lines: DataFrame, *columns: ColumnOrName) -> DataFrame:
+def market_participants(
+    lines: DataFrame, *columns: ColumnOrName, orphans: Observation | None = None
+) -> DataFrame:
     """Like ``companies``, but only those that raised money, invested it or were bought."""
     takes_part = (
         (F.col("investment_rounds") > 0)
         | (F.col("funding_rounds") > 0)
         | (normalize_text("status") == "acquired")
     )
-    marked = companies(lines, *columns, takes_part.alias("takes_part"))
+    marked = companies(lines, *columns, takes_part.alias("takes_part"), orphans=orphans)
     return marked.where("takes_part").drop("takes_part")
 
 
-def counting_orphans(lines: DataFrame) -> tuple[DataFrame, Observation]:
-    """The lines, and an observation of the ``lines_without_company`` among them once read."""
-    orphans = Observation()
-    without_company = F.count_if(F.isnull("company_id")).alias("lines_without_company")
-    return lines.observe(orphans, without_company), orphans
-
-
 def startup_companies_split(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
@@ -68,8 +71,8 @@ def startup_companies_split(
     statistic about companies. The report counts the lines that belong to none.
     """
     out = JobOutput(spark, output)
-    lines = read_export(spark, source)
-    counted, orphans = counting_orphans(lines)
+    lines, orphans = read_export(spark, source), Observation()
+    counted = lines.observe(orphans, _lines_without_company(F.lit(1)))
     published = out.publish_all(
         companies=_company_table(lines), funding_rounds=_funding_round_table(counted)
     )
@@ -82,6 +85,10 @@ def startup_funding_rounds(spark: SparkSession, source: Source) -> DataFrame:
     return _funding_round_table(read_export(spark, source))
 
 
+def _lines_without_company(lines: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(F.isnull("company_id"), lines))).alias("lines_without_company")
+
+
 def _company_table(lines: DataFrame) -> DataFrame:
     owned = lines.where(F.isnotnull("company_id"))
     table = keep_first(

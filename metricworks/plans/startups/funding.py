@@ -12,7 +12,6 @@ from metricworks.operators.distribution import Distribution
 from metricworks.operators.joins import with_group_values
 from metricworks.operators.ordering import top_k
 from metricworks.plans.startups.companies import (
-    counting_orphans,
     market_participants,
     read_export,
 )
@@ -95,8 +94,8 @@ def startup_token_deal_outliers(
     that belong to no company.
     """
     out = JobOutput(spark, output)
-    lines, orphans = counting_orphans(read_export(spark, source))
-    deals = materialize(_token_deals(lines))
+    orphans = Observation()
+    deals = materialize(_token_deals(read_export(spark, source), orphans))
     flagged = with_group_values(deals, _funding_fences(deals)).select(
         *deals.columns,
         "lower_fence",
@@ -116,10 +115,10 @@ def startup_token_deal_outliers(
     return published
 
 
-def _token_deals(lines: DataFrame) -> DataFrame:
+def _token_deals(lines: DataFrame, orphans: Observation) -> DataFrame:
     token_deals = F.filter("deals", lambda deal: deal["price_amount"].isin(*TOKEN_PRICES))
     return (
-        market_participants(lines, "funding_total", token_deals.alias("deals"))
+        market_participants(lines, "funding_total", token_deals.alias("deals"), orphans=orphans)
         .where(F.col("funding_total") > 0)
         .select("company_id", "funding_total", F.inline("deals"))
         .select("company_id", "deal_id", "price_amount", "funding_total")

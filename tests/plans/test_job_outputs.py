@@ -7,8 +7,9 @@ import pytest
 from metricworks.jobs import JOBS
 from metricworks.plans.delivery.dashboard import REPORTS
 from metricworks.plans.plain_sql import plain_sql
+from metricworks.sources.schemas import COMPANY_ROUNDS, GAME_CATALOG
 from tests.comparison import assert_matches_sql, assert_same_rows, query
-from tests.frames import frame
+from tests.frames import frame, source
 
 
 @pytest.fixture
@@ -173,6 +174,14 @@ def test_catalogue_losses_add_up(out, run, count):
     assert kept + sum(lost.values()) == count("FROM game_catalog")
 
 
+def test_losses_are_reported_even_if_no_row_survives(spark, out):
+    tables = source(spark, {GAME_CATALOG: [{"genre": "x"}], COMPANY_ROUNDS: [{"line_no": 1}]})
+    for name in ("game_catalog_prepare", "startup_token_deal_outliers"):
+        assert JOBS[name](spark, tables, out.location).isEmpty()
+    assert out.last_report("game_catalog_prepare")["missing_values"]["game_name"] == 1
+    assert out.last_report("startup_token_deal_outliers")["lines_without_company"] == 1
+
+
 def test_the_fence_reports_its_five_limits(awkward_tables, out, run):
     run("listing_outlier_fence")
     limits = out.last_report("listing_outlier_fence")

@@ -59,7 +59,7 @@ def test_filters_reach_the_scan(plan_of, name, table, pushed):
         ("ticket_orders_prepare", "ticket_orders", AS_IF_LARGE, 2),
         ("ticket_cleaning_row_loss", "ticket_orders", AS_IF_LARGE, 2),
         ("delivery_dashboard_refresh", "delivery_events", {}, 2),
-        ("game_catalog_prepare", "game_catalog", {}, 2),
+        ("game_catalog_prepare", "game_catalog", {}, 1),
         ("startup_token_deal_outliers", "company_rounds", {}, 1),
     ],
 )
