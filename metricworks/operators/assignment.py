@@ -100,7 +100,7 @@ def audience_overlap(df: DataFrame, unit: str, audience: str) -> DataFrame:
     both = F.zeroifnull("shared")
     return (
         _report_lines(sizes)
-        .join(shared, ["left", "right"], "left")
+        .join(shared.hint("merge"), ["left", "right"], "left")
         .select(
             "left",
             "right",
@@ -120,7 +120,8 @@ def _report_lines(sizes: DataFrame) -> DataFrame:
     left = numbered.select(number, "name", "size").toDF("number", "left", "left_size")
     earlier = F.explode(F.sequence(F.lit(1), number - 1))
     right = _spread(numbered.where(number > 1), "name").select(earlier, "name", "size")
-    return right.toDF("number", "right", "right_size").join(left, "number")
+    # The planner does not see the fan-out, and would take the pairs for the side to broadcast.
+    return right.toDF("number", "right", "right_size").join(left.hint("shuffle_hash"), "number")
 
 
 def _spread(df: DataFrame, *by: str) -> DataFrame:

@@ -17,7 +17,7 @@ from metricworks.sources.outputs import JobOutput
 from metricworks.sources.published import PublishedTable
 from metricworks.sources.schemas import AB_EVENTS, AB_PARTICIPANTS
 from metricworks.sources.scratch import materialize, temporary_table
-from metricworks.streaming.batches import FILES_PER_BATCH, run_batches
+from metricworks.streaming.batches import FILES_PER_BATCH, FOLDED, run_batches
 from metricworks.streaming.events import DAY
 
 _STATUS_DDL = """
@@ -108,12 +108,12 @@ class _StatusKeeper:
         """Fold the changes into the table of one row per user."""
         (last,) = _unfolded(self.status, self.changes).agg(F.max("batch_id")).first()
         if last is not None:
-            self.status.replace(_latest(_versions(self.status, self.changes)), folded_until=last)
+            self.status.replace(_latest(_versions(self.status, self.changes)), **{FOLDED: last})
 
 
 def _unfolded(status: PublishedTable, changes: PublishedTable) -> DataFrame:
     # The last folded batch counts again, as it may have been cut short and then repeated.
-    return changes.read().where(F.col("batch_id") >= status.properties.get("folded_until", 0))
+    return changes.read().where(F.col("batch_id") >= status.properties.get(FOLDED, 0))
 
 
 def _versions(status: PublishedTable, changes: PublishedTable) -> DataFrame:

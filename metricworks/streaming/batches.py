@@ -16,6 +16,8 @@ from metricworks.sources.storage import Folder
 FILES_PER_BATCH = 1000
 # The column that tells a row's batch to the aggregates of ``sightings``.
 BATCH = "_batch"
+# The property in which a table that lags behind its stream names the last batch that it includes.
+FOLDED = "folded_until"
 
 # State that never expires would outgrow the heap, where Spark keeps it by default.
 _STATE_DEFAULTS = {
@@ -53,9 +55,8 @@ def run_batches(
     ends by replacing ``table`` with the property ``batch_id``, a batch that got that far is passed
     over instead. A batch of a stateful stream should be read only once.
     """
-    checkpoint = table.beside("_checkpoints")
-    counts_batches = table.properties.keys() & {"batch_id", "folded_until"}
-    if counts_batches and not Folder(table.spark, checkpoint).exists():
+    spark, checkpoint = table.spark, table.beside("_checkpoints")
+    if table.properties.keys() & {"batch_id", FOLDED} and not Folder(spark, checkpoint).exists():
         # Spark would count batches from 0 again, and the first ones would pass for applied.
         raise FileNotFoundError(f"{checkpoint} is gone; start over with a new output folder")
 
@@ -71,11 +72,11 @@ def run_batches(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(apply_once)
     )
-    settings = {key: table.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+    settings = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
     if state_partitions is not None:
         settings[SHUFFLE_PARTITIONS] = str(state_partitions)
     # A stream copies the session's settings as it starts.
-    with _ONE_START_AT_A_TIME, overridden(table.spark, settings):
+    with _ONE_START_AT_A_TIME, overridden(spark, settings):
         if every_seconds is None:
             query = writer.trigger(availableNow=True).start()
         else:

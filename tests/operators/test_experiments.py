@@ -47,7 +47,9 @@ def test_audience_overlap_lists_disjoint_pairs_too(spark):
 
 def test_the_pairs_of_many_audiences_are_built_by_many_tasks(spark):
     overlap = audience_overlap(spark.range(2000).withColumn("test", F.col("id")), "id", "test")
-    tasks = [rows for _, rows in overlap.groupBy(F.spark_partition_id()).count().collect()]
+    # A bare count would prune the rows to nothing, and Spark would rightly merge the tasks.
+    read = [F.count("left_share"), F.max("right"), F.max("right_share")]
+    tasks = [row[1] for row in overlap.groupBy(F.spark_partition_id()).agg(*read).collect()]
     assert sum(tasks) == 1_999_000
     assert max(tasks) < 1_999_000 / 3
 

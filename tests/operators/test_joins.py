@@ -1,5 +1,7 @@
 """Lookup joins agree with plain joins and spread a hot key."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,7 +48,8 @@ def test_a_key_with_half_of_the_rows_does_not_fill_one_task(spark, spread_by):
     with overridden(spark, settings):
         assert not fits_broadcast(lookup)
         joined = join_lookup(rows, lookup, ["key"], spread_by=spread_by)
-        assert "Broadcast" not in physical_plan(joined)
+        # Only the list of hot keys is broadcast, to either side.
+        assert re.findall(r"BroadcastHashJoin \[(\w+)", physical_plan(joined)) == ["_hash"] * 2
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 200_000
     assert max(sizes) < 40_000

@@ -341,6 +341,14 @@ EXAMPLES = {
         "*",
         [("user", "high", 1), ("user", "unknown", 1), ("critic", "low", 1), ("critic", "high", 1)],
     ),
+    "listing_seasonality": (
+        LISTINGS,
+        "month_name ads_opened rank_opened avg_price_per_m2_opened ads_closed rank_closed",
+        [
+            *[("January", 2, 1, 15.0, 1, 1), ("February", None, None, None, 1, 1)],
+            *[("March", 1, 2, None, None, None), ("April", None, None, None, 1, 1)],
+        ],
+    ),
     "game_top_platforms": (GAMES, "*", [(1, "DS", 1), (2, "PC", 1)]),
     "game_catalog_duplicate_rows": (
         GAMES,
