@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricworks.functions.columns import named
 from metricworks.llm.tables import packed, text_or_empty
 from metricworks.operators.joins import join_lookup, with_group_values
 from metricworks.operators.ordering import ranged_totals, running_totals
@@ -58,11 +59,11 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mixed corpus: each document's row, unchanged, as many times as ``plan_mix`` takes it."""
-    key = F.struct(*_DOCUMENT).alias("document")
-    copies = _plan(docs, recipe).where(F.col("copies") > 0).select(key, "copies")
-    # One shuffle serves both to merge repeated rows and to meet the plan.
-    rows = packed(docs, F.struct(*_identity()).alias("document")).repartition("document")
-    taken = rows.dropDuplicates(["document"]).join(copies, "document")
+    # With keys that are never null, one shuffle both merges repeated rows and meets the plan.
+    keys = {"id": F.zeroifnull("doc_id"), "hash": F.xxhash64(*_DOCUMENT)}
+    copies = _plan(docs, recipe).where(F.col("copies") > 0).select(*named(keys), "copies")
+    rows = packed(docs, *_identity()).select(*named(keys), "row").repartition(*keys)
+    taken = rows.dropDuplicates(list(keys)).join(materialize(copies), list(keys))
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 

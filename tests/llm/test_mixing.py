@@ -8,7 +8,7 @@ import pytest
 
 from metricworks.llm.mixing import Recipe, mix_documents, plan_mix
 from tests.comparison import assert_same_rows
-from tests.frames import frame
+from tests.frames import frame, physical_plan
 from tests.llm.corpus import with_clashes
 
 DDL = "doc_id bigint, source string, text string"
@@ -53,11 +53,14 @@ def test_sources_meet_their_targets(corpus):
         assert abs(taken - targets[name]) < max(row.size for row in rows)
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_the_mix_follows_the_plan_however_rows_are_partitioned(corpus):
     recipe = Recipe((1,), budget=0.7, seed=4)
     planned = {row.doc_id: row.copies for row in plan_mix(corpus, recipe).collect() if row.copies}
     mixed = mix_documents(corpus.repartition(5), recipe)
     assert Counter(row.doc_id for row in mixed.select("doc_id").collect()) == planned
+    # One shuffle for the texts and one for the plan.
+    assert physical_plan(mixed).count("Exchange hashpartitioning") == 2
 
 
 def test_odd_rows_and_named_weights(spark):
