@@ -18,13 +18,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from metricworks.llm.batches import raw_bytes, with_computed
 from metricworks.llm.perfect_hash import NO_SLOT, PerfectHash
-from metricworks.llm.tables import id_table, join_on_id, keep_once
+from metricworks.llm.tables import broadcast_if_few, join_on_id, keep_once
 from metricworks.operators.joins import equi_join, join_lookup
+from metricworks.operators.reshape import union_all
 from metricworks.session import rows_per_task, shuffle_partitions
 from metricworks.sources.scratch import materialize, materialize_observed
 
@@ -45,20 +46,24 @@ def sha256(content: bytes) -> bytes:
 
 def build_index(history: DataFrame, *, digest: Digest = sha256) -> DataFrame:
     """The index of a corpus. Of equal texts the largest ``doc_id`` wins; a null id wins nothing."""
-    return _index(_digests(history, digest))
+    digests, found = materialize_observed(_digests(history, digest))
+    shards = _shard_count(history.sparkSession, found["rows"])
+    return _index(digests, shards).withColumn("shards", F.lit(shards))
 
 
 def match_history(
     docs: DataFrame, history: DataFrame, index: DataFrame, *, digest: Digest = sha256
 ) -> DataFrame:
-    """Judge a new delivery against ``history`` and the ``index`` that was built from it.
+    """Judge a new delivery against ``history`` and the stored ``index`` that was built from it.
 
     Returns ``doc_id``, ``keep_id`` and ``kept`` per document. A text that the history holds is
     kept there. Other texts are grouped among themselves, and the largest id of each group stays.
     """
+    digests = materialize(_digests(docs, digest))
+    shards = index.agg(F.max("shards")).first()[0] or 1
     texts = docs.select("doc_id", "text").union(history.select("doc_id", "text"))
-    resolved = _resolve(_digests(docs, digest), index, texts, digest)
-    return resolved.select("doc_id", "keep_id", _is_kept())
+    members, _ = _checked_groups(_claims(digests, index, shards), texts, digest)
+    return _per_document(digests, members).select("doc_id", "keep_id", _is_kept())
 
 
 def exact_duplicates(docs: DataFrame, *, digest: Digest = sha256) -> DataFrame:
@@ -69,13 +74,24 @@ def exact_duplicates(docs: DataFrame, *, digest: Digest = sha256) -> DataFrame:
     every other. The upper half of the ids, which wins every tie, serves as history: it is indexed,
     and all documents are then looked up. Runs jobs when called.
     """
-    digests = _digests(docs, digest)
-    middle = digests.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
-    index = _index(digests.where(F.col("doc_id") >= F.lit(middle)))
-    resolved = _resolve(digests, index, docs.select("doc_id", "text"), digest)
+    digests, found = materialize_observed(
+        _digests(docs, digest), middle=F.percentile_approx("doc_id", 0.5, 100)
+    )
+    shards = _shard_count(docs.sparkSession, found["rows"])
+    index = _index(digests.where(F.col("doc_id") >= F.lit(found["middle"])), shards)
+    claims = _claims(digests, index, shards)
+    members, count = _checked_groups(claims, docs.select("doc_id", "text"), digest)
     group = ["digest", "keep_id"]
-    sizes = materialize(resolved.groupBy(*group).count().where(F.col("count") > 1))
-    sized = join_lookup(resolved, sizes, group, "left", match_nulls=True, spread_by="doc_id")
+    sized = join_lookup(
+        _per_document(digests, members),
+        members.groupBy(*group).count(),
+        group,
+        "left",
+        match_nulls=True,
+        spread_by="doc_id",
+        sample_from=members,
+        most_per_key=count,
+    )
     group_size = F.coalesce("count", F.lit(1)).alias("group_size")
     return sized.select("doc_id", "keep_id", group_size, _is_kept(), "digest", "listings")
 
@@ -92,7 +108,7 @@ def _digests(docs: DataFrame, digest: Digest) -> DataFrame:
         ["text"],
         "digest binary",
     )
-    return materialize(hashed.groupBy(*_DOCUMENT).agg(F.count("*").alias("listings")))
+    return hashed.drop("text")
 
 
 def _normalise(texts: pa.Array, digest: Digest) -> tuple[list[bytes], pa.Array]:
@@ -100,22 +116,23 @@ def _normalise(texts: pa.Array, digest: Digest) -> tuple[list[bytes], pa.Array]:
     return [digest(content) for content in contents.to_pylist()], contents
 
 
-def _distinct(digests: DataFrame) -> DataFrame:
-    return digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
+def _shard_count(spark: SparkSession, rows: int) -> int:
+    # Several shards per task even out the collisions between their hashes.
+    return max(4 * shuffle_partitions(spark), rows // rows_per_task(spark))
 
 
-def _shard(shards: int) -> Column:
-    return F.pmod(F.xxhash64("digest"), F.lit(shards)).cast("int").alias("shard")
+def _by_shard(digests: DataFrame, shards: int) -> GroupedData:
+    """The distinct digests, each with its largest id and whether several rows have it."""
+    distinct = digests.groupBy("digest").agg(
+        F.max("doc_id").alias("keep_id"), (F.count("*") > 1).alias("is_repeated")
+    )
+    shard = F.pmod(F.xxhash64("digest"), F.lit(shards)).cast("int")
+    return distinct.withColumn("shard", shard).groupBy("shard")
 
 
-def _index(digests: DataFrame) -> DataFrame:
-    spark = digests.sparkSession
+def _index(digests: DataFrame, shards: int) -> DataFrame:
     named = digests.where(F.isnotnull("doc_id"))
-    # Several shards per task even out the collisions between their hashes.
-    shards = max(4 * shuffle_partitions(spark), named.count() // rows_per_task(spark))
-    entries = _distinct(named).select("*", _shard(shards))
-    built = entries.groupBy("shard").applyInArrow(_build_shard, INDEX_DDL)
-    return materialize(built.withColumn("shards", F.lit(shards)))
+    return _by_shard(named, shards).applyInArrow(_build_shard, INDEX_DDL)
 
 
 def _build_shard(entries: pa.Table) -> pa.Table:
@@ -133,8 +150,8 @@ def _build_shard(entries: pa.Table) -> pa.Table:
 
 
 def _look_up(probes: pa.Table, shard: pa.Table) -> pa.Table:
-    """Give each member its slot's winner, and leave each nonmember the winner of its own group."""
-    keep_ids = probes["keep_id"]
+    """The winner of each digest that has repeats: its slot's, or for a nonmember its own."""
+    keep_ids, has_repeats = probes["keep_id"], probes["is_repeated"]
     if len(probes) and len(shard):
         (stored,) = shard.to_pylist()
         keys = _keys(probes)
@@ -142,7 +159,8 @@ def _look_up(probes: pa.Table, shard: pa.Table) -> pa.Table:
         held = np.frombuffer(stored["digests"], _WORD).reshape(-1, keys.shape[1])[slots]
         is_member = (slots != NO_SLOT) & (held == keys).all(axis=1)
         keep_ids = pc.if_else(is_member, np.frombuffer(stored["winners"], _ID)[slots], keep_ids)
-    return pa.table({"digest": probes["digest"], "keep_id": keep_ids})
+        has_repeats = pc.or_(has_repeats, pc.not_equal(keep_ids, probes["keep_id"]).fill_null(True))
+    return pa.table({"digest": probes["digest"], "keep_id": keep_ids}).filter(has_repeats)
 
 
 def _keys(rows: pa.Table) -> np.ndarray:
@@ -150,41 +168,48 @@ def _keys(rows: pa.Table) -> np.ndarray:
     return content.view(_WORD).reshape(len(rows), -1)
 
 
-def _resolve(digests: DataFrame, index: DataFrame, texts: DataFrame, digest: Digest) -> DataFrame:
-    """Add each document's ``keep_id``."""
-    shards = index.agg(F.max("shards")).first()[0] or 1
-    probes = _distinct(digests).select("*", _shard(shards)).groupBy("shard")
-    winners = materialize(
-        probes.cogroup(index.groupBy("shard")).applyInArrow(_look_up, "digest binary, keep_id long")
+def _claims(digests: DataFrame, index: DataFrame, shards: int) -> DataFrame:
+    """The members of each group of equal digests, its winner included, with their ``keep_id``."""
+    probes = _by_shard(digests, shards).cogroup(index.groupBy("shard"))
+    winners = probes.applyInArrow(_look_up, "digest binary, keep_id bigint")
+    # Both sides come straight from a shuffle, so Spark splits a digest of very many rows.
+    members = digests.join(winners, "digest")
+    return members.withColumn("doc_id", F.explode(F.array("doc_id", "keep_id"))).distinct()
+
+
+def _checked_groups(claims: DataFrame, texts: DataFrame, digest: Digest) -> tuple[DataFrame, int]:
+    """The claims and their number, with any text that differs from its winner's grouped anew."""
+    claims, found = materialize_observed(claims)
+    claimed = broadcast_if_few(claims.withColumnRenamed("digest", "claimed"), found["rows"])
+    normalise, ddl = partial(_normalise, digest=digest), "digest binary, content binary"
+    contents = materialize(
+        with_computed(join_on_id(texts, claimed), normalise, ["text"], ddl)
+        .where(F.col("digest") == F.col("claimed"))
+        .select(*claims.columns, "content")
     )
-    claims = materialize(join_lookup(digests, winners, ["digest"], spread_by="doc_id"))
-    differing, found = materialize_observed(_false_claims(claims, texts, digest))
-    if not found["rows"]:
-        return claims
-
-    own_winners = differing.groupBy("content").agg(F.max("doc_id").alias("keep_id"))
-    regrouped = join_lookup(differing.drop("keep_id"), own_winners, ["content"], spread_by="doc_id")
-    confirmed = equi_join(claims, differing, _DOCUMENT, "anti", match_nulls=True)
-    return confirmed.union(regrouped.select(*claims.columns).distinct())
-
-
-def _false_claims(claims: DataFrame, texts: DataFrame, digest: Digest) -> DataFrame:
-    """The supposed repeats whose ``content`` is not byte for byte that of their winner."""
-    repeats = claims.where(~_is_kept())
-    involved = repeats.select(F.explode(F.array("doc_id", "keep_id")).alias("doc_id")).distinct()
-    normalised = with_computed(
-        join_on_id(texts, id_table(involved), "semi"),
-        partial(_normalise, digest=digest),
-        ["text"],
-        "digest binary, content binary",
+    compare = partial(join_lookup, spread_by="doc_id", most_per_key=found["rows"])
+    winners = contents.where(_is_kept()).select("keep_id", "content")
+    differing, wrong = materialize_observed(
+        compare(contents.where(~_is_kept()), winners, winners.columns, "anti").drop("keep_id")
     )
-    contents = materialize(normalised.select(F.col("doc_id").cast("bigint"), "digest", "content"))
-    return join_lookup(
-        equi_join(contents, repeats, _DOCUMENT, match_nulls=True),
-        contents.select(F.col("doc_id").alias("keep_id"), "content"),
-        ["keep_id", "content"],
-        "anti",
-        spread_by="doc_id",
+    if wrong["rows"]:
+        own_winners = differing.groupBy("content").agg(F.max("doc_id").alias("keep_id"))
+        regrouped = compare(differing, own_winners, ["content"]).drop("content").distinct()
+        confirmed = equi_join(claims, differing, _DOCUMENT, "anti", match_nulls=True)
+        claims = materialize(confirmed.unionByName(regrouped))
+    return claims, found["rows"]
+
+
+def _per_document(digests: DataFrame, members: DataFrame) -> DataFrame:
+    """Each document's ``keep_id``, which outside any group is its own id, and its ``listings``."""
+    return (
+        union_all([digests.withColumn("listings", F.lit(1)), members])
+        .groupBy(*_DOCUMENT)
+        .agg(
+            F.coalesce(F.max("keep_id"), "doc_id").alias("keep_id"),
+            F.sum("listings").alias("listings"),
+        )
+        .dropna(subset="listings")
     )
 
 

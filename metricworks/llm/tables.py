@@ -36,15 +36,6 @@ def broadcast_if_few(ids: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(ids) if rows <= BROADCAST_ROWS else ids
 
 
-def id_table(ids: DataFrame) -> DataFrame:
-    """Store a narrow table keyed by ``doc_id``, marked for broadcast if its rows are few enough.
-
-    A short list then spares the texts a shuffle, and a long one meets them in a shuffled join.
-    """
-    stored, found = materialize_observed(ids)
-    return F.broadcast(stored) if found["rows"] <= BROADCAST_ROWS else stored
-
-
 def join_on_id(docs: DataFrame, ids: DataFrame, how: JoinType = "inner") -> DataFrame:
     """Join by ``doc_id``, with null as an id like any other."""
     other = ids.withColumn("doc_id", F.col("doc_id").cast("bigint"))
