@@ -172,8 +172,7 @@ def _claims(digests: DataFrame, index: DataFrame, shards: int) -> DataFrame:
     """The members of each group of equal digests, its winner included, with their ``keep_id``."""
     probes = _by_shard(digests, shards).cogroup(index.groupBy("shard"))
     winners = probes.applyInArrow(_look_up, "digest binary, keep_id bigint")
-    # Both sides come straight from a shuffle, so Spark splits a digest of very many rows.
-    members = digests.join(winners, "digest")
+    members = join_lookup(digests, materialize(winners), ["digest"], spread_by="doc_id")
     return members.withColumn("doc_id", F.explode(F.array("doc_id", "keep_id"))).distinct()
 
 
