@@ -2,8 +2,8 @@
 
 Texts are equal if they are identical after lower-casing A-Z, with null as empty. The index is a
 table of shards, each a minimal perfect hash whose slots hold a full SHA-256 digest and the id of
-the document that won it. It takes some 41 bytes per distinct text, and can be written as Parquet
-and reused for every later delivery.
+the document that won it. It takes some 41 bytes per distinct text, and can be written as Parquet,
+reused for every later delivery and extended by it.
 
 Only digests are shuffled, reduced to one row per distinct text before they meet the index. Texts
 move only for documents that a digest calls repeats, to be compared byte for byte with the winner.
@@ -12,7 +12,7 @@ move only for documents that a digest calls repeats, to be compared byte for byt
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -21,9 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from metricworks.llm.batches import raw_bytes, with_computed
+from metricworks.llm.batches import binary_array, raw_bytes, with_computed
 from metricworks.llm.perfect_hash import NO_SLOT, PerfectHash
-from metricworks.llm.tables import broadcast_if_few, join_on_id, keep_once
+from metricworks.llm.selection import join_on_id, keep_once
 from metricworks.operators.joins import equi_join, join_lookup
 from metricworks.operators.reshape import union_all
 from metricworks.session import rows_per_task, shuffle_partitions
@@ -36,6 +36,7 @@ Digest = Callable[[bytes], bytes]
 
 # The digest tells apart different texts that were given the same id.
 _DOCUMENT = ["doc_id", "digest"]
+_DIGEST_BYTES = 32
 _WORD, _ID = np.dtype("<u8"), np.dtype("<i8")
 
 
@@ -46,9 +47,18 @@ def sha256(content: bytes) -> bytes:
 
 def build_index(history: DataFrame, *, digest: Digest = sha256) -> DataFrame:
     """The index of a corpus. Of equal texts the largest ``doc_id`` wins; a null id wins nothing."""
-    digests, found = materialize_observed(_digests(history, digest))
-    shards = _shard_count(history.sparkSession, found["rows"])
-    return _index(digests, shards).withColumn("shards", F.lit(shards))
+    return _sized_index(_digests(history, digest))
+
+
+def extend_index(index: DataFrame, docs: DataFrame, *, digest: Digest = sha256) -> DataFrame:
+    """The index after ``docs`` have joined the history, made without reading the history's texts.
+
+    A text that the index holds keeps its winner, and a new one gets that of ``match_history``. A
+    delivery that is added twice therefore changes nothing. The shards grow in number as needed.
+    """
+    held = index.mapInArrow(_slots, "digest binary, held_id bigint")
+    winner = F.coalesce(F.max("held_id"), F.max("doc_id")).alias("doc_id")
+    return _sized_index(union_all([held, _digests(docs, digest)]).groupBy("digest").agg(winner))
 
 
 def match_history(
@@ -135,6 +145,20 @@ def _index(digests: DataFrame, shards: int) -> DataFrame:
     return _by_shard(named, shards).applyInArrow(_build_shard, INDEX_DDL)
 
 
+def _sized_index(digests: DataFrame) -> DataFrame:
+    digests, found = materialize_observed(digests)
+    shards = _shard_count(digests.sparkSession, found["rows"])
+    return _index(digests, shards).withColumn("shards", F.lit(shards))
+
+
+def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shards in batches:
+        for digests, winners in zip(shards["digests"], shards["winners"]):
+            content, ids = np.frombuffer(digests.as_py(), "u1"), np.frombuffer(winners.as_py(), _ID)
+            held = binary_array(content, _DIGEST_BYTES * np.arange(len(ids) + 1))
+            yield pa.record_batch({"digest": held, "held_id": ids})
+
+
 def _build_shard(entries: pa.Table) -> pa.Table:
     keys = _keys(entries)
     function = PerfectHash.of(keys)
@@ -179,10 +203,10 @@ def _claims(digests: DataFrame, index: DataFrame, shards: int) -> DataFrame:
 def _checked_groups(claims: DataFrame, texts: DataFrame, digest: Digest) -> tuple[DataFrame, int]:
     """The claims and their number, with any text that differs from its winner's grouped anew."""
     claims, found = materialize_observed(claims)
-    claimed = broadcast_if_few(claims.withColumnRenamed("digest", "claimed"), found["rows"])
+    claimed = join_on_id(texts, claims.withColumnRenamed("digest", "claimed"), found["rows"])
     normalise, ddl = partial(_normalise, digest=digest), "digest binary, content binary"
     contents = materialize(
-        with_computed(join_on_id(texts, claimed), normalise, ["text"], ddl)
+        with_computed(claimed, normalise, ["text"], ddl)
         .where(F.col("digest") == F.col("claimed"))
         .select(*claims.columns, "content")
     )

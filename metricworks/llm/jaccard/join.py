@@ -17,7 +17,7 @@ from metricworks.llm.jaccard.components import connected_components
 from metricworks.llm.jaccard.prefixes import count_private_shingles, shared_prefixes
 from metricworks.llm.jaccard.shingles import shingle_sets
 from metricworks.llm.jaccard.similarity import Similarity
-from metricworks.llm.tables import broadcast_if_few, keep_once
+from metricworks.llm.selection import join_on_id, keep_once
 from metricworks.operators.joins import join_lookup
 from metricworks.operators.reshape import union_all
 from metricworks.sources.scratch import materialize, materialize_observed
@@ -54,7 +54,7 @@ def near_duplicates(
         repeated=F.count_if(F.col("listings") > 1),
     )
     wanted = classes.select("doc_id", F.col("digest").alias("wanted"), "copies")
-    chosen = named.join(broadcast_if_few(wanted, found["rows"]), "doc_id")
+    chosen = join_on_id(named, wanted, found["rows"])
     sets = (
         with_computed(chosen, describe, ["text"], _WHOLE_SET)
         .where(F.col("digest") == F.col("wanted"))

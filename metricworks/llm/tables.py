@@ -1,13 +1,11 @@
-"""The corpus tables, and ways to pick documents out of them by id."""
+"""The corpus tables, and ways to handle their texts and rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricworks.operators.joins import BROADCAST_ROWS, JoinType
 from metricworks.sources.inputs import InputTable
-from metricworks.sources.scratch import materialize_observed
 
 DOCUMENTS = InputTable(
     "documents", "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -26,36 +24,3 @@ def text_or_empty(name: str = "text") -> Column:
 def packed(df: DataFrame, *columns: Column | str) -> DataFrame:
     """The given columns beside ``row``, a struct of the whole row, whose names cannot clash."""
     return df.select(*columns, F.struct("*").alias("row"))
-
-
-def broadcast_if_few(ids: DataFrame, rows: int) -> DataFrame:
-    """Mark a narrow table of counted rows for broadcast, unless they are too many.
-
-    A short list of ids then spares the texts a shuffle, and a long one meets them in a plain join.
-    """
-    return F.broadcast(ids) if rows <= BROADCAST_ROWS else ids
-
-
-def join_on_id(docs: DataFrame, ids: DataFrame, how: JoinType = "inner") -> DataFrame:
-    """Join by ``doc_id``, with null as an id like any other."""
-    other = ids.withColumn("doc_id", F.col("doc_id").cast("bigint"))
-    return docs.join(other, docs["doc_id"].eqNullSafe(other["doc_id"]), how).drop(other["doc_id"])
-
-
-def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents that ``verdicts`` marks as ``kept``, each in one row, with all their columns.
-
-    ``verdicts`` also holds ``listings``, the number of rows that a document has in ``docs``.
-    """
-    per_id = verdicts.groupBy("doc_id").agg(
-        F.bool_or("kept").alias("kept"), F.sum("listings").alias("listings")
-    )
-    exceptions, found = materialize_observed(
-        per_id.where(~F.col("kept") | (F.col("listings") > 1)), repeated=F.count_if("kept")
-    )
-    exceptions = broadcast_if_few(exceptions, found["rows"])
-    listed_once = join_on_id(docs, exceptions.select("doc_id"), "anti")
-    if not found["repeated"]:
-        return listed_once
-    repeated = join_on_id(docs, exceptions.where("kept").select("doc_id"), "semi")
-    return listed_once.union(repeated.dropDuplicates(["doc_id", "text"]))

@@ -10,6 +10,7 @@ from metricworks.llm.exact_dedup import (
     build_index,
     drop_exact_duplicates,
     exact_duplicates,
+    extend_index,
     match_history,
     sha256,
 )
@@ -67,6 +68,19 @@ def test_a_stored_index_serves_a_later_delivery(spark, tmp_path):
     )
 
 
+def test_an_extended_index_keeps_its_winners_and_learns_new_texts(spark):
+    history = documents(spark, [(1, "old"), (2, "OLD")])
+    added = documents(spark, [(7, "Old"), (8, "new"), (9, "New"), (10, None), (None, "no id")])
+    index = build_index(history.limit(0))
+    for delivery in (history, added, added):
+        index = extend_index(index, delivery)
+    latest = documents(spark, [(20, "oLd"), (21, "NEW"), (22, ""), (23, "no id")])
+    assert_same_rows(
+        match_history(latest, history.union(added), index).collect(),
+        [(20, 2, False), (21, 9, False), (22, 10, False), (23, 23, True)],
+    )
+
+
 def test_one_unchanged_row_stays_per_text(spark):
     rows = [(1, "a"), (2, "A"), (2, "A"), (3, None), (4, ""), (None, "b"), (5, "c")]
     docs = documents(spark, rows, "kept", "listings")
