@@ -8,7 +8,7 @@ and an empty table passes through empty.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from metricworks.llm.bpe import encode_texts
@@ -18,7 +18,7 @@ from metricworks.llm.mixing import mix_documents
 from metricworks.llm.queries import TRAINING_MIX, multilingual_tokenizer, toxicity_model
 from metricworks.llm.tables import DOCUMENTS
 from metricworks.llm.toxicity import drop_toxic
-from metricworks.sources.scratch import materialize
+from metricworks.sources.outputs import JobOutput
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +62,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a folder that also holds their ``labels``."""
-    docs = DOCUMENTS.read(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a folder that also holds their ``labels``.
+
+    Each stage's rows are published in ``output`` under its name, and the report counts them.
+    Without ``output`` they go to scratch space that lasts as long as the application.
+    """
+    out, docs, rows_after = JobOutput(spark, output), DOCUMENTS.read(spark, sf_dir), {}
+    for name, stage in STAGES:
+        written = Observation()
+        result = stage(spark, docs, sf_dir).observe(written, F.count("*").alias("rows"))
+        docs = out.publish(name, result)
+        rows_after[name] = written.get["rows"]
+    out.report("corpus_pipeline", rows_after=rows_after)
     return docs
