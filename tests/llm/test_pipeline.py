@@ -43,9 +43,12 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     assert decoded.to_pylist() == [(texts[row.doc_id] or "").encode() for row in final]
 
 
-def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
+def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path, out):
     for table in (DOCUMENTS, LABELS):
         write_parquet(tmp_path / f"{table.name}.parquet", table, [])
-    result = corpus_pipeline.run(spark, str(tmp_path))
+    result = corpus_pipeline.run(spark, str(tmp_path), out.location)
     assert result.columns == ["doc_id", "lang", "source", "n_chars", "token_ids", "n_tokens"]
     assert result.isEmpty()
+    assert spark.read.parquet(f"{out.location}/mixing").columns == DOCUMENTS.schema.names
+    counted = out.last_report("corpus_pipeline")["rows_after"]
+    assert counted == {name: 0 for name, _ in corpus_pipeline.STAGES}

@@ -1,10 +1,20 @@
-"""The queries on the sample tables, against their SQL or their held-out labels."""
+"""The queries on the sample tables, against their SQL, held-out labels or plain Python."""
+
+import base64
+import hashlib
+import html
+import os
+import re
+import struct
+from pathlib import Path
 
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from metricworks.llm import queries
-from metricworks.llm.tables import DOCUMENTS, LABELS
+from metricworks.llm.bpe.chunks import SPLIT_PATTERN
+from metricworks.llm.tables import DOCUMENTS, LABELS, PAGES
 from tests.comparison import assert_matches_sql
 
 
@@ -26,3 +36,37 @@ def test_held_out_toxicity(spark, sample_tables):
     flagged = dict(judged.groupBy("toxic").avg("predicted").collect())
     assert flagged[1] > 0.85
     assert flagged[0] < 0.02
+
+
+def test_page_texts_are_the_blocks_of_each_article(spark, sample_tables):
+    found = {row.page_id: row.text for row in queries.page_texts(spark, sample_tables).collect()}
+    for page in PAGES.read(spark, sample_tables).collect():
+        article = (page.html or "").partition("<article>")[2].partition("</article>")[0]
+        blocks = re.split("</?(?:h1|p|br)>", article)
+        lines = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
+        assert found[page.page_id] == "\n".join(filter(None, lines))
+
+
+def test_token_digests_are_those_of_tiktoken(spark, sample_tables):
+    lines = Path(os.environ["TOKENIZER_DIR"], queries.RANK_FILE).read_text().splitlines()
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, lines)}
+    plain = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def digests(text):
+        ids = plain.encode_ordinary(text)
+        contents = struct.pack(f"<{len(ids)}I", *ids), text.encode()
+        return len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)
+
+    found = {row.doc_id: row[1:] for row in queries.token_digests(spark, sample_tables).collect()}
+    docs = DOCUMENTS.read(spark, sample_tables).collect()
+    assert found == {row.doc_id: digests(row.text or "") for row in docs}
+
+
+def test_the_mix_spends_its_budget_within_each_cap(spark, sample_tables):
+    found = queries.mixed_word_counts(spark, sample_tables).collect()
+    targets = {row.source: row.target for row in found}
+    assert sum(targets.values()) == pytest.approx(1.5 * sum(row.size for row in found))
+    assert all(row.taken <= 2 * row.size for row in found)
+    for source, target in targets.items():
+        own = [row for row in found if row.source == source]
+        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own)
