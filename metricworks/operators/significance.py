@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from metricworks.functions.arithmetic import ratio
 from metricworks.functions.columns import ColumnOrName, as_column, named
 from metricworks.functions.probability import Alternative, normal_p_value, student_p_value
+from metricworks.operators.joins import with_group_values
 from metricworks.operators.ordering import running_totals
 
 # The normal approximation to a proportion needs more successes, and failures, than this.
 MIN_OUTCOMES = 10
 _CONTINUITY = 0.5
+_WEIGHTS = ("a", "b", "mass_a", "mass_b")
 
 
 @dataclass(frozen=True)
@@ -103,6 +105,23 @@ def welch_test(
     return with_welch_test(df.groupBy(*by).agg(*named(moments)), comparison)
 
 
+def weighted_welch_test(
+    df: DataFrame,
+    value: ColumnOrName,
+    comparison: Comparison,
+    by: Sequence[str] = (),
+    *,
+    frequency: ColumnOrName,
+) -> DataFrame:
+    """``welch_test`` of a stored table, read twice, whose rows each count ``frequency`` times."""
+    weights = _sample_weights(value, comparison, frequency)
+    weighted = _with_masses(df.select(*by, as_column(value).alias("value"), *named(weights)))
+    totals = weighted.groupBy(*by).agg(*[F.sum(name).alias(f"{name}_total") for name in _WEIGHTS])
+    moments = named(_weighted_moments("a") | _weighted_moments("b"))
+    groups = with_group_values(weighted, totals, by).groupBy(*by)
+    return with_welch_test(groups.agg(*moments), comparison)
+
+
 def with_welch_test(moments: DataFrame, comparison: Comparison) -> DataFrame:
     """Add ``t_statistic``, ``freedom`` and the verdict to ``n_``, ``mean_`` and ``variance_``."""
     error_a, error_b = ratio("variance_a", "n_a"), ratio("variance_b", "n_b")
@@ -119,28 +138,31 @@ def with_welch_test(moments: DataFrame, comparison: Comparison) -> DataFrame:
 
 
 def mann_whitney_test(
-    df: DataFrame, value: ColumnOrName, comparison: Comparison, by: Sequence[str] = ()
+    df: DataFrame,
+    value: ColumnOrName,
+    comparison: Comparison,
+    by: Sequence[str] = (),
+    *,
+    frequency: ColumnOrName | None = None,
 ) -> DataFrame:
     """The Mann-Whitney test by the normal approximation, corrected for ties and continuity.
 
     ``u_statistic`` counts the pairs in which a is larger, a tie as half, and ``u_variance`` is 0
     when nothing can be ranked. No pair is formed: values are counted, when this is called, and
     each distinct value meets the running total of the other sample. Nulls are skipped. The
-    samples' moments come along, so ``with_welch_test`` needs no second scan.
+    samples' moments come along, so ``with_welch_test`` needs no second scan. A row counts once, or
+    ``frequency`` times.
     """
+    weights = _sample_weights(value, comparison, F.lit(1) if frequency is None else frequency)
     frequencies = df.groupBy(*by, as_column(value).alias("value")).agg(
-        *[F.count(sample).alias(side) for side, sample in comparison.split(value).items()]
+        *[F.sum(weight).alias(side) for side, weight in weights.items()]
     )
-    number = F.col("value").cast("double")
-    weighted = frequencies.withColumns(
-        {f"mass_{side}": F.zeroifnull(number * F.col(side)) for side in "ab"}
-    )
-    ranked = running_totals(weighted, ["a", "b", "mass_a", "mass_b"], ["value"], by)
+    ranked = running_totals(_with_masses(frequencies), _WEIGHTS, ["value"], by)
 
     tied, size = F.col("a") + F.col("b"), F.col("a_total") + F.col("b_total")
     from_middle_rank = F.col("a_through") + F.col("b_through") - (tied + size) / 2
     sums = ranked.groupBy(*by).agg(
-        *named(_weighted_moments(number, "a") | _weighted_moments(number, "b")),
+        *named(_weighted_moments("a") | _weighted_moments("b")),
         F.zeroifnull(F.sum(F.col("a") * (F.col("b_through") - F.col("b") / 2))).alias(
             "u_statistic"
         ),
@@ -162,8 +184,23 @@ def mann_whitney_test(
     )
 
 
-def _weighted_moments(value: Column, side: str) -> dict[str, Column]:
-    frequency = F.col(side)
+def _sample_weights(
+    value: ColumnOrName, comparison: Comparison, frequency: ColumnOrName
+) -> dict[str, Column]:
+    """How many values a row adds to ``a`` and to ``b``; none if its value is null."""
+    counted = comparison.split(F.when(as_column(value).isNotNull(), as_column(frequency)))
+    return {side: F.zeroifnull(weight) for side, weight in counted.items()}
+
+
+def _with_masses(frequencies: DataFrame) -> DataFrame:
+    value = F.col("value").cast("double")
+    return frequencies.withColumns(
+        {f"mass_{side}": F.zeroifnull(value * F.col(side)) for side in "ab"}
+    )
+
+
+def _weighted_moments(side: str) -> dict[str, Column]:
+    value, frequency = F.col("value").cast("double"), F.col(side)
     sample = F.when(frequency > 0, value)
     deviation = sample - ratio(f"mass_{side}_total", f"{side}_total")
     variance = ratio(F.sum(frequency * deviation * deviation), F.sum(frequency) - 1)

@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricworks.operators.assignment import classify_among, drop_mixed_counted
-from metricworks.operators.cleaning import quantile_limits, within_limits
-from metricworks.operators.distribution import Distribution
+from metricworks.operators.assignment import classify_among, drop_mixed
+from metricworks.operators.cleaning import within_limits
+from metricworks.operators.distribution import Distribution, count, quantile
 from metricworks.operators.reshape import stack
-from metricworks.operators.significance import Comparison, mann_whitney_test, welch_test
+from metricworks.operators.significance import Comparison, mann_whitney_test, weighted_welch_test
 from metricworks.plans.delivery.log import city_events
 from metricworks.sources.inputs import Source
 from metricworks.sources.outputs import JobOutput
-from metricworks.sources.scratch import materialize
 
 
 def two_city_spend_test(
@@ -30,23 +29,27 @@ def two_city_spend_test(
 
     Welch's test compares means and so runs without each city's biggest spenders; the rank test
     is not swayed by them and sees everyone. Customers of both cities would link the samples and
-    are left out. The report gives their number and the trimming limits.
+    are left out. The report gives their number and the trimming limits. The limits and both tests
+    come from one stored table of how many customers spent each amount.
     """
     cities = [first_city, second_city]
     comparison = Comparison("city_name", *cities, alternative="greater", alpha=alpha)
     spend = F.sum("revenue").cast("double")
-    residents, mixed = drop_mixed_counted(
-        classify_among(_sales(spark, source), "user_id", "city_name", cities, spend=spend)
-    )
-    customers = materialize(residents.drop("user_id"))
-    limits = quantile_limits(customers, "spend", "city_name", cities, trim_level)
+    customers = classify_among(_sales(spark, source), "user_id", "city_name", cities, spend=spend)
+    amounts = Distribution.of(customers, "spend", ["city_name", "is_mixed"])
+    # One row for each city, and one for the customers of both.
+    groups = sorted(amounts.summarize(users=count(), limit=quantile(trim_level)).collect())
+    limits = {group.city_name: group.limit for group in groups if not group.is_mixed}
     JobOutput(spark, output).report(
-        "two_city_spend_test", users_in_both_cities=mixed.get["units"], trimming_limits=limits
+        "two_city_spend_test",
+        users_in_both_cities=sum(group.users for group in groups if group.is_mixed),
+        trimming_limits=limits,
     )
 
-    trimmed = customers.where(within_limits("spend", "city_name", limits))
-    by_mean = welch_test(trimmed, "spend", comparison)
-    by_rank = mann_whitney_test(customers, "spend", comparison)
+    residents = drop_mixed(amounts.counts)
+    trimmed = residents.where(within_limits("value", "city_name", limits))
+    by_mean = weighted_welch_test(trimmed, "value", comparison, frequency="frequency")
+    by_rank = mann_whitney_test(residents, "value", comparison, frequency="frequency")
     rankable = (F.least("n_a", "n_b") > 1) & (F.col("u_variance") > 0)
     tests = {
         "welch": by_mean.withColumnRenamed("t_statistic", "statistic"),

@@ -12,6 +12,7 @@ from metricworks.operators.significance import (
     Comparison,
     mann_whitney_test,
     proportion_test,
+    weighted_welch_test,
     welch_test,
     with_proportion_test,
     with_welch_test,
@@ -55,6 +56,17 @@ def test_mann_whitney_without_evidence(spark, first, second, u, p_value):
     assert (result.u_statistic, result.p_value) == (u, p_value)
 
 
+@pytest.mark.parametrize(
+    "of_rows, of_counts",
+    [(welch_test, weighted_welch_test), (mann_whitney_test, mann_whitney_test)],
+    ids=["welch", "mann_whitney"],
+)
+def test_a_frequency_table_gives_the_result_of_its_rows(spark, of_rows, of_counts):
+    rows = samples(spark, FIRST, SECOND)
+    found = of_counts(rows.groupBy("arm", "x").count(), "x", ARMS, frequency="count").first()
+    assert found.asDict() == pytest.approx(of_rows(rows, "x", ARMS).first().asDict())
+
+
 def test_welch_from_rows_and_from_the_rank_tests_moments(spark):
     errors = variance(FIRST) / 90, variance(SECOND) / 60
     t = (fmean(FIRST) - fmean(SECOND)) / math.sqrt(sum(errors))
