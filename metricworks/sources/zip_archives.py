@@ -1,6 +1,6 @@
 """CSV files inside ZIP archives, which Spark's own readers cannot open.
 
-One stage reads the archives' directories and a second spreads their members over the cluster, so
+One stage reads the archives' directories and a second deals their members out by size, so
 a large archive is shared among tasks. Members are streamed block by block and never held whole.
 """
 
@@ -21,9 +21,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricworks.operators.ordering import running_totals
 from metricworks.sources.csv_records import RECORD_MB, arrow_file_system, read_records
 from metricworks.sources.deliveries import delivered_files
-from metricworks.sources.scratch import materialize
 
 # The task functions travel with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,12 +44,16 @@ def read_zipped_csv_text(
     megabytes stops the job with an error that names the archive.
     """
     archives, count = delivered_files(spark, folder, _ZIP, _ZIP)
-    members = materialize(
-        archives.coalesce(1 + count // _ARCHIVES_PER_TASK).mapInArrow(_list_members, _MEMBERS)
-    )
+    listed = archives.coalesce(1 + count // _ARCHIVES_PER_TASK).mapInArrow(_list_members, _MEMBERS)
+    members = running_totals(listed, ["text_bytes"], ["archive", "member"])
     files, text_bytes = members.agg(F.count("*"), F.zeroifnull(F.sum("text_bytes"))).first()
+    tasks = _task_count(spark, files, text_bytes)
+    # With all text laid end to end, a member goes to the task whose share holds its middle.
+    middle = F.col("text_bytes_through") - F.col("text_bytes") / 2
+    task = (middle * tasks / (text_bytes + 1)).cast("int").alias("task")
     return (
-        members.repartition(_task_count(spark, files, text_bytes))
+        members.select("archive", "member", task)
+        .repartitionById(tasks, "task")
         .sortWithinPartitions("archive", "member")
         .mapInArrow(
             partial(_read_members, header=list(header), record_mb=record_mb),

@@ -7,6 +7,7 @@ import zipfile
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from metricworks.plans.conversion.events import zipped_events_ingest
 from metricworks.plans.games.catalog import game_catalog_prepare
@@ -14,6 +15,7 @@ from metricworks.plans.games.ingest import game_catalog_csv_ingest
 from metricworks.plans.tickets.ingest import ticket_orders_csv_ingest
 from metricworks.sources.inputs import SchemaError
 from metricworks.sources.schemas import AB_EVENTS, TICKET_ORDERS
+from metricworks.sources.zip_archives import read_zipped_csv_text
 from tests.awkward_tables import awkward_rows
 from tests.comparison import assert_same_rows
 
@@ -89,6 +91,18 @@ def test_files_with_hidden_names_are_loaded_or_named(spark, delivery):
         ticket_orders_csv_ingest(spark, str(delivery / "csv"), multiline=False)
 
 
+def test_members_are_shared_out_by_their_size(spark, delivery):
+    large = {f"large{n}.csv": as_csv(["text"], [{"text": "x" * 1023}] * 1024) for n in range(8)}
+    small = {f"small{n}.csv": as_csv(["text"], [{"text": "x"}]) for n in range(200)}
+    write_archive(delivery / "uneven.zip", large | small)
+    rows = read_zipped_csv_text(spark, str(delivery), ["text"])
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.sum(F.length("text"))).collect()
+    loads = [load for _, load in tasks]
+    assert sum(loads) == 8 * 1023 * 1024 + 200
+    assert len(loads) == min(2, spark.sparkContext.defaultParallelism)
+    assert max(loads) - min(loads) <= 200
+
+
 def test_the_longest_record_is_a_setting(spark, delivery):
     content = as_csv(AB_EVENTS.schema.names, [{"details": "x" * (3 << 20)}])
     write_archive(delivery / "long.zip", {"events.csv": content})
