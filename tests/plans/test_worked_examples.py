@@ -152,6 +152,32 @@ LISTINGS = {
         ("town", date(2016, 6, 1), 1.0, 99.0, 1.0),
     )
 }
+TRIAL = {
+    # A has mean 4 and variance 4, and B mean 2 and variance 2. Of six pairs A wins five.
+    schemas.APP_SESSIONS: rows(
+        "region device test_group page_counter",
+        *[("east", "tv", "A", pages) for pages in (2, 4, 6, None)],
+        *[("east", "tv", "B", pages) for pages in (1, 3)],
+        *[("west", "tv", "A", 7), (None, "tv", "B", 1), ("east", "tv", None, 9)],
+    )
+}
+TWO_CITIES = {
+    # Ann buys twice and Eve in both cities. Trimming takes each city's biggest spender.
+    schemas.DELIVERY_EVENTS: rows(
+        "city_name user_id revenue",
+        *zip(["Ostrivan"] * 6, "ann ann bob cy dee eve".split(), money(1, 3, 4, 7, 90, 5)),
+        *zip(["Velmorsk"] * 4, "eve fay gus hal".split(), money(5, 1, 3, 4)),
+    )
+}
+ROUNDS = {
+    schemas.COMPANY_ROUNDS: rows(
+        "line_no company_id company_id_incomplete funding_round_id funded_at funding_round_type",
+        (1, 5, 6, 10, "2021-05-01", " Angel"),
+        (2, None, 6, 11, "soon", None),
+        (3, 7, None, None, "2021-06-01", "other"),
+    )
+}
+RAW = RAW_ORDERS | SHOP | SESSIONS | GAMES | ROUNDS | {schemas.TICKET_EVENTS: []}
 
 # Per job: its tables, the columns to compare if not all, and the expected rows.
 EXAMPLES = {
@@ -355,6 +381,62 @@ EXAMPLES = {
         "game_name group_size copy_no",
         [("go", 2, 1), ("go", 2, 2), ("old", 2, 1), ("old", 2, 2)],
     ),
+    "sorted_table_preview": (
+        BILLING,
+        "place user_id tariff",
+        [
+            *[(1, 1, "smart"), (2, 1, "smart"), (3, 2, "smart"), (4, 2, "ultra")],
+            *[(5, 3, "smart"), (6, 4, "legacy")],
+        ],
+    ),
+    "session_depth_tests_by_segment": (
+        TRIAL,
+        "region n_a n_b mean_a mean_b t_statistic welch_df u_statistic",
+        [
+            ("east", 3, 2, 4.0, 2.0, 2 / math.sqrt(4 / 3 + 1), 49 / 17, 5.0),
+            ("west", 1, 0, 7.0, None, None, None, 0.0),
+        ],
+    ),
+    "two_city_spend_test": (
+        TWO_CITIES,
+        "test_name n_1 n_2 mean_1 mean_2 statistic",
+        [("welch", 3, 2, 5.0, 2.0, 3 / math.sqrt(2)), ("mann_whitney", 4, 3, 26.25, 8 / 3, 11.0)],
+    ),
+    "startup_funding_rounds": (
+        ROUNDS,
+        "funding_round_id company_id funded_at funding_round_type",
+        [(10, 5, MAY, "angel"), (11, 6, None, None)],
+    ),
+    "duplicate_stats": (
+        RAW,
+        "table_name row_count duplicate_groups rows_in_groups surplus_rows",
+        [
+            *[("ab_events", 8, 2, 4, 2), ("ab_participants", 6, 0, 0, 0)],
+            *[("app_sessions", 5, 1, 2, 1), ("ticket_orders", 6, 1, 2, 1)],
+            ("game_catalog", 5, 1, 2, 1),
+        ],
+    ),
+    "category_value_counts": (
+        RAW,
+        "value_text row_count",
+        [("rub", 5), ("RUB", 1), ("2", 1), ("5", 2), ("9", 1), (None, 1)],
+    ),
+    "text_column_type_check": (
+        RAW,
+        "column_name filled_count suggested_type lost_count",
+        [("user_score", 5, "number", 1), ("funded_at", 3, "date", 1), ("rating", 0, "text", 0)],
+    ),
+    "table_profile_report": (
+        RAW,
+        "finding value_text tally",
+        [("nulls", None, 0), ("distinct", None, 2), ("value", "tv", 5), ("value", "phone", 1)],
+    ),
+}
+# The profiles are long, so only their rows about these columns are compared.
+PROFILED_COLUMNS = {
+    "category_value_counts": ["currency_code", "page_counter"],
+    "text_column_type_check": ["user_score", "funded_at", "rating"],
+    "table_profile_report": ["device"],
 }
 
 
@@ -364,7 +446,10 @@ def results(request, spark):
 
     def run(name):
         tables, columns, _ = EXAMPLES[name]
-        return JOBS[name](spark, source(spark, tables)).select(*columns.split()).collect()
+        result = JOBS[name](spark, source(spark, tables))
+        if name in PROFILED_COLUMNS:
+            result = result.where(result["column_name"].isin(PROFILED_COLUMNS[name]))
+        return result.select(*columns.split()).collect()
 
     tests = [item for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(6) as pool:
