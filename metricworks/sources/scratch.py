@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
@@ -19,6 +20,10 @@ from metricworks.sources.storage import TemporaryFolder
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+# By default Parquet gathers a hundred rows before it looks at their size.
+_LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -34,18 +39,31 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:
-    """An unused location under the shared folder that lasts until the application ends."""
-    return f"{_run_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    """An unused location in the shared folder, until the application or ``scratch_scope`` ends."""
+    parent = _scope.get() or _run_folder(spark, shared_folder(spark))
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that are made in a block at its end. Publish its results first."""
+    with temporary_location(spark, "scope") as location:
+        token = _scope.set(location)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, *, large_rows: bool = False) -> DataFrame:
     """Compute ``df`` once into a scratch table and return a scan of that table.
 
     This cuts lineage like a reliable checkpoint, and also leaves the planner with the true size
-    and with columns that it can prune.
+    and with columns that it can prune. With ``large_rows``, of a megabyte or so, they are written
+    and read only a few at a time.
     """
     location = scratch_location(df.sparkSession, "table")
-    df.write.parquet(location)
+    df.write.options(**_LARGE_ROWS if large_rows else {}).parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
