@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from metricworks.functions.columns import ColumnOrName, as_column
-from metricworks.llm.tables import packed
+from metricworks.llm.tables import packed, unpacked
 
 # Working arrays are some tens of times the size of the text that they describe.
 SLICE_BYTES = 2 << 20
@@ -27,8 +27,8 @@ def with_computed(
 ) -> DataFrame:
     """Add the columns of ``ddl``, which ``compute`` derives from the text columns ``texts``.
 
-    ``compute`` gets one Arrow string array per text column, with nulls as empty texts, and returns
-    one sequence per new column. Only the texts travel to Python.
+    ``compute`` gets one Arrow array per string or binary column, with nulls made empty, and returns
+    one sequence per new column. Only the texts travel to Python. New columns replace namesakes.
     """
     schema = StructType.fromDDL(ddl)
     fields = list(to_arrow_schema(schema))
@@ -47,9 +47,7 @@ def with_computed(
 
     # Behind a generator the function runs once, even if a later filter refers to its result.
     once = F.explode(F.array(computed(*map(as_column, texts)))).alias("new")
-    replaced = {name.lower() for name in schema.names}
-    kept = [F.col("row")[name].alias(name) for name in df.columns if name.lower() not in replaced]
-    return packed(df, once).select(*kept, "new.*")
+    return unpacked(packed(df, once), **{name: F.col("new")[name] for name in schema.names})
 
 
 def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
@@ -69,7 +67,9 @@ def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, i
 
 
 def filled(texts: pa.Array) -> pa.Array:
-    """The texts as plain strings, with nulls made empty."""
+    """Strings or byte strings in their plain Arrow type, with nulls made empty."""
+    if texts.type in (pa.binary(), pa.large_binary()):
+        return texts.cast(pa.binary()).fill_null(b"")
     return texts.cast(pa.string()).fill_null("")
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricworks.functions.columns import named, quoted
 from metricworks.sources.inputs import InputTable
 
 DOCUMENTS = InputTable(
@@ -15,12 +18,22 @@ PAGES = InputTable("pages", "page_id bigint, url string, html string")
 
 LABELS = InputTable("labels", "doc_id bigint, toxic int")
 
+EMBEDDINGS = InputTable("embeddings", "vec_id bigint, embedding array<double>")
+
 
 def text_or_empty(name: str = "text") -> Column:
     """A text column in which null counts as empty."""
     return F.coalesce(name, F.lit(""))
 
 
-def packed(df: DataFrame, *columns: Column | str) -> DataFrame:
+def packed(df: DataFrame, *columns: Column | str, without: Sequence[str] = ()) -> DataFrame:
     """The given columns beside ``row``, a struct of the whole row, whose names cannot clash."""
-    return df.select(*columns, F.struct("*").alias("row"))
+    kept = [quoted(name) for name in df.columns if name not in without]
+    return df.select(*columns, F.struct(*kept).alias("row"))
+
+
+def unpacked(df: DataFrame, **added: Column) -> DataFrame:
+    """The columns of a ``packed`` row, and then the ``added`` ones, which replace namesakes."""
+    replaced = {name.lower() for name in added}
+    kept = [name for name in df.schema["row"].dataType.names if name.lower() not in replaced]
+    return df.select(*[F.col("row")[name].alias(name) for name in kept], *named(added))
