@@ -9,18 +9,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from metricworks.llm.alignment import TokenizerPair, count_links, encode_both, summarise_alignment
 from metricworks.llm.bpe import Tokenizer, Vocabulary, as_uint32_bytes, decoded, encode_texts
+from metricworks.llm.clustering import cluster_vectors, quantised
 from metricworks.llm.exact_dedup import exact_duplicates
 from metricworks.llm.html_extraction import extract_main_text
 from metricworks.llm.jaccard import Similarity, near_duplicates
 from metricworks.llm.language_id import identify_language, train_language_model
 from metricworks.llm.line_dedup import remove_repeated_lines
 from metricworks.llm.mixing import Recipe, plan_mix
-from metricworks.llm.tables import DOCUMENTS, LABELS, PAGES
+from metricworks.llm.packing import cut_pieces, pack_pieces
+from metricworks.llm.pretrained import ByteLevelBpe, SentencePiece
+from metricworks.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from metricworks.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from metricworks.llm.url_filter import ALLOW, BLOCK, RULES_DDL, filter_urls
 from metricworks.sources.constants import constant_table
 from metricworks.sources.inputs import Source
+from metricworks.sources.scratch import materialize
 
 # Holds DuckDB statements, named after the queries, that restate those which SQL can express.
 SQL_FOLDER = Path(__file__).parent / "sql"
@@ -34,6 +39,8 @@ URL_RULES = (
     ("com", "/de/", BLOCK),
 )
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+BYTE_BPE_FILE, PIECE_MODEL_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
+SEQUENCE_TOKENS, END_OF_DOCUMENT = 1024, 2
 CLOSE_COPIES = Similarity(width=4, threshold=0.85)
 TRAINING_MIX = Recipe(weights=(5, 2, 1), budget=1.5, max_repeats=2)
 
@@ -103,6 +110,44 @@ def exact_copy_groups(spark: SparkSession, source: Source) -> DataFrame:
     return groups.select("doc_id", "keep_id", "group_size", "kept", text_sha256)
 
 
+def embedding_clusters(spark: SparkSession, source: Source) -> DataFrame:
+    """Every usable embedding's cluster of sixteen after three rounds, with the inertias."""
+    vectors = quantised(EMBEDDINGS.read(spark, source), dimensions=64, scale=64)
+    found = cluster_vectors(vectors, clusters=16, rounds=3, seed=1)
+    written = [",".join(map(str, centroid)) for centroid in found.centroids]
+    return found.assignments.withColumns(
+        {
+            "cluster_inertia": F.get(F.lit(found.inertias).cast("array<bigint>"), "cluster"),
+            "inertia": F.lit(sum(found.inertias)).cast("bigint"),
+            "centroid_sha256": F.sha2(F.get(F.lit(written).cast("array<string>"), "cluster"), 256),
+        }
+    )
+
+
+def packed_pieces(
+    spark: SparkSession, source: Source, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The place of every document's pieces in the training sequences, with their checksums."""
+    tokenizer = ByteLevelBpe(_tokenizer_file(BYTE_BPE_FILE, tokenizer_dir))
+    pieces = cut_pieces(DOCUMENTS.read(spark, source), tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def token_alignments(
+    spark: SparkSession, source: Source, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How every document's byte-level tokens line up with its sentence pieces."""
+    tokenizers = TokenizerPair(
+        ByteLevelBpe(_tokenizer_file(BYTE_BPE_FILE, tokenizer_dir), specials_as_text=True),
+        SentencePiece(_tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir)),
+    )
+    docs = DOCUMENTS.read(spark, source).select("doc_id", "text")
+    encoded = materialize(encode_both(docs, tokenizers).drop("text"))
+    summaries = summarise_alignment(encoded, tokenizers, count_links(encoded, tokenizers))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return summaries.withColumn("groups_sha256", digest).drop("groups")
+
+
 def toxicity_model(spark: SparkSession, docs: DataFrame, source: Source) -> ToxicityModel:
     """A model trained on ``docs`` and on those of the source's labels that are not held out."""
     return train_toxicity_model(docs, LABELS.read(spark, source).where(_fold(3) != 1))
@@ -110,8 +155,11 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, source: Source) -> Toxi
 
 def multilingual_tokenizer(tokenizer_dir: str | None = None) -> Tokenizer:
     """The tokenizer of the multilingual ranks in a folder, by default that of ``TOKENIZER_DIR``."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return Tokenizer(Vocabulary.read(Path(folder, RANK_FILE)))
+    return Tokenizer(Vocabulary.read(_tokenizer_file(RANK_FILE, tokenizer_dir)))
+
+
+def _tokenizer_file(name: str, folder: str | None) -> Path:
+    return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def _fold(folds: int) -> Column:
