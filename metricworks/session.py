@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -23,6 +26,9 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+_STEPS_AT_ONCE = 8
+_Result = TypeVar("_Result")
+
 
 def build_session(
     name: str = "metricworks", settings: Mapping[str, str] | None = None
@@ -48,6 +54,15 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def side_by_side(
+    spark: SparkSession, steps: Mapping[str, Callable[[], _Result]]
+) -> dict[str, _Result]:
+    """Run independent steps at the same time, so that small jobs share the cluster."""
+    with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps.values()]
+    return {name: future.result() for name, future in zip(steps, started)}
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))

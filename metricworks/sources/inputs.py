@@ -45,7 +45,17 @@ class InputTable:
             return self.name in source
         if source.startswith(_CATALOG):
             return spark.catalog.tableExists(self._catalog_name(source))
-        return self._location(spark, source) is not None
+        return self.location(spark, source) is not None
+
+    def location(self, spark: SparkSession, source: Source) -> str | None:
+        """The table's file or folder, if the source is a folder that holds it."""
+        if isinstance(source, Mapping) or source.startswith(_CATALOG):
+            return None
+        folder = Folder(spark, source)
+        for entry in (f"{self.name}.parquet", self.name):
+            if folder.holds(entry):
+                return f"{source.rstrip('/')}/{entry}"
+        return None
 
     def read(self, spark: SparkSession, source: Source, *extra: str) -> DataFrame:
         """The declared columns in their declared types, followed by any ``extra`` columns."""
@@ -84,7 +94,7 @@ class InputTable:
         location = self._required_location(spark, source)
         if not location.endswith(".parquet"):
             published = PublishedTable(spark, location)
-            if published.exists():
+            if published.exists() or published.is_unfinished():
                 return published.read()
         return spark.read.parquet(location)
 
@@ -92,15 +102,8 @@ class InputTable:
         database = source.removeprefix(_CATALOG)
         return f"{database}.{self.name}" if database else self.name
 
-    def _location(self, spark: SparkSession, source: str) -> str | None:
-        folder = Folder(spark, source)
-        for entry in (f"{self.name}.parquet", self.name):
-            if folder.holds(entry):
-                return f"{source.rstrip('/')}/{entry}"
-        return None
-
     def _required_location(self, spark: SparkSession, source: str) -> str:
-        if location := self._location(spark, source):
+        if location := self.location(spark, source):
             return location
         raise FileNotFoundError(f"{source} holds no table named {self.name}")
 

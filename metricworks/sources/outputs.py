@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import json
 import logging
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from metricworks.session import side_by_side
 from metricworks.sources.published import PublishedTable
 from metricworks.sources.scratch import scratch_location
 from metricworks.sources.storage import Folder
@@ -17,7 +17,6 @@ from metricworks.sources.storage import Folder
 log = logging.getLogger(__name__)
 
 _REPORTS = "[0-9]*.json"
-_ROWS_IN_A_REPORT = 1000
 
 
 class JobOutput:
@@ -43,12 +42,8 @@ class JobOutput:
 
     def publish_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Publish independent tables side by side, so that small jobs share the cluster."""
-        with ThreadPoolExecutor(len(tables)) as pool:
-            started = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self.publish), name, df)
-                for name, df in tables.items()
-            }
-        return {name: future.result() for name, future in started.items()}
+        steps = {name: partial(self.publish, name, df) for name, df in tables.items()}
+        return side_by_side(self.spark, steps)
 
     def report(self, job: str, **figures: Any) -> None:
         """Log what a run found and keep it as JSON beside the reports of earlier runs."""
@@ -59,12 +54,9 @@ class JobOutput:
         reports.create_text(f"{number:08d}.json", text)
 
     def for_report(self, name: str) -> dict[str, Any]:
-        """Where a published table is, and also its rows if they are few enough to read there."""
+        """Where a published table is and how many rows it has, for a report that refers to it."""
         table = self.table(name)
-        rows = table.read().take(_ROWS_IN_A_REPORT + 1)
-        if len(rows) > _ROWS_IN_A_REPORT:
-            return {"table": table.location}
-        return {"table": table.location, "rows": sorted((row.asDict() for row in rows), key=str)}
+        return {"table": table.location, "row_count": table.read().count()}
 
     def last_report(self, job: str) -> dict[str, Any]:
         """What the job's latest run reported."""

@@ -1,9 +1,11 @@
-"""Output tables: plain Parquet folders that change only once the new rows are complete.
-
-Spark's own overwrite deletes the old rows before it computes the new ones. Here the rows are
-written to a draft beside the table and then moved into place, and what they replace is set aside
-under ``_superseded``. Any Parquet reader can open a table, a job may read the table that it is
-replacing, and a stopped run changes nothing. A table takes one writer at a time.
+"""Output tables: plain Parquet folders that count as published only once they are complete.
+
+A table is complete when it has its description, which is always written last. A new table is
+written straight into its place. Spark's own overwrite would delete the old rows before it computes
+the new ones, so a change to an existing table is first written as a draft beside it. A note then
+records that the draft is complete, the old rows are set aside under ``_superseded``, and the draft
+moves in. The next run finishes any of these steps from where it stopped, even in the middle of a
+move, which on an object store copies file by file. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -23,6 +25,9 @@ from metricworks.sources.storage import Folder
 
 # Parquet readers pass over names that start with an underscore.
 _DESCRIPTION = "_table.json"
+# Tells a folder that a stopped run began from one that belongs to somebody else.
+_CLAIM = "_started"
+_PENDING, _CLEARED = "pending.json", "cleared"
 
 
 class PublishedTable:
@@ -32,11 +37,16 @@ class PublishedTable:
         self.spark = spark
         self.location = location.rstrip("/")
         self._folder = Folder(spark, self.location)
+        self._drafts = Folder(spark, self.beside("_drafts"))
 
     def exists(self) -> bool:
-        """Whether the table has been published."""
+        """Whether the table has been published and is complete."""
         return self._folder.holds(_DESCRIPTION)
 
+    def is_unfinished(self) -> bool:
+        """Whether the folder may hold just part of the table, as a run is writing it or stopped."""
+        return not self.exists() and (self._folder.holds(_CLAIM) or self._drafts.holds(_PENDING))
+
     @property
     def properties(self) -> dict[str, Any]:
         """What was recorded together with the rows, such as the last batch that they include."""
@@ -50,7 +60,7 @@ class PublishedTable:
     def read(self) -> DataFrame:
         """The rows, in the columns and types that they were written with."""
         if not self.exists():
-            raise FileNotFoundError(f"no table has been published at {self.location}")
+            raise FileNotFoundError(f"no complete table has been published at {self.location}")
         return self._scan([self.location])
 
     def read_partitions(self, column: str, values: list[Any]) -> DataFrame:
@@ -66,7 +76,8 @@ class PublishedTable:
         self.finish_moves()
         if not self.exists():
             columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._install_whole(self._draft(), columns, settings)
+            self._claim_folder()
+            self._folder.create_text(_DESCRIPTION, _described(columns, settings))
         original = {name: self.properties.get(name) for name in settings}
         if original != settings:
             raise ValueError(f"{self.location} was started with {original}, not {settings}")
@@ -75,23 +86,27 @@ class PublishedTable:
     def replace(self, df: DataFrame, partition_by: str | None = None, **properties: Any) -> None:
         """Make ``df`` the whole table, and update its properties in the same step."""
         self.finish_moves()
-        draft = self._draft()
-        df.write.parquet(draft.location, partitionBy=partition_by)
-        if partition_by and not draft.last_name(f"{partition_by}=*"):
+        is_new, description = not self.exists(), _described(df.schema, self.properties | properties)
+        rows = self._claim_folder() if is_new else self._new_draft()
+        df.write.parquet(rows.location, "append", partition_by)
+        if partition_by and not rows.last_name(f"{partition_by}=*"):
             # Without any file, other readers could not tell the columns.
-            constant_table(self.spark, [], df.schema).write.parquet(draft.location, "append")
-        self._install_whole(draft, df.schema, self.properties | properties)
+            constant_table(self.spark, [], df.schema).write.parquet(rows.location, "append")
+        if is_new:
+            self._folder.create_text(_DESCRIPTION, description)
+        else:
+            self._install(rows, description, entries=None)
 
     def replace_partitions(self, df: DataFrame, partition_by: str, receipt: str) -> None:
         """Replace the partitions for which ``df`` has rows, and leave a receipt for the change."""
-        draft = self._draft()
+        draft = self._new_draft()
         df.write.parquet(draft.location, partitionBy=partition_by)
         draft.create_text(_receipt_name(receipt), receipt)
         self._install_entries(draft, df.schema)
 
     def put_partition(self, df: DataFrame, column: str, value: str) -> None:
         """Make ``df``, which lacks ``column``, that column's partition for one plain value."""
-        draft = self._draft()
+        draft = self._new_draft()
         df.write.parquet(f"{draft.location}/{column}={value}")
         self._install_entries(draft, df.schema)
 
@@ -102,34 +117,43 @@ class PublishedTable:
 
     def has_receipt(self, receipt: str) -> bool:
         """Whether the change with this receipt has been made."""
-        return self._folder.holds(_receipt_name(receipt))
+        return self.exists() and self._folder.holds(_receipt_name(receipt))
 
     def finish_moves(self) -> None:
         """Put a complete draft in place, also one that a stopped run had begun to move."""
-        whole, entries = self._ready("whole"), self._ready("entries")
-        if whole.exists():
-            if self._folder.exists():
-                self._folder.move_to(self._unused("_superseded"))
-            whole.move_to(self._folder)
-        if entries.exists():
-            aside = self._unused("_superseded")
-            for name in entries.names():
-                if self._folder.holds(name):
-                    self._folder.child(name).move_to(aside.child(name))
-                entries.child(name).move_to(self._folder.child(name))
-            entries.move_to(aside.child("_draft"))
-
-    def _install_whole(self, draft: Folder, schema: StructType, properties: dict[str, Any]) -> None:
-        if self._folder.exists() and not self.exists():
+        if not self._drafts.holds(_PENDING):
+            return
+        pending = json.loads(self._drafts.read_text(_PENDING))
+        change = self._drafts.child(pending["change"])
+        if not change.holds(_CLEARED):
+            self._folder.child(_DESCRIPTION).finish_move_to(change.child(_DESCRIPTION))
+            aside = self._superseded(change.name)
+            if pending["entries"] is None:
+                self._folder.finish_move_to(aside)
+            for name in pending["entries"] or ():
+                self._folder.child(name).finish_move_to(aside.child(name))
+            change.create_text(_CLEARED, "")
+        change.child("rows").finish_move_to(self._folder)
+        if not self.exists():
+            self._folder.create_text(_DESCRIPTION, pending["description"])
+        self._drafts.child(_PENDING).finish_move_to(change.child(_PENDING))
+
+    def _claim_folder(self) -> Folder:
+        if self._folder.holds(_CLAIM):
+            self._folder.move_to(self._superseded(f"_unfinished-{uuid.uuid4().hex}"))
+        elif self._folder.exists():
             raise FileExistsError(f"{self.location} holds something other than a published table")
-        description = {"schema": schema.jsonValue(), "properties": properties}
-        draft.create_text(_DESCRIPTION, json.dumps(description, indent=2, default=str))
-        draft.move_to(self._ready("whole"))
-        self.finish_moves()
+        self._folder.create_empty(_CLAIM)
+        return self._folder
 
     def _install_entries(self, draft: Folder, schema: StructType) -> None:
         self.create_if_absent(schema)
-        draft.move_to(self._ready("entries"))
+        self._install(draft, self._folder.read_text(_DESCRIPTION), draft.names())
+
+    def _install(self, draft: Folder, description: str, entries: list[str] | None) -> None:
+        change = posixpath.basename(posixpath.dirname(draft.location))
+        pending = {"change": change, "entries": entries, "description": description}
+        self._drafts.create_text(_PENDING, json.dumps(pending))
         self.finish_moves()
 
     def _description(self) -> dict[str, Any]:
@@ -142,14 +166,16 @@ class PublishedTable:
         rows = self.spark.read.schema(schema).option("basePath", self.location).parquet(*folders)
         return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))
 
-    def _draft(self) -> Folder:
-        return self._unused("_drafts")
+    def _new_draft(self) -> Folder:
+        return self._drafts.child(f"{uuid.uuid4().hex}/rows")
+
+    def _superseded(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.beside('_superseded')}/{name}")
 
-    def _ready(self, kind: str) -> Folder:
-        return Folder(self.spark, f"{self.beside('_drafts')}/ready-{kind}")
 
-    def _unused(self, purpose: str) -> Folder:
-        return Folder(self.spark, f"{self.beside(purpose)}/{uuid.uuid4().hex}")
+def _described(schema: StructType, properties: dict[str, Any]) -> str:
+    description = {"schema": schema.jsonValue(), "properties": properties}
+    return json.dumps(description, indent=2, default=str)
 
 
 def _receipt_name(receipt: str) -> str:

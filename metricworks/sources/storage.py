@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 from urllib.parse import quote
 
@@ -23,6 +25,11 @@ class Folder:
         """The location in full and with its scheme, the same however it was spelled."""
         return quote(self._system.makeQualified(self._path).toString(), safe="/:@")
 
+    @property
+    def name(self) -> str:
+        """The last part of the location."""
+        return self._system.makeQualified(self._path).getName()
+
     def exists(self) -> bool:
         """Whether anything is stored at this location."""
         return self._system.exists(self._path)
@@ -35,12 +42,21 @@ class Folder:
 
     def matching(self, pattern: str) -> list[str]:
         """The sorted names of the files that match a glob, hidden ones included."""
-        matches = self._system.globStatus(self._new_path(self._path, pattern)) or []
-        return [entry.getPath().getName() for entry in matches if entry.isFile()]
+        return [entry.getPath().getName() for entry in self._glob(pattern) if entry.isFile()]
+
+    def count_matching(self, pattern: str) -> int:
+        """How many entries match a glob, without fetching their names."""
+        return len(self._glob(pattern))
+
+    def empty_files(self, pattern: str) -> Iterator[str]:
+        """The names of the files of no bytes that match a glob, one by one."""
+        for entry in self._glob(pattern):
+            if entry.isFile() and not entry.getLen():
+                yield entry.getPath().getName()
 
     def last_name(self, pattern: str) -> str | None:
         """The last in sort order of the names that match a glob, without fetching the others."""
-        matches = self._system.globStatus(self._new_path(self._path, pattern))
+        matches = self._glob(pattern)
         return matches[-1].getPath().getName() if matches else None
 
     def child(self, name: str) -> Folder:
@@ -53,6 +69,25 @@ class Folder:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(f"cannot move {self.location} to {target.location}")
 
+    def finish_move_to(self, target: Folder) -> None:
+        """Like ``move_to``, also if a stopped run has done part of the move or all of it.
+
+        On an object store each file arrives whole, but is removed from here only later. Such
+        leftovers go to a hidden folder beside the target.
+        """
+        if self.exists() and target.exists():
+            self._move_missing_to(target)
+            leftovers = f"{posixpath.dirname(target.location)}/_leftovers-{uuid.uuid4().hex}"
+            target = Folder(self._spark, leftovers)
+        if self.exists():
+            self.move_to(target)
+
+    def copy_to(self, target: Folder) -> None:
+        """Copy a file to an unused location, as a stream through this process."""
+        utility = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        ends = self._system, self._path, target._system, target._path
+        utility.copy(*ends, False, False, self._spark._jsc.hadoopConfiguration())
+
     def holds(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
         return self._system.exists(self._new_path(self._path, name))
@@ -62,6 +97,10 @@ class Folder:
         with closing(self._system.open(self._new_path(self._path, name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def create_empty(self, name: str) -> None:
+        """Create a file of no bytes, which must not exist yet."""
+        self._system.create(self._new_path(self._path, name), False).close()
+
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all, and never replaces another."""
         draft = self._new_path(self._path, f"_draft-{uuid.uuid4().hex}")
@@ -70,6 +109,16 @@ class Folder:
         if self.holds(name) or not self._system.rename(draft, self._new_path(self._path, name)):
             raise FileExistsError(f"{self._path.toString()}/{name} was written by another run")
 
+    def _glob(self, pattern: str) -> Sequence:
+        return self._system.globStatus(self._new_path(self._path, pattern)) or []
+
+    def _move_missing_to(self, target: Folder) -> None:
+        if not target.exists():
+            self.move_to(target)
+        elif self._system.getFileStatus(self._path).isDirectory():
+            for name in self.names():
+                self.child(name)._move_missing_to(target.child(name))
+
 
 class TemporaryFolder(Folder):
     """A folder newly made under a random name, and the only kind that the library ever removes."""

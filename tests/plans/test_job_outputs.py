@@ -72,7 +72,8 @@ def test_conversion_readout_takes_its_experiment_and_goal(out, run, count):
     assert verdict.converters_a == verdict.converters_b == 0
     assert report["verdict"] == verdict.asDict()
     assert {row.ab_test for row in out.table("conversion_device_mix").read().collect()} == {"Z"}
-    assert {row["ab_test"] for row in report["device_mix"]["rows"]} == {"Z"}
+    mix = out.spark.read.parquet(report["device_mix"]["table"]).collect()
+    assert {row.ab_test for row in mix} == {"Z"} and len(mix) == report["device_mix"]["row_count"]
 
 
 def test_session_readout_delivers_its_days_and_categories(out, run, count):

@@ -1,5 +1,6 @@
 """Declared inputs, published outputs and scratch space."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock, patch
@@ -9,8 +10,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from metricworks.sources.inputs import InputTable, SchemaError
-from metricworks.sources.scratch import materialize_sized, shared_folder, temporary_table
+from metricworks.sources.inputs import InputTable, SchemaError, read_table
+from metricworks.sources.scratch import (
+    materialize,
+    materialize_sized,
+    scratch_scope,
+    shared_folder,
+    temporary_table,
+)
 from metricworks.sources.storage import Folder
 from tests.comparison import assert_same_rows
 from tests.frames import frame
@@ -97,6 +104,42 @@ def test_a_run_stopped_among_its_moves_is_finished_by_the_next(spark, out, whole
     assert_same_rows(table.create_if_absent("month date, amount int").read().collect(), rows)
 
 
+@pytest.mark.parametrize("whole, moves", [(True, 1), (True, 2), (False, 3), (False, 6)])
+def test_a_move_that_copied_half_of_its_files_is_never_taken_for_done(spark, out, whole, moves):
+    table, move, allowed = out.table("sales"), Folder.move_to, iter(range(moves))
+    table.replace(months(spark, *[(MAY, 1), (JUNE, 2)] * 3).repartition(3), "month")
+
+    def move_or_copy_some(folder, target):
+        if next(allowed, None) is not None:
+            return move(folder, target)
+        file = next(Path(folder.location).rglob("*.parquet"))
+        copy = Path(target.location) / file.relative_to(folder.location)
+        copy.parent.mkdir(parents=True)
+        shutil.copy(file, copy)
+        raise OSError("simulated stop")
+
+    rows = [(month, amount) for month in (MAY, JUNE) for amount in range(10, 16)]
+    write = table.replace if whole else table.replace_partitions
+    with patch.object(Folder, "move_to", move_or_copy_some), pytest.raises(OSError, match="stop"):
+        write(months(spark, *rows).repartition(3), "month", receipt="load")
+    assert not table.has_receipt("load")
+    with pytest.raises(FileNotFoundError, match="no complete table"):
+        read_table(spark, out.location, "sales")
+    table.finish_moves()
+    assert_same_rows(read_table(spark, out.location, "sales").collect(), rows)
+
+
+def test_a_new_table_is_written_in_place_and_counts_only_when_complete(spark, out):
+    sales = months(spark, (MAY, 1)).repartition(1)
+    with patch.object(Folder, "move_to", side_effect=AssertionError("moved")):
+        assert out.publish("first", sales).collect() == [(MAY, 1)]
+    with pytest.raises(PySparkException, match="disk full"):
+        out.publish("sales", sales.withColumn("amount", F.raise_error("disk full").cast("int")))
+    with pytest.raises(FileNotFoundError, match="no complete table"):
+        read_table(spark, out.location, "sales")
+    assert out.publish("sales", sales).collect() == [(MAY, 1)]
+
+
 def test_a_folder_that_was_not_published_is_never_displaced(spark, out):
     months(spark, (MAY, 1)).write.parquet(f"{out.location}/sales")
     with pytest.raises(FileExistsError, match="other than a published table"):
@@ -130,6 +173,15 @@ def test_a_temporary_table_lasts_for_its_block(spark):
     assert not file.exists()
 
 
+def test_a_scope_removes_its_own_scratch_tables_only(spark):
+    tables = [materialize(spark.range(3))]
+    with scratch_scope(spark):
+        tables.append(materialize(tables[0]))
+    tables.append(materialize(tables[0]))
+    files = [Path(urlparse(table.inputFiles()[0]).path) for table in tables]
+    assert [file.exists() for file in files] == [True, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = Mock()
