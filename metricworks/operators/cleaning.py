@@ -5,15 +5,17 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricworks.functions.arithmetic import ratio
-from metricworks.functions.columns import ColumnOrName, all_of, any_of, as_column
+from metricworks.functions.columns import ColumnOrName, all_of, any_of, as_column, quoted
 from metricworks.operators import distribution
 from metricworks.operators.distribution import Distribution
+from metricworks.operators.exact_sums import ExactSums
 from metricworks.operators.joins import join_lookup
 from metricworks.operators.reshape import melt
 from metricworks.sources.inputs import SchemaError
@@ -32,16 +34,33 @@ def snake_case_names(headers: Sequence[str], renames: Mapping[str, str] | None =
     return names
 
 
+def distinct_names(headers: Sequence[str]) -> list[str]:
+    """Column names for ``toDF`` that a table can have, with usable headers left as they are.
+
+    A blank header becomes ``column_<position>``. One that repeats another, in any case, gets the
+    first free suffix from ``_2`` on.
+    """
+    written, names = {header.lower() for header in headers}, {}
+    for position, header in enumerate(headers, 1):
+        name = stem = header if header.strip() else f"column_{position}"
+        suffixes = count(2)
+        while name.lower() in names or name != header and name.lower() in written:
+            name = f"{stem}_{next(suffixes)}"
+        names[name.lower()] = name
+    return list(names.values())
+
+
 def impute_group_mean(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Fill nulls with the mean of the row's group; rows with a null in ``by`` have no group.
 
-    The means are stored when this is called. A sum of doubles depends on its order, and a retried
-    task must not give copies of one row different values.
+    A mean is the double nearest to the true one. Whether a filled row equals another therefore
+    depends on the values alone, not on their order or partitioning. The columns become doubles,
+    and the means are stored when this is called.
     """
-    means = df.groupBy(*by).agg(*[F.avg(name).alias(f"_mean_{name}") for name in columns])
-    joined = join_lookup(df, materialize(means), by, "left")
-    filled = {name: F.coalesce(name, f"_mean_{name}") for name in columns}
-    return joined.withColumns(filled).select(*df.columns)
+    means = {f"_mean_{number}": name for number, name in enumerate(columns)}
+    joined = join_lookup(df, materialize(ExactSums.of(df, columns, by).means(**means)), by, "left")
+    filled = {name: F.coalesce(quoted(name), mean) for mean, name in means.items()}
+    return joined.withColumns(filled).drop(*means)
 
 
 def quantile_limits(
