@@ -1,4 +1,7 @@
-"""Finding and removing repeated rows. Copies are merged in each task before any shuffle."""
+"""Finding and removing repeated rows. Copies are merged in each task before any shuffle.
+
+Nulls are equal, and VARIANT and map columns are compared by their canonical form.
+"""
 
 from __future__ import annotations
 
@@ -9,14 +12,32 @@ from pyspark.sql import functions as F
 
 from metricworks.functions.arithmetic import ratio
 from metricworks.functions.columns import named, quoted
+from metricworks.functions.comparable import comparable, is_comparable
 from metricworks.operators.joins import join_lookup
 from metricworks.session import rows_per_task, shuffle_partitions
 from metricworks.sources.scratch import materialize
 
 
+def comparable_columns(df: DataFrame, names: Sequence[str]) -> dict[str, Column]:
+    """What stands for each of the columns in a grouping or a join, under numbered names."""
+    return {
+        f"_key_{number}": comparable(quoted(name), df.schema[name].dataType)
+        for number, name in enumerate(names)
+    }
+
+
+def group_equal_rows(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(keys).agg(aggregates)`` for keys of any type."""
+    if all(is_comparable(df.schema[name].dataType) for name in keys):
+        return df.groupBy(*map(quoted, keys)).agg(*aggregates)
+    stand_ins = comparable_columns(df, keys)
+    examples = [F.first(quoted(name)).alias(name) for name in keys]
+    return df.groupBy(*named(stand_ins)).agg(*examples, *aggregates).drop(*stand_ins)
+
+
 def duplicate_summary(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """One row that counts the groups of rows equal in ``keys``, by default in every column."""
-    sizes = df.groupBy(*(keys or df.columns)).agg(F.count("*").alias("_size"))
+    sizes = group_equal_rows(df, keys or df.columns, F.count("*").alias("_size"))
     repeated = F.when(F.col("_size") > 1, F.col("_size"))
     counts = sizes.agg(
         F.zeroifnull(F.sum("_size")).alias("row_count"),
@@ -38,12 +59,13 @@ def copies_under_new_ids(df: DataFrame, row_id: str) -> DataFrame:
     The groups are found and stored when this is called. They are usually few enough to be
     broadcast, which spares the table a second shuffle.
     """
-    content = df.drop(row_id).columns
-    groups = df.groupBy(*content).agg(
+    content = comparable_columns(df, df.drop(row_id).columns)
+    groups = df.groupBy(*named(content)).agg(
         F.min(row_id).alias("first_id"), F.count("*").alias("group_size")
     )
     repeated = materialize(groups.where(F.col("group_size") > 1))
-    return join_lookup(df, repeated, content, match_nulls=True, spread_by=row_id)
+    keyed, keys = df.withColumns(content), list(content)
+    return join_lookup(keyed, repeated, keys, match_nulls=True, spread_by=row_id).drop(*keys)
 
 
 def numbered_copies(df: DataFrame) -> DataFrame:
@@ -55,11 +77,10 @@ def numbered_copies(df: DataFrame) -> DataFrame:
     spark, size, first = df.sparkSession, F.col("group_size"), F.col("_first")
     step = rows_per_task(spark)
     return (
-        df.groupBy(*map(quoted, df.columns))
-        .agg(F.count("*").alias("group_size"))
+        group_equal_rows(df, df.columns, F.count("*").alias("group_size"))
         .where(size > 1)
         .withColumn("_first", F.explode(F.sequence(F.lit(1), size, F.lit(step))))
-        .repartition(shuffle_partitions(spark), *map(quoted, df.columns), first)
+        .repartition(shuffle_partitions(spark), *comparable_columns(df, df.columns).values(), first)
         .withColumn("copy_no", F.explode(F.sequence(first, F.least(first + step - 1, size))))
         .drop("_first")
     )
@@ -72,7 +93,7 @@ def rows_of_single_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     """
     counts, uses = Observation(), F.col("_uses")
     others = [F.first(quoted(name)).alias(name) for name in df.columns if name not in keys]
-    per_key = df.groupBy(*map(quoted, keys)).agg(F.count("*").alias("_uses"), *others)
+    per_key = group_equal_rows(df, keys, F.count("*").alias("_uses"), *others)
     observed = per_key.observe(
         counts, F.zeroifnull(F.sum(uses)).alias("rows"), F.count_if(uses == 1).alias("kept")
     )
@@ -81,8 +102,8 @@ def rows_of_single_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
 
 def drop_copies_under_new_ids(df: DataFrame, row_id: str) -> DataFrame:
     """Of the rows that differ only in their id, keep the one with the smallest."""
-    content = df.drop(row_id).columns
-    return df.groupBy(*content).agg(F.min(row_id).alias(row_id)).select(*df.columns)
+    firsts = group_equal_rows(df, df.drop(row_id).columns, F.min(row_id).alias(row_id))
+    return firsts.select(*map(quoted, df.columns))
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: str, **aggregates: Column) -> DataFrame:

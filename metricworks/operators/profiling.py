@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType
 
 from metricworks.functions.arithmetic import percent, ratio
 from metricworks.functions.columns import quoted
+from metricworks.functions.comparable import as_text
 from metricworks.functions.text import is_plain_number, parse_date
 from metricworks.operators.reshape import labelled_rows, melt, stack, with_placeholders
 
@@ -46,7 +47,8 @@ def missing_share_by(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every value of each column as text, null included, with its number of rows."""
-    values = melt(df, columns, [], "column_name", "value_text", "string")
+    texts = {name: as_text(quoted(name), df.schema[name].dataType) for name in columns}
+    values = melt(df.withColumns(texts), columns, [], "column_name", "value_text", "string")
     return values.groupBy("column_name", "value_text").agg(F.count("*").alias("row_count"))
 
 

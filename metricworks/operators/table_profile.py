@@ -1,18 +1,23 @@
-"""One long list of findings about any table, from two scans of it."""
+"""Findings about any table and its columns, whatever their types, from one or two scans of it."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from metricworks.functions.columns import quoted
+from metricworks.functions.columns import named, quoted
+from metricworks.functions.comparable import as_text
 from metricworks.functions.text import normalize_text
+from metricworks.operators.duplicates import comparable_columns
 from metricworks.operators.reshape import labelled_rows, union_all, with_placeholders
 from metricworks.sources.inputs import SchemaError
 
 _FINDING = ("finding", "column_name", "value_text")
+_TIME_TYPES = (T.DateType(), T.TimestampNTZType())
 
 
 def table_findings(
@@ -23,6 +28,7 @@ def table_findings(
     For the table: its ``rows``; its ``copies``, the surplus rows that are equal in all but ``ids``;
     and its ``tidy_copies``, the same with text stripped and lower-cased. For each column: its
     ``nulls`` and ``distinct`` values. For each of the ``categories``: the rows of every ``value``.
+    VARIANT and map values, at any depth, are equal if they hold the same, however it is encoded.
     """
     if unknown := [name for name in (*categories, *ids) if name not in df.columns]:
         raise SchemaError(f"the table lacks the column(s) {', '.join(unknown)}")
@@ -31,23 +37,9 @@ def table_findings(
 
 
 def column_findings(df: DataFrame, categories: Sequence[str] = ()) -> DataFrame:
-    """The findings about columns alone, from one count of every column's values.
-
-    Values keep their type while they are counted, in one slot for each type that the table has.
-    """
-    types = list(dict.fromkeys(field.dataType.simpleString() for field in df.schema))
-    slots = [f"slot_{number}" for number in range(len(types))]
-    cells = {
-        field.name: {
-            "text": quoted(field.name).cast("string") if field.name in categories else F.lit(None),
-            "is_null": quoted(field.name).isNull(),
-            **dict.fromkeys(slots, F.lit(None)),
-            slots[types.index(field.dataType.simpleString())]: quoted(field.name),
-        }
-        for field in df.schema
-    }
-    values = labelled_rows(df, "column_name", cells)
-    counted = values.groupBy(*values.columns).count().drop(*slots)
+    """The findings about columns alone, from one count of every column's values."""
+    texts = {name: as_text(quoted(name), df.schema[name].dataType) for name in categories}
+    counted = _counted_values(df, df.columns, text=texts)
     rows, is_null = F.col("count"), F.col("is_null")
 
     def finding(tally: Column, text: str | None = None) -> dict[str, Column]:
@@ -67,8 +59,60 @@ def column_findings(df: DataFrame, categories: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def column_extents(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per ``column_name``, with its ``position`` in ``columns``: its counts and its extremes.
+
+    ``row_count``, ``null_count`` and ``distinct_count`` are 0 for an empty table. A column of
+    numbers has its finite extremes in ``min_number`` and ``max_number``, and one of dates or
+    zone-less times in ``min_time`` and ``max_time``.
+    """
+    types = {name: df.schema[name].dataType for name in columns}
+    counted = _counted_values(
+        df,
+        columns,
+        number={n: quoted(n).cast("double") for n in types if isinstance(types[n], T.NumericType)},
+        time={n: quoted(n).cast("timestamp_ntz") for n in types if types[n] in _TIME_TYPES},
+    )
+    rows, is_null, time = F.col("count"), F.col("is_null"), F.col("time").cast("timestamp_ntz")
+    number = F.col("number").cast("double")
+    finite = F.when(F.abs(number) < math.inf, number)
+    names = F.lit(list(columns)).cast("array<string>")
+    return (
+        with_placeholders(counted, "column_name", columns)
+        .groupBy("column_name")
+        .agg(
+            F.zeroifnull(F.sum(rows)).alias("row_count"),
+            F.zeroifnull(F.sum(F.when(is_null, rows))).alias("null_count"),
+            F.count_if(~is_null).alias("distinct_count"),
+            *(F.min(finite).alias("min_number"), F.max(finite).alias("max_number")),
+            *(F.min(time).alias("min_time"), F.max(time).alias("max_time")),
+        )
+        .withColumn("position", (F.array_position(names, F.col("column_name")) - 1).cast("int"))
+    )
+
+
+def _counted_values(df: DataFrame, columns: Sequence[str], **views: dict[str, Column]) -> DataFrame:
+    """One row per ``column_name`` and distinct value, with its ``count`` and ``is_null``.
+
+    Each of ``views`` becomes a column that shows the values of some of the columns in another form.
+    Values keep their type while they are counted, in one slot for each type that the table has.
+    """
+    stand_ins = comparable_columns(df, columns)
+    types = [kind for _, kind in df.select(*named(stand_ins)).dtypes]
+    slots = {kind: f"slot_{number}" for number, kind in enumerate(dict.fromkeys(types))}
+    blank = {"is_null": F.lit(True), **dict.fromkeys([*views, *slots.values()], F.lit(None))}
+    cells = {
+        name: blank
+        | {"is_null": quoted(name).isNull(), slots[kind]: value}
+        | {view: shown[name] for view, shown in views.items() if name in shown}
+        for name, kind, value in zip(columns, types, stand_ins.values())
+    }
+    values = labelled_rows(df if cells else df.limit(0), "column_name", cells or {"": blank})
+    return values.groupBy(*values.columns).count().drop(*slots.values())
+
+
 def _copy_findings(content: DataFrame) -> DataFrame:
-    plain = content.toDF(*[f"column_{number}" for number in range(len(content.columns))])
+    plain = content.select(*named(comparable_columns(content, content.columns)))
     tidy = [normalize_text(name) if kind == "string" else name for name, kind in plain.dtypes]
     groups = (
         plain.groupBy(*plain.columns)
