@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from metricworks.operators.joins import equi_join
-from metricworks.plans.conversion.events import is_notice
+from metricworks.plans.conversion.event_counts import is_notice
 from metricworks.sources.outputs import JobOutput
 from metricworks.sources.schemas import AB_EVENTS
 from metricworks.sources.scratch import temporary_table
