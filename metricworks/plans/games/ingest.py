@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metricworks.functions.text import parse_number
 from metricworks.operators.cleaning import snake_case_names
-from metricworks.sources.csv_files import read_csv_header, read_csv_text
+from metricworks.sources.csv_files import read_csv_text
 from metricworks.sources.csv_records import RECORD_MB
 from metricworks.sources.deliveries import load_delivery, schema_parsers
 from metricworks.sources.inputs import InputTable
@@ -37,9 +37,8 @@ def game_catalog_csv_ingest(
     report. Loading a folder again replaces its rows. Returns the whole table.
     """
     out = JobOutput(spark, output)
-    header = read_csv_header(spark, source)
-    names = snake_case_names(header)
-    text = read_csv_text(spark, source, header, multiline, record_mb).toDF(*names)
+    text = read_csv_text(spark, source, multiline=multiline, record_mb=record_mb)
+    text = text.toDF(*snake_case_names(text.columns))
     LOADED_CATALOG.require_columns(text)
     parsers = schema_parsers(LOADED_CATALOG.schema)
     # Spreadsheets write years as 2006.0, which a direct cast to an integer rejects.

@@ -1,52 +1,150 @@
-"""CSV deliveries, read as text against an expected header."""
+"""CSV deliveries as text, exactly as written, with large files shared among tasks.
+
+A quoted field may hold line breaks, so a task that starts in mid-file cannot tell where records
+begin. Spark's reader then gives a whole file to one task, and also rewrites line ends in quotes.
+Here each task cuts its share into chunks and notes where records would end under either assumption,
+that a chunk starts inside quotes or outside. A window over those few numbers settles which is true.
+Records that span chunks are put together in a small shuffle, and all others are parsed in place.
+"""
 
 from __future__ import annotations
 
+import csv
+import io
 from collections.abc import Sequence
 from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
-from metricworks.session import shuffle_partitions
-from metricworks.sources.csv_records import RECORD_MB, read_files
-from metricworks.sources.deliveries import delivered_files, hidden_files
+from metricworks.operators.joins import join_lookup
+from metricworks.operators.reshape import labelled_rows
+from metricworks.sources.csv_records import (
+    RECORD_MB,
+    SCANNED_CHUNKS_DDL,
+    fields_ddl,
+    parse_chunks,
+    scan_chunks,
+)
+from metricworks.sources.deliveries import delivery_folders
+from metricworks.sources.file_chunks import CHUNK_KEY, in_file_order, read_lines
+from metricworks.sources.scratch import materialize
 
 _CSV = "*.[cC][sS][vV]"
 
 
-def read_csv_header(spark: SparkSession, folder: str) -> list[str]:
-    """The header of one of the folder's files, as written. Spark would rename repeated names."""
-    header = spark.read.csv(folder, multiLine=True, escape='"').first()
-    if header is None:
-        raise FileNotFoundError(f"{folder} holds no CSV file with a header")
-    return [name or "" for name in header]
-
-
 def read_csv_text(
     spark: SparkSession,
     folder: str,
-    header: Sequence[str],
+    header: Sequence[str] | None = None,
     multiline: bool = True,
     record_mb: int = RECORD_MB,
 ) -> DataFrame:
-    """Every field of the folder's UTF-8 CSV files as text.
+    """Every field of the folder's UTF-8 CSV files as text, in columns named as the header is.
+
+    All files must start with ``header``, by default that of any one of them. A file that does not,
+    a record with the wrong number of fields, or a quote that stays open for over ``record_mb``
+    megabytes stops the job and is named. Empty lines and files of no bytes hold no records.
+
+    The files' chunks are stored when this is called, so the result is cheap to read twice. Turn
+    ``multiline`` off for files that are known to hold one record per line, and Spark parses them
+    itself without that copy.
+    """
+    folders = delivery_folders(spark, folder, _CSV)
+    if not multiline:
+        first_lines = read_lines(spark, folders).where("split = 0 AND length(line) > 0")
+        header = header or _first_record(first_lines.select("line"), folder)
+        schema = StructType([StructField(name, StringType()) for name in header])
+        return spark.read.csv(
+            folders, schema, header=True, enforceSchema=False, mode="FAILFAST", escape='"'
+        )
+    runs = _runs_of_records(read_lines(spark, folders), record_mb)
+    header = list(header or _first_record(runs.where("has_header").select("content"), folder))
+    return runs.mapInArrow(partial(parse_chunks, header=header), fields_ddl(header)).toDF(*header)
+
+
+def _first_record(contents: DataFrame, folder: str) -> list[str]:
+    for (content,) in contents.take(1):
+        for fields in filter(None, csv.reader(io.StringIO(content.decode(errors="replace"), ""))):
+            return fields
+    raise FileNotFoundError(f"{folder} holds no CSV file with a header")
+
+
+def _runs_of_records(lines: DataFrame, record_mb: int) -> DataFrame:
+    """Rows of ``file``, ``has_header`` and ``content`` that hold each record once and whole."""
+    schema, scanned = StructType.fromDDL(SCANNED_CHUNKS_DDL), Observation()
+    chunks = lines.mapInArrow(partial(scan_chunks, schema=to_arrow_schema(schema)), schema)
+    left_open = F.count_if(F.col("last_end") < F.col("size")).alias("left_open")
+    chunks = materialize(chunks.observe(scanned, left_open), large_rows=True)
+    has_header = ((F.col("split") == 0) & (F.col("number") == 0)).alias("has_header")
+    if not scanned.get["left_open"]:
+        return chunks.select("file", has_header, "content")
 
-    A file that does not start with ``header``, or a record with the wrong number of fields or over
-    ``record_mb`` megabytes, stops the job.
+    seams = materialize(_seams(chunks.drop("content")))
+    _require_bounded_records(seams, record_mb)
+    contents = chunks.select(*CHUNK_KEY, "content")
+    cut = join_lookup(contents, seams, CHUNK_KEY, "left", most_per_key=1)
+    inner = F.coalesce(_between(F.col("start"), F.col("stop")), "content").alias("content")
 
-    Quoted fields may span lines, which makes a file the unit of parallelism. Such files are parsed
-    by Arrow, because Spark's parser rewrites line ends inside quotes. Turn ``multiline`` off for
-    large files that are known to hold one record per line, and Spark will split them.
+    fragment = F.struct("split", "number", _between(F.col("start"), F.col("stop")).alias("bytes"))
+    in_order = F.sort_array(F.collect_list(fragment))["bytes"]
+    stitched = (
+        _fragments(cut, keep=[*CHUNK_KEY, "content"])
+        .groupBy("file", "record")
+        .agg(F.aggregate(in_order, F.lit(b""), lambda a, b: F.concat(a, b)).alias("content"))
+        .select("file", (F.col("record") == 0).alias("has_header"), "content")
+    )
+    return cut.select("file", has_header, inner).where(F.length("content") > 0).union(stitched)
+
+
+def _seams(chunks: DataFrame) -> DataFrame:
+    """The chunks that start or end in quotes, with the ``start`` and ``stop`` of their own records.
+
+    ``closings`` counts the file's chunks up to here in which some record ends. The state carries
+    over from chunk to chunk as it does from line to line in ``record_ends``.
     """
-    schema = StructType([StructField(name, StringType()) for name in header])
-    if multiline:
-        files, count = delivered_files(spark, folder, "*", _CSV)
-        read = partial(read_files, header=list(header), record_mb=record_mb)
-        tasks = min(count, shuffle_partitions(spark)) or 1
-        return files.repartition(tasks).mapInArrow(read, schema)
-    if hidden := hidden_files(spark, folder, _CSV):
-        raise ValueError(f"Spark cannot split hidden files; rename {', '.join(hidden)}")
-    return spark.read.csv(
-        folder, schema, header=True, enforceSchema=False, mode="FAILFAST", escape='"'
+    in_order, size = in_file_order(), F.col("size")
+    from_outside, from_inside = F.col("last_end") < size, F.col("last_end_inside") < size
+    settled_as = F.when(from_outside == from_inside, from_outside.cast("int") + F.col("flips"))
+    last_settled = F.zeroifnull(F.last(settled_as, ignorenulls=True).over(in_order))
+    starts_inside = F.lag("ends_inside", default=False).over(in_order)
+    stop = F.when(starts_inside, F.col("last_end_inside")).otherwise(F.col("last_end"))
+    return (
+        chunks.withColumn("flips", F.count_if(from_outside & ~from_inside).over(in_order))
+        .withColumn("ends_inside", (last_settled + F.col("flips")) % 2 == 1)
+        .select(
+            *CHUNK_KEY,
+            size,
+            F.when(starts_inside, F.col("first_end_inside")).otherwise(0).alias("start"),
+            stop.alias("stop"),
+        )
+        .withColumn("closings", F.count_if(F.col("stop") > 0).over(in_order))
+        .where((F.col("start") > 0) | (F.col("stop") < size))
     )
+
+
+def _fragments(seams: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``start`` and ``stop`` of each ``end`` of a chunk that is part of a longer ``record``."""
+    start, stop, size, closings = map(F.col, ("start", "stop", "size", "closings"))
+    ends = {
+        "head": {"record": closings - 1, "start": F.lit(0), "stop": start},
+        "tail": {"record": closings, "start": stop, "stop": size},
+    }
+    return labelled_rows(seams, "end", ends, keep).where(start < stop)
+
+
+def _require_bounded_records(seams: DataFrame, record_mb: int) -> None:
+    too_long = F.sum(F.col("stop") - F.col("start")) > record_mb << 20
+    never_closed = ~F.bool_or(F.col("end") == "head")
+    records = _fragments(seams, ["file"]).groupBy("file", "record")
+    if faulty := records.agg((too_long | never_closed).alias("faulty")).where("faulty").head():
+        raise ValueError(
+            f"cannot load {unquote(faulty.file)}: a quote is not closed within {record_mb} MB"
+        )
+
+
+def _between(start: Column, stop: Column) -> Column:
+    return F.substring("content", start + 1, stop - start)

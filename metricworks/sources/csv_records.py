@@ -1,57 +1,111 @@
-"""Reading CSV records inside tasks with Arrow, which returns every field exactly as written.
+"""What tasks do with the bytes of CSV files: finding where records end, and parsing them.
 
-Tasks open files through Arrow's file systems, with the executors' own credentials.
+Arrow does the parsing, because it returns every field exactly as written.
 """
 
 from __future__ import annotations
 
-import re
-import string
 import sys
 from collections.abc import Iterator
 from typing import BinaryIO
-from urllib.parse import quote
+from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import csv as arrow_csv
-from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 
+from metricworks.sources.file_chunks import CHUNKS_DDL, chunks_of
+
 # The task functions travel with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Files are read in blocks of this many megabytes by default, and one record must fit in a block.
+# The longest record that is accepted by default. It keeps a stray quote from swallowing a file.
 RECORD_MB = 16
 
+# Where a chunk's last record ends if it starts outside quotes, and where its first and last record
+# end if it starts inside them. Each is 0 if no record ends in the chunk.
+SCANNED_CHUNKS_DDL = f"{CHUNKS_DDL}, last_end int, first_end_inside int, last_end_inside int"
+
+# A quote opens a field only at its start; elsewhere it is an ordinary character.
+_QUOTED, _BARE = r'"(?:[^"]|"")*', r'(?:[^",\r][^,\r]*)?'
+_ENDS_IN_QUOTES = rf'^(?:(?:{_QUOTED}")?{_BARE}[,\r])*{_QUOTED}$'
+
+
+def fields_ddl(header: list[str]) -> str:
+    """The columns of parsed records, which go by position as a header may repeat a name."""
+    return ", ".join(f"{name} string" for name in _field_names(header))
 
-def arrow_file_system(uri: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a Hadoop URI, which may hold letters beyond ASCII."""
-    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=string.punctuation))
 
+def read_records(
+    text: BinaryIO | pa.Buffer, header: list[str], block_bytes: int, has_header: bool = True
+) -> Iterator[pa.RecordBatch]:
+    """The fields of a UTF-8 stream as text, read in blocks that must each hold a whole record.
 
-def read_records(text: BinaryIO, header: list[str], record_mb: int) -> Iterator[pa.RecordBatch]:
-    """The fields of a UTF-8 stream that must start with ``header``, all as text."""
+    With ``has_header``, the first record has to be ``header`` and is left out.
+    """
+    names = _field_names(header)
     records = arrow_csv.open_csv(
         text,
-        arrow_csv.ReadOptions(block_size=record_mb << 20, use_threads=False),
+        arrow_csv.ReadOptions(block_size=block_bytes, use_threads=False, column_names=names),
         arrow_csv.ParseOptions(newlines_in_values=True),
-        arrow_csv.ConvertOptions(column_types=dict.fromkeys(header, pa.string())),
+        arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string())),
     )
-    if records.schema.names != header:
-        raise ValueError(f"found the header {records.schema.names}, not {header}")
-    yield from records
+    for batch in records:
+        if has_header and len(batch):
+            if (found := [column[0].as_py() for column in batch.columns]) != header:
+                raise ValueError(f"found the header {found}, not {header}")
+            batch, has_header = batch.slice(1), False
+        yield batch
 
 
-def read_files(
-    batches: Iterator[pa.RecordBatch], header: list[str], record_mb: int
-) -> Iterator[pa.RecordBatch]:
-    """The records of each ``uri``, unpacked if its name says so. A file of no bytes has none."""
-    for batch in batches:
-        for uri in batch["uri"].to_pylist():
+def parse_chunks(batches: Iterator[pa.RecordBatch], header: list[str]) -> Iterator[pa.RecordBatch]:
+    """The records in rows of ``file``, ``has_header`` and ``content``, a run of whole records."""
+    for rows in batches:
+        for file, has_header, content in zip(rows["file"], rows["has_header"], rows["content"]):
+            # After an empty line, a field that starts like a byte order mark is not taken for one.
+            text = pa.py_buffer(b"\n" + content.as_py())
             try:
-                system, path = arrow_file_system(uri)
-                if system.get_file_info(path).size != 0:
-                    with system.open_input_stream(path) as text:
-                        yield from read_records(text, header, record_mb)
-            except (OSError, ValueError) as error:
-                raise ValueError(f"cannot load {uri}: {error}") from error
+                yield from read_records(text, header, len(text), has_header.as_py())
+            except ValueError as error:
+                raise ValueError(f"cannot load {unquote(file.as_py())}: {error}") from error
+
+
+def scan_chunks(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Turn a task's lines into rows of ``SCANNED_CHUNKS_DDL``, whose Arrow form is ``schema``."""
+    for chunk, lines in chunks_of(batches):
+        outside, inside = record_ends(lines) if b'"' in chunk["content"] else ([chunk["size"]], [])
+        ends = {
+            "last_end": max(outside, default=0),
+            "first_end_inside": min(inside, default=0),
+            "last_end_inside": max(inside, default=0),
+        }
+        yield pa.RecordBatch.from_pylist([chunk | ends], schema)
+
+
+def record_ends(lines: pa.Array) -> tuple[list[int], list[int]]:
+    """The offsets at which records end if the lines start outside quotes, and if inside them.
+
+    A line either settles the state whatever it was, or keeps it, or flips it. The state after any
+    line therefore follows from the last line that settled it and the flips since.
+    """
+    reopened = pc.binary_join_element_wise(b'"', lines, b"")
+    from_outside, from_inside = (
+        pc.match_substring_regex(own, _ENDS_IN_QUOTES).to_numpy(zero_copy_only=False)
+        for own in (lines, reopened)
+    )
+    flipped = np.logical_xor.accumulate(from_outside & ~from_inside)
+    settles = from_outside == from_inside
+    last_settled = np.maximum.accumulate(np.where(settles, np.arange(len(lines)), -1))
+    line_ends = np.cumsum(pc.binary_length(lines).to_numpy() + 1)
+
+    def ends(starts_inside: bool) -> list[int]:
+        settled_as = np.append(from_outside ^ flipped, starts_inside)[last_settled]
+        return line_ends[settled_as == flipped].tolist()
+
+    return ends(False), ends(True)
+
+
+def _field_names(header: list[str]) -> list[str]:
+    return [f"field_{number}" for number in range(len(header))]

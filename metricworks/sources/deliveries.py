@@ -1,11 +1,10 @@
-"""Folders of delivered files: listing them, and storing their typed rows once."""
+"""Folders of delivered files: finding them all, and storing their typed rows once."""
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,25 +12,25 @@ from pyspark.sql.types import StructType
 from metricworks.functions.columns import named, quoted
 from metricworks.functions.text import parse_as
 from metricworks.sources.published import PublishedTable
+from metricworks.sources.scratch import scratch_location
 from metricworks.sources.storage import Folder
 
 
-def hidden_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The URIs of matching files that Spark passes over, as their names start with _ or a dot."""
+def delivery_folders(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The folders in which Spark's readers find all of a delivery's files.
+
+    They pass over names that start with an underscore or a dot. Such files that match ``pattern``
+    are data all the same, and are copied to scratch space under names that Spark accepts.
+    """
     delivery = Folder(spark, folder)
     # macOS keeps a file's attributes in a companion whose name starts with both.
-    names = [name for name in delivery.matching(f"[_.]{pattern}") if not name.startswith("._")]
-    return [delivery.child(name).uri for name in names]
-
-
-def delivered_files(
-    spark: SparkSession, folder: str, pattern: str, hidden_pattern: str
-) -> tuple[DataFrame, int]:
-    """The ``uri`` of each file that matches, hidden or not, and the number of them."""
-    # Scanning the listing, rather than just taking its names, would pass over a file of no bytes.
-    uris = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern).inputFiles()
-    uris += hidden_files(spark, folder, hidden_pattern)
-    return spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())})), len(uris)
+    hidden = [name for name in delivery.matching(f"[_.]{pattern}") if not name.startswith("._")]
+    if not hidden:
+        return [folder]
+    copies = Folder(spark, scratch_location(spark, "hidden"))
+    for name in hidden:
+        delivery.child(name).copy_to(copies.child(f"copy-of-{name}"))
+    return [folder, copies.location]
 
 
 def schema_parsers(schema: StructType) -> dict[str, Column]:

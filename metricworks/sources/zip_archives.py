@@ -1,65 +1,134 @@
-"""CSV files inside ZIP archives, which Spark's own readers cannot open.
+"""CSV files inside ZIP archives, which Spark's own readers cannot unpack.
 
-One stage reads the archives' directories and a second deals their members out by size, so
-a large archive is shared among tasks. Members are streamed block by block and never held whole.
+All bytes come through Spark's sources, so any file system that the cluster can read will do. A
+small archive is unpacked by the task that reads it. A large one is stored in chunks: its directory
+is read from the last of them, its members are dealt out by size, and each task is sent the chunks
+that hold its members. Members are unpacked block by block and never held whole.
 """
 
 from __future__ import annotations
 
-import io
-import sys
-import zipfile
-import zlib
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from metricworks.operators.joins import join_lookup
 from metricworks.operators.ordering import running_totals
-from metricworks.sources.csv_records import RECORD_MB, arrow_file_system, read_records
-from metricworks.sources.deliveries import delivered_files
+from metricworks.sources import zip_members
+from metricworks.sources.csv_records import RECORD_MB, fields_ddl
+from metricworks.sources.deliveries import delivery_folders
+from metricworks.sources.file_chunks import (
+    CHUNK_KEY,
+    CHUNKS_DDL,
+    chunk_rows,
+    in_file_order,
+    read_lines,
+)
+from metricworks.sources.scratch import materialize
+from metricworks.sources.storage import Folder
+
+ARCHIVE_NAMES = "*.[zZ][iI][pP]"
+# Archives of up to this many megabytes are read whole by default.
+WHOLE_MB = 32
 
-# The task functions travel with the job, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_TINY_ARCHIVE_BYTES = 64 << 10
-_ARCHIVES_PER_TASK = 100
 _MIN_TASK_BYTES, _MAX_TASK_BYTES = 4 << 20, 128 << 20
-_ZIP = "*.[zZ][iI][pP]"
-_MEMBERS = "archive string, member int, text_bytes bigint"
+# The records that end an archive, with the longest comment, lie within so many bytes.
+_END_BYTES = 1 << 17
+# Chunks and spans meet in stretches of this length, so neither is tried against a whole archive.
+_STRETCH_BYTES = 64 << 20
 
 
 def read_zipped_csv_text(
-    spark: SparkSession, folder: str, header: Sequence[str], record_mb: int = RECORD_MB
+    spark: SparkSession,
+    folder: str,
+    header: Sequence[str],
+    record_mb: int = RECORD_MB,
+    whole_mb: int = WHOLE_MB,
+    pattern: str = ARCHIVE_NAMES,
 ) -> DataFrame:
-    """Every field of every CSV file in the folder's archives, as text.
+    """Every field of every CSV file in the folder's archives, whose names match ``pattern``.
 
     A damaged archive, a file that does not start with ``header`` or a record of over ``record_mb``
-    megabytes stops the job with an error that names the archive.
+    megabytes stops the job with an error that names the archive. Archives of over ``whole_mb``
+    megabytes are shared among tasks, which gives the same rows. Runs jobs when called.
     """
-    archives, count = delivered_files(spark, folder, _ZIP, _ZIP)
-    listed = archives.coalesce(1 + count // _ARCHIVES_PER_TASK).mapInArrow(_list_members, _MEMBERS)
-    members = running_totals(listed, ["text_bytes"], ["archive", "member"])
+    folders, whole_bytes = delivery_folders(spark, folder, pattern), whole_mb << 20
+    archives = spark.read.load(folders, "binaryFile", pathGlobFilter=pattern).select(
+        F.col("_metadata.file_path").alias("file"), F.col("length").alias("file_bytes"), "content"
+    )
+    is_large = F.col("file_bytes") > whole_bytes
+    count, large = archives.agg(F.count("*"), F.count_if(is_large)).first()
+    _require_content([Folder(spark, location) for location in folders], pattern, count)
+
+    options, ddl = {"header": list(header), "record_mb": record_mb}, fields_ddl(list(header))
+    read_whole = partial(zip_members.read_whole_archives, **options)
+    text = archives.where(~is_large).mapInArrow(read_whole, ddl)
+    if large:
+        lines = read_lines(spark, folders, pattern, whole_bytes)
+        shares = _shares_of_tasks(archives.where(is_large).drop("content"), _Chunks(lines))
+        text = text.union(shares.mapInArrow(partial(zip_members.read_spans, **options), ddl))
+    return text.toDF(*header)
+
+
+class _Chunks:
+    """The stored bytes of some files, from which any span can be fetched."""
+
+    def __init__(self, lines: DataFrame):
+        schema = StructType.fromDDL(CHUNKS_DDL)
+        chunks = lines.mapInArrow(partial(chunk_rows, schema=to_arrow_schema(schema)), schema)
+        self._contents = materialize(chunks, large_rows=True)
+        end = F.sum("size").over(in_file_order())
+        places = self._contents.select(*CHUNK_KEY, (end - F.col("size")).alias("offset"), end)
+        self._places = materialize(places.toDF(*CHUNK_KEY, "offset", "end"))
+
+    def covering(self, spans: DataFrame) -> DataFrame:
+        """Each span's row once for every chunk in it, with that ``content`` and its ``offset``."""
+        wanted = (
+            _by_stretch(spans, "start", "stop")
+            .join(_by_stretch(self._places, "offset", "end"), ["file", "stretch"])
+            .where((F.col("offset") < F.col("stop")) & (F.col("start") < F.col("end")))
+            .drop("stretch", "end")
+            .distinct()
+        )
+        return join_lookup(self._contents, materialize(wanted), CHUNK_KEY, most_per_key=1)
+
+
+def _shares_of_tasks(archives: DataFrame, chunks: _Chunks) -> DataFrame:
+    """For each task and archive, the chunks of the directory and then those of its members."""
+    size = F.col("file_bytes")
+    ends = archives.withColumns({"start": F.greatest(size - _END_BYTES, F.lit(0)), "stop": size})
+    directories = materialize(
+        _in_reading_order(chunks.covering(ends).repartition("file")).mapInArrow(
+            zip_members.locate_directories, zip_members.SPANS_DDL
+        )
+    )
+    listed = _in_reading_order(chunks.covering(directories).repartition("file")).mapInArrow(
+        zip_members.list_members, zip_members.MEMBERS_DDL
+    )
+    members = running_totals(listed, ["text_bytes"], ["file", "start"])
     files, text_bytes = members.agg(F.count("*"), F.zeroifnull(F.sum("text_bytes"))).first()
-    tasks = _task_count(spark, files, text_bytes)
+    tasks = _task_count(archives.sparkSession, files, text_bytes)
     # With all text laid end to end, a member goes to the task whose share holds its middle.
     middle = F.col("text_bytes_through") - F.col("text_bytes") / 2
     task = (middle * tasks / (text_bytes + 1)).cast("int").alias("task")
-    return (
-        members.select("archive", "member", task)
-        .repartitionById(tasks, "task")
-        .sortWithinPartitions("archive", "member")
-        .mapInArrow(
-            partial(_read_members, header=list(header), record_mb=record_mb),
-            ", ".join(f"`{name}` string" for name in header),
-        )
+    spans = members.groupBy("file", size, task).agg(
+        F.min("start").alias("start"), F.max("stop").alias("stop")
     )
+    needed = spans.unionByName(spans.select("file", "task").join(directories, "file"))
+    return _in_reading_order(chunks.covering(needed).repartitionById(tasks, "task"))
+
+
+def _by_stretch(ranges: DataFrame, start: str, stop: str) -> DataFrame:
+    first, last = (F.floor(F.col(name) / _STRETCH_BYTES) for name in (start, stop))
+    return ranges.withColumn("stretch", F.explode(F.sequence(first, last)))
+
+
+def _in_reading_order(chunks: DataFrame) -> DataFrame:
+    return chunks.sortWithinPartitions("file", F.desc("stop"), "offset")
 
 
 def _task_count(spark: SparkSession, files: int, text_bytes: int) -> int:
@@ -69,40 +138,9 @@ def _task_count(spark: SparkSession, files: int, text_bytes: int) -> int:
     return max(1, min(files, round(text_bytes / per_task)))
 
 
-@contextmanager
-def _open_archive(uri: str) -> Iterator[zipfile.ZipFile]:
-    try:
-        system, path = arrow_file_system(uri)
-        with system.open_input_file(path) as file:
-            # In a tiny archive the search for the directory seeks further back than Arrow allows.
-            content = io.BytesIO(file.read()) if file.size() < _TINY_ARCHIVE_BYTES else file
-            with zipfile.ZipFile(content) as archive:
-                yield archive
-    except (OSError, EOFError, ValueError, RuntimeError, zipfile.BadZipFile, zlib.error) as error:
-        raise ValueError(f"cannot load archive {uri}: {error}") from error
-
-
-def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"archive": pa.string(), "member": pa.int32(), "text_bytes": pa.int64()})
-    for batch in batches:
-        for uri in batch["uri"].to_pylist():
-            with _open_archive(uri) as archive:
-                # Members go by position, as an archive may hold one name twice.
-                members = [
-                    {"archive": uri, "member": position, "text_bytes": entry.file_size}
-                    for position, entry in enumerate(archive.infolist())
-                    if entry.filename.lower().endswith(".csv")
-                    and not entry.filename.startswith("__MACOSX/")
-                ]
-            yield pa.RecordBatch.from_pylist(members, schema)
-
-
-def _read_members(
-    batches: Iterator[pa.RecordBatch], header: list[str], record_mb: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for uri, members in groupby(batch.to_pylist(), key=itemgetter("archive")):
-            with _open_archive(uri) as archive:
-                for member in members:
-                    with archive.open(archive.infolist()[member["member"]]) as text:
-                        yield from read_records(text, header, record_mb)
+def _require_content(folders: list[Folder], pattern: str, scanned: int) -> None:
+    """Stop at an archive of no bytes, which Spark's scans pass over in silence."""
+    if sum(folder.count_matching(pattern) for folder in folders) > scanned:
+        for folder in folders:
+            for name in folder.empty_files(pattern):
+                raise ValueError(f"cannot load archive {folder.location}/{name}: it has no bytes")

@@ -3,6 +3,7 @@
 import codecs
 import csv
 import io
+import random
 import zipfile
 from datetime import date, datetime
 
@@ -13,6 +14,7 @@ from metricworks.plans.conversion.events import zipped_events_ingest
 from metricworks.plans.games.catalog import game_catalog_prepare
 from metricworks.plans.games.ingest import game_catalog_csv_ingest
 from metricworks.plans.tickets.ingest import ticket_orders_csv_ingest
+from metricworks.session import overridden
 from metricworks.sources.inputs import SchemaError
 from metricworks.sources.schemas import AB_EVENTS, TICKET_ORDERS
 from metricworks.sources.zip_archives import read_zipped_csv_text
@@ -77,7 +79,7 @@ def test_line_breaks_in_quotes_survive_windows_line_ends(spark, tmp_path):
     assert orders.select(*order).first().asDict() == order
 
 
-def test_files_with_hidden_names_are_loaded_or_named(spark, delivery):
+def test_files_with_hidden_names_are_loaded(spark, delivery):
     events = as_csv(AB_EVENTS.schema.names, [{"user_id": "u"}])
     (delivery / "csv").mkdir()
     (delivery / "csv" / "_SUCCESS").touch()
@@ -87,15 +89,14 @@ def test_files_with_hidden_names_are_loaded_or_named(spark, delivery):
         (delivery / "csv" / f"{name}.csv").write_bytes(content)
     assert zipped_events_ingest(spark, str(delivery)).count() == 3
     assert ticket_orders_csv_ingest(spark, str(delivery / "csv")).count() == 3
-    with pytest.raises(ValueError, match="_b.csv"):
-        ticket_orders_csv_ingest(spark, str(delivery / "csv"), multiline=False)
+    assert ticket_orders_csv_ingest(spark, str(delivery / "csv"), multiline=False).count() == 3
 
 
 def test_members_are_shared_out_by_their_size(spark, delivery):
     large = {f"large{n}.csv": as_csv(["text"], [{"text": "x" * 1023}] * 1024) for n in range(8)}
     small = {f"small{n}.csv": as_csv(["text"], [{"text": "x"}]) for n in range(200)}
     write_archive(delivery / "uneven.zip", large | small)
-    rows = read_zipped_csv_text(spark, str(delivery), ["text"])
+    rows = read_zipped_csv_text(spark, str(delivery), ["text"], whole_mb=0)
     tasks = rows.groupBy(F.spark_partition_id()).agg(F.sum(F.length("text"))).collect()
     loads = [load for _, load in tasks]
     assert sum(loads) == 8 * 1023 * 1024 + 200
@@ -169,7 +170,7 @@ def test_catalogue_headers_that_become_one_name_stop_the_load(spark, delivery, e
         game_catalog_csv_ingest(spark, str(delivery))
 
 
-def test_events_survive_archives_and_a_second_load(spark, delivery, out):
+def test_events_survive_archives_read_whole_and_then_in_chunks(spark, delivery, out):
     rows, header = awkward_rows(AB_EVENTS, 300, seed=2), AB_EVENTS.schema.names
     rows += [
         dict(zip(header, ("NA", datetime(2020, 12, 1), "null", text)))
@@ -180,13 +181,14 @@ def test_events_survive_archives_and_a_second_load(spark, delivery, out):
     write_archive(delivery / "two.ZIP", {"c.csv": as_csv(header, rows[99:], "\r\n")})
     write_archive(delivery / "quiet.zip", {"d.csv": as_csv(header, [])})
     write_archive(delivery / "empty.zip", {})
-    for _ in range(2):
-        loaded = zipped_events_ingest(spark, str(delivery), out.location)
+    for whole_mb in (32, 0):
+        loaded = zipped_events_ingest(spark, str(delivery), out.location, whole_mb=whole_mb)
         assert_same_rows(loaded.collect(), with_empty_text_as_null(rows))
 
 
 @pytest.mark.parametrize("fault", ["cut short", "no bytes", "flipped bytes", "other header"])
-def test_a_bad_archive_is_named(spark, delivery, out, fault):
+@pytest.mark.parametrize("whole_mb", [32, 0])
+def test_a_bad_archive_is_named(spark, delivery, out, fault, whole_mb):
     content = as_csv(AB_EVENTS.schema.names, awkward_rows(AB_EVENTS, 50, seed=3))
     write_archive(delivery / "good.zip", {"events.csv": content})
     write_archive(delivery / "bad.zip", {"events.csv": content.replace(b"details", b"detail")})
@@ -199,5 +201,46 @@ def test_a_bad_archive_is_named(spark, delivery, out, fault):
     if fault in damaged:
         (delivery / "bad.zip").write_bytes(damaged[fault])
     with pytest.raises(Exception, match="cannot load archive .*bad.zip"):
-        zipped_events_ingest(spark, str(delivery), out.location)
+        zipped_events_ingest(spark, str(delivery), out.location, whole_mb=whole_mb)
     assert not out.table("ab_events").exists()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_an_archive_whose_members_and_directory_span_many_chunks(spark, delivery):
+    chance = random.Random(1)
+    texts = [[chance.randbytes(500).hex() for _ in range(size)] for size in [2500] * 4 + [1] * 900]
+    members = {
+        f"{'long name ' * 30}{number}.csv": as_csv(["text"], [{"text": text} for text in own])
+        for number, own in enumerate(texts)
+    }
+    write_archive(delivery / "large.zip", members)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        rows = read_zipped_csv_text(spark, str(delivery), ["text"], whole_mb=1)
+        found = rows.select("text", F.spark_partition_id()).collect()
+    assert sorted(text for text, _ in found) == sorted(text for own in texts for text in own)
+    assert len({task for _, task in found}) > 1 or spark.sparkContext.defaultParallelism == 1
+
+
+def test_all_ingests_read_a_file_system_that_only_spark_can_open(spark, tmp_path):
+    mount = f"fs.viewfs.mounttable.{tmp_path.name.replace('_', '-')}"
+    spark._jsc.hadoopConfiguration().set(f"{mount}.link./data", tmp_path.as_uri())
+    root, text = f"viewfs://{mount.rpartition('.')[2]}/data", "a\r\nb"
+    files = {
+        "games": f'{GAME_HEADER}\r\n"{text}",,,,,,,,,,\r\n'.encode(),
+        "orders": as_csv(TICKET_ORDERS.schema.names, [{"user_id": text}], "\r\n"),
+        "events": as_csv(AB_EVENTS.schema.names, [{"details": text}], "\r\n"),
+    }
+    for name, content in files.items():
+        (tmp_path / name).mkdir()
+        for stem in ("plain", "_hidden"):
+            if name == "events":
+                write_archive(tmp_path / name / f"{stem}.zip", {"events.csv": content})
+            else:
+                (tmp_path / name / f"{stem}.csv").write_bytes(content)
+    loaded = [
+        game_catalog_csv_ingest(spark, f"{root}/games", f"{root}/out").select("name"),
+        ticket_orders_csv_ingest(spark, f"{root}/orders").select("user_id"),
+        zipped_events_ingest(spark, f"{root}/events").select("details"),
+        zipped_events_ingest(spark, f"{root}/events", whole_mb=0).select("details"),
+    ]
+    assert [table.collect() for table in loaded] == [[(text,)] * 2] * 4
