@@ -2,50 +2,27 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricworks.operators import distribution
 from metricworks.operators.activity import estimate_active_users
 from metricworks.operators.distribution import Distribution
-from metricworks.operators.joins import estimated_bytes, join_lookup
+from metricworks.operators.joins import join_lookup
 from metricworks.operators.profiling import missing_share_by
 from metricworks.operators.reshape import stack, with_placeholders
+from metricworks.plans.conversion.event_counts import StoredCounts, is_notice, user_counts
 from metricworks.sources.csv_records import RECORD_MB
 from metricworks.sources.deliveries import load_delivery, schema_parsers
+from metricworks.sources.growing_log import GrowingLog
 from metricworks.sources.inputs import Source
 from metricworks.sources.outputs import JobOutput
 from metricworks.sources.schemas import AB_EVENTS
 from metricworks.sources.scratch import materialize
-from metricworks.sources.zip_archives import read_zipped_csv_text
+from metricworks.sources.zip_archives import ARCHIVE_NAMES, WHOLE_MB, read_zipped_csv_text
 
-# Campaign markers that are logged as events although no user did anything.
-MARKETING_NOTICES = ("promo_start", "promo_end", "lottery_start")
 REGISTRATION = "registration"
 HEAVY_LEVEL = 0.99
-USER_COUNTS = "user_event_counts"
-
-
-def is_notice() -> Column:
-    """Whether a row is a marketing notice rather than a user's action."""
-    return F.col("event_name").isin(*MARKETING_NOTICES)
-
-
-def user_counts(events: DataFrame) -> DataFrame:
-    """Per user: distinct actions as ``event_count``, and their ``notices`` and ``copies``."""
-    rows = F.col("count")
-    return (
-        events.groupBy(*events.columns)
-        .count()
-        .groupBy("user_id")
-        .agg(
-            F.count_if(~is_notice()).alias("event_count"),
-            F.sum(F.when(is_notice(), rows)).alias("notices"),
-            F.sum(F.when(~is_notice(), rows - 1)).alias("copies"),
-        )
-    )
 
 
 class EventLog:
@@ -65,16 +42,14 @@ class EventLog:
     ) -> EventLog:
         """The source's log. Counting its users' events shuffles every distinct row.
 
-        ``cleaned``, the output folder of ``experiment_events_clean``, supplies those counts
-        instead. They are refused if the log's files have changed since.
+        ``cleaned``, the output folder of ``experiment_events_clean`` or ``heavy_users_refresh``,
+        supplies those counts instead, and only the files added since are counted. They are refused
+        if older files have changed.
         """
-        events = AB_EVENTS.read(spark, source)
+        log = _growing_log(spark, source)
         if cleaned is None:
-            return cls(events, materialize(user_counts(events)), heavy_level)
-        counts = JobOutput(spark, cleaned).table(USER_COUNTS)
-        if counts.properties.get("log") != _signature(events):
-            raise ValueError(f"{counts.location} was not counted from this log; clean it again")
-        return cls(events, counts.read(), heavy_level)
+            return cls(log.rows, materialize(user_counts(log.rows)), heavy_level)
+        return cls(log.rows, StoredCounts(JobOutput(spark, cleaned)).current(log), heavy_level)
 
     def __init__(self, events: DataFrame, users: DataFrame, heavy_level: float):
         self.actions = events.where(~is_notice())
@@ -115,16 +90,23 @@ class EventLog:
 
 
 def zipped_events_ingest(
-    spark: SparkSession, source: str, output: str | None = None, *, record_mb: int = RECORD_MB
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    record_mb: int = RECORD_MB,
+    whole_mb: int = WHOLE_MB,
+    pattern: str = ARCHIVE_NAMES,
 ) -> DataFrame:
     """Load a folder of ZIP archives of CSV event logs into the typed table ``ab_events``.
 
     A damaged archive or an unexpected header stops the load, names the archive and leaves the
-    table as it was. Loading a folder again replaces its rows. Returns the whole table.
+    table as it was. Loading a folder again replaces its rows. An archive of over ``whole_mb``
+    megabytes is shared among tasks. Returns the whole table.
     """
     out = JobOutput(spark, output)
     table = out.table(AB_EVENTS.name)
-    text = read_zipped_csv_text(spark, source, AB_EVENTS.schema.names, record_mb)
+    text = read_zipped_csv_text(spark, source, AB_EVENTS.schema.names, record_mb, whole_mb, pattern)
     unreadable = load_delivery(table, source, text, schema_parsers(AB_EVENTS.schema))
     out.report("zipped_events_ingest", folder=source, unreadable=unreadable)
     return table.read()
@@ -139,21 +121,37 @@ def experiment_events_clean(
 ) -> DataFrame:
     """Publish ``clean_ab_events``: the log without notices, repeated rows and heavy users.
 
-    The users who were removed are published as ``heavy_users``; the report gives the limit.
-    Everyone's counts are published as ``user_event_counts``, and the other conversion jobs reuse
-    them when given this output folder as ``cleaned``.
+    It begins with what ``heavy_users_refresh`` does, so the users who were removed are published as
+    ``heavy_users``. The report gives the limit.
     """
     out = JobOutput(spark, output)
-    events, counts = AB_EVENTS.read(spark, source), out.table(USER_COUNTS)
-    counts.replace(user_counts(events), log=_signature(events))
-    log = EventLog(events, counts.read(), heavy_level)
-    heavy_users = out.publish("heavy_users", log.heavy_users())
+    log, heavy_users, figures = _refreshed(out, source, heavy_level)
     kept = join_lookup(log.actions, heavy_users.select("user_id"), ["user_id"], "anti")
     cleaned = out.publish("clean_ab_events", kept.distinct())
-    out.report("experiment_events_clean", **log.removals())
+    out.report("experiment_events_clean", **figures)
     return cleaned
 
 
+def heavy_users_refresh(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    heavy_level: float = HEAVY_LEVEL,
+) -> DataFrame:
+    """Keep ``heavy_users``, the accounts too active to be people, current as the log grows.
+
+    Everyone's counts are kept as ``user_event_counts``. A later run with the same ``output`` reads
+    only the new files and the days that they touch, and ends with the counts of a full recount. If
+    older files were changed or removed, it does recount. The other conversion jobs reuse the counts
+    when given this output folder as ``cleaned``.
+    """
+    out = JobOutput(spark, output)
+    _, heavy_users, figures = _refreshed(out, source, heavy_level)
+    out.report("heavy_users_refresh", **figures)
+    return heavy_users
+
+
 def events_per_user_distribution(
     spark: SparkSession,
     source: Source,
@@ -206,7 +204,13 @@ def approx_active_users(spark: SparkSession, source: Source) -> DataFrame:
     return estimate_active_users(AB_EVENTS.read(spark, source), "user_id", "event_dt")
 
 
-def _signature(events: DataFrame) -> str:
-    """A digest of the names and the total size of the files behind a table."""
-    listing = [str(estimated_bytes(events)), *sorted(events.inputFiles())]
-    return hashlib.sha256("\n".join(listing).encode()).hexdigest()
+def _growing_log(spark: SparkSession, source: Source) -> GrowingLog:
+    return GrowingLog(spark, source, AB_EVENTS, "event_dt")
+
+
+def _refreshed(out: JobOutput, source: Source, level: float) -> tuple[EventLog, DataFrame, dict]:
+    """Update the stored counts and publish the heavy users; also returns a report's figures."""
+    events, counts = _growing_log(out.spark, source), StoredCounts(out)
+    work = counts.update(events)
+    log = EventLog(events.rows, counts.read(), level)
+    return log, out.publish("heavy_users", log.heavy_users()), log.removals() | work
