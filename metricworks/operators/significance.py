@@ -8,16 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from metricworks.functions.arithmetic import ratio
 from metricworks.functions.columns import ColumnOrName, as_column, named
 from metricworks.functions.probability import Alternative, normal_p_value, student_p_value
 from metricworks.operators.joins import with_group_values
 from metricworks.operators.ordering import running_totals
+from metricworks.operators.rank_distribution import append_exact_p_values
 
 # The normal approximation to a proportion needs more successes, and failures, than this.
 MIN_OUTCOMES = 10
@@ -144,6 +147,7 @@ def mann_whitney_test(
     by: Sequence[str] = (),
     *,
     frequency: ColumnOrName | None = None,
+    exact_up_to: int | None = None,
 ) -> DataFrame:
     """The Mann-Whitney test by the normal approximation, corrected for ties and continuity.
 
@@ -152,6 +156,10 @@ def mann_whitney_test(
     each distinct value meets the running total of the other sample. Nulls are skipped. The
     samples' moments come along, so ``with_welch_test`` needs no second scan. A row counts once, or
     ``frequency`` times.
+
+    The approximation is poor for a handful of values. With ``exact_up_to``, a test gets its exact
+    p-value if one sample is no larger than that, however large the other, and no values tie. The
+    added column ``p_method`` then says ``exact`` or ``normal``, or is null with the p-value.
     """
     weights = _sample_weights(value, comparison, F.lit(1) if frequency is None else frequency)
     frequencies = df.groupBy(*by, as_column(value).alias("value")).agg(
@@ -167,6 +175,7 @@ def mann_whitney_test(
             "u_statistic"
         ),
         F.sum(tied * from_middle_rank * from_middle_rank).alias("rank_squares"),
+        F.max(tied).alias("most_tied"),
     )
 
     pairs, n = F.col("n_a").cast("double") * F.col("n_b"), F.col("n_a") + F.col("n_b")
@@ -178,10 +187,22 @@ def mann_whitney_test(
         "less": excess + _CONTINUITY,
         "two-sided": F.greatest(F.abs(excess) - _CONTINUITY, F.lit(0.0)),
     }[comparison.alternative]
-    return comparison.decide(
-        sums.withColumn("u_variance", variance).drop("rank_squares"),
-        normal_p_value(ratio(corrected, F.sqrt("u_variance")), comparison.alternative),
-    )
+    tests = sums.withColumn("u_variance", variance)
+    p_value = normal_p_value(ratio(corrected, F.sqrt("u_variance")), comparison.alternative)
+    if exact_up_to is not None:
+        tests = _with_exact_p_values(tests, comparison, exact_up_to)
+        p_value = F.coalesce("exact_p", p_value)
+    return comparison.decide(tests, p_value).drop("rank_squares", "most_tied", "exact_p")
+
+
+def _with_exact_p_values(tests: DataFrame, comparison: Comparison, up_to: int) -> DataFrame:
+    """Counting splits needs integers of any length, so Python sees the one row of each test."""
+    is_exact = (F.least("n_a", "n_b") <= up_to) & (F.col("most_tied") == 1)
+    method = F.when(F.col("u_variance") > 0, F.when(is_exact, "exact").otherwise("normal"))
+    tests = tests.withColumn("p_method", method)
+    schema = StructType([*tests.schema, StructField("exact_p", DoubleType())])
+    append = partial(append_exact_p_values, alternative=comparison.alternative)
+    return tests.mapInArrow(append, schema)
 
 
 def _sample_weights(

@@ -11,10 +11,8 @@ from metricworks.operators import distribution
 from metricworks.operators.distribution import Distribution
 from metricworks.operators.joins import with_group_values
 from metricworks.operators.ordering import top_k
-from metricworks.plans.startups.companies import (
-    market_participants,
-    read_export,
-)
+from metricworks.operators.significance import Comparison, mann_whitney_test
+from metricworks.plans.startups.companies import companies, market_participants, read_export
 from metricworks.sources.inputs import Source
 from metricworks.sources.outputs import JobOutput
 from metricworks.sources.scratch import materialize
@@ -67,6 +65,31 @@ def startup_status_rounds(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def small_segment_rank_tests(
+    spark: SparkSession, source: Source, *, exact_up_to: int = 8, alpha: float = 0.05
+) -> DataFrame:
+    """Test in every category and country whether acquired start-ups raised more than the others.
+
+    Companies without funding or status are left out, and a missing category or country is a segment
+    of its own. Most segments have only a few acquisitions. If either group has at most
+    ``exact_up_to`` companies and no amounts tie, the one-sided rank test is therefore exact.
+    """
+    segment = ["category_code", "country_code"]
+    firms = companies(read_export(spark, source), *segment, "status", "funding_total")
+    funded = firms.where((F.col("funding_total") > 0) & F.isnotnull("status")).withColumns(
+        {name: normalize_text(name) for name in segment}
+        | {"is_acquired": normalize_text("status") == "acquired"}
+    )
+    comparison = Comparison("is_acquired", True, False, "greater", alpha)
+    tests = mann_whitney_test(funded, "funding_total", comparison, segment, exact_up_to=exact_up_to)
+    return tests.select(
+        *segment,
+        F.col("n_a").alias("n_acquired"),
+        F.col("n_b").alias("n_other"),
+        *("u_statistic", "p_method", "p_value", "reject"),
+    )
+
+
 def startup_category_prices(spark: SparkSession, source: Source, *, top: int = 7) -> DataFrame:
     """Rank categories by their median sale price, then by how widely their prices spread."""
     sold = market_participants(
