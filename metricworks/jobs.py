@@ -8,7 +8,7 @@ from metricworks.plans.games import catalog
 from metricworks.plans.games.ingest import game_catalog_csv_ingest
 from metricworks.plans.listings import fence, market, slow_sale
 from metricworks.plans.monetisation import players, purchases
-from metricworks.plans.quality import orders, tables
+from metricworks.plans.quality import orders, tables, types
 from metricworks.plans.sessions import planning, validity
 from metricworks.plans.sessions import readout as session_readout
 from metricworks.plans.startups import companies, funding, people, records
@@ -21,6 +21,8 @@ from metricworks.streaming.monitor import stream_experiment_monitor
 
 SUBJECTS = {
     "data quality": (
+        types.csv_inferred_ingest,
+        types.table_numeric_narrowing,
         tables.table_profile,
         tables.table_profile_report,
         tables.column_null_profile,
@@ -54,6 +56,7 @@ SUBJECTS = {
         events.zipped_events_ingest,
         events.event_type_overview,
         events.experiment_events_clean,
+        events.heavy_users_refresh,
         events.events_per_user_distribution,
         events.missing_details_by_event,
         events.approx_active_users,
@@ -105,6 +108,7 @@ SUBJECTS = {
         funding.startup_round_size_by_year,
         funding.startup_funding_profile,
         funding.startup_status_rounds,
+        funding.small_segment_rank_tests,
         funding.startup_category_prices,
         funding.startup_token_deal_outliers,
         people.startup_headcount_quantiles,
