@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricworks.functions.arithmetic import ratio
-from metricworks.functions.columns import any_of
+from metricworks.functions.columns import any_of, named
 from metricworks.operators.reshape import labelled_rows
 
 # A sketch keeps 2 ** 14 hashes: exact up to that many users, about 0.8% standard error beyond.
@@ -74,9 +75,9 @@ class Retention:
     ``user``, ``first_day`` and ``day`` name the log's columns. Activity counts until ``end``. By
     default the last cohort is the last that can be followed for the whole ``horizon``.
 
-    A user's first days and active days are folded into bit masks in one scan, which then answer
-    for every N. The log is never joined to itself, a user takes the same space however many events
-    they have, and each is looked at only in their own cohorts.
+    A user's first days and active days are folded into bit masks in one scan, and one shift and
+    AND then answers for any N. The log is never joined to itself, a user takes the same space
+    however many events they have, and each is looked at only in their own cohorts.
     """
 
     user: str
@@ -115,27 +116,31 @@ class Retention:
         return rates.withColumnRenamed("cohort", f"cohort_{grain}")
 
     def _count(self, log: DataFrame, by: Sequence[str], grain: str | None) -> DataFrame:
-        def cohort_of(offset: Column) -> Column:
-            start = F.lit(self.start)
-            return F.trunc(F.date_add(start, offset), grain) if grain else start
-
         last = self.last_first_day or self.end - timedelta(self.horizon)
-        offsets = F.lit(list(range((last - self.start).days + 1))).cast("array<int>")
+        first_days = _day_masks(self.first_day, self.start, last)
+        words = [f"first_{number}" for number in range(len(first_days))]
         is_relevant = any_of(
             F.col(name).between(self.start, self.end) for name in (self.first_day, self.day)
         )
-        own = F.filter("firsts", lambda offset: cohort_of(offset) == F.col("cohort"))
-        came_back = F.exists("firsts", lambda offset: _has_day("active", offset + F.col(_AGE)))
-        return (
+        users = (
             log.where(F.isnotnull(self.user) & is_relevant)
             .groupBy(*by, self.user)
             .agg(
-                _day_masks(self.first_day, self.start, last).alias("first"),
-                _day_masks(self.day, self.start, self.end).alias("active"),
+                *named(dict(zip(words, first_days))),
+                F.array(*_day_masks(self.day, self.start, self.end)).alias("active"),
             )
-            .withColumn("firsts", F.filter(offsets, lambda offset: _has_day("first", offset)))
-            .withColumn("cohort", F.explode(F.array_distinct(F.transform("firsts", cohort_of))))
-            .withColumn("firsts", own)
+        )
+        own_days = {
+            cohort: {word: F.col(word).bitwiseAND(_word(days, at)) for at, word in enumerate(words)}
+            for cohort, days in _cohort_days(self.start, last, grain).items()
+        }
+        came_back = any_of(
+            F.col(word).bitwiseAND(_word_days_later("active", at, F.col(_AGE))) != 0
+            for at, word in enumerate(words)
+        )
+        return (
+            labelled_rows(users, "cohort", own_days, keep=[*by, "active"])
+            .where(any_of(F.col(word) != 0 for word in words))
             .withColumn(_AGE, F.explode(F.sequence(F.lit(0), F.lit(self.horizon))))
             .groupBy(*by, "cohort", _AGE)
             .agg(F.count_if(came_back).alias("retained_users"), F.count("*").alias("new_users"))
@@ -143,20 +148,42 @@ class Retention:
         )
 
 
-def _day_masks(day: str, since: date, until: date) -> Column:
+def _cohort_days(since: date, until: date, grain: str | None) -> dict[date, int]:
+    """Each cohort's first day, and a mask in which bit N is set if it has the Nth day."""
+
+    def cohort_of(day: date) -> date:
+        starts = {None: since, "week": day - timedelta(day.weekday()), "month": day.replace(day=1)}
+        return starts[grain]
+
+    masks = Counter({cohort_of(since): 0})
+    for offset in range((until - since).days + 1):
+        masks[cohort_of(since + timedelta(offset))] |= 1 << offset
+    return masks
+
+
+def _word(mask: int, number: int) -> Column:
+    """One 64-bit word of a mask, as the signed number that has its bits."""
+    sign = 1 << _MASK_DAYS - 1
+    return F.lit(((mask >> number * _MASK_DAYS) + sign) % (2 * sign) - sign).cast("bigint")
+
+
+def _day_masks(day: str, since: date, until: date) -> list[Column]:
     """Aggregate: 64-bit words in which bit N is set if a row falls N days after ``since``."""
     offset, days = F.datediff(day, F.lit(since)), (until - since).days + 1
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), offset % _MASK_DAYS)
-    words = [
+    return [
         F.bit_or(F.when(offset.between(first, min(first + _MASK_DAYS, days) - 1), bit))
         for first in range(0, max(days, 1), _MASK_DAYS)
     ]
-    return F.array(*words)
 
 
-def _has_day(masks: str, offset: Column) -> Column:
-    word = F.get(masks, (offset / _MASK_DAYS).cast("int"))
-    return F.bit_get(word, offset % _MASK_DAYS) == 1
+def _word_days_later(masks: str, number: int, days: Column) -> Column:
+    """One word of the masks after they are shifted, so that each bit tells of ``days`` later."""
+    first, bits = (days / _MASK_DAYS).cast("int") + number, days % _MASK_DAYS
+    low, high = (F.zeroifnull(F.get(masks, at)) for at in (first, first + 1))
+    # A shift by 64 would do nothing, so the upper word moves in two steps.
+    carried = F.call_function("shiftleft", F.shiftleft(high, 1), _MASK_DAYS - 1 - bits)
+    return F.call_function("shiftrightunsigned", low, bits).bitwiseOR(carried)
 
 
 def _with_rate(counts: DataFrame, keys: Sequence[str], base: Column) -> DataFrame:

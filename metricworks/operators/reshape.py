@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ def melt(
 
 
 def labelled_rows(
-    df: DataFrame, label: str, rows: Mapping[str, Mapping[str, Column]], keep: Sequence[str] = ()
+    df: DataFrame, label: str, rows: Mapping[Any, Mapping[str, Column]], keep: Sequence[str] = ()
 ) -> DataFrame:
     """Turn each input row into one row per entry of ``rows``, whose key goes in ``label``."""
     structs = [F.struct(F.lit(key).alias(label), *named(row)) for key, row in rows.items()]
