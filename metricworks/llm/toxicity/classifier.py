@@ -55,7 +55,6 @@ def train_toxicity_model(
     voters: Sequence[Voter] = STANDARD_VOTERS,
     max_labelled: int = 10_000,
     max_unlabelled: int = 10_000,
-    max_terms: int = 1000,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn to score texts from ``voters``, and from ``labels`` of ``doc_id`` and ``toxic`` if any.
@@ -63,7 +62,7 @@ def train_toxicity_model(
     1. From at most ``max_labelled`` labelled documents, lexicons are mined as further voters.
     2. All voters vote on every document, and the label model is fitted to the counts of the votes.
     3. Its posteriors label at most ``max_unlabelled`` more documents. On these and the labelled
-       ones the classifier is fitted, over the voters and at most ``max_terms`` telling terms.
+       ones the classifier is fitted, over the voters and all telling terms.
 
     Texts stay on the executors. Labels other than 0 and 1, or without a document, are ignored, and
     of contradicting labels toxic wins. Copies of a text count once in the sample. The same rows
@@ -81,7 +80,7 @@ def train_toxicity_model(
     sample = materialize(texts.join(drawn, "doc_id").groupBy("text").agg(strongest))
 
     labelled = sample.where(label != UNLABELLED).withColumn("target", label.cast("double"))
-    voters = (*voters, *mine_lexicons(labelled, max_terms))
+    voters = (*voters, *mine_lexicons(labelled))
     label_model = _fit_label_model(texts.join(drawn, "doc_id", "left"), voters)
 
     def posterior(some: pa.Array) -> list[np.ndarray]:
@@ -93,7 +92,7 @@ def train_toxicity_model(
             "text", target.alias("target")
         )
     )
-    terms = tuple(telling_terms(taught, max_terms))
+    terms = tuple(telling_terms(taught))
     return ToxicityModel(voters, terms, *_fit_linear(taught, voters, terms), label_model)
 
 
@@ -103,7 +102,9 @@ def score_toxicity(
     """Add a ``score`` from 0 to 1 and ``predicted``, 1 from ``threshold`` on, without a shuffle.
 
     The score depends on the whole ``text`` and nothing else. A null or empty text gets that of a
-    text with no sign of toxicity. Every row is scored, repeated ones and those without an id too.
+    text with no sign of toxicity. Every row is scored, repeated ones and those without an id too,
+    and an empty table stays empty. A score on the threshold is toxic. Input columns of the two
+    names, such as the ``score`` of ``identify_language``, are replaced: rename them to keep them.
     """
 
     def score(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -14,49 +14,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricworks.llm.batches import text_slices
-from metricworks.llm.toxicity.terms import Words
+from metricworks.llm.toxicity.terms import Matches, Words
 from metricworks.llm.toxicity.voters import FEWEST_HITS, Voter, hits_needed
 
-# So many of the terms that are commonest in toxic texts are then counted in all texts.
-_CANDIDATES = 50_000
 # A text supports a term with at most this many different words, and a term needs this much support.
 _SUPPORT_PER_TEXT, _LEAST_SUPPORT = 3, 5
 _LEAST_PRECISION = 0.6
 
 
-def telling_terms(sample: DataFrame, most: int) -> list[str]:
-    """The ``most`` best supported of the terms that occur mainly in toxic texts."""
-    frequent = (
-        sample.where(F.col("target") >= 0.5)
-        .select("text")
-        .mapInArrow(_count_terms, "term string, forms bigint")
-        .groupBy("term")
-        .agg(F.sum("forms").alias("forms"))
-        .where(F.col("forms") >= _LEAST_SUPPORT)
-        .orderBy(F.desc("forms"), "term")
-        .limit(_CANDIDATES)
-    )
-    candidates = frequent.toArrow()["term"].to_pylist()
-    toxic = F.round(F.sum(F.col("support") * F.col("target")), 6)
-    best = (
-        _support(sample, candidates)
+def telling_terms(sample: DataFrame) -> list[str]:
+    """All terms that have enough support in toxic texts and occur mainly there, in sort order.
+
+    Every word and stem of the sample is counted, so a rare term competes with no other.
+    """
+    toxic, support = (F.round(F.sum(name), 6).alias(name) for name in ("toxic", "support"))
+    telling = (
+        sample.select("text", "target")
+        .mapInArrow(_total_support, "term string, toxic double, support double")
         .groupBy("term")
-        .agg(toxic.alias("toxic"), F.round(F.sum("support"), 6).alias("support"))
+        .agg(toxic, support)
         .where(F.col("toxic") >= F.col("support") * _LEAST_PRECISION)
         .where(F.col("toxic") >= _LEAST_SUPPORT)
-        .orderBy(F.desc("toxic"), "term")
-        .limit(most)
     )
-    return [candidates[number] for number in best.toArrow()["term"].to_pylist()]
+    return sorted(telling.toArrow()["term"].to_pylist())
 
 
-def mine_lexicons(labelled: DataFrame, most: int) -> list[Voter]:
+def mine_lexicons(labelled: DataFrame) -> list[Voter]:
     """A voter of words and a voter of stems that together explain the toxic texts of a sample.
 
     Terms are chosen one by one for what they add, so a harmless word that merely stands in some
     toxic texts is not taken once those are explained. Of equal terms the longer wins.
     """
-    terms = sorted(telling_terms(labelled, most), key=lambda term: (-len(term.rstrip("*")), term))
+    terms = sorted(telling_terms(labelled), key=lambda term: (-len(term.rstrip("*")), term))
     cells = _support(labelled, terms).toArrow().sort_by("key")
     _, text = np.unique(cells["key"].to_numpy(), return_inverse=True)
     term, support = cells["term"].to_numpy(), cells["support"].to_numpy()
@@ -96,9 +85,14 @@ def _support(sample: DataFrame, terms: Sequence[str]) -> DataFrame:
     return keyed.mapInArrow(partial(_count_support, terms=terms), ddl)
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, texts in text_slices(batches):
-        yield from Words(texts).term_counts()
+def _total_support(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, texts in text_slices(batches):
+        words, targets = Words(texts), rows["target"].to_numpy()
+        for terms, found in words.all_matches():
+            text, term, support = _cells(words, found)
+            weights = {"toxic": support * targets[text], "support": support}
+            sums = {name: np.bincount(term, own).astype(float) for name, own in weights.items()}
+            yield pa.record_batch({"term": terms, **sums})
 
 
 def _count_support(
@@ -106,11 +100,14 @@ def _count_support(
 ) -> Iterator[pa.RecordBatch]:
     for rows, texts in text_slices(batches):
         words = Words(texts)
-        found = words.matches(terms)
-        cells, forms = np.unique(found.text << 32 | found.term, return_counts=True)
-        # A word counts for less in a long text, where it is likelier to turn up by chance.
-        support = forms * (FEWEST_HITS / hits_needed(words))[cells >> 32]
-        columns = {"term": cells & 0xFFFFFFFF, "support": np.minimum(support, _SUPPORT_PER_TEXT)}
-        yield pa.record_batch(
-            {name: rows[name].take(cells >> 32) for name in ("key", "target")} | columns
-        )
+        text, term, support = _cells(words, words.matches(terms))
+        of_texts = {name: rows[name].take(text) for name in ("key", "target")}
+        yield pa.record_batch(of_texts | {"term": term, "support": support})
+
+
+def _cells(words: Words, found: Matches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text and term that meet, and the support that the text gives the term."""
+    cells, forms = np.unique(found.text << 32 | found.term, return_counts=True)
+    # A word counts for less in a long text, where it is likelier to turn up by chance.
+    support = forms * (FEWEST_HITS / hits_needed(words))[cells >> 32]
+    return cells >> 32, cells & 0xFFFFFFFF, np.minimum(support, _SUPPORT_PER_TEXT)

@@ -52,22 +52,26 @@ class Words:
     def matches(self, terms: Sequence[str]) -> Matches:
         """Where the given distinct terms occur."""
         lengths = {len(term) - 1 for term in terms if term.endswith("*")}
-        wanted, found = pa.array(terms, pa.string()), []
-        for words, own_terms in self._terms(lengths):
-            term_of = np.full(len(self._distinct), -1, np.int32)
-            term_of[words] = pc.index_in(own_terms, wanted).fill_null(-1)
-            term = term_of[self._words]
-            hits = np.flatnonzero(term >= 0)
-            found.append((self._texts[hits], term[hits], self._counts[hits]))
+        wanted = pa.array(terms, pa.string())
+        found = [
+            self._matches(words, pc.index_in(own_terms, wanted).fill_null(-1))
+            for words, own_terms in self._terms(lengths)
+        ]
         return Matches(*map(np.concatenate, zip(*found)))
 
-    def term_counts(self) -> Iterator[pa.RecordBatch]:
-        """Every ``term`` that occurs, with its ``forms``: distinct words, counted once per text."""
-        forms = np.bincount(self._words, minlength=len(self._distinct))
+    def all_matches(self) -> Iterator[tuple[pa.Array, Matches]]:
+        """For whole words and each length of stem: all terms that occur, and where they do."""
         for words, own_terms in self._terms(STEM_LENGTHS):
             coded = own_terms.dictionary_encode()
-            sums = np.bincount(coded.indices, forms[words]).astype(np.int64)
-            yield pa.record_batch({"term": coded.dictionary, "forms": sums})
+            yield coded.dictionary, self._matches(words, coded.indices)
+
+    def _matches(self, words: np.ndarray, terms: pa.Array) -> Matches:
+        """The occurrences of some distinct words under the number of each one's term, if not -1."""
+        term_of = np.full(len(self._distinct), -1, np.int32)
+        term_of[words] = terms
+        term = term_of[self._words]
+        hits = np.flatnonzero(term >= 0)
+        return Matches(self._texts[hits], term[hits], self._counts[hits])
 
     def _terms(self, stem_lengths: Iterable[int]) -> Iterator[tuple[np.ndarray, pa.Array]]:
         """For each kind of term, the distinct words that have one, and those terms."""

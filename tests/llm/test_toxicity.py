@@ -1,6 +1,9 @@
 """The label model on simulated voters, and the classifier on held-out made-up texts."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +11,7 @@ import pytest
 
 from metricworks.llm.toxicity import Voter, drop_toxic, score_toxicity, train_toxicity_model
 from metricworks.llm.toxicity.label_model import UNLABELLED, LabelModel
+from metricworks.llm.toxicity.mining import telling_terms
 from metricworks.llm.toxicity.voters import CLEAR, FAINT, SILENT, Evidence, votes_of
 from tests.frames import frame
 from tests.llm.corpus import documents, words
@@ -86,3 +90,47 @@ def test_odd_rows(spark, model):
 def test_the_voters_alone_can_teach(corpus):
     texts = [text_with("idiot", "moron", "loser", "pathetic"), text_with()]
     assert (train_toxicity_model(corpus).scores(pa.array(texts)) >= 0.7).tolist() == [True, False]
+
+
+def terms_of(word):
+    return [word, *(f"{word[:length]}*" for length in range(3, min(len(word), 13)))]
+
+
+def test_telling_terms_are_those_of_a_plain_count_however_rare(spark):
+    # More than 50,000 terms are commoner in the toxic texts than the one that tells.
+    common = [f"{number:06d}"[::-1] + "filler" for number in range(8000)]
+    texts = [" ".join(common[start : start + 200]) for start in range(0, 8000, 200)]
+    rows = [(text, target) for text in texts for target in [0.0, 1.0] * 6]
+    rows += [("zorgle", 1.0)] * 5 + [(text_with(count=n * 9), n % 4 / 3) for n in range(80)]
+
+    toxic, support = Counter(), Counter()
+    for text, target in rows:
+        own = text.split()
+        for term, forms in Counter(t for word in set(own) for t in terms_of(word)).items():
+            support[term] += (given := min(forms * 2 / max(len(own) / 200, 2), 3))
+            toxic[term] += given * target
+    expected = [t for t in support if round(toxic[t], 6) >= max(5, 0.6 * round(support[t], 6))]
+    assert sum(count > 5 for count in toxic.values()) > 50_000 and "zorgle" in expected
+    assert telling_terms(frame(spark, "text string, target double", rows)) == sorted(expected)
+
+
+def test_scores_equal_a_plain_sum_over_voters_and_terms(model):
+    def plain_score(text):
+        own = re.findall(r"\w+", text.lower())
+        hits = Counter(term for word in own for term in terms_of(word))
+        counts = [
+            sum(hits[term] for term in voter.terms) + len(re.findall(voter.pattern or "$.", text))
+            for voter in model.voters
+        ]
+        counts += [hits[term] for term in model.terms]
+        strengths = np.minimum(np.array(counts) / max(len(own) / 200, 2), 1)
+        return 1 / (1 + math.exp(-model.bias - strengths @ model.weights))
+
+    texts = [text_with(*abuse(n), *["shut up"] * (n % 3), count=20 * n) for n in range(42)]
+    assert model.scores(pa.array(texts)) == pytest.approx(list(map(plain_score, texts)))
+
+
+def test_an_empty_table_trains_a_model_that_finds_all_clean(spark):
+    model = train_toxicity_model(documents(spark, []))
+    assert score_toxicity(documents(spark, []), model).isEmpty()
+    assert model.scores(pa.array(["idiot moron"]))[0] < 0.1
