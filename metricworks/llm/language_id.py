@@ -14,13 +14,13 @@ from metricworks.llm.batches import offsets_of, owners, raw_bytes, with_computed
 from metricworks.llm.descent import adam
 from metricworks.llm.gru import PAD, ByteGru
 from metricworks.operators.joins import join_lookup
+from metricworks.operators.ordering import top_k
 from metricworks.sources.scratch import materialize_observed
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
 
 _LETTER = r"\p{L}"
-_WINDOWS_PER_DOCUMENT = 8
 _WINDOWS_PER_STEP = 96
 _LEARNING_RATE = 0.03
 # So many windows run side by side that their states just stay in the processor's cache.
@@ -60,18 +60,19 @@ class LanguageModel:
 def train_language_model(
     labelled: DataFrame,
     *,
-    max_documents: int = 8000,
+    max_windows: int = 64_000,
     hidden: int = 8,
     steps: int = 300,
     seed: int = 0,
 ) -> LanguageModel:
-    """Fit the network to the ``text`` and ``lang`` of at most ``max_documents`` documents.
+    """Fit the network to at most ``max_windows`` windows of ``text``, labelled by ``lang``.
 
-    The sample gives every language the same room, and takes a few windows from anywhere in each
-    text, so it holds at most 1 kB per document. Rows without a language or a letter teach nothing;
-    a model that has seen no rows calls everything undetermined. The same rows give the same model.
+    Every language gets an equal share of them, and at least one. Within a language, every window of
+    every distinct text is equally likely, however long the text is and however often it is
+    repeated. Rows without a language or a letter teach nothing; a model that has seen no rows calls
+    everything undetermined. The same rows give the same model.
     """
-    sample = _training_windows(labelled, max_documents, seed)
+    sample = training_windows(labelled, max_windows, seed)
     languages, classes = np.unique(sample["lang"].to_pylist(), return_inverse=True)
     chance = np.random.default_rng(seed)
     network = ByteGru.random(len(languages), hidden, chance)
@@ -91,33 +92,39 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score``, from 0 to 1, to each row, without a shuffle.
 
     Every byte of ``text`` counts. A text that is null or has no letter is ``und`` with score 0.
-    Of tied languages the first in sort order wins, and repeated rows each get their answer.
+    Of tied languages the first in sort order wins, and repeated rows each get their answer. An
+    empty table stays empty, and input columns of the two names are replaced.
     """
     return with_computed(docs, model.predict, ["text"], "lang_pred string, score double")
 
 
-def _training_windows(labelled: DataFrame, max_documents: int, seed: int) -> pa.Table:
-    rows = labelled.select("lang", "text").where(F.isnotnull("lang"))
-    sizes, found = materialize_observed(rows.groupBy("lang").count())
-    # Scaling each draw by its language's size makes the lowest draws equally dense in all of them.
-    draw = (F.xxhash64(F.lit(seed), "text") / 2.0**64 + 0.5) * F.col("count")
-    content = F.col("text").cast("binary")
-    starts = F.greatest(F.length(content) - WINDOW_BYTES + 1, F.lit(1))
-    windows = [
-        F.substring(content, F.pmod(F.hash("draw", F.lit(n)), starts) + 1, WINDOW_BYTES)
-        for n in range(_WINDOWS_PER_DOCUMENT)
-    ]
-    sample = (
+def training_windows(labelled: DataFrame, max_windows: int, seed: int = 0) -> pa.Table:
+    """The ``lang`` and the bytes of each ``window`` that ``train_language_model`` learns from."""
+    rows = labelled.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER)).select(
+        "lang",
+        F.col("text").cast("binary").alias("content"),
+        (F.xxhash64(F.lit(seed), "text") / 2.0**64 + 0.5).alias("draw"),
+        F.ceil(F.octet_length("text") / WINDOW_BYTES).alias("windows"),
+    )
+    distinct = rows.drop("content").distinct().groupBy("lang")
+    sizes, found = materialize_observed(
+        distinct.agg(F.sum("windows").alias("total"), F.min("draw").alias("lowest"))
+    )
+    share = max(max_windows // max(found["rows"], 1), 1)
+    # Each text gives evenly spaced windows from a random start, which is 0 for one text.
+    spacing = F.greatest(F.col("total") / share, F.lit(1.0))
+    start = F.when(F.col("draw") > F.col("lowest"), F.col("draw")).otherwise(0.0)
+    taken = F.ceil(F.col("windows") / spacing - start)
+    offset = F.floor((start + F.col("turn")) * spacing).cast("int") * WINDOW_BYTES
+    drawn = (
         join_lookup(rows, sizes, ["lang"])
-        .withColumn("draw", draw)
-        .where(F.col("draw") <= max_documents / max(found["rows"], 1))
-        .where(F.col("text").rlike(_LETTER))
-        .select("draw", "lang", F.array_distinct(F.array(*windows)).alias("windows"))
+        .where(taken > 0)
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), taken - 1)))
+        .select("lang", F.substring("content", offset + 1, WINDOW_BYTES).alias("window"))
+        .where(F.length("window") > 0)
         .distinct()
-        .orderBy("draw", "lang")
-        .limit(max_documents)
-        .select("lang", F.explode("windows").alias("window"))
     )
+    sample = top_k(drawn, share, [F.xxhash64("window"), F.col("window")], ["lang"]).drop("place")
     return sample.toArrow().sort_by([("lang", "ascending"), ("window", "ascending")])
 
 

@@ -1,13 +1,19 @@
 """The network's gradients against finite differences, and its accuracy on unseen texts."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from metricworks.llm.gru import PAD, ByteGru
-from metricworks.llm.language_id import identify_language, train_language_model
+from metricworks.llm.language_id import (
+    LanguageModel,
+    identify_language,
+    train_language_model,
+    training_windows,
+)
 from tests.frames import frame
 from tests.llm.corpus import documents, words
 
@@ -29,7 +35,7 @@ def labelled(spark):
 
 @pytest.fixture(scope="module")
 def model(labelled):
-    return train_language_model(labelled, max_documents=90, steps=60)
+    return train_language_model(labelled, max_windows=240, steps=60)
 
 
 def test_gradients_are_those_of_the_loss():
@@ -85,3 +91,40 @@ def test_partitioning_does_not_change_the_model(labelled):
 def test_without_training_rows_all_is_undetermined(labelled):
     languages, scores = train_language_model(labelled.limit(0)).predict(pa.array(["ab"]))
     assert (languages[0], scores[0]) == ("und", 0)
+
+
+def test_probabilities_equal_a_walk_over_one_byte_at_a_time(model):
+    embedding, recurrent, readout, bias = model.network
+
+    def states(window, direction):
+        state = np.zeros(recurrent.shape[-1])
+        for byte in window:
+            given, recalled = embedding[:, byte + 257 * direction], state @ recurrent[:, direction]
+            update, reset = (given[:2] + recalled[:2]).clip(0, 1)
+            state = (1 - update) * state + update * np.tanh(given[2] + reset * recalled[2])
+            yield state
+
+    text, labels = f"{text_in('up', 30)} {text_in('wide', 20)}", []
+    for start in range(0, len(text.encode()), 128):
+        window = text.encode()[start : start + 128]
+        for forward, backward in zip(states(window, 0), [*states(window[::-1], 1)][::-1]):
+            odds = np.exp(readout[0] @ forward + readout[1] @ backward + bias)
+            labels.append(odds / odds.sum())
+    assert model.probabilities(pa.array([text]))[0] == pytest.approx(np.mean(labels, 0), abs=1e-4)
+
+
+def test_of_tied_languages_the_first_wins(model):
+    blank = model.network._replace(readout=model.network.readout * 0, bias=model.network.bias * 0)
+    languages, scores = LanguageModel(model.languages, blank).predict(pa.array(["ab"]))
+    assert (languages[0], scores[0]) == ("down", pytest.approx(1 / 3))
+
+
+def test_the_sample_holds_every_language_and_all_parts_of_a_long_text(spark):
+    long = "".join(letter * 123 + f"{number:05d}" for letter in "abc" for number in range(2000))
+    rows = [(long, "long"), ("one word", "rare"), *[("the same again", "copied")] * 40_000]
+    labelled = frame(spark, "text string, lang string", rows)
+    sample = training_windows(labelled, max_windows=90).to_pylist()
+    starts = Counter((row["lang"], row["window"][:1]) for row in sample)
+    thirds = {("long", letter): 10 for letter in (b"a", b"b", b"c")}
+    assert starts == {("copied", b"t"): 1, ("rare", b"o"): 1, **thirds}
+    assert training_windows(labelled, 1)["lang"].to_pylist() == ["copied", "long", "rare"]
