@@ -10,6 +10,8 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
+from enum import IntEnum
+from typing import NamedTuple
 
 # Elements of HTML by how they affect the text around and inside them.
 RAW_TEXT = frozenset("script style title textarea noscript iframe noembed noframes".split())
@@ -26,8 +28,8 @@ BLOCKS = CONTAINERS.union(
     table caption thead tbody tfoot tr""".split(),
 )
 
-# What marks an element as page furniture: its tag, its ARIA role, or a word of its class or id.
-FURNITURE_TAGS = frozenset("nav aside header footer form dialog menu".split())
+# What suggests page furniture: a tag, or a word of a class, id, ARIA role or custom tag.
+FURNITURE_TAGS = frozenset("nav aside header footer dialog menu".split())
 FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner
     breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie
@@ -36,6 +38,11 @@ FURNITURE_WORDS = frozenset(
     search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
     widget widgets""".split()
 )
+# Words that say nothing about what an element is for, as in ad-slot or site-footer.
+NEUTRAL_WORDS = frozenset(
+    """area bar block bottom box buttons container left links list right section site slot top unit
+    wrap wrapper""".split()
+)
 # A class that starts with one of these describes the page, as in has-sidebar or tag-search.
 _DESCRIBING = ("has-", "with-", "no-", "tag-", "category-")
 
@@ -58,15 +65,31 @@ _ENDED_BY = {
 }
 
 
+class Mark(IntEnum):
+    """How clearly an element's tag and names call it page furniture."""
+
+    NONE = 0
+    # A furniture word among others where names are made from headings, as in id="side-effects".
+    FAINT = 1
+    # A form, or a furniture word among others in a class, as in class="share-enabled".
+    LIKELY = 2
+    # A furniture tag, or a name that says nothing else.
+    PLAIN = 3
+
+
 @dataclass(eq=False)
 class Element:
-    """A block element. Elements with the same tags and classes from the root share a ``path``."""
+    """A block element, or a marked inline one.
+
+    Elements with the same tags, classes and marks from the root share a ``path``.
+    """
 
     tag: str
     parent: Element | None = None
     path: int = 0
     depth: int = 0
-    is_furniture: bool = False
+    mark: Mark = Mark.NONE
+    is_header: bool = False
     is_article: bool = False
 
 
@@ -101,29 +124,48 @@ def scan(page: str) -> tuple[list[Element], list[Block]]:
     return scanner.elements, scanner.blocks
 
 
+class _OpenTag(NamedTuple):
+    """An open tag, the element that its text belongs to, and the tag of the block around it."""
+
+    tag: str
+    element: Element
+    block_tag: str = ""
+    is_hidden: bool = False
+    is_link: bool = False
+
+
+class _Attributes(NamedTuple):
+    first_class: str
+    is_hidden: bool
+    mark: Mark
+    is_header: bool
+    is_article: bool
+
+
 class _Scanner:
     def __init__(self) -> None:
         self.elements = [Element("body")]
         self.blocks: list[Block] = []
-        # Per open tag: its name, the enclosing block element, and whether text is hidden or a link.
-        self._stack = [("", self.elements[0], False, False)]
+        self._stack = [_OpenTag("", self.elements[0])]
         self._open: Counter[str] = Counter()
-        self._paths: dict[tuple[int, str, str], int] = {}
-        self._parts: list[str] = []
-        self._link_chars = 0
+        self._paths: dict[tuple, int] = {}
+        # A marked inline element collects its text apart, without splitting the block around it.
+        self._parts: dict[Element, list[str]] = {}
+        self._link_chars: Counter[Element] = Counter()
 
     def add_text(self, text: str) -> None:
-        _, _, is_hidden, is_link = self._stack[-1]
-        if not is_hidden:
-            self._parts.append(text := html.unescape(text))
-            self._link_chars += len(text.strip()) if is_link else 0
+        inner = self._stack[-1]
+        if not inner.is_hidden:
+            self._parts.setdefault(inner.element, []).append(text := html.unescape(text))
+            if inner.is_link:
+                self._link_chars[inner.element] += len(text.strip())
 
     def end_block(self) -> None:
-        if self._parts:
-            if text := " ".join("".join(self._parts).split()):
-                links = min(self._link_chars, len(text))
-                self.blocks.append(Block(text, links, self._stack[-1][1]))
-            self._parts, self._link_chars = [], 0
+        for element, parts in self._parts.items():
+            if text := " ".join("".join(parts).split()):
+                self.blocks.append(Block(text, min(self._link_chars[element], len(text)), element))
+        self._parts.clear()
+        self._link_chars.clear()
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in ("br", "hr"):
@@ -132,54 +174,65 @@ class _Scanner:
             return
         if tag not in BLOCKS and attributes.endswith("/") and tag != "a":
             return
-        name, hidden, furniture, article = _marks(attributes) if attributes else _UNMARKED
         if tag in BLOCKS:
             self.end_block()
-            while (inner := self._stack[-1][1].tag) == "p" or inner in _ENDED_BY.get(tag, ()):
+            while (inner := self._stack[-1].block_tag) == "p" or inner in _ENDED_BY.get(tag, ()):
                 self.close(inner)
-        _, element, is_hidden, is_link = self._stack[-1]
-        if tag in BLOCKS:
-            path = self._paths.setdefault((element.path, tag, name), len(self._paths) + 1)
-            element = Element(tag, element, path, element.depth + 1)
-            is_named = furniture and tag != "main" and not (tag in HEADINGS and not name)
-            element.is_furniture = is_named or tag in FURNITURE_TAGS
-            element.is_article = article or tag == "article"
+        found = _read_attributes(tag, attributes)
+        _, element, block_tag, is_hidden, is_link = self._stack[-1]
+        if tag in BLOCKS or self._stands_apart(tag, found.mark):
+            step = element.path, tag, found.first_class, found.mark
+            path, depth = self._paths.setdefault(step, len(self._paths) + 1), element.depth + 1
+            element = Element(tag, element, path, depth, found.mark, found.is_header)
+            element.is_article = found.is_article
             self.elements.append(element)
-        is_hidden = is_hidden or hidden or tag in INVISIBLE
+        is_hidden = is_hidden or found.is_hidden or tag in INVISIBLE
         is_link = is_link or tag == "a" and "href" in attributes.lower()
-        self._stack.append((tag, element, is_hidden, is_link))
+        block_tag = tag if tag in BLOCKS else block_tag
+        self._stack.append(_OpenTag(tag, element, block_tag, is_hidden, is_link))
         self._open[tag] += 1
 
     def close(self, tag: str) -> None:
         if tag in ("p", "br") or tag in BLOCKS and self._open[tag]:
             self.end_block()
         while self._open[tag]:
-            if self._stack[-1][0] in BLOCKS:
-                if tag not in BLOCKS and tag not in INVISIBLE and tag != "a":
+            if self._stack[-1].tag in BLOCKS:
+                if not (tag in BLOCKS or tag in INVISIBLE or tag in ("a", "ins") or "-" in tag):
                     return
                 self.end_block()
-            closed = self._stack.pop()[0]
+            closed = self._stack.pop().tag
             self._open[closed] -= 1
             if closed == tag:
                 return
 
+    def _stands_apart(self, inline_tag: str, mark: Mark) -> bool:
+        # Highlighted source code has spans named comment.
+        is_code = self._open["pre"] or self._open["code"]
+        return not is_code and mark >= (Mark.LIKELY if "-" in inline_tag else Mark.PLAIN)
 
-_UNMARKED = ("", False, False, False)
 
+def _read_attributes(tag: str, attributes: str) -> _Attributes:
+    mark = Mark.PLAIN if tag in FURNITURE_TAGS else Mark.LIKELY if tag == "form" else Mark.NONE
+    if not attributes and "-" not in tag:
+        return _Attributes("", False, mark, tag == "header", tag == "article")
 
-def _marks(attributes: str) -> tuple[str, bool, bool, bool]:
-    """An element's first class, and whether it is marked hidden, furniture or an article."""
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
-    classes = values.get("class", "").split()
-    names = [*classes, values.get("role", "")]
-    # A long id is usually made from a heading's words.
-    if values.get("id", "").count("-") < 2:
-        names.append(values.get("id", ""))
-    words = _NAME_WORD.findall(" ".join(n for n in names if not n.startswith(_DESCRIBING)))
+    classes, cues = values.get("class", "").split(), {tag} if mark else set()
+    # Each name, with what it makes of a furniture word among other words.
+    in_class = Mark.FAINT if tag == "section" else Mark.LIKELY
+    names = dict.fromkeys([*classes, values.get("role", ""), tag * ("-" in tag)], in_class)
+    if tag not in HEADINGS:
+        names.setdefault(values.get("id", ""), Mark.FAINT)
+    for name, if_mixed in names.items():
+        words = {word.lower() for word in _NAME_WORD.findall(name)} - NEUTRAL_WORDS
+        if words & FURNITURE_WORDS and not name.startswith(_DESCRIBING):
+            mark = max(mark, Mark.PLAIN if words <= FURNITURE_WORDS else if_mixed)
+            cues |= words & FURNITURE_WORDS
     style = values.get("style", "").replace(" ", "").lower()
-    return (
+    return _Attributes(
         classes[0].rstrip("0123456789") if classes else "",
         "hidden" in values or "display:none" in style or "visibility:hidden" in style,
-        any(word.lower() in FURNITURE_WORDS for word in words),
-        values.get("itemprop") == "articleBody" or values.get("role") == "article",
+        mark,
+        cues == {"header"},
+        values.get("itemprop") == "articleBody" or "article" in (tag, values.get("role")),
     )

@@ -4,40 +4,45 @@ The paragraphs of an article share a path of tags from the root, and that path h
 much punctuation. After Wu et al., "Web News Extraction via Path Ratios" (2013), each page's paths
 are measured, their ratios fused into one score, the scores smoothed over the tree so that an
 article's headings and lists share in its paragraphs' score, and the result cut at a threshold.
+
+Tags and names that suggest page furniture remove nothing. They are weights in the score, and where
+a path comes out best in spite of them, they are taken to be wrong and no longer count.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections import Counter, defaultdict
+from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from metricworks.llm.batches import with_computed
-from metricworks.llm.html_blocks import CONTAINERS, HEADINGS, Block, Element, scan
+from metricworks.llm.html_blocks import CONTAINERS, HEADINGS, Block, Element, Mark, scan
 
 # Marks that end a clause or a sentence in Latin, Chinese, Arabic and Indian scripts.
 _PUNCTUATION = ".,;:!?。，、！？،؟।"
+_WEIGHTS = {Mark.NONE: 1, Mark.FAINT: 0.25, Mark.LIKELY: 0.1, Mark.PLAIN: 0.001}
 # A path that the page itself puts in an article counts this many times.
 _ARTICLE_WEIGHT = 16
+# A marked element whose text reads like the best path's has its weight raised this many times.
+_PROSE_WEIGHT = 4
 # The share of a score that passes into a nested container, unless both lie in one article.
 _NESTED_SHARE = 0.25
 _SEPARATING = CONTAINERS - {"td", "th"}
 _MOST_LINKED = 0.5
-
-Articles = dict[Element, Element | None]
-"""The innermost article around each element."""
+# Any unmarked text scores above this. If a page's best path does not, it is all furniture.
+_LEAST_SCORE = 1
 
 
 def extract_main_text(pages: DataFrame, *, threshold: float = 0.5) -> DataFrame:
     """Add the main ``text`` of each page's ``html`` and its length ``n_chars``, without a shuffle.
 
-    The text is the page's content blocks in order, one per line; a path is content if its smoothed
+    The text is the page's content blocks in order, one per line; a block is content if its smoothed
     score reaches ``threshold`` times the page's best. Tied paths all count. A page that is null,
-    empty or all furniture has an empty text. Pages of any length or depth are read whole, and
-    repeated rows each get their text.
+    empty or all furniture has an empty text. Pages of any length or depth are read whole, repeated
+    rows each get their text, and an empty table stays empty. Columns of the two names are replaced.
     """
     extract = partial(_extract_all, threshold=threshold)
     return with_computed(pages, extract, ["html"], "text string, n_chars bigint")
@@ -45,22 +50,174 @@ def extract_main_text(pages: DataFrame, *, threshold: float = 0.5) -> DataFrame:
 
 def main_text(page: str, threshold: float = 0.5) -> str:
     """The main text of one page."""
+    return "\n".join(text for text, score in scored_blocks(page) if score >= threshold)
+
+
+def scored_blocks(page: str) -> list[tuple[str, float]]:
+    """Every visible block of a page, with its smoothed score as a share of the best path's."""
     elements, blocks = scan(page)
-    articles = _enclosing_articles(elements)
-    blocks = _without_menus(_without_furniture(blocks, elements, articles), articles)
-    paths = defaultdict(list)
+    layout = _Layout(elements, blocks)
+    grouped = defaultdict(list)
     for block in blocks:
-        paths[block.element.path].append(block)
-
-    fused = [
-        _fused_ratios(own) * (_ARTICLE_WEIGHT if articles[own[0].element] else 1)
-        for own in paths.values()
-    ]
-    smoothed = _smoothed(elements, articles, zip(paths.values(), fused))
-    cut = threshold * max(fused, default=0)
-    chosen = [smoothed[block.element] >= cut for block in blocks]
-    _choose_headline(blocks, chosen)
-    return "\n".join(block.text for block, is_content in zip(blocks, chosen) if is_content)
+        grouped[block.element.path, layout.link_weights[block]].append(block)
+    paths = [_Path.of(own) for own in grouped.values()]
+
+    weights = layout.weights()
+    scores = layout.path_scores(paths, weights)
+    eligible = [path for path in paths if scores[path] > _LEAST_SCORE]
+    if not eligible:
+        return [(block.text, 0.0) for block in blocks]
+    best = max(eligible, key=lambda path: (path.element.tag not in HEADINGS, scores[path]))
+    weights.update(dict.fromkeys(_with_ancestors([block.element for block in best.blocks]), 1))
+    scores = layout.path_scores(paths, weights)
+
+    smoothed, highest = layout.smoothed(scores, weights, best), max(scores.values())
+    shares = {b: smoothed[b.element] * layout.link_weights[b] / highest for b in blocks}
+    if headline := layout.headline_of(best.blocks[0]):
+        shares[headline] = max(shares[headline], shares[best.blocks[0]])
+    return [(block.text, share) for block, share in shares.items()]
+
+
+@dataclass(eq=False)
+class _Path:
+    """The blocks that share a tag path, and its ``ratio`` of text and punctuation to containers."""
+
+    blocks: list[Block]
+    element: Element
+    ratio: float
+
+    @classmethod
+    def of(cls, blocks: list[Block]) -> _Path:
+        """Fuse text and punctuation, each in total and per container, by their geometric mean.
+
+        Comments and teasers may outweigh an article in total, but have a container each.
+        """
+        containers = len({_container(block.element) for block in blocks})
+        return cls(blocks, blocks[0].element, _richness(blocks) / containers**0.5)
+
+
+class _Layout:
+    """What a page's tree says about its elements, apart from their text ratios."""
+
+    def __init__(self, elements: list[Element], blocks: list[Block]):
+        self._elements, self._blocks = elements, blocks
+        self._articles: dict[Element, Element | None] = {}
+        for element in elements:
+            outer = self._articles.get(element.parent)
+            self._articles[element] = element if element.is_article else outer
+        self._has_headline = _with_ancestors([own for own in elements if own.tag == "h1"])
+        self._marks = self._marks_in_context()
+        self.link_weights = self._link_weights()
+
+    def weights(self) -> dict[Element, float]:
+        """The factor by which each element's mark lowers all scores inside it."""
+        return {element: _WEIGHTS[mark] for element, mark in self._marks.items()}
+
+    def path_scores(self, paths: list[_Path], weights: dict[Element, float]) -> dict[_Path, float]:
+        """Each path's fused ratio times the weights along it."""
+        trust, in_story = {None: 1.0}, {None: False}
+        any_titled = any(element.is_article for element in self._has_headline)
+        for element in self._elements:
+            trust[element] = trust[element.parent] * weights[element]
+            is_story = element.is_article and (element in self._has_headline or not any_titled)
+            in_story[element] = is_story or in_story[element.parent]
+        return {
+            path: path.ratio
+            * trust[path.element]
+            * self.link_weights[path.blocks[0]]
+            * (_ARTICLE_WEIGHT if in_story[path.element] else 1)
+            for path in paths
+        }
+
+    def smoothed(
+        self, scored: dict[_Path, float], weights: dict[Element, float], best: _Path
+    ) -> dict[Element, float]:
+        """Spread each path's score from the element that spans its blocks to all inside it."""
+        scores, prose = dict.fromkeys(self._elements, 0.0), dict.fromkeys(self._elements, 0.0)
+        for path, score in scored.items():
+            whole = _common_ancestor(*(_container(path.blocks[at].element) for at in (0, -1)))
+            for block in path.blocks:
+                prose[block.element] = max(prose[block.element], _richness([block]))
+                for span in (_container(block.element), self._articles[block.element] or whole):
+                    scores[span] = max(scores[span], score)
+        for element in self._elements[:0:-1]:
+            prose[element.parent] = max(prose[element.parent], prose[element])
+
+        typical = _richness(best.blocks) / len(best.blocks)
+        for element in self._elements[1:]:
+            likeness = min(prose[element] / typical, 1)
+            share = min(weights[element] * (1 + (_PROSE_WEIGHT - 1) * likeness), 1)
+            if element.tag in _SEPARATING and not self._articles[element.parent]:
+                share *= _NESTED_SHARE
+            scores[element] = max(scores[element], scores[element.parent] * share)
+        return scores
+
+    def headline_of(self, body: Block) -> Block | None:
+        """Of the titles before a body, the last of those whose common ancestor with it is deepest.
+
+        A title is an ``h1``, or any heading of the body's own article, outside page furniture.
+        """
+        article, around = self._articles[body.element], _with_ancestors([body.element])
+        # For each element that no furniture separates from the body, the depth at which they meet.
+        meeting = {element: element.depth for element in around}
+        for element in self._elements:
+            if element not in around and element.parent in meeting:
+                if self._marks[element] <= Mark.FAINT:
+                    meeting[element] = meeting[element.parent]
+
+        def rank(block: Block) -> tuple[int, int]:
+            return meeting[block.element], -int(block.element.tag[1])
+
+        titles = [
+            block
+            for block in self._blocks[: self._blocks.index(body)]
+            if block.element.tag in HEADINGS
+            and block.element in meeting
+            and self.link_weights[block] == 1
+            and (block.element.tag == "h1" or article and self._articles[block.element] is article)
+        ]
+        return max(reversed(titles), key=rank, default=None)
+
+    def _marks_in_context(self) -> dict[Element, Mark]:
+        """Soften marks on the page's wrappers and an article's header, and mark remarks on it."""
+        characters, first_text = Counter(), {}
+        for number, block in enumerate(self._blocks):
+            characters[block.element] += len(block.text) - block.link_chars
+            if block.element.tag not in HEADINGS:
+                first_text.setdefault(self._articles[block.element], number)
+        for element in self._elements[:0:-1]:
+            characters[element.parent] += characters[element]
+        has_main = _with_ancestors([own for own in self._elements if own.tag == "main"])
+        is_bare = not self._has_headline and not any(self._articles.values())
+
+        marks, in_main = {}, {None: False}
+        for element in self._elements:
+            outer, mark = self._articles.get(element.parent), element.mark
+            in_main[element] = element.tag == "main" or in_main[element.parent]
+            has_most = 2 * characters[element] > characters[self._elements[0]]
+            may_wrap = element in self._has_headline or is_bare and mark < Mark.PLAIN
+            if element in has_main or may_wrap and has_most:
+                mark = min(mark, Mark.FAINT)
+            elif element.is_header and (outer or in_main[element]):
+                mark = Mark.FAINT
+            elif element.tag == "article" and outer and outer in first_text:
+                mark = Mark.PLAIN if first_text[outer] < first_text.get(element, -1) else mark
+            marks[element] = mark
+        return marks
+
+    def _link_weights(self) -> dict[Block, float]:
+        """A run of sibling blocks that is mostly links is a menu, but not an article's own text."""
+        unlinked: dict[tuple, float] = defaultdict(float)
+        for block in self._blocks:
+            run = block.element.parent, block.element.path
+            unlinked[run] += _MOST_LINKED * len(block.text) - block.link_chars
+
+        def weight(element: Element) -> float:
+            is_prose = self._articles[element] and (element.tag == "p" or element.tag in HEADINGS)
+            is_menu = unlinked[element.parent, element.path] < 0 and not is_prose
+            return _WEIGHTS[Mark.PLAIN if is_menu else Mark.NONE]
+
+        return {block: weight(block.element) for block in self._blocks}
 
 
 def _extract_all(pages: pa.Array, threshold: float) -> tuple[list[str], list[int]]:
@@ -68,99 +225,22 @@ def _extract_all(pages: pa.Array, threshold: float) -> tuple[list[str], list[int
     return texts, [len(text) for text in texts]
 
 
-def _fused_ratios(blocks: list[Block]) -> float:
-    """The geometric mean of a path's text and punctuation, each in total and per container.
-
-    Comments and teasers may outweigh an article in total, but have a container each.
-    """
+def _richness(blocks: list[Block]) -> float:
+    """The geometric mean of the blocks' unlinked characters and their punctuation marks."""
     text = "".join(block.text for block in blocks)
     length = 1 + len(text) - sum(block.link_chars for block in blocks)
-    punctuation = 1 + sum(map(text.count, _PUNCTUATION))
-    containers = len({_container(block.element) for block in blocks})
-    return (length * punctuation * (length / containers) * (punctuation / containers)) ** 0.25
-
-
-def _smoothed(
-    elements: list[Element], articles: Articles, scored: Iterable[tuple[list[Block], float]]
-) -> dict[Element, float]:
-    """Spread each path's score from the element that spans its blocks to everything inside it."""
-    scores = dict.fromkeys(elements, 0.0)
-    for blocks, score in scored:
-        whole = _common_ancestor(*(_container(blocks[at].element) for at in (0, -1)))
-        for block in blocks:
-            for span in (_container(block.element), articles[block.element] or whole):
-                scores[span] = max(scores[span], score)
-    for element in elements[1:]:
-        is_apart = element.tag in _SEPARATING and not articles[element.parent]
-        inherited = scores[element.parent] * (_NESTED_SHARE if is_apart else 1)
-        scores[element] = max(scores[element], inherited)
-    return scores
-
-
-def _choose_headline(blocks: list[Block], chosen: list[bool]) -> None:
-    """Add a main heading that stands just outside the container of the article's body."""
-    if True in chosen and not any(b.element.tag == "h1" for b, c in zip(blocks, chosen) if c):
-        first = chosen.index(True)
-        for at in reversed(range(max(first - 3, 0), first)):
-            if blocks[at].element.tag == "h1" and not blocks[at].link_chars:
-                chosen[at] = True
-                return
-
-
-def _enclosing_articles(elements: list[Element]) -> Articles:
-    articles: Articles = {}
-    for element in elements:
-        articles[element] = element if element.is_article else articles.get(element.parent)
-    return articles
-
+    return (length * (1 + sum(map(text.count, _PUNCTUATION)))) ** 0.5
 
-def _without_furniture(
-    blocks: list[Block], elements: list[Element], articles: Articles
-) -> list[Block]:
-    """Leave out what lies in an element marked as a menu, an advert, comments or the like.
 
-    A mark is void on a wrapper of the page's main part, and an article's header keeps its headings.
-    """
-    has_main = _holders(elements, lambda element: element.tag == "main")
-    has_article = _holders(elements, lambda element: element.is_article)
-    has_headline = _holders(elements, lambda element: element.tag == "h1")
-    wrappers = has_main | {e for e in has_headline if e in has_article or e.tag == "form"}
-    furniture, headers = set(), set()
-    for element in elements[1:]:
-        is_marked = element.is_furniture and (element not in wrappers or element.tag == "aside")
-        is_header = element.tag == "header" or element in has_headline
-        if element.parent in furniture or is_marked and not (is_header and articles[element]):
-            furniture.add(element)
-        elif element.parent in headers or is_marked:
-            headers.add(element)
-    furniture.update(element for element in headers if element.tag not in HEADINGS)
-    return [block for block in blocks if block.element not in furniture]
-
-
-def _holders(elements: list[Element], test: Callable[[Element], bool]) -> set[Element]:
-    """The elements that pass a test, and all their ancestors."""
+def _with_ancestors(elements: list[Element]) -> set[Element]:
     found = set()
-    for element in filter(test, elements):
+    for element in elements:
         while element and element not in found:
             found.add(element)
             element = element.parent
     return found
 
 
-def _without_menus(blocks: list[Block], articles: Articles) -> list[Block]:
-    """Leave out runs of sibling blocks that are mostly links, but not an article's paragraphs."""
-    unlinked: dict[tuple, float] = defaultdict(float)
-    for block in blocks:
-        run = block.element.parent, block.element.path
-        unlinked[run] += _MOST_LINKED * len(block.text) - block.link_chars
-    return [
-        block
-        for block in blocks
-        if unlinked[block.element.parent, block.element.path] >= 0
-        or articles[block.element] and (block.element.tag == "p" or block.element.tag in HEADINGS)
-    ]
-
-
 def _container(element: Element) -> Element:
     return element if element.tag in CONTAINERS else element.parent or element
 

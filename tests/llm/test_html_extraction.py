@@ -1,10 +1,13 @@
 """Main text of hand-written pages. All of their content is made up."""
 
+import random
+from collections import defaultdict
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from metricworks.llm.html_extraction import extract_main_text, main_text
+from metricworks.llm.html_extraction import extract_main_text, main_text, scored_blocks
 from tests.frames import frame
 from tests.llm.corpus import with_clashes
 
@@ -33,6 +36,25 @@ LAYOUTS = {
         <td>Weather: rain.<tr><td>All rights reserved.</table>""",
     "marked wrappers": f"""<form><div class="page-sidebar-layout"><div class=sidebar>{REMARK}</div>
         <article class="post tag-social"><h1 id=header>Flood</h1>{BODY}</article></div></form>""",
+    "wrapper named sidebar": f"""<div class="content-sidebar-wrap"><div><h2>Flood</h2>{BODY}</div>
+        <div class=sidebar>{REMARK}</div></div><p>All rights reserved.</p>""",
+    "article open for comments": f"""{MENU}<article class="post comments-open"><h2>Flood</h2>
+        {BODY}</article><div class=comments><p>{REMARK}</p></div>""",
+    "page in a form": f"<form>{MENU}<div><h2>Flood</h2>{BODY}</div><div>Legal.</div></form>",
+    "shareable body": f"""<article><h1>Flood</h1><div class="article-body share-enabled">{BODY}
+        </div><div class="share-buttons">Tell a friend, now.</div></article>""",
+    "inline furniture": f"""<article><h1>Flood</h1><ins class="adsbygoogle">Buy boats.</ins>
+        {BODY.replace("built", '<span class="ad">Buy rope, today! </span>built')}
+        <cookie-notice class="cookie"><p>{REMARK}</cookie-notice>
+        <share-this>Tell all.</share-this></article>""",
+    "remarks as articles": f"""<article><h1>Flood</h1>{BODY}
+        {f"<article><h3>Ann</h3><p>{REMARK}</p></article>" * 30}</article>""",
+    "remarks after the article": f"""<article><h1>Flood</h1>{BODY}</article>
+        <section>{f"<article><p>{REMARK}</p></article>" * 5}</section>""",
+    "distant headline": f"""<div><h1>Site</h1></div><div><div><h1>Flood</h1></div>
+        {"<div>Monday</div>" * 9}<div class=text>{BODY}</div></div>""",
+    "lesser title in a header": f"""<article><div class=entry-header><h2>Flood</h2><p>Monday</p>
+        </div>{BODY}</article>""",
 }
 
 
@@ -41,6 +63,58 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+def test_an_article_keeps_its_lead_and_sections_with_suspicious_names():
+    page = f"""<article><header><h1>Flood</h1><p>{SECOND}</p></header>{f"<p>{FIRST}</p>" * 50}
+        <section id="side-effects"><h2>Side effects</h2><p>{SECOND}</p></section>
+        <section class="related-work"><h2>Related work</h2><p>{SECOND}</p></section>
+        <pre><span class="comment"># sandbags</span></pre></article>"""
+    sections = ["Side effects", SECOND, "Related work", SECOND, "# sandbags"]
+    assert main_text(page).split("\n") == ["Flood", SECOND, *[FIRST] * 50, *sections]
+
+
+def test_only_the_threshold_removes_visible_text():
+    everything = main_text(LAYOUTS["semantic"], threshold=0).split("\n")
+    assert {"Site", "Home", "Buy boats, now!", REMARK.strip(), "© Site"} < set(everything)
+
+
+def test_tied_paths_all_count():
+    page = f"<div class=a><p>{FIRST}</p></div><div>Menu</div><div class=b><p>{FIRST}</p></div>"
+    assert main_text(page, threshold=1) == f"{FIRST}\n{FIRST}"
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_scores_equal_those_of_a_plain_scorer(seed):
+    chance, leaves = random.Random(seed), []
+
+    def children(place, classes):
+        """Markup for the inside of a div, whose place is the list of its and its parents' ranks."""
+        for rank in range(chance.randint(1, 4)):
+            if len(place) < 3 and chance.random() < 0.5:
+                name = chance.choice("xy")
+                yield f"<div class={name}>{''.join(children((*place, rank), classes + name))}</div>"
+            else:
+                tag, text = chance.choice(["p", "pre"]), "ab,"[: chance.randint(1, 3)]
+                leaves.append((place, classes + tag, text := text * chance.randint(1, 30)))
+                yield f"<{tag}>{text}</{tag}>"
+
+    page, paths = "".join(children((), "")), defaultdict(list)
+    for place, path, text in leaves:
+        paths[path].append((place, text))
+
+    def score_at(place, blocks):
+        places, text = {own for own, _ in blocks}, "".join(text for _, text in blocks)
+        ratio = ((1 + len(text)) * (1 + text.count(",")) / len(places)) ** 0.5
+        around = [place[:depth] for depth in range(len(place) + 1)]
+        shared = set.intersection(*({own[:depth] for depth in range(4)} for own in places))
+        spans = [span for span in (*places, max(shared, key=len)) if span in around]
+        return max((ratio / 4 ** (len(place) - len(span)) for span in spans), default=0)
+
+    scores = [max(score_at(place, blocks) for blocks in paths.values()) for place, _, _ in leaves]
+    assert [score for _, score in scored_blocks(page)] == pytest.approx(
+        [score / max(scores) for score in scores]
+    )
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
