@@ -45,13 +45,17 @@ class Tokenizer:
             ]
             yield pa.RecordBatch.from_pylist(chunks, schema)
 
-    def boundaries(self, chunks: pa.Array) -> tuple[list[np.ndarray], ...]:
-        """Each chunk's piece lengths, and its boundaries inside the overlap at either end."""
+    def boundaries(self, chunks: pa.Array) -> tuple[list, ...]:
+        """Each chunk's piece lengths, its boundaries in the overlap at either end, and its step.
+
+        The step is where the next chunk starts, which is further on if chunks have been merged.
+        """
         sure = self.overlap_chars - _UNSURE_CHARS
         lengths = [np.fromiter(map(len, own), np.int32) for own in self._pretokenise(chunks)]
         bounds = [offsets_of(own).astype(np.int32) for own in lengths]
-        tails = [own[own >= self.chunk_chars] - self.chunk_chars for own in bounds]
-        return lengths, [own[own <= sure] for own in bounds], [own[own <= sure] for own in tails]
+        steps = [int(own[-1]) - self.overlap_chars for own in bounds]
+        tails = [own[own >= step] - step for own, step in zip(bounds, steps)]
+        return lengths, *([own[own <= sure] for own in end] for end in (bounds, tails)), steps
 
     def encode_between_seams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The ``ids`` of each chunk's pieces from ``start`` to ``stop``, or to its end."""

@@ -23,8 +23,8 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     Null and empty texts have no ids. Every row is returned, repeated ones too, and no id column is
     needed. Of equally ranked merges the leftmost comes first. If a pre-token outruns the overlap,
-    so that two chunks never agree, its text is encoded by one task. Texts of several chunks are
-    stored when this is called.
+    so that two chunks never agree, just those chunks are merged. An empty table stays empty, and an
+    input column ``token_ids`` is replaced. Texts of several chunks are stored when this is called.
     """
     text, reach = text_or_empty(), tokenizer.chunk_chars + tokenizer.overlap_chars
     # Counting bytes is free, and spares counting the characters of nearly every text.
@@ -69,36 +69,59 @@ def _encode_uncut(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return with_computed(docs, tokenizer.encode_single_chunks, ["text"], "token_ids array<int>")
 
 
+def stitched_chunks(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """The pre-tokenised chunks of each distinct ``text_key``, each with its ``start`` and ``stop``.
+
+    Chunks around a seam that fails are merged and pre-tokenised again, until all seams hold.
+    """
+
+    def pretokenised(chunks: DataFrame) -> DataFrame:
+        spread = chunks.repartition(shuffle_partitions(texts.sparkSession), *_CHUNK)
+        ddl = "lengths array<int>, head array<int>, tail array<int>, step int"
+        return with_computed(spread, tokenizer.boundaries, ["text"], ddl)
+
+    cut = texts.mapInArrow(tokenizer.cut, "text_key binary, number int, text string")
+    chunks = materialize(pretokenised(cut.distinct()))
+    while True:
+        seams, found = materialize_observed(_seams(chunks), failed=F.count_if(F.isnull("start")))
+        placed, is_merged = chunks.join(seams, _CHUNK), F.isnotnull("merged_into")
+        if not found["failed"]:
+            return placed.select(*_CHUNK, "text", "lengths", "start", "stop")
+        merged = pretokenised(_merged(placed.where(is_merged), tokenizer.overlap_chars))
+        chunks = materialize(placed.where(~is_merged).select(chunks.columns).unionByName(merged))
+
+
 def _encode_chunked(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """The ``token_ids`` of each distinct ``text_key``."""
-    cut = texts.mapInArrow(tokenizer.cut, "text_key binary, number int, text string")
-    spread = cut.distinct().repartition(shuffle_partitions(texts.sparkSession), *_CHUNK)
-    ddl = "lengths array<int>, head array<int>, tail array<int>"
-    chunks = materialize(with_computed(spread, tokenizer.boundaries, ["text"], ddl))
-    seams, found = materialize_observed(
-        _seams(chunks, tokenizer.chunk_chars), broken=F.count_if(~F.col("holds"))
-    )
-    parts = (
-        chunks.select(*_CHUNK, "text", "lengths")
-        .join(seams.where("holds"), _CHUNK)
-        .mapInArrow(tokenizer.encode_between_seams, "text_key binary, number int, ids array<int>")
+    parts = stitched_chunks(texts, tokenizer).mapInArrow(
+        tokenizer.encode_between_seams, "text_key binary, number int, ids array<int>"
     )
-    in_order = F.sort_array(F.collect_list(F.struct("number", "ids")))
-    stitched = parts.groupBy("text_key").agg(F.flatten(in_order["ids"]).alias("token_ids"))
-    if not found["broken"]:
-        return stitched
-    broken = texts.join(seams.where(~F.col("holds")), "text_key", "semi").distinct()
-    return stitched.unionByName(_encode_uncut(broken, tokenizer).drop("text"))
-
-
-def _seams(chunks: DataFrame, step: int) -> DataFrame:
-    """Where each chunk's own pieces ``start`` and ``stop``, and whether its text's stitch holds."""
-    text = Window.partitionBy("text_key")
-    in_order = text.orderBy("number")
+    return parts.groupBy("text_key").agg(F.flatten(_in_order(F.col("ids"))).alias("token_ids"))
+
+
+def _seams(chunks: DataFrame) -> DataFrame:
+    """Where each chunk's own pieces ``start`` and ``stop``; the start is null if its seam fails.
+
+    On either side of such a seam, ``merged_into`` is the first chunk of the run to be merged.
+    """
+    in_order, start = Window.partitionBy("text_key").orderBy("number"), F.col("start")
     first_shared = F.array_min(F.array_intersect("head", F.lag("tail").over(in_order)))
-    start = F.when(F.col("number") == 0, 0).otherwise(first_shared)
-    return chunks.select(*_CHUNK, start.alias("start")).select(
-        "*",
-        (F.lead("start").over(in_order) + step).alias("stop"),
-        F.bool_and(F.isnotnull("start")).over(text).alias("holds"),
+    starts = F.when(F.col("number") == 0, 0).otherwise(first_shared).alias("start")
+    at_failure = start.isNull() | F.lead(start.isNull()).over(in_order)
+    first_of_run = F.max(F.when(start.isNotNull(), F.col("number"))).over(in_order)
+    return chunks.select(*_CHUNK, "step", starts).select(
+        *_CHUNK,
+        start,
+        (F.lead(start).over(in_order) + F.col("step")).alias("stop"),
+        F.when(at_failure, first_of_run).alias("merged_into"),
     )
+
+
+def _merged(chunks: DataFrame, overlap: int) -> DataFrame:
+    skipped = F.when(F.col("number") == F.col("merged_into"), 0).otherwise(overlap)
+    text = F.array_join(_in_order(F.substr("text", skipped + 1)), "").alias("text")
+    return chunks.groupBy("text_key", "merged_into").agg(text).toDF(*_CHUNK, "text")
+
+
+def _in_order(part: Column) -> Column:
+    return F.sort_array(F.collect_list(F.struct("number", part.alias("part"))))["part"]

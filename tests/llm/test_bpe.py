@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from metricworks.llm.bpe import as_uint32_bytes, decoded, encode_texts
+from metricworks.llm.bpe.coding import stitched_chunks
 from metricworks.llm.queries import RANK_FILE, multilingual_tokenizer
 from tests.comparison import assert_same_rows
 from tests.frames import frame
@@ -59,6 +60,25 @@ def test_stitched_chunks_give_the_ids_of_the_whole_text(spark, tokenizer, expect
     )
 
 
+def test_only_the_chunks_around_a_failed_seam_are_merged(spark, tokenizer, expected):
+    text = "so on " * 500 + "x" * 250 + " so on" * 500
+    small_chunks = replace(tokenizer, chunk_chars=100, overlap_chars=20)
+    keyed = frame(spark, "text_key binary, text string", [(b"", text)])
+    sizes = sorted(len(row.text) for row in stitched_chunks(keyed, small_chunks).collect())
+    assert len(sizes) == 60 and sizes[-2:] == [120, 420]
+    encoded = encode_texts(documents(spark, [(1, text)]), small_chunks)
+    assert encoded.first().token_ids == expected(text)
+
+
+def test_a_merge_that_shifts_later_boundaries_is_followed_through(spark, tokenizer):
+    # In groups of three digits, chunks that agree with each other can all be out of step.
+    in_threes = replace(tokenizer, pattern=r"\d{1,3}|\D", chunk_chars=30, overlap_chars=12)
+    text = "a" + "1234567890" * 10
+    (whole,) = in_threes.encode_single_chunks(pa.array([text]))
+    encoded = encode_texts(documents(spark, [(1, text)]), in_threes)
+    assert encoded.first().token_ids == whole[0].as_py()
+
+
 def test_a_very_long_text(spark, tokenizer, expected):
     text = "".join(random.Random(7).choices(FRAGMENTS, k=400_000))
     encoded = encode_texts(documents(spark, [(1, text)]), tokenizer)
