@@ -12,6 +12,7 @@ move only for documents that a digest calls repeats, to be compared byte for byt
 from __future__ import annotations
 
 import hashlib
+import string
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from metricworks.llm.batches import binary_array, raw_bytes, with_computed
 from metricworks.llm.perfect_hash import NO_SLOT, PerfectHash
 from metricworks.llm.selection import join_on_id, keep_once
+from metricworks.llm.tables import text_or_empty
 from metricworks.operators.joins import equi_join, join_lookup
 from metricworks.operators.reshape import union_all
 from metricworks.session import rows_per_task, shuffle_partitions
@@ -82,7 +84,8 @@ def exact_duplicates(docs: DataFrame, *, digest: Digest = sha256) -> DataFrame:
     Also returns ``group_size``, ``kept``, the normalised text's ``digest``, and ``listings``, the
     number of rows in which the document stands; repeated rows are one document. A null id loses to
     every other. The upper half of the ids, which wins every tie, serves as history: it is indexed,
-    and all documents are then looked up. Runs jobs when called.
+    and all documents are then looked up. Texts of any length are compared whole, other columns are
+    ignored, and an empty table gives no rows. Runs jobs when called.
     """
     digests, found = materialize_observed(
         _digests(docs, digest), middle=F.percentile_approx("doc_id", 0.5, 100)
@@ -107,8 +110,12 @@ def exact_duplicates(docs: DataFrame, *, digest: Digest = sha256) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """One unchanged row for each distinct text: the one that ``exact_duplicates`` keeps."""
-    return keep_once(docs, exact_duplicates(docs))
+    """One unchanged row for each distinct text: one that ``exact_duplicates`` keeps.
+
+    That holds also if ids are null or repeated. Extra columns pass through, whatever their names.
+    """
+    normalised = F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
+    return keep_once(docs, exact_duplicates(docs), F.unhex(F.sha2(normalised, 256)))
 
 
 def _digests(docs: DataFrame, digest: Digest) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricworks.llm.tables import packed
@@ -45,10 +45,12 @@ def join_on_id(
     return joined.select("row.*", *joined.columns[len(rows.columns) :])
 
 
-def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+def keep_once(docs: DataFrame, verdicts: DataFrame, digest: Column | None = None) -> DataFrame:
     """The documents that ``verdicts`` marks as ``kept``, each in one row, with all their columns.
 
-    ``verdicts`` also holds ``listings``, the number of rows that a document has in ``docs``.
+    ``verdicts`` also holds ``listings``, the number of rows that a document has in ``docs``. If it
+    tells the documents of one id apart by their ``digest``, pass the expression that computes it;
+    it is needed only for the rows of repeated ids.
     """
     per_id = verdicts.groupBy("doc_id").agg(
         F.bool_or("kept").alias("kept"), F.sum("listings").alias("listings")
@@ -60,7 +62,12 @@ def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     if not found["repeated"]:
         return listed_once
     repeated = join_on_id(docs, exceptions.where("kept").select(_ID), found["repeated"], "semi")
-    return listed_once.union(repeated.dropDuplicates(["doc_id", "text"]))
+    if digest is None:
+        return listed_once.union(repeated.dropDuplicates(["doc_id", "text"]))
+    document = ["doc_id", "digest"]
+    rows = packed(repeated, "doc_id", digest.alias("digest")).dropDuplicates(document)
+    kept = equi_join(rows, verdicts.where("kept"), document, "semi", match_nulls=True)
+    return listed_once.union(kept.select("row.*"))
 
 
 def _screen(rows: DataFrame, ids: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:

@@ -87,3 +87,17 @@ def test_one_unchanged_row_stays_per_text(spark):
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text").collect(), [rows[1], *rows[4:]])
+
+
+@pytest.mark.usefixtures("either_size")
+def test_null_and_repeated_ids_leave_one_row_per_text(spark):
+    rows = [(None, "a"), (None, "b"), (5, "b"), (1, "abc"), (1, "ABC"), (1, "É"), (1, "é")]
+    rows += [(2, "lost"), (2, None), (3, "LOST"), (None, "")]
+    kept = drop_exact_duplicates(documents(spark, rows)).collect()
+    found = [(row.doc_id, (row.text or "").encode().lower().decode(), row.digest) for row in kept]
+    expected = [(None, "a"), (5, "b"), (1, "abc"), (1, "É"), (1, "é"), (2, ""), (3, "lost")]
+    assert_same_rows(found, [(*row, "extra") for row in expected])
+
+
+def test_an_empty_table_stays_empty(spark):
+    assert drop_exact_duplicates(documents(spark, [])).collect() == []
