@@ -4,6 +4,9 @@ Each set lives in a block with others of its family, and a large family is cut i
 as it needs. A block's sets of the same size and prefix are collapsed into a group, which passes or
 fails every filter as one. A group visits another block only if it passes the filters against that
 block. Pairs exist only as cells of a matrix inside a task, and each is looked at once.
+
+In a large family nearly every set would visit every block. That is needed to count links, but not
+to find components: once a few envoys have connected the blocks, visits within a component can go.
 """
 
 from __future__ import annotations
@@ -16,8 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricworks.llm.batches import owners
+from metricworks.llm.jaccard.components import components_of_sets
 from metricworks.llm.jaccard.similarity import Similarity
 from metricworks.operators.joins import join_lookup
+from metricworks.operators.ordering import top_k
 from metricworks.sources.scratch import materialize
 
 # A set takes one place in a block for every so many shingles.
@@ -25,37 +30,82 @@ _SHINGLES_PER_PLACE = 2000
 # Families of more places than this receive visits from smaller ones rather than pay them.
 _SMALL_FAMILY = 8
 _COLUMNS_AT_ONCE = 4096
+_ENVOYS_PER_BLOCK = 6
 
 
-def verify_in_blocks(
-    sets: DataFrame, prefixes: DataFrame, similarity: Similarity, block_sets: int
-) -> DataFrame:
-    """For each task in which a set has links: its ``set_id``, a ``root`` and its ``partners``.
+class Blocks:
+    """Stored ``sets`` and their ``prefixes``, grouped and dealt into blocks of ``block_sets``.
 
-    The root is the smallest set that it reaches within that task, so the rows connect exactly the
-    sets that the links connect. ``partners`` counts the documents that it links to there.
+    Both searches return, for each task in which a set has links, its ``set_id`` and a ``root``. The
+    root is a set that it reaches, so the rows connect exactly the sets that the links connect.
     """
-    groups = materialize(_groups(materialize(prefixes), block_sets))
-    visits = materialize(_visits(groups, similarity))
-
-    # Many visitors are received in several shifts, each by a copy of the block.
-    crowds = visits.groupBy("host").agg(_parts(F.sum("places"), block_sets).alias("shifts"))
-    crowded = materialize(crowds.where(F.col("shifts") > 1))
-    seats = visits.select("group", "host").union(groups.select("group", "block"))
-    is_host, shifts = F.col("host") == F.col("block"), F.coalesce("shifts", F.lit(1))
-    own_shift = F.array(F.pmod(F.hash("set_id", "host"), shifts))
-    return (
-        join_lookup(seats, crowded, ["host"], "left", spread_by="group")
-        .join(groups, "group")
-        .withColumn("set_id", F.explode("members"))
-        .withColumn("shift", F.explode(F.when(is_host, _up_to(shifts)).otherwise(own_shift)))
-        .select("host", "shift", is_host.alias("is_host"), "group", "set_id", "shared", "prefix")
-        .join(sets, "set_id")
-        .groupBy("host", "shift")
-        .applyInArrow(
-            lambda rows: _verify(rows, similarity), "set_id bigint, root bigint, partners bigint"
+
+    def __init__(
+        self, sets: DataFrame, prefixes: DataFrame, similarity: Similarity, block_sets: int
+    ):
+        self._sets, self._similarity, self._block_sets = sets, similarity, block_sets
+        self._groups = materialize(_groups(materialize(prefixes), block_sets))
+
+    def all_links(self) -> DataFrame:
+        """Verify every candidate pair once. ``partners`` counts the documents linked to a set."""
+        apart = self._groups.withColumns({"component": F.col("group"), "stays": F.lit(False)})
+        return self._verified(_visits(_entries(apart), self._similarity), among_hosts=True)
+
+    def connecting_links(self) -> DataFrame:
+        """Verify every candidate pair whose sets are not known to be connected already.
+
+        A first pass verifies each block within itself and against a few envoys. In the second, the
+        largest component at each shingle stays where it is, and only the other sets pay visits.
+        """
+        envoys = _envoys(_entries(self._groups))
+        known = materialize(components_of_sets(self._verified(envoys, among_hosts=True)))
+        labels = (
+            self._groups.select("group", F.explode("members").alias("set_id"))
+            .join(known, "set_id", "left")
+            .select("group", F.coalesce("root", "set_id").alias("component"))
+            .distinct()
+        )
+        entries = _entries(materialize(self._groups.drop("members").join(labels, "group")))
+        contested = (
+            entries.groupBy("shingle", "component")
+            .count()
+            .groupBy("shingle")
+            .agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("components"))
+            .where(F.col("components") > 1)
+        )
+        open_entries = join_lookup(entries, materialize(contested), ["shingle"], spread_by="group")
+        stays = F.col("component") == F.col("largest")
+        visits = _visits(open_entries.withColumn("stays", stays), self._similarity)
+        return known.unionByName(self._verified(visits, among_hosts=False).drop("partners"))
+
+    def _verified(self, visits: DataFrame, among_hosts: bool) -> DataFrame:
+        verify = partial(_verify, similarity=self._similarity, among_hosts=among_hosts)
+        return (
+            self._seats(materialize(visits), among_hosts)
+            .join(self._sets, "set_id")
+            .groupBy("host", "shift")
+            .applyInArrow(lambda rows: verify(rows), "set_id bigint, root bigint, partners bigint")
+        )
+
+    def _seats(self, visits: DataFrame, among_hosts: bool) -> DataFrame:
+        """One row for each time that a set is sent to a task."""
+        hosts = self._groups.select("group", F.col("block").alias("host"))
+        if not among_hosts:
+            hosts = hosts.join(visits.select("host").distinct(), "host", "semi")
+        # Many visitors are received in several shifts, each by a copy of the block.
+        needed = _parts(F.sum("places"), self._block_sets).alias("shifts")
+        crowded = materialize(visits.groupBy("host").agg(needed).where(F.col("shifts") > 1))
+        seats = visits.select("group", "host").unionByName(hosts)
+        is_host, shifts = F.col("host") == F.col("block"), F.coalesce("shifts", F.lit(1))
+        own_shift = F.array(F.pmod(F.hash("set_id", "host"), shifts))
+        return (
+            join_lookup(seats, crowded, ["host"], "left", spread_by="group")
+            .join(self._groups, "group")
+            .withColumn("set_id", F.explode("members"))
+            .withColumn("shift", F.explode(F.when(is_host, _up_to(shifts)).otherwise(own_shift)))
+            .withColumn("is_host", is_host)
+            .select("host", "shift", "is_host", "group", "set_id", "shared", "prefix")
         )
-    )
 
 
 def _parts(amount: Column, per_part: int) -> Column:
@@ -81,28 +131,59 @@ def _groups(prefixes: DataFrame, block_sets: int) -> DataFrame:
     )
 
 
-def _visits(groups: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``host`` blocks that each group must visit, all of them later than its own.
+def _entries(groups: DataFrame) -> DataFrame:
+    """One row per ``shingle`` of a group's prefix, with the ``rest`` of the set from there on."""
+    entries = groups.select("*", F.posexplode("prefix").alias("position", "shingle"))
+    return entries.withColumn("rest", F.col("shared") - F.col("position")).drop("prefix")
+
+
+def _envoys(entries: DataFrame) -> DataFrame:
+    """For each ``host`` block, the groups that stand for the most popular shingles in its prefixes.
+
+    A shingle's envoy is a group with the least that is its own, and so the likeliest to link.
+    """
+    merit = F.struct(F.col("rest") / F.col("size"), F.xxhash64("shingle", "group"))
+    envoy = F.max_by(F.struct("group", "places", "block"), merit).alias("envoy")
+    popular = entries.groupBy("shingle").agg(envoy, F.count("*").alias("groups"))
+    wanted = (
+        entries.select("shingle", F.col("block").alias("host"))
+        .distinct()
+        .join(popular.where(F.col("groups") > _SMALL_FAMILY), "shingle")
+        .where(F.col("envoy.block") != F.col("host"))
+        .groupBy("host", "envoy")
+        .agg(F.max("groups").alias("groups"))
+    )
+    chosen = top_k(wanted, _ENVOYS_PER_BLOCK, [F.desc("groups"), F.asc("envoy")], ["host"])
+    return chosen.select("envoy.group", "envoy.places", "host")
+
+
+def _visits(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``host`` blocks that each group must visit to meet the sets of other components.
 
+    Of two entries of a shingle, the one in the earlier block pays the visit, unless it ``stays``.
     If a shingle is the first that two sets share, they share at most the ``rest`` of either. The
     bound is tried against the smallest size and the longest rest that the host has for the shingle.
-    Both sides of the join come straight from a shuffle, so Spark splits a popular shingle.
     """
-    entries = groups.select("*", F.posexplode("prefix").alias("position", "shingle"))
-    entries = entries.withColumn("rest", F.col("shared") - F.col("position"))
+    component = F.col("component")
     index = entries.groupBy("shingle", F.col("block").alias("host")).agg(
-        F.min("size").alias("host_size"), F.max("rest").alias("host_rest")
+        F.min("size").alias("host_size"),
+        F.max("rest").alias("host_rest"),
+        F.bool_or("stays").alias("host_stays"),
+        F.when(F.min(component) == F.max(component), F.min(component)).alias("host_component"),
     )
+    host, block = F.col("host"), F.col("block")
+    is_due = (host > block) | F.col("host_stays") & (host != block)
     may_link = similarity.links(F.least("rest", "host_rest"), F.col("size"), F.col("host_size"))
     return (
-        entries.join(index, "shingle")
-        .where((F.col("host") > F.col("block")) & may_link)
+        entries.where(~F.col("stays"))
+        .join(index, "shingle")
+        .where(is_due & may_link & ~F.equal_null("host_component", component))
         .select("group", "places", "host")
         .distinct()
     )
 
 
-def _verify(rows: pa.Table, similarity: Similarity) -> pa.Table:
+def _verify(rows: pa.Table, similarity: Similarity, among_hosts: bool) -> pa.Table:
     rows = rows.sort_by("set_id")
     ids, sizes, shared, copies, is_host = (
         rows[name].to_numpy() for name in ("set_id", "size", "shared", "copies", "is_host")
@@ -112,9 +193,9 @@ def _verify(rows: pa.Table, similarity: Similarity) -> pa.Table:
     group_pairs = similarity.links(most_shared, sizes[leaders, None], sizes[leaders])
     group_pairs &= _overlaps(rows["prefix"].combine_chunks(), leaders, leaders) > 0
 
-    # Hosts meet every visitor, and each other once, in the first shift.
-    among_hosts = np.greater.outer(ids, ids) & (rows["shift"][0].as_py() == 0)
-    candidates = group_pairs[np.ix_(group, group)] & is_host & (~is_host[:, None] | among_hosts)
+    # Hosts meet every visitor, and each other at most once, in the first shift.
+    hosts_meet = np.greater.outer(ids, ids) & (among_hosts and rows["shift"][0].as_py() == 0)
+    candidates = group_pairs[np.ix_(group, group)] & is_host & (~is_host[:, None] | hosts_meet)
     left, right = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))
     overlaps = _overlaps(rows["shingles"].combine_chunks(), left, right)
     candidates[np.ix_(left, right)] &= similarity.links(overlaps, sizes[left, None], sizes[right])

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from itertools import cycle
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricworks.functions.columns import named
 from metricworks.operators.joins import join_lookup
 from metricworks.sources.scratch import materialize, materialize_observed
 
@@ -29,6 +30,22 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = _stored_edges(contract(edges, least.drop("degree")))
 
 
+def components_of_sets(linked: DataFrame, **aggregates: Column) -> DataFrame:
+    """One row per ``set_id``, whose ``root`` is now the smallest set that it reaches at all.
+
+    Most components lie within one task. Only the roots that a set joins across tasks go on to the
+    search for components. ``aggregates`` over each set's rows are added.
+    """
+    roots = F.collect_set("root").alias("roots")
+    per_set = materialize(
+        linked.groupBy("set_id").agg(roots, F.min("root").alias("node"), *named(aggregates))
+    )
+    components = connected_components(per_set.select("node", F.explode("roots")))
+    return join_lookup(per_set, components, ["node"], "left", spread_by="set_id").select(
+        "set_id", F.coalesce("component", "node").alias("root"), *aggregates
+    )
+
+
 def _stored_edges(links: DataFrame) -> DataFrame:
     ends = links.toDF("one", "other").where(F.col("one") != F.col("other"))
     ordered = ends.select(F.greatest("one", "other"), F.least("one", "other"))

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricworks.llm.batches import list_array, with_computed
-from metricworks.llm.jaccard.blocks import verify_in_blocks
-from metricworks.llm.jaccard.components import connected_components
+from metricworks.llm.jaccard.blocks import Blocks
+from metricworks.llm.jaccard.components import components_of_sets
 from metricworks.llm.jaccard.prefixes import count_private_shingles, shared_prefixes
 from metricworks.llm.jaccard.shingles import shingle_sets
 from metricworks.llm.jaccard.similarity import Similarity
@@ -27,19 +27,27 @@ _WHOLE_SET = f"{_SUMMARY}, shingles array<bigint>"
 
 
 def near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), *, block_sets: int = 256
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    *,
+    count_links: bool = False,
+    block_sets: int = 256,
 ) -> DataFrame:
     """One row per ``doc_id`` with its ``component_id``, the smallest id that its links reach.
 
-    Also returns ``n_shingles``, the size of its set; ``n_links``, the number of other documents
-    that it links to; and ``listings``, the number of its rows. No link is missed, and a pair just
-    at the threshold links. Shingles are compared by 64-bit hashes. Documents with the same set go
-    through the join as one. A task compares about ``block_sets`` sets with as many others, so the
-    work on a family of different texts that all resemble each other is quadratic but evenly spread.
+    Also returns ``n_shingles``, the size of its set, and ``listings``, the number of its rows. The
+    components are exact, and a pair just at the threshold links. Shingles are compared by 64-bit
+    hashes. Documents with the same set go through the join as one, and a task compares about
+    ``block_sets`` sets with as many others.
+
+    ``count_links`` adds ``n_links``, the number of other documents that each links to. Every link
+    is then verified, so a family of different texts that all resemble each other takes quadratic
+    work. Otherwise links inside a known component are skipped, and that work grows with the family.
 
     A text that is null or has no words links to nothing, nor does a null id, whose component is
-    null. Rows with the same id are one document, with the largest of their sets. Runs jobs when
-    called.
+    null. Rows with the same id are one document, with the largest of their sets. Texts of any
+    length are read whole, other columns are ignored, and an empty table gives no rows. Runs jobs
+    when called.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     describe = partial(_describe, width=similarity.width)
@@ -63,7 +71,8 @@ def near_duplicates(
     sets = materialize(sets.dropDuplicates(["set_id"]) if found["repeated"] else sets)
 
     prefixes = shared_prefixes(sets, found["rows"], similarity)
-    outcomes = _outcomes(classes, verify_in_blocks(sets, prefixes, similarity, block_sets))
+    blocks = Blocks(sets, prefixes, similarity, block_sets)
+    outcomes = _outcomes(classes, blocks.all_links() if count_links else blocks.connecting_links())
     documents = _per_document(summaries).withColumn("digest", F.when(_can_link(), F.col("digest")))
     judged = join_lookup(
         documents, outcomes, ["digest"], "left", spread_by="doc_id", sample_from=summaries
@@ -72,7 +81,7 @@ def near_duplicates(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.zeroifnull("n_links").alias("n_links"),
+        *([F.zeroifnull("n_links").alias("n_links")] if count_links else []),
         "listings",
     )
 
@@ -121,24 +130,12 @@ def _linkable_classes(
 
 
 def _outcomes(classes: DataFrame, linked: DataFrame) -> DataFrame:
-    """The component and the number of links of every set that has copies or links.
-
-    Most components lie within one task. Only the roots that a set joins across tasks go on to the
-    search for components.
-    """
+    """The component of every set that has copies or links, and its links as far as counted."""
     own = classes.select("digest", "doc_id", "doc_id", F.col("copies") - 1)
-    per_set = materialize(
-        union_all([own.toDF("digest", *linked.columns), linked])
-        .groupBy("set_id")
-        .agg(
-            F.max("digest").alias("digest"),
-            F.collect_set("root").alias("roots"),
-            F.sum("partners").alias("n_links"),
-        )
-        .where(F.col("n_links") > 0)
-        .withColumn("node", F.array_min("roots"))
-    )
-    components = connected_components(per_set.select("node", F.explode("roots")))
-    return join_lookup(per_set, components, ["node"], "left", spread_by="set_id").select(
-        "digest", F.coalesce("component", "node").alias("component_id"), "n_links"
+    sets = components_of_sets(
+        union_all([own.toDF("digest", "set_id", "root", "partners"), linked]),
+        digest=F.max("digest"),
+        n_links=F.sum("partners"),
     )
+    is_grouped = (F.col("n_links") > 0) | (F.col("root") != F.col("set_id"))
+    return sets.where(is_grouped).select("digest", F.col("root").alias("component_id"), "n_links")

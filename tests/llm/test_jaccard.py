@@ -1,6 +1,8 @@
 """The similarity join against comparing every pair of sets."""
 
 import random
+from collections import Counter
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -8,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from metricworks.llm.jaccard import Similarity, near_duplicates
+from metricworks.llm.jaccard.blocks import Blocks
 from metricworks.llm.jaccard.components import connected_components
 from metricworks.llm.jaccard.shingles import shingle_sets
 from tests.comparison import assert_same_rows
@@ -72,8 +75,35 @@ def test_sets_tell_apart_exactly_the_different_shingles():
 def test_no_link_is_lost_or_counted_twice(spark, request, similarity, block_sets, size):
     request.getfixturevalue(size)
     rows = families(random.Random(block_sets))
-    found = near_duplicates(documents(spark, rows), similarity, block_sets=block_sets)
-    assert_same_rows(found.drop("listings").collect(), brute_force(rows, similarity))
+    join = partial(near_duplicates, documents(spark, rows), similarity, block_sets=block_sets)
+    expected = brute_force(rows, similarity)
+    assert_same_rows(join(count_links=True).drop("listings").collect(), expected)
+    assert_same_rows(join().drop("listings").collect(), [row[:3] for row in expected])
+
+
+def test_the_sets_sent_grow_in_step_with_a_family(spark, monkeypatch):
+    chance, seats, sent = random.Random(2), Blocks._seats, Counter()
+    template = words(chance, 200)
+
+    def counted_seats(blocks, visits, among_hosts):
+        found = seats(blocks, visits, among_hosts)
+        sent[size] += found.count()
+        return found
+
+    def near_copy():
+        at = chance.randrange(len(template))
+        return " ".join([*template[:at], *words(chance, 1), *template[at + 1 :]])
+
+    monkeypatch.setattr(Blocks, "_seats", counted_seats)
+    for size in (8000, 16_000):
+        docs = documents(spark, [(number, near_copy()) for number in range(size)])
+        found = near_duplicates(docs, Similarity(4, 0.85))
+        assert found.groupBy("component_id").count().collect() == [(0, size)]
+        assert sent[size] < 1.3 * size
+
+
+def test_an_empty_table_has_no_groups(spark):
+    assert near_duplicates(documents(spark, [])).collect() == []
 
 
 def test_odd_rows_and_a_pair_just_at_the_threshold(spark):
@@ -84,8 +114,9 @@ def test_odd_rows_and_a_pair_just_at_the_threshold(spark):
         *[(7, "p q"), (7, "p q"), (8, "r"), (8, "q p")],
         *[(9, " ".join(long)), (10, " ".join(long[70_000:])), (11, " ".join(long[:300_000]))],
     ]
+    docs = documents(spark, rows, "component_id")
     assert_same_rows(
-        near_duplicates(documents(spark, rows, "component_id"), Similarity(1, 0.8)).collect(),
+        near_duplicates(docs, Similarity(1, 0.8), count_links=True).collect(),
         [
             *[(1, 0, 1, 0, 1), (2, 0, 2, 0, 1), (3, 0, 3, 0, 1), (None, 4, None, 0, 1)],
             *[(4, 4, 4, 1, 1), (5, 5, 4, 1, 1), (6, 5, 6, 0, 1)],
