@@ -1,8 +1,9 @@
 """Document fingerprints that ignore the order of paragraphs and can be updated in place.
 
-Every paragraph, a non-empty line, is hashed to a vector of 16-bit lanes, and a fingerprint is the
-sum of these vectors modulo 2 ** 16, as in the lattice hash of Bellare and Micciancio. Inserting a
-paragraph adds its vector and deleting one subtracts it, so an edit never rereads the rest.
+Every paragraph, a non-empty line, is hashed to a vector of 32-bit lanes, and a fingerprint is the
+sum of these vectors modulo 2 ** 32, as in the lattice hash of Bellare and Micciancio. Inserting a
+paragraph adds its vector and deleting one subtracts it, so an edit never rereads the rest. No text
+that Spark can hold has enough paragraphs for the copies of one to wrap a lane around to zero.
 
 The first lanes are uniform and make a chance match unthinkable. The others are +1 or -1, so the
 cosine between two sums of them estimates how many paragraphs two texts share.
@@ -22,11 +23,12 @@ from pyspark.sql import functions as F
 from metricworks.functions.columns import ColumnOrName
 from metricworks.llm.batches import filled, with_computed
 
-UNIFORM_LANES, SIGN_LANES = 128, 256
+UNIFORM_LANES, SIGN_LANES = 64, 256
 LANES = UNIFORM_LANES + SIGN_LANES
 
-_LANE = np.dtype("<u2")
-_HASH_BYTES = 2 * UNIFORM_LANES + SIGN_LANES // 8
+_LANE = np.dtype("<u4")
+_UNIFORM_BYTES = UNIFORM_LANES * _LANE.itemsize
+_HASH_BYTES = _UNIFORM_BYTES + SIGN_LANES // 8
 _PARAGRAPHS_AT_ONCE = 4096
 
 
@@ -34,7 +36,8 @@ def with_fingerprint(docs: DataFrame) -> DataFrame:
     """Add the binary ``fingerprint`` of each row's whole ``text``, without a shuffle.
 
     Texts with the same paragraphs, each as often, have the same fingerprint. A text that is null
-    or has no paragraph has all zeros. Repeated rows each get theirs.
+    or has no paragraph has all zeros. Texts of any length are read whole, repeated rows each get
+    theirs, an empty table stays empty, and an input column ``fingerprint`` is replaced.
     """
     return with_computed(docs, _fingerprint_all, ["text"], "fingerprint binary")
 
@@ -111,12 +114,12 @@ def _sums(texts: Sequence[Iterable[bytes]]) -> np.ndarray:
 def _vectors(paragraphs: Sequence[bytes]) -> np.ndarray:
     hashed = b"".join(hashlib.shake_128(line).digest(_HASH_BYTES) for line in paragraphs)
     raw = np.frombuffer(hashed, np.uint8).reshape(-1, _HASH_BYTES)
-    bits = np.unpackbits(raw[:, 2 * UNIFORM_LANES :], axis=1).astype(_LANE)
-    return np.hstack([raw[:, : 2 * UNIFORM_LANES].view(_LANE), 2 * bits - 1])
+    bits = np.unpackbits(raw[:, _UNIFORM_BYTES:], axis=1).astype(_LANE)
+    return np.hstack([raw[:, :_UNIFORM_BYTES].view(_LANE), 2 * bits - 1])
 
 
 def _likeness(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    left, right = (side[:, UNIFORM_LANES:].astype(np.int16).astype(float) for side in (one, other))
+    left, right = (side[:, UNIFORM_LANES:].astype(np.int32).astype(float) for side in (one, other))
     norms = np.sqrt((left * left).sum(axis=1) * (right * right).sum(axis=1))
     cosine = (left * right).sum(axis=1) / np.maximum(norms, 1)
     return np.where((one == other).all(axis=1), 1.0, cosine.clip(0, 1))

@@ -13,6 +13,7 @@ from metricworks.llm.alignment import TokenizerPair, count_links, encode_both, s
 from metricworks.llm.bpe import Tokenizer, Vocabulary, as_uint32_bytes, decoded, encode_texts
 from metricworks.llm.clustering import cluster_vectors, quantised
 from metricworks.llm.exact_dedup import exact_duplicates
+from metricworks.llm.fingerprints import compare_revisions
 from metricworks.llm.html_extraction import extract_main_text
 from metricworks.llm.jaccard import Similarity, near_duplicates
 from metricworks.llm.language_id import identify_language, train_language_model
@@ -20,7 +21,7 @@ from metricworks.llm.line_dedup import remove_repeated_lines
 from metricworks.llm.mixing import Recipe, plan_mix
 from metricworks.llm.packing import cut_pieces, pack_pieces
 from metricworks.llm.pretrained import ByteLevelBpe, SentencePiece
-from metricworks.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from metricworks.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES, text_or_empty
 from metricworks.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from metricworks.llm.url_filter import ALLOW, BLOCK, RULES_DDL, filter_urls
 from metricworks.sources.constants import constant_table
@@ -92,10 +93,27 @@ def token_digests(
 
 
 def near_copy_groups(spark: SparkSession, source: Source) -> DataFrame:
-    """Every document's group of close copies, and the number of documents that it links to."""
+    """Every document's number of shingles and its group of close copies."""
     return near_duplicates(DOCUMENTS.read(spark, source), CLOSE_COPIES).drop("listings")
 
 
+def revision_fingerprints(revisions: DataFrame) -> DataFrame:
+    """The fingerprints, in hexadecimal, of each row's ``text`` and of its ``edited`` version.
+
+    ``near_edited`` and ``near_next`` give the text's likeness to that version and to ``next_text``.
+    Null texts count as empty, and every row is returned, whatever its id.
+    """
+    return compare_revisions(revisions, "edited", "next_text").select(
+        "doc_id",
+        F.length(text_or_empty()).cast("bigint").alias("n_chars"),
+        F.sha2(text_or_empty("edited"), 256).alias("edited_sha256"),
+        F.lower(F.hex("fingerprint")).alias("fingerprint"),
+        F.lower(F.hex("revised_fingerprint")).alias("edited_fingerprint"),
+        F.col("near_revision").alias("near_edited"),
+        F.col("near_other").alias("near_next"),
+    )
+
+
 def mixed_word_counts(spark: SparkSession, source: Source) -> DataFrame:
     """How many words the training mix takes from every document, and its source's target."""
     taken = (F.col("size") * F.col("copies")).alias("taken")

@@ -1,8 +1,16 @@
 """Fingerprints as a homomorphism from multisets of paragraphs."""
 
+import hashlib
+import math
+import struct
+from operator import mul
+
 import pytest
 
 from metricworks.llm.fingerprints import compare_revisions, likeness, updated, with_fingerprint
+from metricworks.llm.neighbours import with_next_text
+from metricworks.llm.queries import revision_fingerprints
+from tests.comparison import assert_same_rows
 from tests.frames import frame
 from tests.llm.corpus import documents
 
@@ -45,3 +53,49 @@ def test_likeness_estimates_the_shared_paragraphs(spark):
     assert {row.near_other for row in found} == {0}
     revised = fingerprints(spark, *[row.revision for row in found])
     assert [bytes(row.revised_fingerprint) for row in found] == revised
+
+
+def plain_lanes(text):
+    lanes = [0] * 320
+    for line in filter(None, (text or "").encode().split(b"\n")):
+        hashed = hashlib.shake_128(line).digest(288)
+        signs = [1 if bit == "1" else -1 for bit in f"{int.from_bytes(hashed[256:]):0256b}"]
+        lanes = list(map(sum, zip(lanes, [*struct.unpack("<64I", hashed[:256]), *signs])))
+    return lanes
+
+
+def test_revisions_against_sums_of_plain_integers(spark):
+    def fingerprint(text):
+        return struct.pack("<320I", *(lane % 2**32 for lane in plain_lanes(text))).hex()
+
+    def cosine(*texts):
+        one, other = (plain_lanes(text)[64:] for text in texts)
+        norms = math.hypot(*one) * math.hypot(*other)
+        return max(sum(map(mul, one, other)) / norms, 0.0) if norms else float(one == other)
+
+    texts = [None, "", "é\n\né\n😀", paragraphs(0, 40), paragraphs(20, 70), paragraphs(0, 40)]
+    rows = [(n % 3 or None, text, texts[n - 1], texts[n - 2]) for n, text in enumerate(texts)]
+    table = frame(spark, "doc_id bigint, text string, edited string, next_text string", rows)
+    expected = [
+        (doc_id, len(text or ""), hashlib.sha256((edited or "").encode()).hexdigest())
+        + (fingerprint(text), fingerprint(edited), cosine(text, edited), cosine(text, following))
+        for doc_id, text, edited, following in rows
+    ]
+    assert_same_rows(revision_fingerprints(table).collect(), expected)
+    assert revision_fingerprints(table.limit(0)).isEmpty()
+
+
+def test_many_copies_of_a_paragraph_do_not_cancel(spark):
+    rows = [("keep", "keep" + "\nspam" * 65_536, None)]
+    docs = frame(spark, "text string, revision string, other string", rows)
+    found = compare_revisions(docs, "revision", "other").first()
+    assert found.fingerprint != found.revised_fingerprint and found.near_revision < 0.25
+
+
+@pytest.mark.parametrize("size", [0, 1, 300])
+def test_each_text_meets_the_next(spark, size):
+    ids = [None, -5, 7, 7, *range(10, 200), *range(2**62 + 1, 2**62 + 107)][:size]
+    rows = [(doc_id, f"{number:03d}") for number, doc_id in enumerate(ids)]
+    expected = [(*row, following) for row, (_, following) in zip(rows, rows[1:] + rows[:1])]
+    found = with_next_text(documents(spark, rows[::-1], "place", "range", "next_text"))
+    assert_same_rows(found.collect(), expected)
