@@ -25,7 +25,8 @@ def remove_repeated_lines(docs: DataFrame, *, width: int = 3) -> DataFrame:
 
     Every row is returned. A text of fewer lines is unchanged, null becomes empty and has no lines,
     and a text may end up empty. A null id comes first. A repeated row is not a later occurrence of
-    itself, so all its listings get the same result.
+    itself, so all its listings get the same result. Texts of any length are read whole, an empty
+    table stays empty, and the new columns replace namesakes.
     """
     if width < 1:
         raise ValueError(f"a window needs at least one line, not {width}")

@@ -52,7 +52,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     Null text has size 0, null is a source and an id like any other, and a source without words
     gives nothing. Ties in size fall in an order drawn from the seed, so reruns agree however the
-    rows are partitioned. Repeated rows are one document. Runs jobs when called.
+    rows are partitioned. Repeated rows are one document. A text of any length is counted and taken
+    whole, other columns are ignored, and an empty table gives no rows. Runs jobs when called.
     """
     return _plan(docs, recipe).drop("text_hash")
 

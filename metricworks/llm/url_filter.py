@@ -38,6 +38,7 @@ def filter_urls(
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A-Z lower-cased,
     and the path from there to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``.
     Every row gets its verdict, also if its ``key``, which spreads the work, is null or repeated.
+    URLs may be of any length, an empty table stays empty, and the new columns replace namesakes.
     """
     listed, shapes = materialize_observed(
         _hashed_rules(rules, prefix_bytes),

@@ -3,8 +3,10 @@
 import math
 import random
 from collections import Counter
+from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from metricworks.llm.mixing import Recipe, mix_documents, plan_mix
 from tests.comparison import assert_same_rows
@@ -74,3 +76,22 @@ def test_odd_rows_and_named_weights(spark):
 def test_a_negative_weight_is_refused():
     with pytest.raises(ValueError, match="negative"):
         Recipe((1, -1))
+
+
+def test_copies_are_the_whole_numbers_crossed_in_a_plain_walk(corpus):
+    plan = {row.doc_id: row for row in plan_mix(corpus, Recipe((5, 2, 1), 0.8, seed=3)).collect()}
+    draws = corpus.select(
+        "doc_id",
+        F.xxhash64(F.lit(3), "doc_id", "source", F.xxhash64("text")),
+        F.xxhash64(F.lit(3), "source"),
+    ).collect()
+    reached = {}
+    for doc_id, _, offset in sorted(draws, key=lambda row: (plan[row[0]].size, row[1])):
+        row = plan[doc_id]
+        before = reached.get(row.source, Fraction(offset % 10**9, 10**9))
+        reached[row.source] = before + round(Fraction(row.target / row.source_size), 9)
+        assert row.copies == math.floor(reached[row.source]) - math.floor(before)
+
+
+def test_an_empty_table_gives_an_empty_mix(spark):
+    assert mix_documents(frame(spark, DDL, []), Recipe((1,))).collect() == []
