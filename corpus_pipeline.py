@@ -19,6 +19,7 @@ from metricworks.llm.queries import TRAINING_MIX, multilingual_tokenizer, toxici
 from metricworks.llm.tables import DOCUMENTS
 from metricworks.llm.toxicity import drop_toxic
 from metricworks.sources.outputs import JobOutput
+from metricworks.sources.scratch import scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,13 +67,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply all stages to the ``documents`` of a folder that also holds their ``labels``.
 
     Each stage's rows are published in ``output`` under its name, and the report counts them.
-    Without ``output`` they go to scratch space that lasts as long as the application.
+    Without ``output`` they go to scratch space that lasts as long as the application. A stage's
+    intermediate tables are removed as soon as its rows are stored.
     """
     out, docs, rows_after = JobOutput(spark, output), DOCUMENTS.read(spark, sf_dir), {}
     for name, stage in STAGES:
         written = Observation()
-        result = stage(spark, docs, sf_dir).observe(written, F.count("*").alias("rows"))
-        docs = out.publish(name, result)
+        with scratch_scope(spark):
+            result = stage(spark, docs, sf_dir).observe(written, F.count("*").alias("rows"))
+            docs = out.publish(name, result)
         rows_after[name] = written.get["rows"]
     out.report("corpus_pipeline", rows_after=rows_after)
     return docs
