@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from metricworks.operators.attribution import AttributionWindow
-from metricworks.operators.joins import equi_join, join_lookup
-from metricworks.operators.reshape import labelled_rows, union_all
+from metricworks.functions.dates import within_days
+from metricworks.operators.joins import fits_broadcast, join_lookup
+from metricworks.operators.reshape import union_all
 from metricworks.plans.conversion.events import REGISTRATION
 from metricworks.plans.conversion.readout import GOAL, WINDOW_DAYS, after_registration
+from metricworks.sources.inputs import Source
 from metricworks.sources.outputs import JobOutput
 from metricworks.sources.published import PublishedTable
 from metricworks.sources.schemas import AB_EVENTS, AB_PARTICIPANTS
-from metricworks.sources.scratch import materialize, temporary_table
+from metricworks.sources.scratch import materialize, scratch_scope
+from metricworks.streaming import window_state
 from metricworks.streaming.batches import FILES_PER_BATCH, FOLDED, run_batches
 from metricworks.streaming.events import DAY
 
@@ -24,7 +27,7 @@ _STATUS_DDL = """
     user_id string, registration_dt timestamp_ntz, first_purchase_dt timestamp_ntz,
     converted boolean
 """
-_EVENT_DDL = f"user_id string, event_dt timestamp_ntz, event_name string, {DAY} date"
+_PURCHASE_DDL = f"user_id string, event_dt timestamp_ntz, {DAY} date"
 
 
 def stream_conversion_attribution(
@@ -34,33 +37,37 @@ def stream_conversion_attribution(
     *,
     participants_source: str | None = None,
     days: int = WINDOW_DAYS,
+    purchases_in_state: int = 64,
     refresh_batches: int = 100,
     files_per_batch: int = FILES_PER_BATCH,
     every_seconds: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep ``conversion_status`` current: each participant's registration and first purchase.
 
-    A batch appends only the statuses that it changes to ``conversion_changes``. They are folded
-    into ``conversion_status``, one row per user, every ``refresh_batches`` batches and at the end
-    of a run; ``current_status`` includes those in between.
+    Every participant has a small keyed state, so a batch reads only its own users' history. It
+    appends the statuses that it changes to ``conversion_changes``. They are folded into
+    ``conversion_status``, one row per user, every ``refresh_batches`` batches and at the end of a
+    run; ``current_status`` includes those in between.
 
-    A purchase that precedes every known registration waits in ``early_purchases``, because an
-    earlier registration may still arrive, which then reads just the days of its window. Enrolments
-    are read once, from ``participants_source`` if they are not in ``source``.
+    A purchase that precedes every known registration waits in the state, because an earlier
+    registration may still arrive. If a user has more than ``purchases_in_state`` of them, they wait
+    in ``early_purchases`` instead, and such a registration reads just the days of its window there.
+    Enrolments are fixed at the first start, from ``participants_source`` or else ``source``.
     """
-    out = JobOutput(spark, output)
-    participants = AB_PARTICIPANTS.read(spark, participants_source or source)
+    out, window = JobOutput(spark, output), after_registration(days)
     keeper = _StatusKeeper(
-        out.table("conversion_status").create_if_absent(_STATUS_DDL, days=days),
+        out.table("conversion_status").create_if_absent(_STATUS_DDL, days=window.days),
         out.table("conversion_changes").create_if_absent(f"{_STATUS_DDL}, batch_id bigint"),
-        out.table("early_purchases").create_if_absent(_EVENT_DDL),
-        materialize(participants.select("user_id").distinct()),
-        after_registration(days),
+        out.table("early_purchases").create_if_absent(_PURCHASE_DDL),
+        window.days,
         refresh_batches,
     )
-    events = AB_EVENTS.read_stream(spark, source, files_per_batch).drop("details")
-    relevant = events.where(keeper.window.opens | _is_purchase())
-    run_batches(relevant, keeper.apply, keeper.status, every_seconds)
+    enrolled = _enrolled_users(out, participants_source or source)
+    signals = _signals(AB_EVENTS.read_stream(spark, source, files_per_batch), enrolled)
+    length = timedelta(window.days) // timedelta.resolution
+    news = _tracked(signals, window_state.WindowTracker(length, purchases_in_state))
+    run_batches(news, keeper.apply, keeper.status, every_seconds, state_partitions)
     keeper.refresh()
     return keeper.status.read()
 
@@ -71,36 +78,74 @@ def current_status(spark: SparkSession, output: str) -> DataFrame:
     return _latest(_versions(out.table("conversion_status"), out.table("conversion_changes")))
 
 
+def _enrolled_users(out: JobOutput, source: Source) -> PublishedTable:
+    table = out.table("enrolled_users")
+    if not table.exists():
+        table.replace(AB_PARTICIPANTS.read(out.spark, source).select("user_id").dropna().distinct())
+    return table
+
+
+def _signals(events: DataFrame, enrolled: PublishedTable) -> DataFrame:
+    """Registrations and purchases, and in the first batch all enrolments, as one narrow stream."""
+    name = F.col("event_name")
+    kind = F.when(name == REGISTRATION, window_state.OPENING).when(name == GOAL, window_state.GOAL)
+    moment = F.timestamp_diff("MICROSECOND", _epoch(), "event_dt")
+    signals = events.select("user_id", kind.alias("kind"), moment.alias("moment")).dropna()
+    if fits_broadcast(users := enrolled.read()):
+        # The state would pass over other users too, but only after the shuffle.
+        signals = signals.join(F.broadcast(users), "user_id", "semi")
+    enrolments = enrolled.spark.readStream.schema(users.schema).parquet(enrolled.location)
+    return signals.union(enrolments.select("user_id", F.lit(window_state.ENROLMENT), F.lit(0)))
+
+
+def _tracked(signals: DataFrame, tracker: window_state.WindowTracker) -> DataFrame:
+    def time(moment: str) -> Column:
+        return F.timestamp_add("MICROSECOND", F.nullif(moment, F.lit(window_state.NEVER)), _epoch())
+
+    return (
+        signals.mapInArrow(tracker.condense, window_state.SIGNALS_DDL)
+        .groupBy("user_id", "lane")
+        .applyInPandasWithState(
+            tracker.update,
+            window_state.NEWS_DDL,
+            window_state.STATE_DDL,
+            "update",
+            GroupStateTimeout.NoTimeout,
+        )
+        .select(
+            "user_id",
+            time("opened").alias("registration_dt"),
+            time("reached").alias("first_purchase_dt"),
+            "is_changed",
+            "looks_back",
+            time("spilled").alias("event_dt"),
+        )
+    )
+
+
 @dataclass(frozen=True)
 class _StatusKeeper:
     status: PublishedTable
     changes: PublishedTable
     early: PublishedTable
-    enrolled: DataFrame
-    window: AttributionWindow
+    days: int
     refresh_batches: int
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Work out the batch's users anew. Done twice, it finds nothing more to change."""
-        opened, day = Observation(), F.to_date("event_dt")
-        of_participants = join_lookup(batch, self.enrolled, ["user_id"], "semi").distinct()
-        opening_days = F.collect_set(F.when(self.window.opens, day)).alias("days")
-        observed = of_participants.observe(opened, opening_days)
-        with temporary_table(self.status.spark, observed) as arrived:
-            users = arrived.select("user_id").distinct()
-            before = _latest(_versions(self.status, self.changes).join(users, "user_id", "semi"))
-            known = union_all([arrived, _milestones(before)])
-            openings = self.window.openings(known)
-
-            ages = range(self.window.days + 1)
-            in_windows = [first + timedelta(age) for first in opened.get["days"] for age in ages]
-            early = self.early.read_partitions(DAY, in_windows).drop(DAY)
-            waiting = join_lookup(early, users, ["user_id"], "semi")
-            self.early.append(_too_early(arrived, openings).withColumn(DAY, day), DAY)
-
-            revised = _statuses(self.window.events_inside(union_all([known, waiting]), openings))
-            changed = equi_join(revised, before, before.columns, "anti", match_nulls=True)
-            self.changes.append(changed.withColumn("batch_id", F.lit(batch_id)), "batch_id")
+        """Store a batch's news. Done twice, it only adds copies, which folding ignores."""
+        seen, moved_to = Observation(), F.when(F.col("looks_back"), F.to_date("registration_dt"))
+        figures = F.count("event_dt").alias("spilled"), F.collect_set(moved_to).alias("moved_to")
+        with scratch_scope(self.status.spark):
+            news = materialize(batch.observe(seen, *figures))
+            changed = news.where("is_changed")
+            if seen.get["spilled"] or seen.get["moved_to"]:
+                changed = union_all([changed, self._settle_spilled(news, seen.get["moved_to"])])
+            statuses = changed.select(
+                *("user_id", "registration_dt", "first_purchase_dt"),
+                F.isnotnull("first_purchase_dt").alias("converted"),
+                F.lit(batch_id).alias("batch_id"),
+            )
+            self.changes.append(statuses, "batch_id")
         if (batch_id + 1) % self.refresh_batches == 0:
             self.refresh()
 
@@ -110,6 +155,29 @@ class _StatusKeeper:
         if last is not None:
             self.status.replace(_latest(_versions(self.status, self.changes)), **{FOLDED: last})
 
+    def _settle_spilled(self, news: DataFrame, moved_to: list[date]) -> DataFrame:
+        """Store the spilled purchases that may matter, and return the conversions among them."""
+        time, user = F.col("event_dt"), ["user_id"]
+        openings = news.where(time.isNull()).select(*user, "registration_dt", "looks_back")
+        spilled = news.where(time.isNotNull()).select(*user, time)
+        # Of the purchases from the registration on, only the first can ever count.
+        is_early = F.isnull("registration_dt") | (time < F.col("registration_dt"))
+        fresh = materialize(
+            join_lookup(spilled, openings, user, spread_by=time)
+            .groupBy(*user, "registration_dt", F.when(is_early, time).alias("early_dt"))
+            .agg(F.min(time).alias("event_dt"))
+        )
+        in_windows = [day + timedelta(age) for day in moved_to for age in range(self.days + 1)]
+        stored = self.early.read_partitions(DAY, in_windows)
+        waiting = join_lookup(stored, openings.where("looks_back"), user, spread_by=time)
+        self.early.append(fresh.select(*user, time, F.to_date(time).alias(DAY)), DAY)
+        return (
+            union_all([fresh, waiting])
+            .where(within_days(time, "registration_dt", self.days))
+            .groupBy(*user, "registration_dt")
+            .agg(F.min(time).alias("first_purchase_dt"))
+        )
+
 
 def _unfolded(status: PublishedTable, changes: PublishedTable) -> DataFrame:
     # The last folded batch counts again, as it may have been cut short and then repeated.
@@ -127,32 +195,5 @@ def _latest(versions: DataFrame) -> DataFrame:
     return newest.select("user_id", *[f"newest.{name}" for name in versions.columns[1:]])
 
 
-def _milestones(status: DataFrame) -> DataFrame:
-    """The stored statuses as events.
-
-    A window only ever moves earlier, so no past event after the first purchase can matter again.
-    """
-    events = {
-        REGISTRATION: {"event_dt": F.col("registration_dt")},
-        GOAL: {"event_dt": F.col("first_purchase_dt")},
-    }
-    return labelled_rows(status, "event_name", events, ["user_id"]).dropna()
-
-
-def _too_early(arrived: DataFrame, openings: DataFrame) -> DataFrame:
-    return (
-        join_lookup(arrived.where(_is_purchase()), openings, ["user_id"], "left")
-        .where(F.isnull("opened_at") | (F.col("event_dt") < F.col("opened_at")))
-        .drop("opened_at")
-    )
-
-
-def _statuses(in_window: DataFrame) -> DataFrame:
-    first_purchase = F.min(F.when(_is_purchase(), F.col("event_dt")))
-    return in_window.groupBy("user_id", F.col("opened_at").alias("registration_dt")).agg(
-        first_purchase.alias("first_purchase_dt"), first_purchase.isNotNull().alias("converted")
-    )
-
-
-def _is_purchase() -> Column:
-    return F.col("event_name") == GOAL
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")

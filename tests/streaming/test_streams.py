@@ -1,5 +1,7 @@
 """Streams end in the table that all rows at once would give, whatever the batches and stops."""
 
+import random
+import threading
 import time
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
@@ -9,6 +11,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from metricworks.sources.published import PublishedTable
 from metricworks.sources.schemas import AB_EVENTS, AB_PARTICIPANTS, APP_SESSIONS, DELIVERY_EVENTS
@@ -194,6 +197,60 @@ def test_a_late_registration_moves_the_window(spark, arrivals, out):
         assert stream_conversion_attribution(spark, str(arrivals), out.location).collect() == status
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_purchases_beyond_the_state_still_count_when_the_window_moves(spark, arrivals, out):
+    chance, rows = random.Random(3), []
+
+    def event(user, kind, first_day, last_day):
+        moment = datetime(2020, 12, 1) + timedelta(chance.uniform(first_day, last_day))
+        return {"user_id": user, "event_name": kind, "event_dt": moment}
+
+    for number, day in enumerate([20, 15, 10]):
+        new = [event(user, "registration", day, day + 5) for user in chance.sample(ENROLLED, 50)]
+        for user in [*ENROLLED, "stranger"]:
+            new += [event(user, "purchase", 0, 30) for _ in range(chance.choice([0, 0, 1, 2, 5]))]
+        write_parquet(arrivals / AB_EVENTS.name / f"{number}.parquet", AB_EVENTS, new)
+        rows += new
+        found = stream_conversion_attribution(
+            spark, str(arrivals), out.location, purchases_in_state=2, state_partitions=2
+        )
+        assert_same_rows(found.collect(), conversion_statuses(rows))
+    assert not out.table("early_purchases").read().isEmpty()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_what_a_small_batch_reads_does_not_grow_with_the_history(spark, tmp_path, monkeypatch):
+    scanned, progress, scan, stop = [], [], PublishedTable._scan, StreamingQuery.stop
+
+    def note_scan(table, folders):
+        if threading.current_thread() is not threading.main_thread():
+            scanned.append(table.location)
+        return scan(table, folders)
+
+    def note_progress(query):
+        progress.append(query.lastProgress)
+        stop(query)
+
+    def reads_of_a_small_batch(users):
+        source, moment = tmp_path / str(users), datetime(2020, 12, 5)
+        names = [{"user_id": str(number)} for number in range(users)]
+        history = [name | {"event_name": "registration", "event_dt": moment} for name in names]
+        write_parquet(source / "ab_participants.parquet", AB_PARTICIPANTS, names)
+        for number, rows in enumerate([history, [history[3] | {"event_name": "purchase"}]]):
+            write_parquet(source / AB_EVENTS.name / f"{number}.parquet", AB_EVENTS, rows)
+            status = stream_conversion_attribution(
+                spark, str(source), str(source / "out"), state_partitions=2
+            )
+        assert status.where("converted").collect() == [("3", moment, moment, True)]
+        (state,) = progress[-1].stateOperators
+        return progress[-1].numInputRows, state.customMetrics["rocksdbGetCount"]
+
+    monkeypatch.setattr(PublishedTable, "_scan", note_scan)
+    monkeypatch.setattr(StreamingQuery, "stop", note_progress)
+    assert reads_of_a_small_batch(10) == reads_of_a_small_batch(2000) == (1, 1)
+    assert not scanned
+
+
 def test_a_late_session_corrects_the_audience_of_earlier_days(spark, arrivals, out):
     deliveries = [
         ([("ann", 3), ("bob", 2)], {2: 1, 3: 2}),
