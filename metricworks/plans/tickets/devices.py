@@ -15,7 +15,7 @@ from metricworks.operators.distribution import Distribution
 from metricworks.operators.reshape import melt, with_placeholders
 from metricworks.operators.segments import cell_percent
 from metricworks.operators.significance import Comparison, mann_whitney_test
-from metricworks.plans.tickets.prepare import in_seasons, prepared_orders
+from metricworks.plans.tickets.prepare import in_seasons, prepared_orders, season_orders
 from metricworks.sources.inputs import Source
 from metricworks.sources.outputs import JobOutput
 from metricworks.sources.scratch import materialize
@@ -39,7 +39,7 @@ def ticket_device_test(
     to neither sample; the report counts them. The others are published as ``ticket_buyers``.
     """
     out = JobOutput(spark, output)
-    loyal, mixed = drop_mixed_counted(_buyers(prepared_orders(spark, source), season))
+    loyal, mixed = drop_mixed_counted(_buyers(season_orders(spark, source, season)))
     buyers = out.publish("ticket_buyers", loyal)
     out.report("ticket_device_test", users_on_both_devices=mixed.get["units"])
 
@@ -63,7 +63,7 @@ def ticket_device_overlap(
     """Count the buyers on one device only and on both, to see how many the test must leave out."""
     audience = F.when(F.col("is_mixed"), "both").otherwise(F.col("device")).alias("devices")
     return (
-        _buyers(prepared_orders(spark, source), season)
+        _buyers(season_orders(spark, source, season))
         .groupBy(audience)
         .agg(F.count("*").alias("user_count"), F.sum("orders_per_user").alias("order_count"))
         .withColumn("user_percent", cell_percent("user_count", []))
@@ -74,7 +74,7 @@ def ticket_buyer_box_stats(
     spark: SparkSession, source: Source, *, season: str = "autumn"
 ) -> DataFrame:
     """Give box plots of both buyer metrics by device, which show why they get a rank test."""
-    buyers = drop_mixed(_buyers(prepared_orders(spark, source), season))
+    buyers = drop_mixed(_buyers(season_orders(spark, source, season)))
     return Distribution.of(_metric_values(buyers), "value", ["metric", "device"]).box_stats()
 
 
@@ -115,9 +115,9 @@ def _compared_device(season: str) -> Column:
     return F.when(in_seasons(season) & device.isin(*DEVICES), device)
 
 
-def _buyers(orders: DataFrame, season: str) -> DataFrame:
+def _buyers(orders: DataFrame) -> DataFrame:
     return classify_among(
-        orders.where(in_seasons(season)).withColumnRenamed("device_type_canonical", "device"),
+        orders.withColumnRenamed("device_type_canonical", "device"),
         "user_id",
         "device",
         DEVICES,

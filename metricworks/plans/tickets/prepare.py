@@ -72,6 +72,21 @@ def prepared_orders(spark: SparkSession, source: Source) -> DataFrame:
     return _enrich(_OrderCleaning(spark, source, TRIM_LEVEL).kept(), rates)
 
 
+def season_orders(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """One season of ``prepared_orders``, for a report that reads them only once.
+
+    Raw orders are not stored on the way. The limits come from a scan of three columns, and only the
+    season's rows are joined in full and searched for copies.
+    """
+    if PREPARED_ORDERS.is_in(spark, source):
+        return PREPARED_ORDERS.read(spark, source).where(in_seasons(name))
+    usable = _orders_with_events(spark, source).where(_is_usable())
+    in_range = _in_range(_revenue_limits(usable, TRIM_LEVEL))
+    own = usable.withColumn("month_number", F.month("created_dt_msk")).where(in_seasons(name))
+    kept = drop_copies_under_new_ids(own.where(in_range), "order_id")
+    return _enrich(kept, FX_RATES.read(spark, source))
+
+
 def in_seasons(*seasons: str) -> Column:
     """Whether a prepared order belongs to one of the seasons. A misspelt name is an error."""
     if not set(seasons) <= set(SEASONS):
@@ -86,38 +101,50 @@ class _OrderCleaning:
     """
 
     def __init__(self, spark: SparkSession, source: Source, trim_level: float):
-        events = TICKET_EVENTS.read(spark, source).select(
-            "event_id", "event_type_main", "region_name", F.lit(True).alias("listed")
-        )
-        orders = TICKET_ORDERS.read(spark, source)
-        joined = join_lookup(orders, events, ["event_id"], "left", spread_by="order_id")
-        is_usable, self._counts = F.col("listed") & _currency().isin(ROUBLE, TENGE), Observation()
-        counted = joined.observe(
+        self._counts = Observation()
+        counted = _orders_with_events(spark, source).observe(
             self._counts,
             F.count("*").alias("raw"),
             F.count_if("listed").alias("known_event"),
-            F.count_if(is_usable).alias("known_currency"),
+            F.count_if(_is_usable()).alias("known_currency"),
         )
-        self._orders = materialize(counted.where(is_usable).drop("listed"))
-
-        # Rouble refunds count towards the rouble percentile; in tenge only earnings do.
-        ranked = self._orders.where((_currency() == ROUBLE) | (F.col("revenue") > 0))
-        self.limits = quantile_limits(ranked, "revenue", _currency(), [ROUBLE, TENGE], trim_level)
+        self._orders = materialize(counted.where(_is_usable()).drop("listed"))
+        self.limits = _revenue_limits(self._orders, trim_level)
+        self._in_range = _in_range(self.limits)
 
     def kept(self) -> DataFrame:
         """The orders that survive cleaning, with their event's type and region."""
-        return drop_copies_under_new_ids(self._orders.where(self._in_range()), "order_id")
+        return drop_copies_under_new_ids(self._orders.where(self._in_range), "order_id")
 
     def losses(self, kept: DataFrame) -> DataFrame:
         """One row per step, from the raw orders down to ``kept``."""
         earlier = [F.lit(n).cast("bigint").alias(step) for step, n in self._counts.get.items()]
-        counts = self._orders.agg(*earlier, F.count_if(self._in_range()).alias("revenue_in_range"))
+        counts = self._orders.agg(*earlier, F.count_if(self._in_range).alias("revenue_in_range"))
         return row_loss(counts.withColumn("deduplicated", row_count(kept)))
 
-    def _in_range(self) -> Column:
-        revenue = F.col("revenue")
-        is_sale = (revenue > 0) | ((revenue == 0) & (_currency() == ROUBLE))
-        return is_sale & within_limits("revenue", _currency(), self.limits)
+
+def _orders_with_events(spark: SparkSession, source: Source) -> DataFrame:
+    events = TICKET_EVENTS.read(spark, source).select(
+        "event_id", "event_type_main", "region_name", F.lit(True).alias("listed")
+    )
+    orders = TICKET_ORDERS.read(spark, source)
+    return join_lookup(orders, events, ["event_id"], "left", spread_by="order_id")
+
+
+def _is_usable() -> Column:
+    return F.col("listed") & _currency().isin(ROUBLE, TENGE)
+
+
+def _revenue_limits(usable: DataFrame, trim_level: float) -> dict[str, float]:
+    # Rouble refunds count towards the rouble percentile; in tenge only earnings do.
+    ranked = usable.where((_currency() == ROUBLE) | (F.col("revenue") > 0))
+    return quantile_limits(ranked, "revenue", _currency(), [ROUBLE, TENGE], trim_level)
+
+
+def _in_range(limits: dict[str, float]) -> Column:
+    revenue = F.col("revenue")
+    is_sale = (revenue > 0) | ((revenue == 0) & (_currency() == ROUBLE))
+    return is_sale & within_limits("revenue", _currency(), limits)
 
 
 def _enrich(orders: DataFrame, tenge_rates: DataFrame) -> DataFrame:
