@@ -25,6 +25,7 @@ SUBJECTS = {
         types.table_numeric_narrowing,
         tables.table_profile,
         tables.table_profile_report,
+        tables.nested_field_profile,
         tables.column_null_profile,
         tables.text_column_type_check,
         tables.category_value_counts,
@@ -119,6 +120,7 @@ SUBJECTS = {
         game_catalog_csv_ingest,
         catalog.game_catalog_prepare,
         catalog.game_catalog_duplicate_rows,
+        catalog.game_sales_imputation,
         catalog.game_score_bands,
         catalog.game_top_platforms,
     ),

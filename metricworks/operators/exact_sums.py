@@ -23,6 +23,7 @@ _DIGIT_BITS = 20
 _BASE = 1 << _DIGIT_BITS
 # Four digits hold the 53 bits of a double wherever in the first of them it begins.
 _DIGITS = ("digit_0", "digit_1", "digit_2", "digit_3")
+_TALLIES = ("count", "nulls", "non_finite")
 # Dividing this many digits further gives any mean more bits than a double keeps.
 _SPARE_DIGITS = 5
 
@@ -49,6 +50,7 @@ class ExactSums:
             {
                 "place": F.when(is_finite, F.floor(F.log2(F.abs(rest)) / _DIGIT_BITS).cast("int")),
                 "count": rest.isNotNull().cast("bigint"),
+                "nulls": rest.isNull().cast("bigint"),
                 "non_finite": F.when(~is_finite, rest),
             }
         )
@@ -65,13 +67,13 @@ class ExactSums:
         return ExactSums(_added_up(self.table.unionByName(other.table)))
 
     def totals(self) -> DataFrame:
-        """Per group and ``column_name``: the ``count`` of values, their ``sum`` and their ``mean``.
+        """Per group and ``column_name``: its ``count`` of values, ``nulls``, ``sum`` and ``mean``.
 
-        Both are the double nearest to the true figure, and null without values. NaN and infinities
-        spread as they do in ordinary sums.
+        The last two are the doubles nearest to the true figures, and null without values. NaN and
+        infinities spread as they do in ordinary sums.
         """
-        figures = {"count": F.col("count"), "sum": _divided(F.lit(1)), "mean": _divided("count")}
-        return self._carried().select(*self._keys(), "column_name", *named(figures))
+        figures = named({"sum": _divided(F.lit(1)), "mean": _divided("count")})
+        return self._carried().select(*self._keys(), "column_name", "count", "nulls", *figures)
 
     def means(self, **columns: str) -> DataFrame:
         """One row per group, with the mean of each given column under the name of its keyword."""
@@ -100,7 +102,7 @@ class ExactSums:
             self.table.repartition("group")
             .groupBy("group", "column_name")
             .agg(
-                *[F.sum(name).alias(name) for name in ("count", "non_finite")],
+                *[F.sum(name).alias(name) for name in _TALLIES],
                 F.collect_list(part).alias("parts"),
                 (F.zeroifnull(F.min("place")) - (len(_DIGITS) - 1 + _SPARE_DIGITS)).alias("lowest"),
                 F.zeroifnull(F.max("place")).alias("highest"),
@@ -112,7 +114,7 @@ class ExactSums:
 
 
 def _added_up(terms: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("count", "non_finite", *_DIGITS)]
+    sums = [F.sum(name).alias(name) for name in (*_TALLIES, *_DIGITS)]
     return terms.groupBy("group", "column_name", "place").agg(*sums)
 
 

@@ -10,6 +10,7 @@ from metricworks.functions.columns import any_null
 from metricworks.functions.text import normalize_text, parse_number, strip_space
 from metricworks.operators.cleaning import impute_group_mean
 from metricworks.operators.duplicates import numbered_copies
+from metricworks.operators.exact_sums import ExactSums
 from metricworks.operators.ordering import top_k
 from metricworks.operators.profiling import row_loss
 from metricworks.operators.reshape import labelled_rows
@@ -26,6 +27,8 @@ NO_RATING = "Unknown"
 _OBSOLETE_RATING = "K-A"
 # A row that lacks one of these identifies no release.
 _ESSENTIAL = ("game_name", "genre", "year_of_release")
+# The sales that may be missing, and the group of games whose mean stands in for them.
+_IMPUTED_SALES, _SALES_GROUP = ["eu_sales", "jp_sales"], ["platform", "year_of_release"]
 # The bands, and their edges on the users' and on the critics' scale.
 _SCORE_GROUPS = ("low", "medium", "high")
 _SCORE_EDGES = {"user": (0, 3, 8, 10), "critic": (0, 30, 80, 100)}
@@ -79,6 +82,26 @@ def game_catalog_duplicate_rows(spark: SparkSession, source: Source) -> DataFram
     return numbered_copies(_cleaned_games(_raw_catalog(spark, source)))
 
 
+def game_sales_imputation(spark: SparkSession, source: Source) -> DataFrame:
+    """Show which value fills the missing sales of each platform and year, and what it rests on.
+
+    A mean of two known values that fills two hundred gaps deserves less trust than the reverse.
+    The fill value is null where the gaps stay, because no value is known.
+    """
+    games = _typed_games(_raw_catalog(spark, source)).dropna(subset=_SALES_GROUP)
+    return (
+        ExactSums.of(games, _IMPUTED_SALES, _SALES_GROUP)
+        .totals()
+        .select(
+            *_SALES_GROUP,
+            "column_name",
+            F.col("count").alias("known_count"),
+            F.col("nulls").alias("missing_count"),
+            F.col("mean").alias("fill_value"),
+        )
+    )
+
+
 def game_score_bands(
     spark: SparkSession, source: Source, *, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
@@ -130,11 +153,14 @@ def _distinct_games(raw: DataFrame) -> DataFrame:
     return _cleaned_games(raw).distinct().withColumns(bands)
 
 
+def _typed_games(raw: DataFrame) -> DataFrame:
+    numbers = {name: parse_number(name) for name in (*_IMPUTED_SALES, "user_score")}
+    return raw.where(~any_null(_ESSENTIAL)).withColumns(numbers)
+
+
 def _cleaned_games(raw: DataFrame) -> DataFrame:
     """Sales are imputed before text is tidied and copies go, so copies weigh on the means."""
-    numbers = {name: parse_number(name) for name in ("eu_sales", "jp_sales", "user_score")}
-    typed = raw.where(~any_null(_ESSENTIAL)).withColumns(numbers)
-    imputed = impute_group_mean(typed, ["eu_sales", "jp_sales"], ["platform", "year_of_release"])
+    imputed = impute_group_mean(_typed_games(raw), _IMPUTED_SALES, _SALES_GROUP)
     rating = F.coalesce(F.nullif("rating", F.lit(_OBSOLETE_RATING)), F.lit(NO_RATING))
     tidied = {
         "game_name": normalize_text("game_name"),

@@ -6,11 +6,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metricworks.functions.columns import quoted
 from metricworks.operators.duplicates import duplicate_summary, rows_of_single_keys
+from metricworks.operators.nested_fields import as_variant, field_profile, nested_columns
 from metricworks.operators.profiling import null_profile, text_type_profile, value_counts
 from metricworks.operators.reshape import stack, union_all
 from metricworks.operators.table_profile import table_findings
-from metricworks.sources.inputs import InputTable, Source, read_table
+from metricworks.sources.inputs import InputTable, SchemaError, Source, read_table
 from metricworks.sources.outputs import JobOutput
 from metricworks.sources.schemas import (
     AB_EVENTS,
@@ -56,14 +58,17 @@ def table_profile(
     table: str,
     categories: Sequence[str] = (),
     ids: Sequence[str] = (),
+    json: Sequence[str] = (),
 ) -> DataFrame:
     """Profile any one table: rows, copies, nulls, distinct values and the values of categories.
 
-    Copies are rows that differ at most in ``ids``. The findings are published as
+    Copies are rows that differ at most in ``ids``. The text columns in ``json`` are compared by
+    what they hold, whatever their spacing and order of keys. The findings are published as
     ``<table>_profile``, and the report gives each column's type.
     """
     out, rows = JobOutput(spark, output), read_table(spark, source, table)
-    findings = stack({table: table_findings(rows, categories, ids)}, "table_name")
+    parsed = rows.withColumns({n: as_variant(quoted(n), rows.schema[n].dataType) for n in json})
+    findings = stack({table: table_findings(parsed, categories, ids)}, "table_name")
     published = out.publish(f"{table}_profile", findings)
     out.report("table_profile", table=table, column_types=dict(rows.dtypes))
     return published
@@ -79,6 +84,24 @@ def table_profile_report(
     )
 
 
+def nested_field_profile(
+    spark: SparkSession,
+    source: Source,
+    *,
+    table: str = COMPANY_ROUNDS.name,
+    columns: Sequence[str] = (),
+) -> DataFrame:
+    """List every field inside a table's nested columns, with its types, nulls and distinct values.
+
+    By default these are all of its array, map, struct and VARIANT columns. ``columns`` may also
+    name text columns that hold JSON.
+    """
+    rows = read_table(spark, source, table)
+    if not (chosen := columns or nested_columns(rows)):
+        raise SchemaError(f"{table} has no nested column; name its JSON columns")
+    return field_profile(rows, chosen)
+
+
 def single_enrolment_users(
     spark: SparkSession,
     source: Source,

@@ -52,7 +52,7 @@ def test_sums_and_means_are_rounded_once_however_the_rows_are_divided(spark):
     chance.shuffle(rows)
     totals = {key: sum(map(Fraction, values)) for key, values in groups.items()}
     expected = [
-        (key, "x", len(own), nearest_double(totals[key]), nearest_double(totals[key] / len(own)))
+        (key, "x", len(own), 1, nearest_double(totals[key]), nearest_double(totals[key] / len(own)))
         for key, own in groups.items()
     ]
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from metricworks.operators import duplicates
 from metricworks.operators.profiling import value_counts
-from metricworks.plans.quality.tables import table_profile
+from metricworks.plans.quality.tables import nested_field_profile, table_profile
 from metricworks.sources.scratch import materialize
 from tests.comparison import assert_same_rows
 from tests.frames import frame
@@ -71,3 +71,17 @@ def test_copies_are_counted_listed_and_dropped(table):
     assert sorted(row.id for row in kept.collect()) == [0, 2, 3, 4, 5, 8, 9, 10]
     single, _ = duplicates.rows_of_single_keys(table, ["pay.load"])
     assert sorted(row.id for row in single.collect()) == [2, 3, 4, 8, 9]
+
+
+def test_json_text_is_compared_and_unpacked_by_what_it_holds(spark):
+    tables = {"log": frame(spark, "props string", zip([*SPELLINGS, "{cut off"]))}
+    findings = table_profile(spark, tables, table="log", json=["props"])
+    assert findings.where("finding = 'copies'").first().tally == 4
+    expected = [
+        *[("", "object", 3, 2), ("", "array", 2, 2), ("", "bigint", 3, 1), ("", "string", 2, 2)],
+        *[("", "null", 1, 1), ("", "missing", 2, 0), ("[]", "bigint", 4, 2)],
+        *[(".a", "bigint", 3, 1), (".b", "array", 2, 1), (".b[]", "object", 2, 1)],
+        *[(".b[].c", "null", 2, 1), (".b[].d", "bigint", 2, 1)],
+    ]
+    found = nested_field_profile(spark, tables, table="log", columns=["props"]).collect()
+    assert_same_rows(found, [(f"props{path}", *figures) for path, *figures in expected])
