@@ -7,6 +7,7 @@ finds these, and only the others have their shingles counted and sorted one by o
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -23,6 +24,8 @@ from metricworks.session import shuffle_partitions
 from metricworks.sources.scratch import materialize
 
 _SHINGLES_PER_BUCKET = 1_000_000
+# A slice of texts that is dealt to more buckets than this has only a few shingles for each.
+_MOST_BUCKETS_AT_ONCE = 4096
 # The first pass looks at this many prefixes' worth of each set.
 _PREFIXES_SCREENED = 2.5
 
@@ -38,12 +41,14 @@ def count_private_shingles(docs: DataFrame, similarity: Similarity, shingles: in
     buckets = max(
         4 * shuffle_partitions(docs.sparkSession), int(share * shingles) // _SHINGLES_PER_BUCKET
     )
-    deal = partial(_deal, width=similarity.width, share=share, buckets=buckets)
-    return (
-        docs.mapInArrow(deal, "bucket int, once array<int>, owners array<bigint>, again array<int>")
-        .groupBy("bucket")
-        .applyInArrow(_count_private, "doc_id bigint, private bigint")
-    )
+    # Many buckets are reached in two steps, by way of bundles of them.
+    bundle = math.isqrt(buckets) if buckets > _MOST_BUCKETS_AT_ONCE else 1
+    deal = partial(_deal, width=similarity.width, share=share, buckets=buckets, bundle=bundle)
+    dealt = docs.mapInArrow(deal, _dealt_ddl(bundle))
+    if bundle > 1:
+        lanes = dealt.withColumn("lane", F.pmod(F.xxhash64("owners", "again"), F.lit(bundle)))
+        dealt = lanes.groupBy("bucket", "lane").applyInArrow(_deal_on, _dealt_ddl(1))
+    return dealt.groupBy("bucket").applyInArrow(_count_private, "doc_id bigint, private bigint")
 
 
 def shared_prefixes(sets: DataFrame, set_count: int, similarity: Similarity) -> DataFrame:
@@ -66,10 +71,16 @@ def shared_prefixes(sets: DataFrame, set_count: int, similarity: Similarity) ->
     return ordered.where(length > 0).select("set_id", "size", "shared", prefix, family)
 
 
+def _dealt_ddl(bundle: int) -> str:
+    """Within a bundle, a shingle's key also holds its bucket, in the upper 32 bits."""
+    keys = "array<int>" if bundle == 1 else "array<bigint>"
+    return f"bucket int, once {keys}, owners array<bigint>, again {keys}"
+
+
 def _deal(
-    batches: Iterator[pa.RecordBatch], width: int, share: float, buckets: int
+    batches: Iterator[pa.RecordBatch], width: int, share: float, buckets: int, bundle: int
 ) -> Iterator[pa.RecordBatch]:
-    """One row per slice and bucket. A shingle goes once per slice, however many texts have it."""
+    """One row per slice and bundle. A shingle goes once per slice, however many texts have it."""
     for rows, texts in text_slices(batches):
         hashes, offsets = shingle_sets(texts, width)
         hashes = hashes.view(np.uint64)
@@ -77,27 +88,44 @@ def _deal(
         hashes, owner = hashes[is_screened], owners(np.diff(offsets))[is_screened]
         keys = (hashes >> 32) % buckets << 32 | hashes & 0xFFFFFFFF
         keys, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
-        present = np.unique(keys >> 32)
+        yield _dealt_rows(keys, rows["doc_id"].to_numpy()[owner[firsts]], counts == 1, bundle)
 
-        def by_bucket(values: np.ndarray, chosen: np.ndarray) -> pa.Array:
-            bounds = np.searchsorted(keys[chosen] >> 32, np.append(present, buckets))
-            return list_array(values[chosen], bounds)
 
-        short_keys, ids = keys.astype(np.int32), rows["doc_id"].to_numpy()[owner[firsts]]
-        yield pa.record_batch(
-            {
-                "bucket": present.astype(np.int32),
-                "once": by_bucket(short_keys, counts == 1),
-                "owners": by_bucket(ids, counts == 1),
-                "again": by_bucket(short_keys, counts > 1),
-            }
-        )
+def _deal_on(bundle: pa.Table) -> pa.Table:
+    return pa.table(_dealt_rows(*_merged(bundle), bundle=1))
 
 
 def _count_private(bucket: pa.Table) -> pa.Table:
+    _, ids, is_once = _merged(bucket)
+    ids, private = np.unique(ids[is_once], return_counts=True)
+    return pa.table({"doc_id": ids, "private": private})
+
+
+def _dealt_rows(
+    keys: np.ndarray, ids: np.ndarray, is_once: np.ndarray, bundle: int
+) -> pa.RecordBatch:
+    """One row per bundle of the ascending keys; those seen only once go with their owner's id."""
+    bundles = (keys >> 32).astype(np.int32) // bundle
+    present, sent = np.unique(bundles), keys.astype(np.int32 if bundle == 1 else np.int64)
+
+    def by_bundle(values: np.ndarray, chosen: np.ndarray) -> pa.Array:
+        bounds = np.append(np.searchsorted(bundles[chosen], present), chosen.sum())
+        return list_array(values[chosen], bounds)
+
+    return pa.record_batch(
+        {
+            "bucket": present,
+            "once": by_bundle(sent, is_once),
+            "owners": by_bundle(ids, is_once),
+            "again": by_bundle(sent, ~is_once),
+        }
+    )
+
+
+def _merged(dealt: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of dealt rows, an owner for each, and whether that is its only one."""
     once, ids, again = (
-        bucket[name].combine_chunks().flatten().to_numpy() for name in ("once", "owners", "again")
+        dealt[name].combine_chunks().flatten().to_numpy() for name in ("once", "owners", "again")
     )
-    _, firsts, counts = np.unique(np.append(once, again), return_index=True, return_counts=True)
-    ids, private = np.unique(ids[firsts[(counts == 1) & (firsts < len(once))]], return_counts=True)
-    return pa.table({"doc_id": ids, "private": private})
+    keys, firsts, counts = np.unique(np.append(once, again), return_index=True, return_counts=True)
+    return keys, np.append(ids, 0).take(firsts, mode="clip"), (counts == 1) & (firsts < len(once))

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from metricworks.llm.jaccard import Similarity, near_duplicates
+from metricworks.llm.jaccard import Similarity, near_duplicates, prefixes
 from metricworks.llm.jaccard.blocks import Blocks
 from metricworks.llm.jaccard.components import connected_components
 from metricworks.llm.jaccard.shingles import shingle_sets
@@ -102,6 +102,18 @@ def test_the_sets_sent_grow_in_step_with_a_family(spark, monkeypatch):
         assert sent[size] < 1.3 * size
 
 
+@pytest.mark.parametrize("most_at_once", [4096, 4])
+def test_private_shingles_are_counted_in_one_step_or_two(spark, monkeypatch, most_at_once):
+    monkeypatch.setattr(prefixes, "_MOST_BUCKETS_AT_ONCE", most_at_once)
+    rows = [*families(random.Random(1)), (-99, None)]
+    uses = Counter(shingle for _, text in rows for shingle in shingles_of(text, 3))
+    expected = Counter(n for n, text in rows for own in shingles_of(text, 3) if uses[own] == 1)
+    # At this threshold all shingles are screened.
+    docs, similarity = documents(spark, rows).repartition(5), Similarity(3, 0.5)
+    found = prefixes.count_private_shingles(docs, similarity, uses.total())
+    assert dict(found.groupBy("doc_id").sum("private").collect()) == expected
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 
