@@ -79,13 +79,12 @@ def _runs_of_records(lines: DataFrame, record_mb: int) -> DataFrame:
     chunks = lines.mapInArrow(partial(scan_chunks, schema=to_arrow_schema(schema)), schema)
     left_open = F.count_if(F.col("last_end") < F.col("size")).alias("left_open")
     chunks = materialize(chunks.observe(scanned, left_open), large_rows=True)
-    has_header = ((F.col("split") == 0) & (F.col("number") == 0)).alias("has_header")
     if not scanned.get["left_open"]:
-        return chunks.select("file", has_header, "content")
+        return chunks.select("file", "has_header", "content")
 
     seams = materialize(_seams(chunks.drop("content")))
     _require_bounded_records(seams, record_mb)
-    contents = chunks.select(*CHUNK_KEY, "content")
+    contents = chunks.select(*CHUNK_KEY, "has_header", "content")
     cut = join_lookup(contents, seams, CHUNK_KEY, "left", most_per_key=1)
     inner = F.coalesce(_between(F.col("start"), F.col("stop")), "content").alias("content")
 
@@ -97,7 +96,7 @@ def _runs_of_records(lines: DataFrame, record_mb: int) -> DataFrame:
         .agg(F.aggregate(in_order, F.lit(b""), lambda a, b: F.concat(a, b)).alias("content"))
         .select("file", (F.col("record") == 0).alias("has_header"), "content")
     )
-    return cut.select("file", has_header, inner).where(F.length("content") > 0).union(stitched)
+    return cut.select("file", "has_header", inner).where(F.length("content") > 0).union(stitched)
 
 
 def _seams(chunks: DataFrame) -> DataFrame:

@@ -24,9 +24,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The longest record that is accepted by default. It keeps a stray quote from swallowing a file.
 RECORD_MB = 16
 
-# Where a chunk's last record ends if it starts outside quotes, and where its first and last record
-# end if it starts inside them. Each is 0 if no record ends in the chunk.
-SCANNED_CHUNKS_DDL = f"{CHUNKS_DDL}, last_end int, first_end_inside int, last_end_inside int"
+# Adds where a chunk's last record ends if it starts outside quotes, and where its first and last
+# record end if it starts inside them. Each is 0 if no record ends in the chunk.
+SCANNED_CHUNKS_DDL = f"""
+    {CHUNKS_DDL}, has_header boolean, last_end int, first_end_inside int, last_end_inside int
+"""
 
 # A quote opens a field only at its start; elsewhere it is an ordinary character.
 _QUOTED, _BARE = r'"(?:[^"]|"")*', r'(?:[^",\r][^,\r]*)?'
@@ -74,14 +76,19 @@ def parse_chunks(batches: Iterator[pa.RecordBatch], header: list[str]) -> Iterat
 
 def scan_chunks(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Turn a task's lines into rows of ``SCANNED_CHUNKS_DDL``, whose Arrow form is ``schema``."""
+    begun = set()
     for chunk, lines in chunks_of(batches):
+        is_first = chunk["split"] == 0 and chunk["file"] not in begun
+        if has_header := is_first and bool(chunk["content"].strip(b"\r\n")):
+            begun.add(chunk["file"])
         outside, inside = record_ends(lines) if b'"' in chunk["content"] else ([chunk["size"]], [])
-        ends = {
+        found = {
+            "has_header": has_header,
             "last_end": max(outside, default=0),
             "first_end_inside": min(inside, default=0),
             "last_end_inside": max(inside, default=0),
         }
-        yield pa.RecordBatch.from_pylist([chunk | ends], schema)
+        yield pa.RecordBatch.from_pylist([chunk | found], schema)
 
 
 def record_ends(lines: pa.Array) -> tuple[list[int], list[int]]:

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CHUNK_KEY = ["file", "split", "number"]
-CHUNKS_DDL = "file string, split bigint, number int, size int, content binary"
+# ``to_end`` is at least the distance from a chunk to the end of an uncompressed file.
+CHUNKS_DDL = "file string, split bigint, number int, to_end bigint, size int, content binary"
 
 _CHUNK_BYTES = 1 << 20
 
@@ -37,6 +38,7 @@ def read_lines(
     return lines.where(F.col("_metadata.file_size") > over_bytes).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_size").alias("file_bytes"),
         F.col("value").cast("binary").alias("line"),
     )
 
@@ -46,7 +48,7 @@ def chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[str, Any
 
     A file's last line gets a line feed even if it had none.
     """
-    made = Counter()
+    made, passed = Counter(), Counter()
     for rows in batches:
         lines = rows["line"].cast(pa.binary())
         keys = [
@@ -56,12 +58,14 @@ def chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[str, Any
         ]
         starts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0)).tolist()
         for start, stop in pairwise([*starts, len(lines)]):
-            file, split = rows["file"][start].as_py(), rows["split"][start].as_py()
+            file, split, file_bytes = (column[start].as_py() for column in rows.columns[:3])
             joined = pc.binary_join(pa.ListArray.from_arrays([start, stop], lines), b"\n")
             content = joined[0].as_py() + b"\n"
             place = {"file": file, "split": split, "number": made[file, split]}
+            to_end = file_bytes - split - passed[file, split]
             made[file, split] += 1
-            yield place | {"size": len(content), "content": content}, lines[start:stop]
+            passed[file, split] += len(content)
+            yield place | {"to_end": to_end, "size": len(content), "content": content}, lines[start:stop]
 
 
 def chunk_rows(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -28,7 +28,7 @@ from metricworks.sources.file_chunks import (
     in_file_order,
     read_lines,
 )
-from metricworks.sources.scratch import materialize
+from metricworks.sources.scratch import materialize, materialize_observed
 from metricworks.sources.storage import Folder
 
 ARCHIVE_NAMES = "*.[zZ][iI][pP]"
@@ -82,8 +82,8 @@ class _Chunks:
         chunks = lines.mapInArrow(partial(chunk_rows, schema=to_arrow_schema(schema)), schema)
         self._contents = materialize(chunks, large_rows=True)
         end = F.sum("size").over(in_file_order())
-        places = self._contents.select(*CHUNK_KEY, (end - F.col("size")).alias("offset"), end)
-        self._places = materialize(places.toDF(*CHUNK_KEY, "offset", "end"))
+        places = self._contents.withColumns({"offset": end - F.col("size"), "end": end})
+        self._places = materialize(places.drop("size", "content"))
 
     def covering(self, spans: DataFrame) -> DataFrame:
         """Each span's row once for every chunk in it, with that ``content`` and its ``offset``."""
@@ -94,7 +94,10 @@ class _Chunks:
             .drop("stretch", "end")
             .distinct()
         )
-        return join_lookup(self._contents, materialize(wanted), CHUNK_KEY, most_per_key=1)
+        wanted, found = materialize_observed(wanted, reach=F.max("to_end"))
+        # Directories lie at the ends, so looking for them passes over nearly all stored chunks.
+        in_reach = self._contents.where(F.col("to_end") <= F.lit(found["reach"])).drop("to_end")
+        return join_lookup(in_reach, wanted, CHUNK_KEY, most_per_key=1)
 
 
 def _shares_of_tasks(archives: DataFrame, chunks: _Chunks) -> DataFrame:

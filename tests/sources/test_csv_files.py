@@ -18,7 +18,7 @@ from metricworks.sources.csv_records import record_ends
 from tests.comparison import assert_same_rows
 
 # As written: bare, with a stray quote, quoted, and quoted text that looks like further records.
-FIELDS = ["", "ё", '5" disk', "﻿mark", '"a\r\nb"', '"""\n"""', '"\n\n"', '"x"y', '",\r"']
+FIELDS = ["", "ё", '5" disk', "\ufeffmark", '"a\r\nb"', '"""\n"""', '"\n\n"', '"x"y', '",\r"']
 FIELDS.append('"' + '1,2\n"",""\n' * 60 + '"')
 
 
@@ -68,7 +68,7 @@ def test_one_file_is_shared_among_tasks_and_loses_nothing(
     assert len({row[2] for row in found}) > 2
 
 
-@pytest.mark.parametrize("rest", ["", '3,4\n' * 600_000 + '"\n'], ids=["never", "too late"])
+@pytest.mark.parametrize("rest", ["", "3,4\n" * 600_000 + '"\n'], ids=["never", "too late"])
 def test_a_quote_that_stays_open_names_its_file(spark, tmp_path, rest):
     (tmp_path / "stray quote.csv").write_text(f'a,b\n1,"2\n{rest}')
     with pytest.raises(ValueError, match="stray quote.csv: a quote is not closed"):
@@ -79,6 +79,13 @@ def test_a_quote_that_stays_open_names_its_file(spark, tmp_path, rest):
 def test_the_header_is_found_or_missed(spark, tmp_path, multiline):
     with pytest.raises(FileNotFoundError, match="no CSV file"):
         read_csv_text(spark, str(tmp_path), multiline=multiline)
-    (tmp_path / "a.csv").write_text('﻿one,"t,wo"\r\n1,2\r\n')
+    (tmp_path / "a.csv").write_text('\ufeffone,"t,wo"\r\n1,2\r\n')
     rows = read_csv_text(spark, str(tmp_path), multiline=multiline)
     assert [row.asDict() for row in rows.collect()] == [{"one": "1", "t,wo": "2"}]
+
+
+def test_chunks_of_nothing_but_empty_lines_hold_neither_header_nor_records(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('\r\n\na,b\n\n1,"\n\n"\n\n', newline="")
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        rows = read_csv_text(spark, str(tmp_path))
+    assert [row.asDict() for row in rows.collect()] == [{"a": "1", "b": "\n\n"}]
