@@ -38,11 +38,18 @@ FURNITURE_WORDS = frozenset(
     search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
     widget widgets""".split()
 )
-# Words that say nothing about what an element is for, as in ad-slot or site-footer.
+# Those of them that are also common in headings, and so in ids such as side-effects.
+EVERYDAY_WORDS = frozenset(
+    """advertising alert complementary copyright foot notice recommended related search share
+    sharing side social""".split()
+)
+# Words that leave a furniture word's meaning as it is, as in ad-slot or related-posts.
 NEUTRAL_WORDS = frozenset(
-    """area bar block bottom box buttons container left links list right section site slot top unit
-    wrap wrapper""".split()
+    """area articles bar block bottom box buttons container form icons left links list media posts
+    reader right section site slot stories thread top unit user wrap wrapper""".split()
 )
+# A class of nothing but these names the article itself.
+CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 # A class that starts with one of these describes the page, as in has-sidebar or tag-search.
 _DESCRIBING = ("has-", "with-", "no-", "tag-", "category-")
 
@@ -69,9 +76,9 @@ class Mark(IntEnum):
     """How clearly an element's tag and names call it page furniture."""
 
     NONE = 0
-    # A furniture word among others where names are made from headings, as in id="side-effects".
+    # Like the next, but on a section, or beside a class that names the article.
     FAINT = 1
-    # A form, or a furniture word among others in a class, as in class="share-enabled".
+    # A form, or a furniture word among others, as in class="share-enabled".
     LIKELY = 2
     # A furniture tag, or a name that says nothing else.
     PLAIN = 3
@@ -218,16 +225,16 @@ def _read_attributes(tag: str, attributes: str) -> _Attributes:
 
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
     classes, cues = values.get("class", "").split(), {tag} if mark else set()
-    # Each name, with what it makes of a furniture word among other words.
-    in_class = Mark.FAINT if tag == "section" else Mark.LIKELY
-    names = dict.fromkeys([*classes, values.get("role", ""), tag * ("-" in tag)], in_class)
-    if tag not in HEADINGS:
-        names.setdefault(values.get("id", ""), Mark.FAINT)
-    for name, if_mixed in names.items():
-        words = {word.lower() for word in _NAME_WORD.findall(name)} - NEUTRAL_WORDS
-        if words & FURNITURE_WORDS and not name.startswith(_DESCRIBING):
-            mark = max(mark, Mark.PLAIN if words <= FURNITURE_WORDS else if_mixed)
-            cues |= words & FURNITURE_WORDS
+    names = [*classes, values.get("role", ""), tag if "-" in tag else ""]
+    names = [_words(name) for name in names if name and not name.startswith(_DESCRIBING)]
+    is_content = tag == "section" or any(words and words <= CONTENT_WORDS for words in names)
+    in_id = _words(values.get("id", ""))
+    is_slug = in_id - FURNITURE_WORDS and in_id & FURNITURE_WORDS <= EVERYDAY_WORDS
+    for words in names if is_slug or tag in HEADINGS else [*names, in_id]:
+        if found := words & FURNITURE_WORDS:
+            if_mixed = Mark.FAINT if is_content else Mark.LIKELY
+            mark = max(mark, Mark.PLAIN if found == words else if_mixed)
+            cues |= found
     style = values.get("style", "").replace(" ", "").lower()
     return _Attributes(
         classes[0].rstrip("0123456789") if classes else "",
@@ -236,3 +243,7 @@ def _read_attributes(tag: str, attributes: str) -> _Attributes:
         cues == {"header"},
         values.get("itemprop") == "articleBody" or "article" in (tag, values.get("role")),
     )
+
+
+def _words(name: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(name)} - NEUTRAL_WORDS

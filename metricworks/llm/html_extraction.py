@@ -12,6 +12,7 @@ a path comes out best in spite of them, they are taken to be wrong and no longer
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -180,31 +181,46 @@ class _Layout:
 
     def _marks_in_context(self) -> dict[Element, Mark]:
         """Soften marks on the page's wrappers and an article's header, and mark remarks on it."""
-        characters, first_text = Counter(), {}
-        for number, block in enumerate(self._blocks):
-            characters[block.element] += len(block.text) - block.link_chars
-            if block.element.tag not in HEADINGS:
-                first_text.setdefault(self._articles[block.element], number)
-        for element in self._elements[:0:-1]:
-            characters[element.parent] += characters[element]
+        body_text = [block for block in self._blocks if block.element.tag not in HEADINGS]
+        characters, in_remarks = map(self._characters, (body_text, self._remarks(body_text)))
         has_main = _with_ancestors([own for own in self._elements if own.tag == "main"])
         is_bare = not self._has_headline and not any(self._articles.values())
 
         marks, in_main = {}, {None: False}
         for element in self._elements:
-            outer, mark = self._articles.get(element.parent), element.mark
+            mark = element.mark
             in_main[element] = element.tag == "main" or in_main[element.parent]
             has_most = 2 * characters[element] > characters[self._elements[0]]
             may_wrap = element in self._has_headline or is_bare and mark < Mark.PLAIN
             if element in has_main or may_wrap and has_most:
                 mark = min(mark, Mark.FAINT)
-            elif element.is_header and (outer or in_main[element]):
+            elif in_remarks[element] == characters[element] > 0:
+                mark = Mark.PLAIN
+            elif element.is_header and (self._articles[element] or in_main[element]):
                 mark = Mark.FAINT
-            elif element.tag == "article" and outer and outer in first_text:
-                mark = Mark.PLAIN if first_text[outer] < first_text.get(element, -1) else mark
             marks[element] = mark
         return marks
 
+    def _remarks(self, blocks: list[Block]) -> Iterator[Block]:
+        """The blocks of articles that follow some text of an article around them."""
+        begun = set()
+        for block in blocks:
+            if article := self._articles[block.element]:
+                outer = self._articles[article.parent]
+                if article.tag == "article" and outer in begun:
+                    yield block
+                # An element that is only marked as an article's body speaks for that article.
+                begun.add(article if article.tag == "article" else outer or article)
+
+    def _characters(self, blocks: Iterable[Block]) -> Counter[Element]:
+        """How many unlinked characters of these blocks lie within each element."""
+        characters = Counter()
+        for block in blocks:
+            characters[block.element] += len(block.text) - block.link_chars
+        for element in self._elements[:0:-1]:
+            characters[element.parent] += characters[element]
+        return characters
+
     def _link_weights(self) -> dict[Block, float]:
         """A run of sibling blocks that is mostly links is a menu, but not an article's own text."""
         unlinked: dict[tuple, float] = defaultdict(float)

@@ -47,8 +47,11 @@ LAYOUTS = {
         {BODY.replace("built", '<span class="ad">Buy rope, today! </span>built')}
         <cookie-notice class="cookie"><p>{REMARK}</cookie-notice>
         <share-this>Tell all.</share-this></article>""",
-    "remarks as articles": f"""<article><h1>Flood</h1>{BODY}
-        {f"<article><h3>Ann</h3><p>{REMARK}</p></article>" * 30}</article>""",
+    "remarks as articles": f"""<article><h1>Flood</h1>{BODY}<section><h2>Remarks</h2>
+        {f"<article><h3>Ann</h3><p>{REMARK}</p></article>" * 30}</section></article>""",
+    "named by ids": f"""<div class=post><h1>Flood</h1>{BODY}<div id=cookie-law-info>{REMARK}</div>
+        <div id=related-posts>{REMARK}</div></div>
+        <div id=disqus_thread>{f"<div><p>{REMARK}</p></div>" * 20}</div>""",
     "remarks after the article": f"""<article><h1>Flood</h1>{BODY}</article>
         <section>{f"<article><p>{REMARK}</p></article>" * 5}</section>""",
     "distant headline": f"""<div><h1>Site</h1></div><div><div><h1>Flood</h1></div>
@@ -65,13 +68,20 @@ def test_the_article_is_found_in_any_layout(layout):
 
 def test_an_article_keeps_its_lead_and_sections_with_suspicious_names():
     page = f"""<article><header><h1>Flood</h1><p>{SECOND}</p></header>{f"<p>{FIRST}</p>" * 50}
-        <section id="side-effects"><h2>Side effects</h2><p>{SECOND}</p></section>
+        <section id="side-effects"><h2>Side effects</h2><ul><li>Mud</li></ul></section>
         <section class="related-work"><h2>Related work</h2><p>{SECOND}</p></section>
         <pre><span class="comment"># sandbags</span></pre></article>"""
-    sections = ["Side effects", SECOND, "Related work", SECOND, "# sandbags"]
+    sections = ["Side effects", "Mud", "Related work", SECOND, "# sandbags"]
     assert main_text(page).split("\n") == ["Flood", SECOND, *[FIRST] * 50, *sections]
 
 
+@pytest.mark.parametrize("name, times", [("article-body share-enabled", 1), ("share-enabled", 5)])
+def test_a_marked_body_outweighs_an_unmarked_byline(name, times):
+    page = f"""<article><h1>Flood</h1><p class=by>By Ann Writer, 3 May.</p>
+        <div class="{name}">{f"<p>{FIRST}</p><p>{SECOND}</p>" * times}</div></article>"""
+    assert main_text(page).split("\n")[2:] == [FIRST, SECOND] * times
+
+
 def test_only_the_threshold_removes_visible_text():
     everything = main_text(LAYOUTS["semantic"], threshold=0).split("\n")
     assert {"Site", "Home", "Buy boats, now!", REMARK.strip(), "© Site"} < set(everything)

@@ -132,6 +132,12 @@ def test_a_million_blanks_get_the_ids_of_the_library(file):
     assert ByteLevelBpe(file).encode([text]).ids.tolist() == expected
 
 
+def test_a_file_that_also_normalises_gets_the_ids_of_the_library(file):
+    text, other = "Lower  CASE, please", file.with_name("word_bpe_49k.json")
+    expected = Tokenizer.from_file(str(other)).encode(text, add_special_tokens=False).ids
+    assert ByteLevelBpe(other).encode([text]).ids.tolist() == expected
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_common_length_is_spread_and_unusable_ones_get_no_place(spark):
     lengths = [5] * 3000 + [*range(1, 17)] * 20 + [None, 0, -1, 17]
