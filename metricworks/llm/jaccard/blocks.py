@@ -23,13 +23,15 @@ from metricworks.llm.jaccard.components import components_of_sets
 from metricworks.llm.jaccard.similarity import Similarity
 from metricworks.operators.joins import join_lookup
 from metricworks.operators.ordering import top_k
-from metricworks.sources.scratch import materialize
+from metricworks.sources.scratch import materialize, materialize_observed
 
 # A set takes one place in a block for every so many shingles.
 _SHINGLES_PER_PLACE = 2000
 # Families of more places than this receive visits from smaller ones rather than pay them.
 _SMALL_FAMILY = 8
 _COLUMNS_AT_ONCE = 4096
+# A second pass doubles the stages. It pays once a family has more blocks to visit than this.
+_BLOCKS_VISITED_IN_FULL = 16
 _ENVOYS_PER_BLOCK = 6
 
 
@@ -44,7 +46,14 @@ class Blocks:
         self, sets: DataFrame, prefixes: DataFrame, similarity: Similarity, block_sets: int
     ):
         self._sets, self._similarity, self._block_sets = sets, similarity, block_sets
-        self._groups = materialize(_groups(materialize(prefixes), block_sets))
+        prefixes = materialize(prefixes)
+        is_large = F.col("places") > min(_SMALL_FAMILY, block_sets)
+        large, found = materialize_observed(
+            prefixes.groupBy("family").agg(_places()).where(is_large),
+            blocks=F.zeroifnull(_parts(F.max("places"), block_sets)),
+        )
+        self._most_blocks = found["blocks"]
+        self._groups = materialize(_groups(prefixes, large, block_sets))
 
     def all_links(self) -> DataFrame:
         """Verify every candidate pair once. ``partners`` counts the documents linked to a set."""
@@ -57,6 +66,8 @@ class Blocks:
         A first pass verifies each block within itself and against a few envoys. In the second, the
         largest component at each shingle stays where it is, and only the other sets pay visits.
         """
+        if self._most_blocks <= _BLOCKS_VISITED_IN_FULL:
+            return self.all_links()
         envoys = _envoys(_entries(self._groups))
         known = materialize(components_of_sets(self._verified(envoys, among_hosts=True)))
         labels = (
@@ -116,18 +127,19 @@ def _up_to(count: Column) -> Column:
     return F.sequence(F.lit(0), count - 1)
 
 
-def _groups(prefixes: DataFrame, block_sets: int) -> DataFrame:
+def _places() -> Column:
+    return F.sum(_parts(F.col("size"), _SHINGLES_PER_PLACE)).alias("places")
+
+
+def _groups(prefixes: DataFrame, large: DataFrame, block_sets: int) -> DataFrame:
     """One row per ``group`` with its ``members``. Blocks sort by the size of their family."""
-    places = F.sum(_parts(F.col("size"), _SHINGLES_PER_PLACE)).alias("places")
-    is_large = F.col("places") > min(_SMALL_FAMILY, block_sets)
-    large = materialize(prefixes.groupBy("family").agg(places).where(is_large))
     family_places = F.coalesce("places", F.lit(1))
     part = F.pmod(F.xxhash64("set_id"), _parts(family_places, block_sets))
     block = F.format_string("%012x %016x %x", family_places, "family", part)
     return (
         join_lookup(prefixes, large, ["family"], "left", spread_by="set_id")
         .groupBy(block.alias("block"), "size", "shared", "prefix")
-        .agg(F.min("set_id").alias("group"), F.collect_list("set_id").alias("members"), places)
+        .agg(F.min("set_id").alias("group"), F.collect_list("set_id").alias("members"), _places())
     )
 
 

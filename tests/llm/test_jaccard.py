@@ -72,8 +72,11 @@ def test_sets_tell_apart_exactly_the_different_shingles():
     "similarity, block_sets, size",
     [(Similarity(4, 0.85), 8, "as_if_large"), (Similarity(2, 0.6), 256, "spark")],
 )
-def test_no_link_is_lost_or_counted_twice(spark, request, similarity, block_sets, size):
+def test_no_link_is_lost_or_counted_twice(
+    spark, request, monkeypatch, similarity, block_sets, size
+):
     request.getfixturevalue(size)
+    monkeypatch.setattr("metricworks.llm.jaccard.blocks._BLOCKS_VISITED_IN_FULL", 0)
     rows = families(random.Random(block_sets))
     join = partial(near_duplicates, documents(spark, rows), similarity, block_sets=block_sets)
     expected = brute_force(rows, similarity)
