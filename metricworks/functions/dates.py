@@ -53,5 +53,19 @@ def within_days(moment: ColumnOrName, start: ColumnOrName, days: int) -> Column:
     return as_column(moment).between(start, start + F.make_dt_interval(F.lit(days)))
 
 
+def to_microseconds(moment: ColumnOrName) -> Column:
+    """A zone-less time as microseconds since 1970. ``timestamp_diff`` would apply a time zone."""
+    return ((as_column(moment) - _epoch()).cast("decimal(18,6)") * 1_000_000).cast("bigint")
+
+
+def from_microseconds(count: ColumnOrName) -> Column:
+    """The inverse of ``to_microseconds``."""
+    return _epoch() + F.expr("INTERVAL 1 MICROSECOND") * as_column(count)
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")
+
+
 def _label(labels: Sequence[str], index: Column) -> Column:
     return F.get(F.lit(list(labels)), index.cast("int"))

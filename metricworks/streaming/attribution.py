@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from metricworks.functions.dates import within_days
+from metricworks.functions.dates import from_microseconds, to_microseconds, within_days
 from metricworks.operators.joins import fits_broadcast, join_lookup
 from metricworks.operators.reshape import union_all
 from metricworks.plans.conversion.events import REGISTRATION
@@ -89,7 +89,7 @@ def _signals(events: DataFrame, enrolled: PublishedTable) -> DataFrame:
     """Registrations and purchases, and in the first batch all enrolments, as one narrow stream."""
     name = F.col("event_name")
     kind = F.when(name == REGISTRATION, window_state.OPENING).when(name == GOAL, window_state.GOAL)
-    moment = F.timestamp_diff("MICROSECOND", _epoch(), "event_dt")
+    moment = to_microseconds("event_dt")
     signals = events.select("user_id", kind.alias("kind"), moment.alias("moment")).dropna()
     if fits_broadcast(users := enrolled.read()):
         # The state would pass over other users too, but only after the shuffle.
@@ -100,7 +100,7 @@ def _signals(events: DataFrame, enrolled: PublishedTable) -> DataFrame:
 
 def _tracked(signals: DataFrame, tracker: window_state.WindowTracker) -> DataFrame:
     def time(moment: str) -> Column:
-        return F.timestamp_add("MICROSECOND", F.nullif(moment, F.lit(window_state.NEVER)), _epoch())
+        return from_microseconds(F.nullif(moment, F.lit(window_state.NEVER)))
 
     return (
         signals.mapInArrow(tracker.condense, window_state.SIGNALS_DDL)
@@ -193,7 +193,3 @@ def _latest(versions: DataFrame) -> DataFrame:
     progress = F.struct("registration_dt", ~F.col("converted"), "first_purchase_dt", "converted")
     newest = versions.groupBy("user_id").agg(F.min(progress).alias("newest"))
     return newest.select("user_id", *[f"newest.{name}" for name in versions.columns[1:]])
-
-
-def _epoch() -> Column:
-    return F.lit("1970-01-01").cast("timestamp_ntz")

@@ -106,3 +106,11 @@ def test_other_jobs_add_the_newest_files_to_the_stored_counts(
     log = EventLog.read(spark, str(tmp_path), cleaned=out.location)
     assert_same_rows(log.users.collect(), recount(spark, events_of(1) + more))
     assert_same_rows(out.table(USER_COUNTS).read().collect(), recount(spark, events_of(1)))
+
+
+def test_an_ingested_table_grows_by_deliveries(spark, out, refresh):
+    for day in (1, 2):
+        (rows,) = source(spark, {AB_EVENTS: events_of(day)}).values()
+        out.table(AB_EVENTS.name).put_partition(rows.coalesce(1), "delivery", str(day))
+        report = refresh([row for n in range(day) for row in events_of(n + 1)], out.location)
+    assert (report["days_read"], report["files_read"]) == (1, 1)
