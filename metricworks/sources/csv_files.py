@@ -29,7 +29,7 @@ from metricworks.sources.csv_records import (
     parse_chunks,
     scan_chunks,
 )
-from metricworks.sources.deliveries import delivery_folders
+from metricworks.sources.deliveries import DeliveredFiles
 from metricworks.sources.file_chunks import CHUNK_KEY, in_file_order, read_lines
 from metricworks.sources.scratch import materialize
 
@@ -53,15 +53,15 @@ def read_csv_text(
     ``multiline`` off for files that are known to hold one record per line, and Spark parses them
     itself without that copy.
     """
-    folders = delivery_folders(spark, folder, _CSV)
+    files = DeliveredFiles.of(spark, folder, _CSV)
     if not multiline:
-        first_lines = read_lines(spark, folders).where("split = 0 AND length(line) > 0")
+        first_lines = read_lines(files).where("split = 0 AND length(line) > 0")
         header = header or _first_record(first_lines.select("line"), folder)
         schema = StructType([StructField(name, StringType()) for name in header])
-        return spark.read.csv(
-            folders, schema, header=True, enforceSchema=False, mode="FAILFAST", escape='"'
+        return files.reader.csv(
+            files.paths, schema, header=True, enforceSchema=False, mode="FAILFAST", escape='"'
         )
-    runs = _runs_of_records(read_lines(spark, folders), record_mb)
+    runs = _runs_of_records(read_lines(files), record_mb)
     header = list(header or _first_record(runs.where("has_header").select("content"), folder))
     return runs.mapInArrow(partial(parse_chunks, header=header), fields_ddl(header)).toDF(*header)
 

@@ -3,34 +3,50 @@
 from __future__ import annotations
 
 import hashlib
+import re
+import uuid
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metricworks.functions.columns import named, quoted
 from metricworks.functions.text import parse_as
 from metricworks.sources.published import PublishedTable
-from metricworks.sources.scratch import scratch_location
 from metricworks.sources.storage import Folder
 
 
-def delivery_folders(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The folders in which Spark's readers find all of a delivery's files.
+@dataclass(frozen=True)
+class DeliveredFiles:
+    """The ``paths`` under which a ``reader`` finds all of a folder's files."""
 
-    They pass over names that start with an underscore or a dot. Such files that match ``pattern``
-    are data all the same, and are copied to scratch space under names that Spark accepts.
-    """
-    delivery = Folder(spark, folder)
-    # macOS keeps a file's attributes in a companion whose name starts with both.
-    hidden = [name for name in delivery.matching(f"[_.]{pattern}") if not name.startswith("._")]
-    if not hidden:
-        return [folder]
-    copies = Folder(spark, scratch_location(spark, "hidden"))
-    for name in hidden:
-        delivery.child(name).copy_to(copies.child(f"copy-of-{name}"))
-    return [folder, copies.location]
+    spark: SparkSession
+    paths: list[str]
+    options: dict[str, str]
+
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str, pattern: str) -> DeliveredFiles:
+        """Include the files that match ``pattern`` although Spark takes them for hidden.
+
+        Spark passes over names that start with an underscore or a dot. Such a file is read where it
+        lies, under another name that a Hadoop mount table gives it for this one reader.
+        """
+        delivery, table = Folder(spark, folder), f"hidden-{uuid.uuid4().hex}"
+        # macOS keeps a file's attributes in a companion whose name starts with both.
+        hidden = [name for name in delivery.matching(f"[_.]{pattern}") if not name.startswith("._")]
+        aliases = {f"/{number}/{_visible(name)}": name for number, name in enumerate(hidden)}
+        options = {
+            f"fs.viewfs.mounttable.{table}.link.{alias}": delivery.child(name).uri
+            for alias, name in aliases.items()
+        }
+        return cls(spark, [folder, *(f"viewfs://{table}{alias}" for alias in aliases)], options)
+
+    @property
+    def reader(self) -> DataFrameReader:
+        """A new reader that can open the paths."""
+        return self.spark.read.options(**self.options)
 
 
 def schema_parsers(schema: StructType) -> dict[str, Column]:
@@ -58,3 +74,8 @@ def load_delivery(
     key = hashlib.sha256(Folder(table.spark, folder).uri.encode()).hexdigest()
     table.put_partition(rows, "delivery", f"from-{key[:32]}")
     return unreadable.get
+
+
+def _visible(hidden_name: str) -> str:
+    """The name without its first character, and without any that a glob would interpret."""
+    return re.sub(r"^(?=[_.])|[^\w. -]", "-", hidden_name[1:])

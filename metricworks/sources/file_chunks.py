@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import sys
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import Any
 
@@ -17,9 +17,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from metricworks.sources.deliveries import DeliveredFiles
+
 # The task functions travel with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -30,11 +32,9 @@ CHUNKS_DDL = "file string, split bigint, number int, to_end bigint, size int, co
 _CHUNK_BYTES = 1 << 20
 
 
-def read_lines(
-    spark: SparkSession, folders: Sequence[str], pattern: str = "*", over_bytes: int = 0
-) -> DataFrame:
+def read_lines(files: DeliveredFiles, pattern: str = "*", over_bytes: int = 0) -> DataFrame:
     """Every ``line`` of the matching files over a size, with its ``file`` and its ``split``."""
-    lines = spark.read.text(list(folders), lineSep="\n", pathGlobFilter=pattern)
+    lines = files.reader.text(files.paths, lineSep="\n", pathGlobFilter=pattern)
     return lines.where(F.col("_metadata.file_size") > over_bytes).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),

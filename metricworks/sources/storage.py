@@ -82,12 +82,6 @@ class Folder:
         if self.exists():
             self.move_to(target)
 
-    def copy_to(self, target: Folder) -> None:
-        """Copy a file to an unused location, as a stream through this process."""
-        utility = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
-        ends = self._system, self._path, target._system, target._path
-        utility.copy(*ends, False, False, self._spark._jsc.hadoopConfiguration())
-
     def holds(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
         return self._system.exists(self._new_path(self._path, name))

@@ -20,7 +20,7 @@ from metricworks.operators.joins import join_lookup
 from metricworks.operators.ordering import running_totals
 from metricworks.sources import zip_members
 from metricworks.sources.csv_records import RECORD_MB, fields_ddl
-from metricworks.sources.deliveries import delivery_folders
+from metricworks.sources.deliveries import DeliveredFiles
 from metricworks.sources.file_chunks import (
     CHUNK_KEY,
     CHUNKS_DDL,
@@ -56,19 +56,19 @@ def read_zipped_csv_text(
     megabytes stops the job with an error that names the archive. Archives of over ``whole_mb``
     megabytes are shared among tasks, which gives the same rows. Runs jobs when called.
     """
-    folders, whole_bytes = delivery_folders(spark, folder, pattern), whole_mb << 20
-    archives = spark.read.load(folders, "binaryFile", pathGlobFilter=pattern).select(
+    files, whole_bytes = DeliveredFiles.of(spark, folder, pattern), whole_mb << 20
+    archives = files.reader.load(files.paths, "binaryFile", pathGlobFilter=pattern).select(
         F.col("_metadata.file_path").alias("file"), F.col("length").alias("file_bytes"), "content"
     )
     is_large = F.col("file_bytes") > whole_bytes
     count, large = archives.agg(F.count("*"), F.count_if(is_large)).first()
-    _require_content([Folder(spark, location) for location in folders], pattern, count)
+    _require_content(Folder(spark, folder), pattern, count)
 
     options, ddl = {"header": list(header), "record_mb": record_mb}, fields_ddl(list(header))
     read_whole = partial(zip_members.read_whole_archives, **options)
     text = archives.where(~is_large).mapInArrow(read_whole, ddl)
     if large:
-        lines = read_lines(spark, folders, pattern, whole_bytes)
+        lines = read_lines(files, pattern, whole_bytes)
         shares = _shares_of_tasks(archives.where(is_large).drop("content"), _Chunks(lines))
         text = text.union(shares.mapInArrow(partial(zip_members.read_spans, **options), ddl))
     return text.toDF(*header)
@@ -141,9 +141,8 @@ def _task_count(spark: SparkSession, files: int, text_bytes: int) -> int:
     return max(1, min(files, round(text_bytes / per_task)))
 
 
-def _require_content(folders: list[Folder], pattern: str, scanned: int) -> None:
+def _require_content(folder: Folder, pattern: str, scanned: int) -> None:
     """Stop at an archive of no bytes, which Spark's scans pass over in silence."""
-    if sum(folder.count_matching(pattern) for folder in folders) > scanned:
-        for folder in folders:
-            for name in folder.empty_files(pattern):
-                raise ValueError(f"cannot load archive {folder.location}/{name}: it has no bytes")
+    if folder.count_matching(pattern) > scanned:
+        for name in folder.empty_files(pattern):
+            raise ValueError(f"cannot load archive {folder.location}/{name}: it has no bytes")

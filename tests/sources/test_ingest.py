@@ -83,7 +83,7 @@ def test_files_with_hidden_names_are_loaded(spark, delivery):
     events = as_csv(AB_EVENTS.schema.names, [{"user_id": "u"}])
     (delivery / "csv").mkdir()
     (delivery / "csv" / "_SUCCESS").touch()
-    for name in ("a", "_b", ".c"):
+    for name in ("a", "_B ё 100% #[1]", ".c"):
         write_archive(delivery / f"{name}.zip", {"events.csv": events})
         content = as_csv(TICKET_ORDERS.schema.names, [{"user_id": name}])
         (delivery / "csv" / f"{name}.csv").write_bytes(content)
