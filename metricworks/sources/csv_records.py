@@ -5,6 +5,7 @@ Arrow does the parsing, because it returns every field exactly as written.
 
 from __future__ import annotations
 
+import io
 import sys
 from collections.abc import Iterator
 from typing import BinaryIO
@@ -49,7 +50,7 @@ def read_records(
     """
     names = _field_names(header)
     records = arrow_csv.open_csv(
-        text,
+        text if isinstance(text, pa.Buffer) else _WholeLineEnds(text),
         arrow_csv.ReadOptions(block_size=block_bytes, use_threads=False, column_names=names),
         arrow_csv.ParseOptions(newlines_in_values=True),
         arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string())),
@@ -114,5 +115,21 @@ def record_ends(lines: pa.Array) -> tuple[list[int], list[int]]:
     return ends(False), ends(True)
 
 
+class _WholeLineEnds(io.RawIOBase):
+    """A stream whose reads never end between CR and LF. Arrow would drop that LF even in quotes."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream, self._held = stream, b""
+
+    def readable(self) -> bool:
+        return True
+
+    def read(self, size: int) -> bytes:
+        block, self._held = self._held + self._stream.read(size - len(self._held)), b""
+        if len(block) > 1 and block.endswith(b"\r"):
+            block, self._held = block[:-1], b"\r"
+        return block
+
+
 def _field_names(header: list[str]) -> list[str]:
     return [f"field_{number}" for number in range(len(header))]

@@ -112,6 +112,15 @@ def test_the_longest_record_is_a_setting(spark, delivery):
     assert zipped_events_ingest(spark, str(delivery), record_mb=4).count() == 1
 
 
+def test_a_quoted_line_end_at_the_edge_of_a_block_stays_whole(spark, delivery):
+    # In one of the two members, the first megabyte ends with a carriage return.
+    texts = [start + "\r\n" * 600_000 for start in ("", "x")]
+    members = {f"{n}.csv": as_csv(["text"], [{"text": text}]) for n, text in enumerate(texts)}
+    write_archive(delivery / "edge.zip", members)
+    rows = read_zipped_csv_text(spark, str(delivery), ["text"], record_mb=1)
+    assert [len(row.text) for row in rows.collect()] == [len(text) for text in texts]
+
+
 def test_unreadable_fields_are_counted_and_other_folders_add_up(spark, tmp_path, out):
     damaged = {"created_dt_msk": "2024-06-01", "created_ts_msk": "unknown", "age_limit": "6+"}
     for order_id in (1, 2):
