@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricworks.sources.growing_log import ChangedHistory, GrowingLog, Growth
+from metricworks.sources.keyed import KeyedSummary
 from metricworks.sources.outputs import JobOutput
 from metricworks.sources.scratch import materialize
 
@@ -31,11 +32,13 @@ class StoredCounts:
     """The table of ``user_counts`` in an output folder, and the record of the files behind it.
 
     Each run adds its files to the record first. The counts then change in one step, and name the
-    runs that they include, so a run that stopped in between has counted nothing.
+    runs that they include, so a run that stopped in between has counted nothing. They are kept in
+    buckets of users, so a delivery shuffles its own days and none of the stored counts.
     """
 
     def __init__(self, out: JobOutput):
         self._counts, self._files = out.table(USER_COUNTS), out.table(COUNTED_FILES)
+        self._summary = KeyedSummary(self._counts, ["user_id"], _per_user)
 
     def read(self) -> DataFrame:
         """The counts as they are stored."""
@@ -49,11 +52,11 @@ class StoredCounts:
             growth = self._growth(log)
         if growth is None:
             self._files.put_partition(log.record(), "run", str(run))
-            self._counts.replace(user_counts(log.rows), first_run=run, last_run=run)
+            self._summary.replace(user_counts(log.rows), first_run=run, last_run=run)
             return {"counted": "whole log"}
         if growth.days:
             self._files.put_partition(growth.record, "run", str(run))
-            self._counts.replace(self._grown_by(growth), last_run=run)
+            self._summary.merge(_gains(growth.rows), last_run=run)
         return {"counted": "new files", "days_read": growth.days, "files_read": growth.files_read}
 
     def current(self, log: GrowingLog) -> DataFrame:
@@ -65,7 +68,9 @@ class StoredCounts:
             raise ValueError(message) from change
         if growth is None:
             return materialize(user_counts(log.rows))
-        return materialize(self._grown_by(growth)) if growth.days else self.read()
+        if not growth.days:
+            return self.read()
+        return materialize(self._summary.with_changes(_gains(growth.rows)))
 
     def _growth(self, log: GrowingLog) -> Growth | None:
         included = self._counts.properties
@@ -75,9 +80,6 @@ class StoredCounts:
         runs = list(range(included["first_run"], included["last_run"] + 1))
         return log.growth_since(self._files.read_partitions("run", runs))
 
-    def _grown_by(self, growth: Growth) -> DataFrame:
-        return _per_user(self.read().unionByName(_gains(growth.rows)))
-
 
 def _gains(events: DataFrame) -> DataFrame:
     """What each distinct event adds to its user's counts through its rows that are ``is_new``."""

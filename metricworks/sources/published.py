@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
+from dataclasses import asdict
 from typing import Any
 from urllib.parse import quote
 
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from metricworks.functions.columns import quoted
+from metricworks.sources.buckets import Buckets
 from metricworks.sources.constants import constant_table
 from metricworks.sources.storage import Folder
 
@@ -52,6 +54,17 @@ class PublishedTable:
         """What was recorded together with the rows, such as the last batch that they include."""
         return self._description()["properties"] if self.exists() else {}
 
+    @property
+    def schema(self) -> StructType:
+        """The columns and types that the rows were written with."""
+        return StructType.fromJson(self._description()["schema"])
+
+    @property
+    def buckets(self) -> Buckets | None:
+        """How the rows are dealt to the files, if by their keys."""
+        layout = self._description().get("buckets") if self.exists() else None
+        return Buckets(**layout) if layout else None
+
     def beside(self, purpose: str) -> str:
         """The table's own folder under ``purpose``, outside the table."""
         parent, name = posixpath.split(self.location)
@@ -83,15 +96,30 @@ class PublishedTable:
             raise ValueError(f"{self.location} was started with {original}, not {settings}")
         return self
 
-    def replace(self, df: DataFrame, partition_by: str | None = None, **properties: Any) -> None:
+    def replace(
+        self,
+        df: DataFrame,
+        partition_by: str | None = None,
+        *,
+        buckets: Buckets | None = None,
+        **properties: Any,
+    ) -> None:
         """Make ``df`` the whole table, and update its properties in the same step."""
+        if partition_by and buckets:
+            raise ValueError("a table has either partitions or buckets")
         self.finish_moves()
-        is_new, description = not self.exists(), _described(df.schema, self.properties | properties)
+        is_new, properties = not self.exists(), self.properties | properties
         rows = self._claim_folder() if is_new else self._new_draft()
-        df.write.parquet(rows.location, "append", partition_by)
-        if partition_by and not rows.last_name(f"{partition_by}=*"):
+        if buckets:
+            buckets.write(df, rows.location)
+        else:
+            df.write.parquet(rows.location, "append", partition_by)
+        written = f"{partition_by}=*" if partition_by else "part-*"
+        if (partition_by or buckets) and not rows.last_name(written):
             # Without any file, other readers could not tell the columns.
             constant_table(self.spark, [], df.schema).write.parquet(rows.location, "append")
+            buckets = None
+        description = _described(df.schema, properties, buckets)
         if is_new:
             self._folder.create_text(_DESCRIPTION, description)
         else:
@@ -160,7 +188,7 @@ class PublishedTable:
         return json.loads(self._folder.read_text(_DESCRIPTION))
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self._description()["schema"])
+        schema = self.schema
         if not folders:
             return constant_table(self.spark, [], schema)
         rows = self.spark.read.schema(schema).option("basePath", self.location).parquet(*folders)
@@ -173,8 +201,12 @@ class PublishedTable:
         return Folder(self.spark, f"{self.beside('_superseded')}/{name}")
 
 
-def _described(schema: StructType, properties: dict[str, Any]) -> str:
+def _described(
+    schema: StructType, properties: dict[str, Any], buckets: Buckets | None = None
+) -> str:
     description = {"schema": schema.jsonValue(), "properties": properties}
+    if buckets:
+        description["buckets"] = asdict(buckets)
     return json.dumps(description, indent=2, default=str)
 
 
