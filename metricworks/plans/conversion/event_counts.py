@@ -66,13 +66,11 @@ class StoredCounts:
         except ChangedHistory as change:
             message = f"{self._counts.location} was not counted from this log; clean it again"
             raise ValueError(message) from change
-        if growth is None:
-            return materialize(user_counts(log.rows))
         if not growth.days:
             return self.read()
         return materialize(self._summary.with_changes(_gains(growth.rows)))
 
-    def _growth(self, log: GrowingLog) -> Growth | None:
+    def _growth(self, log: GrowingLog) -> Growth:
         included = self._counts.properties
         if "last_run" not in included:
             raise ChangedHistory("there is no record of its files")

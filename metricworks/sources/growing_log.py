@@ -12,10 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricworks.operators.joins import join_lookup
 from metricworks.sources.inputs import InputTable, Source
 from metricworks.sources.scratch import materialize, materialize_observed
 
-# No scan is given a longer list of file names than this. Reading the whole log needs no list.
+# More files than this are picked by the span of time in which they were written, not by name.
 _MOST_NAMED_FILES = 20_000
 _NO_DAY = -(2**31)
 
@@ -52,53 +53,72 @@ class GrowingLog:
         """Each ``file`` that has rows, with a ``stamp`` of its version and the ``days`` in it."""
         return self._record_of(self.rows)
 
-    def growth_since(self, record: DataFrame) -> Growth | None:
-        """What was added after ``record`` was taken; None if that is too much to list by name.
+    def growth_since(self, record: DataFrame) -> Growth:
+        """What was added after ``record`` was taken, however many files that is.
 
         Raises ``ChangedHistory`` if anything else has changed. Runs jobs when called.
         """
-        is_listed, is_known = F.isnotnull("listed"), F.isnotnull("days")
-        listing = self._listing().withColumn("listed", F.lit(True))
-        both = listing.join(record, ["file", "stamp"], "full")
-        added, found = materialize_observed(
-            both.where(~is_listed | ~is_known), gone=F.count_if(is_known)
+        is_new = F.isnull("days")
+        files, found = materialize_observed(
+            self._listing().join(record, ["file", "stamp"], "full"),
+            gone=F.count_if(F.isnull("modified")),
+            new=F.count_if(is_new),
         )
         if found["gone"]:
             raise ChangedHistory(f"{found['gone']} of its files have changed or gone")
-        if (new := _names(added)) is None or new and not self._location:
-            return None
-        if not new:
-            no_rows = self.rows.withColumn("is_new", F.lit(True)).limit(0)
-            return Growth(record.limit(0), no_rows, days=0, files_read=0)
-
-        file = F.col("_metadata.file_path")
-        more = materialize(self._record_of(self.rows.where(file.isin(new))))
-        days = [day for (day,) in more.select(F.explode("days")).distinct().collect()]
-        old = _names(record.where(F.arrays_overlap("days", F.lit(days).cast("array<int>"))))
-        if old is None:
-            return None
-        rows = self.rows.where(file.isin(new + old) & self._day.isin(days))
-        return Growth(more, rows.withColumn("is_new", file.isin(new)), len(days), len(new + old))
+        all_new = self.rows.withColumn("is_new", F.lit(True))
+        if not found["new"]:
+            return Growth(record.limit(0), all_new.limit(0), days=0, files_read=0)
+        if not self._location:
+            # Its one file is new only if the table was empty before.
+            more = materialize(self.record())
+            return Growth(more, all_new, len(_days(more)), files_read=1)
+
+        added = files.where(is_new)
+        scanned = self._record_of(self.rows.where(_may_be_among(added)))
+        more = materialize(scanned.join(added.select("file"), "file", "semi"))
+        days = _days(more)
+        is_needed = is_new | F.arrays_overlap("days", F.lit(days).cast("array<int>"))
+        needed, found = materialize_observed(
+            files.where(is_needed).select("file", "modified", is_new.alias("is_new"))
+        )
+        rows = self.rows.where(_may_be_among(needed) & self._day.isin(days)).select("*", _file())
+        flagged = join_lookup(rows, needed.drop("modified"), ["file"]).drop("file")
+        return Growth(more, flagged, len(days), found["rows"])
 
     def _listing(self) -> DataFrame:
         if not self._location:
-            return self.record().drop("days")
+            return self.record().select("file", "stamp", F.lit(0).alias("modified"))
         reader = self.rows.sparkSession.read.option("recursiveFileLookup", True)
-        return reader.load(self._location, "binaryFile").select(*_file_and_stamp())
+        return reader.load(self._location, "binaryFile").select(_file(), _stamp(), _modified())
 
     def _record_of(self, rows: DataFrame) -> DataFrame:
         days = F.collect_set(self._day).alias("days")
         if self._location:
-            return rows.groupBy(*_file_and_stamp()).agg(days)
+            return rows.groupBy(_file(), _stamp()).agg(days)
         checksum = F.xxhash64(F.sum(F.xxhash64(*rows.columns).cast("decimal(28,0)")))
         return rows.groupBy(F.lit("").alias("file")).agg(checksum.alias("stamp"), days)
 
 
-def _file_and_stamp() -> list[Column]:
-    stamp = F.xxhash64("_metadata.file_size", "_metadata.file_modification_time")
-    return [F.col("_metadata.file_path").alias("file"), stamp.alias("stamp")]
+def _file() -> Column:
+    return F.col("_metadata.file_path").alias("file")
+
+
+def _stamp() -> Column:
+    return F.xxhash64("_metadata.file_size", "_metadata.file_modification_time").alias("stamp")
+
+
+def _modified() -> Column:
+    return F.unix_micros("_metadata.file_modification_time").alias("modified")
+
+
+def _days(record: DataFrame) -> list[int]:
+    return [day for (day,) in record.select(F.explode("days")).distinct().collect()]
 
 
-def _names(files: DataFrame) -> list[str] | None:
+def _may_be_among(files: DataFrame) -> Column:
+    """A condition that keeps all of these files in a scan, and by which Spark skips others."""
     names = [name for (name,) in files.select("file").take(_MOST_NAMED_FILES + 1)]
-    return names if len(names) <= _MOST_NAMED_FILES else None
+    if len(names) <= _MOST_NAMED_FILES:
+        return _file().isin(names)
+    return _modified().between(*files.agg(F.min("modified"), F.max("modified")).first())

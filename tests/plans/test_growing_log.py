@@ -81,20 +81,35 @@ def test_a_run_that_stops_before_its_counts_has_counted_nothing(deliver, refresh
     assert refresh(events_of(1) + events_of(2))["files_read"] == 1
 
 
-def test_a_rewritten_file_or_a_flood_of_new_ones_brings_a_recount(deliver, refresh):
+def test_a_rewritten_file_brings_a_recount(deliver, refresh):
     deliver("a", events_of(1))
     refresh(events_of(1))
     deliver("a", rows := events_of(1)[:70])
     assert refresh(rows)["counted"] == "whole log"
-    deliver("b", events_of(2))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_flood_of_new_files_still_leaves_the_earlier_ones_closed(deliver, refresh):
+    def deliver_at(second, rows):
+        os.utime(file := deliver(f"at {second}", rows), (second, second))
+        return file
+
+    first, second, third, fourth = map(events_of, (1, 2, 3, 4))
+    oldest, *_ = deliver_at(100, first), deliver_at(200, second), deliver_at(300, third)
+    refresh(first + second + third)
+    make_unreadable(oldest)
+    # A copied file may keep its time, so that a counted file lies between two new ones.
+    deliver_at(250, second[:30])
+    deliver_at(400, fourth)
     with patch.object(growing_log, "_MOST_NAMED_FILES", 0):
-        assert refresh(rows + events_of(2))["counted"] == "whole log"
+        report = refresh(first + second + third + second[:30] + fourth)
+    assert (report["counted"], report["days_read"], report["files_read"]) == ("new files", 2, 3)
 
 
 def test_a_table_without_files_is_recounted_only_when_it_changes(spark, refresh):
-    tables = [events_of(1), events_of(1)[::-1], events_of(2)]
+    tables = [[], events_of(1), events_of(1)[::-1], events_of(2)]
     counted = [refresh(rows, source(spark, {AB_EVENTS: rows}))["counted"] for rows in tables]
-    assert counted == ["whole log", "new files", "whole log"]
+    assert counted == ["whole log", "new files", "new files", "whole log"]
 
 
 def test_other_jobs_add_the_newest_files_to_the_stored_counts(
