@@ -20,7 +20,7 @@ from metricworks.operators.column_types import (
 from metricworks.operators.reshape import union_all
 from metricworks.operators.table_profile import column_extents
 from metricworks.session import side_by_side
-from metricworks.sources.csv_files import read_csv_text
+from metricworks.sources.csv_files import header_separator, read_csv_text
 from metricworks.sources.csv_records import RECORD_MB
 from metricworks.sources.inputs import Source, read_table
 from metricworks.sources.outputs import JobOutput
@@ -38,6 +38,7 @@ def csv_inferred_ingest(
     *,
     tables: Sequence[str] = (),
     markers: Sequence[str] = MARKERS,
+    separator: str | None = None,
     multiline: bool = True,
     record_mb: int = RECORD_MB,
 ) -> DataFrame:
@@ -49,11 +50,13 @@ def csv_inferred_ingest(
     A column is a bigint, a double, a date or a zone-less time if every field in every file is, not
     counting empty fields and ``markers``, and otherwise a string. Empty fields become null, and so
     do markers outside strings, which ``lost_count`` counts. Blank and repeated names are numbered.
+    Unless a ``separator`` is given, each folder's header shows it: comma, semicolon, tab or bar.
     """
     out = JobOutput(spark, output)
 
     def load(table: str, folder: str) -> tuple[DataFrame, dict]:
-        text = read_csv_text(spark, folder, multiline=multiline, record_mb=record_mb)
+        layout = {"multiline": multiline, "separator": separator or header_separator(spark, folder)}
+        text = read_csv_text(spark, folder, record_mb=record_mb, **layout)
         text = text.toDF(*distinct_names(text.columns))
         types = infer_text_types(text, markers)
         loaded = out.publish(table, with_text_types(text, types, markers))

@@ -34,6 +34,8 @@ from metricworks.sources.file_chunks import CHUNK_KEY, in_file_order, read_lines
 from metricworks.sources.scratch import materialize
 
 _CSV = "*.[cC][sS][vV]"
+# The separators that exports commonly have, the likeliest first.
+_SEPARATORS = ",;\t|"
 
 
 def read_csv_text(
@@ -42,6 +44,7 @@ def read_csv_text(
     header: Sequence[str] | None = None,
     multiline: bool = True,
     record_mb: int = RECORD_MB,
+    separator: str = ",",
 ) -> DataFrame:
     """Every field of the folder's UTF-8 CSV files as text, in columns named as the header is.
 
@@ -51,32 +54,53 @@ def read_csv_text(
 
     The files' chunks are stored when this is called, so the result is cheap to read twice. Turn
     ``multiline`` off for files that are known to hold one record per line, and Spark parses them
-    itself without that copy.
+    itself without that copy. ``separator`` is one ASCII character; see ``header_separator``.
     """
+    if len(separator) != 1 or not separator.isascii() or separator in '"\\\r\n\0':
+        raise ValueError(f"{separator!r} cannot separate fields")
     files = DeliveredFiles.of(spark, folder, _CSV)
     if not multiline:
-        first_lines = read_lines(files).where("split = 0 AND length(line) > 0")
-        header = header or _first_record(first_lines.select("line"), folder)
+        header = header or _first_record(_first_lines(files), folder, separator)
         schema = StructType([StructField(name, StringType()) for name in header])
-        return files.reader.csv(
+        return files.reader.option("sep", separator).csv(
             files.paths, schema, header=True, enforceSchema=False, mode="FAILFAST", escape='"'
         )
-    runs = _runs_of_records(read_lines(files), record_mb)
-    header = list(header or _first_record(runs.where("has_header").select("content"), folder))
-    return runs.mapInArrow(partial(parse_chunks, header=header), fields_ddl(header)).toDF(*header)
+    runs = _runs_of_records(read_lines(files), record_mb, separator)
+    headed = runs.where("has_header").select("content")
+    header = list(header or _first_record(headed, folder, separator))
+    parse = partial(parse_chunks, header=header, separator=separator)
+    return runs.mapInArrow(parse, fields_ddl(header)).toDF(*header)
 
 
-def _first_record(contents: DataFrame, folder: str) -> list[str]:
+def header_separator(spark: SparkSession, folder: str) -> str:
+    """The first of comma, semicolon, tab and bar that a header's first line has outside quotes.
+
+    Without any, it is the comma. One file decides, because loading refuses every file whose header
+    then reads differently.
+    """
+    lines = _first_lines(DeliveredFiles.of(spark, folder, _CSV)).take(1)
+    unquoted = b"".join(part for (line,) in lines for part in line.split(b'"')[::2])
+    return next((mark for mark in _SEPARATORS if mark.encode() in unquoted), ",")
+
+
+def _first_lines(files: DeliveredFiles) -> DataFrame:
+    is_empty = F.col("line").isin(b"", b"\r")
+    return read_lines(files).where((F.col("split") == 0) & ~is_empty).select("line")
+
+
+def _first_record(contents: DataFrame, folder: str, separator: str) -> list[str]:
     for (content,) in contents.take(1):
-        for fields in filter(None, csv.reader(io.StringIO(content.decode(errors="replace"), ""))):
+        text = io.StringIO(content.decode(errors="replace"), "")
+        for fields in filter(None, csv.reader(text, delimiter=separator)):
             return fields
     raise FileNotFoundError(f"{folder} holds no CSV file with a header")
 
 
-def _runs_of_records(lines: DataFrame, record_mb: int) -> DataFrame:
+def _runs_of_records(lines: DataFrame, record_mb: int, separator: str) -> DataFrame:
     """Rows of ``file``, ``has_header`` and ``content`` that hold each record once and whole."""
     schema, scanned = StructType.fromDDL(SCANNED_CHUNKS_DDL), Observation()
-    chunks = lines.mapInArrow(partial(scan_chunks, schema=to_arrow_schema(schema)), schema)
+    scan = partial(scan_chunks, schema=to_arrow_schema(schema), separator=separator)
+    chunks = lines.mapInArrow(scan, schema)
     left_open = F.count_if(F.col("last_end") < F.col("size")).alias("left_open")
     chunks = materialize(chunks.observe(scanned, left_open), large_rows=True)
     if not scanned.get["left_open"]:

@@ -32,8 +32,8 @@ SCANNED_CHUNKS_DDL = f"""
 """
 
 # A quote opens a field only at its start; elsewhere it is an ordinary character.
-_QUOTED, _BARE = r'"(?:[^"]|"")*', r'(?:[^",\r][^,\r]*)?'
-_ENDS_IN_QUOTES = rf'^(?:(?:{_QUOTED}")?{_BARE}[,\r])*{_QUOTED}$'
+_QUOTED, _BARE = r'"(?:[^"]|"")*', r'(?:[^"{separator}\r][^{separator}\r]*)?'
+_ENDS_IN_QUOTES = rf'^(?:(?:{_QUOTED}")?{_BARE}[{{separator}}\r])*{_QUOTED}$'
 
 
 def fields_ddl(header: list[str]) -> str:
@@ -42,7 +42,11 @@ def fields_ddl(header: list[str]) -> str:
 
 
 def read_records(
-    text: BinaryIO | pa.Buffer, header: list[str], block_bytes: int, has_header: bool = True
+    text: BinaryIO | pa.Buffer,
+    header: list[str],
+    block_bytes: int,
+    has_header: bool = True,
+    separator: str = ",",
 ) -> Iterator[pa.RecordBatch]:
     """The fields of a UTF-8 stream as text, read in blocks that must each hold a whole record.
 
@@ -52,7 +56,7 @@ def read_records(
     records = arrow_csv.open_csv(
         text if isinstance(text, pa.Buffer) else _WholeLineEnds(text),
         arrow_csv.ReadOptions(block_size=block_bytes, use_threads=False, column_names=names),
-        arrow_csv.ParseOptions(newlines_in_values=True),
+        arrow_csv.ParseOptions(delimiter=separator, newlines_in_values=True),
         arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string())),
     )
     for batch in records:
@@ -63,26 +67,31 @@ def read_records(
         yield batch
 
 
-def parse_chunks(batches: Iterator[pa.RecordBatch], header: list[str]) -> Iterator[pa.RecordBatch]:
+def parse_chunks(
+    batches: Iterator[pa.RecordBatch], header: list[str], separator: str
+) -> Iterator[pa.RecordBatch]:
     """The records in rows of ``file``, ``has_header`` and ``content``, a run of whole records."""
     for rows in batches:
         for file, has_header, content in zip(rows["file"], rows["has_header"], rows["content"]):
             # After an empty line, a field that starts like a byte order mark is not taken for one.
             text = pa.py_buffer(b"\n" + content.as_py())
             try:
-                yield from read_records(text, header, len(text), has_header.as_py())
+                yield from read_records(text, header, len(text), has_header.as_py(), separator)
             except ValueError as error:
                 raise ValueError(f"cannot load {unquote(file.as_py())}: {error}") from error
 
 
-def scan_chunks(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def scan_chunks(
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema, separator: str
+) -> Iterator[pa.RecordBatch]:
     """Turn a task's lines into rows of ``SCANNED_CHUNKS_DDL``, whose Arrow form is ``schema``."""
     begun = set()
     for chunk, lines in chunks_of(batches):
         is_first = chunk["split"] == 0 and chunk["file"] not in begun
         if has_header := is_first and bool(chunk["content"].strip(b"\r\n")):
             begun.add(chunk["file"])
-        outside, inside = record_ends(lines) if b'"' in chunk["content"] else ([chunk["size"]], [])
+        has_quotes = b'"' in chunk["content"]
+        outside, inside = record_ends(lines, separator) if has_quotes else ([chunk["size"]], [])
         found = {
             "has_header": has_header,
             "last_end": max(outside, default=0),
@@ -92,15 +101,16 @@ def scan_chunks(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterato
         yield pa.RecordBatch.from_pylist([chunk | found], schema)
 
 
-def record_ends(lines: pa.Array) -> tuple[list[int], list[int]]:
+def record_ends(lines: pa.Array, separator: str = ",") -> tuple[list[int], list[int]]:
     """The offsets at which records end if the lines start outside quotes, and if inside them.
 
     A line either settles the state whatever it was, or keeps it, or flips it. The state after any
     line therefore follows from the last line that settled it and the flips since.
     """
     reopened = pc.binary_join_element_wise(b'"', lines, b"")
+    ends_in_quotes = _ENDS_IN_QUOTES.format(separator=rf"\x{ord(separator):02x}")
     from_outside, from_inside = (
-        pc.match_substring_regex(own, _ENDS_IN_QUOTES).to_numpy(zero_copy_only=False)
+        pc.match_substring_regex(own, ends_in_quotes).to_numpy(zero_copy_only=False)
         for own in (lines, reopened)
     )
     flipped = np.logical_xor.accumulate(from_outside & ~from_inside)

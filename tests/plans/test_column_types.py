@@ -136,3 +136,12 @@ def test_narrowing_against_trying_every_type(spark, request, tables):
                 extremes = float(values.min()), float(values.max())
                 expected.append((table, name, *types, *counts, *extremes))
     assert_same_rows(table_numeric_narrowing(spark, folder).collect(), expected)
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_an_export_with_semicolons_needs_no_declaration(spark, tmp_path, out, multiline):
+    (folder := tmp_path / "refunds").mkdir()
+    (folder / "a.csv").write_text('n;reason\n1;late, broken\n2;"lost; found"\n')
+    csv_inferred_ingest(spark, str(folder), out.location, multiline=multiline)
+    loaded = out.table("refunds").read()
+    assert_same_rows(loaded.collect(), [(1, "late, broken"), (2, "lost; found")])

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from metricworks.session import overridden
-from metricworks.sources.csv_files import read_csv_text
+from metricworks.sources.csv_files import header_separator, read_csv_text
 from metricworks.sources.csv_records import record_ends
 from tests.comparison import assert_same_rows
 
@@ -89,3 +89,33 @@ def test_chunks_of_nothing_but_empty_lines_hold_neither_header_nor_records(spark
     with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
         rows = read_csv_text(spark, str(tmp_path))
     assert [row.asDict() for row in rows.collect()] == [{"a": "1", "b": "\n\n"}]
+
+
+@pytest.mark.parametrize("separator", [";", "\t", "^"])
+def test_a_file_with_another_separator_is_split_inside_quotes_too(spark, tmp_path, separator):
+    chance = random.Random(separator)
+    # After a comma that separates nothing, a quote opens nothing either.
+    fields = [*(field.replace(",", separator) for field in FIELDS), '1,"5']
+    lines = [separator.join(chance.choices(fields, k=2)) for _ in range(40)]
+    text = "\r\n".join([f"a{separator}b", *lines])
+    (tmp_path / "export.csv").write_bytes(text.encode())
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
+        rows = read_csv_text(spark, str(tmp_path), separator=separator)
+    header, *expected = csv.reader(io.StringIO(text, newline=""), delimiter=separator)
+    assert rows.columns == header
+    assert_same_rows(rows.collect(), expected)
+
+
+@pytest.mark.parametrize(
+    "header, separator",
+    [('\r\n"price, net";n', ";"), ("a|b\tc", "\t"), ("a;b;c,d", ","), ("a|b", "|"), ('"a;b"', ",")],
+)
+def test_the_header_shows_the_separator(spark, tmp_path, header, separator):
+    (tmp_path / "a.csv").write_text(f"{header}\n1,5;2\n", newline="")
+    assert header_separator(spark, str(tmp_path)) == separator
+
+
+@pytest.mark.parametrize("separator", ["", ";;", '"', "\n", "§"])
+def test_an_unusable_separator_is_refused(spark, tmp_path, separator):
+    with pytest.raises(ValueError, match="cannot separate"):
+        read_csv_text(spark, str(tmp_path), separator=separator)
