@@ -6,6 +6,12 @@ block. A round measures each distinct subvector against the centroids once, and
 is the sum of the entries that its codes pick. Nothing is approximated and no vector is shuffled.
 """
 
-from metricworks.llm.clustering.kmeans import Clustering, cluster_vectors, quantised
+from metricworks.llm.clustering.kmeans import (
+    Clustering,
+    assign_vectors,
+    cluster_vectors,
+    quantised,
+    refine_clusters,
+)
 
-__all__ = ["Clustering", "cluster_vectors", "quantised"]
+__all__ = ["Clustering", "assign_vectors", "cluster_vectors", "quantised", "refine_clusters"]

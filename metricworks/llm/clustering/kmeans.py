@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,6 +16,8 @@ from metricworks.llm.clustering import pages
 from metricworks.sources.constants import constant_table
 from metricworks.sources.scratch import materialize
 
+Centroids = Sequence[Sequence[int]]
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -60,16 +63,23 @@ def cluster_vectors(
     """
     if clusters < 1 or rounds < 0 or block_width < 1:
         raise ValueError("need at least one cluster, a positive block width and no negative rounds")
-    rows = vectors.where(F.isnotnull("vector")).select(
-        F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>")
-    )
-    centroids = _first_centroids(rows, clusters, seed)
+    centroids = _first_centroids(_rows(vectors), clusters, seed)
     if not centroids.size:
         schema = StructType.fromDDL(pages.ASSIGNMENTS_DDL)
-        return Clustering([], [], [], constant_table(rows.sparkSession, [], schema))
+        return Clustering([], [], [], constant_table(vectors.sparkSession, [], schema))
+    return refine_clusters(vectors, centroids, rounds, block_width=block_width)
 
-    encode = partial(pages.encode_pages, dimensions=centroids.shape[1], width=block_width)
-    stored = materialize(rows.mapInArrow(encode, pages.PAGES_DDL), large_rows=True)
+
+def refine_clusters(
+    vectors: DataFrame, start: Centroids, rounds: int, *, block_width: int = 2
+) -> Clustering:
+    """Run the rounds of ``cluster_vectors`` from given centroids, such as an earlier run's.
+
+    Clusters keep their numbers, so labels stay comparable as a corpus grows, and two runs in a row
+    equal one run of all their rounds. Rows are treated as there; an empty table moves no centroid.
+    """
+    centroids = _as_matrix(start)
+    stored = materialize(_paged(vectors, centroids, block_width), large_rows=True)
     sizes, inertias, sums = _totals(stored, centroids)
     for _ in range(rounds):
         means = (sums // np.maximum(sizes, 1)[:, None]).astype(np.int64)
@@ -79,11 +89,42 @@ def cluster_vectors(
         centroids = moved
         sizes, inertias, sums = _totals(stored, centroids)
 
-    assign = partial(pages.assign_pages, centroids=centroids)
-    assignments = stored.mapInArrow(assign, pages.ASSIGNMENTS_DDL)
+    assignments = _assigned(stored, centroids)
     return Clustering(centroids.tolist(), sizes.tolist(), inertias.tolist(), assignments)
 
 
+def assign_vectors(vectors: DataFrame, centroids: Centroids, *, block_width: int = 2) -> DataFrame:
+    """Each vector's ``vec_id``, nearest ``cluster`` and squared ``distance``, by fixed centroids.
+
+    This is one lazy pass that stores and shuffles nothing, so ``vectors`` may also be a stream.
+    Ties, nulls, repeated rows and other columns are treated as in ``cluster_vectors``.
+    """
+    matrix = _as_matrix(centroids)
+    return _assigned(_paged(vectors, matrix, block_width), matrix)
+
+
+def _rows(vectors: DataFrame) -> DataFrame:
+    return vectors.where(F.isnotnull("vector")).select(
+        F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>")
+    )
+
+
+def _as_matrix(centroids: Centroids) -> np.ndarray:
+    matrix = np.array(centroids)
+    if matrix.ndim != 2 or not matrix.size or not np.can_cast(matrix.dtype, np.int64):
+        raise ValueError("need at least one centroid, and whole numbers as components")
+    return matrix.astype(np.int64)
+
+
+def _paged(vectors: DataFrame, centroids: np.ndarray, block_width: int) -> DataFrame:
+    encode = partial(pages.encode_pages, dimensions=centroids.shape[1], width=block_width)
+    return _rows(vectors).mapInArrow(encode, pages.PAGES_DDL)
+
+
+def _assigned(paged: DataFrame, centroids: np.ndarray) -> DataFrame:
+    return paged.mapInArrow(partial(pages.assign_pages, centroids=centroids), pages.ASSIGNMENTS_DDL)
+
+
 def _first_centroids(rows: DataFrame, clusters: int, seed: int) -> np.ndarray:
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
     drawn = rows.select(draw.alias("draw"), "vector").orderBy(F.asc_nulls_last("draw"), "vector")

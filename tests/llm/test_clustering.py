@@ -9,7 +9,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from metricworks.llm.clustering import cluster_vectors, pages, quantised
+from metricworks.llm.clustering import (
+    assign_vectors,
+    cluster_vectors,
+    pages,
+    quantised,
+    refine_clusters,
+)
 from metricworks.llm.queries import embedding_clusters
 from tests.comparison import assert_same_rows
 from tests.frames import frame, physical_plan
@@ -86,3 +92,36 @@ def test_distances_never_wrap_around():
     page = pages.Page.encode(np.array([[0, 0], [2**32, 0]]), 2)
     with pytest.raises(OverflowError, match="scale them down"):
         page.nearest(np.zeros((1, 2), np.int64))
+
+
+def test_a_run_that_goes_on_from_another_equals_one_long_run(spark):
+    rows = list(enumerate(np.random.default_rng(4).integers(-9, 9, (300, 5)).tolist()))
+    begun = cluster_vectors(frame(spark, DDL, rows), clusters=6, rounds=1)
+    found = refine_clusters(frame(spark, DDL, rows), begun.centroids, rounds=2)
+    centroids, assignments = brute_force(rows, 6, 3)
+    assert found.centroids == centroids != begun.centroids
+    assert_same_rows(found.assignments.collect(), assignments)
+
+    unmoved = refine_clusters(frame(spark, DDL, []), centroids, rounds=2)
+    assert (unmoved.centroids, unmoved.sizes) == (centroids, [0] * 6)
+
+
+def test_new_vectors_are_labelled_without_a_shuffle_and_in_a_stream(spark, tmp_path):
+    centroids = [[2, 0, 0], [0, 0, 0], [0, 0, 0]]
+    rows = [(1, [1, 0, 0]), (1, [1, 0, 0]), (None, [-3, 4, 1]), (2, None)]
+    expected = [(vec_id, *nearest(vector, centroids)) for vec_id, vector in rows if vector]
+    frame(spark, DDL, rows).write.parquet(arrived := str(tmp_path / "arrived"))
+    labelled = assign_vectors(spark.read.parquet(arrived), centroids)
+    assert "Exchange" not in physical_plan(labelled)
+    assert_same_rows(labelled.collect(), expected)
+
+    stream = assign_vectors(spark.readStream.schema(DDL).parquet(arrived), centroids)
+    writer = stream.writeStream.option("checkpointLocation", str(tmp_path / "progress"))
+    writer.trigger(availableNow=True).start(str(tmp_path / "labelled")).awaitTermination()
+    assert_same_rows(spark.read.parquet(str(tmp_path / "labelled")).collect(), expected)
+
+
+@pytest.mark.parametrize("centroids", [[], [[]], [1, 2], [[0.5, 1]]])
+def test_unusable_centroids_are_refused(spark, centroids):
+    with pytest.raises(ValueError, match="centroid"):
+        assign_vectors(frame(spark, DDL, []), centroids)
