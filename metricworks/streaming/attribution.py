@@ -15,6 +15,7 @@ from metricworks.operators.reshape import union_all
 from metricworks.plans.conversion.events import REGISTRATION
 from metricworks.plans.conversion.readout import GOAL, WINDOW_DAYS, after_registration
 from metricworks.sources.inputs import Source
+from metricworks.sources.keyed import KeyedSummary
 from metricworks.sources.outputs import JobOutput
 from metricworks.sources.published import PublishedTable
 from metricworks.sources.schemas import AB_EVENTS, AB_PARTICIPANTS
@@ -48,7 +49,7 @@ def stream_conversion_attribution(
     Every participant has a small keyed state, so a batch reads only its own users' history. It
     appends the statuses that it changes to ``conversion_changes``. They are folded into
     ``conversion_status``, one row per user, every ``refresh_batches`` batches and at the end of a
-    run; ``current_status`` includes those in between.
+    run, which shuffles only the changes; ``current_status`` includes those in between.
 
     A purchase that precedes every known registration waits in the state, because an earlier
     registration may still arrive. If a user has more than ``purchases_in_state`` of them, they wait
@@ -75,7 +76,10 @@ def stream_conversion_attribution(
 def current_status(spark: SparkSession, output: str) -> DataFrame:
     """Each participant's latest status, while the stream that writes ``output`` is running."""
     out = JobOutput(spark, output)
-    return _latest(_versions(out.table("conversion_status"), out.table("conversion_changes")))
+    status = out.table("conversion_status")
+    return _by_user(status).with_changes(
+        _unfolded(status, out.table("conversion_changes")).drop("batch_id")
+    )
 
 
 def _enrolled_users(out: JobOutput, source: Source) -> PublishedTable:
@@ -151,9 +155,10 @@ class _StatusKeeper:
 
     def refresh(self) -> None:
         """Fold the changes into the table of one row per user."""
-        (last,) = _unfolded(self.status, self.changes).agg(F.max("batch_id")).first()
+        unfolded = _unfolded(self.status, self.changes)
+        (last,) = unfolded.agg(F.max("batch_id")).first()
         if last is not None:
-            self.status.replace(_latest(_versions(self.status, self.changes)), **{FOLDED: last})
+            _by_user(self.status).merge(unfolded.drop("batch_id"), **{FOLDED: last})
 
     def _settle_spilled(self, news: DataFrame, moved_to: list[date]) -> DataFrame:
         """Store the spilled purchases that may matter, and return the conversions among them."""
@@ -184,8 +189,8 @@ def _unfolded(status: PublishedTable, changes: PublishedTable) -> DataFrame:
     return changes.read().where(F.col("batch_id") >= status.properties.get(FOLDED, 0))
 
 
-def _versions(status: PublishedTable, changes: PublishedTable) -> DataFrame:
-    return union_all([status.read(), _unfolded(status, changes).drop("batch_id")])
+def _by_user(status: PublishedTable) -> KeyedSummary:
+    return KeyedSummary(status, ["user_id"], _latest)
 
 
 def _latest(versions: DataFrame) -> DataFrame:
