@@ -46,7 +46,8 @@ def stream_conversion_attribution(
 ) -> DataFrame:
     """Keep ``conversion_status`` current: each participant's registration and first purchase.
 
-    Every participant has a small keyed state, so a batch reads only its own users' history. It
+    Every participant has a small keyed state, stored in a shard with those of about a hundred
+    others, so a batch reads only its own users' shards, however many participants there are. It
     appends the statuses that it changes to ``conversion_changes``. They are folded into
     ``conversion_status``, one row per user, every ``refresh_batches`` batches and at the end of a
     run, which shuffles only the changes; ``current_status`` includes those in between.
@@ -57,17 +58,19 @@ def stream_conversion_attribution(
     Enrolments are fixed at the first start, from ``participants_source`` or else ``source``.
     """
     out, window = JobOutput(spark, output), after_registration(days)
+    enrolled = _enrolled_users(out, participants_source or source)
+    shards = window_state.shard_count(enrolled.read().count())
+    settings = {"days": window.days, "shards": shards}
     keeper = _StatusKeeper(
-        out.table("conversion_status").create_if_absent(_STATUS_DDL, days=window.days),
+        out.table("conversion_status").create_if_absent(_STATUS_DDL, **settings),
         out.table("conversion_changes").create_if_absent(f"{_STATUS_DDL}, batch_id bigint"),
         out.table("early_purchases").create_if_absent(_PURCHASE_DDL),
         window.days,
         refresh_batches,
     )
-    enrolled = _enrolled_users(out, participants_source or source)
     signals = _signals(AB_EVENTS.read_stream(spark, source, files_per_batch), enrolled)
     length = timedelta(window.days) // timedelta.resolution
-    news = _tracked(signals, window_state.WindowTracker(length, purchases_in_state))
+    news = _tracked(signals, window_state.WindowTracker(length, purchases_in_state), shards)
     run_batches(news, keeper.apply, keeper.status, every_seconds, state_partitions)
     keeper.refresh()
     return keeper.status.read()
@@ -102,13 +105,14 @@ def _signals(events: DataFrame, enrolled: PublishedTable) -> DataFrame:
     return signals.union(enrolments.select("user_id", F.lit(window_state.ENROLMENT), F.lit(0)))
 
 
-def _tracked(signals: DataFrame, tracker: window_state.WindowTracker) -> DataFrame:
+def _tracked(signals: DataFrame, tracker: window_state.WindowTracker, shards: int) -> DataFrame:
     def time(moment: str) -> Column:
         return from_microseconds(F.nullif(moment, F.lit(window_state.NEVER)))
 
     return (
         signals.mapInArrow(tracker.condense, window_state.SIGNALS_DDL)
-        .groupBy("user_id", "lane")
+        .withColumn("shard", F.pmod(F.xxhash64("user_id"), F.lit(shards)))
+        .groupBy("shard", "lane")
         .applyInPandasWithState(
             tracker.update,
             window_state.NEWS_DDL,

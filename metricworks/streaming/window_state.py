@@ -3,12 +3,18 @@
 A window opens at the user's earliest opening event, so it can only move earlier. The goals that may
 still matter are those before the opening and the first one after it, and the state holds just
 these. A user who has too many of them spills: the goals leave the stream for the caller to store.
+
+Handing a state entry to Python costs milliseconds, and updating a user costs microseconds. Users
+therefore share entries: a hash deals them to shards, whose number grows with the enrolled users so
+that their size does not.
 """
 
 from __future__ import annotations
 
 import bisect
+import math
 import sys
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -27,8 +33,17 @@ ENROLMENT, OPENING, GOAL, _BYPASS = range(4)
 # Moments are microseconds, and this one stands for none.
 NEVER = 2**63 - 1
 
+USERS_PER_SHARD = 128
+# Even with few enrolled users, the signals of all the others must spread over the tasks.
+_LEAST_SHARDS = 256
+
 SIGNALS_DDL = "user_id string, kind int, moment bigint, lane int"
-STATE_DDL = "opened bigint, goals array<bigint>, has_spilled boolean"
+# Each array has one element per user of the shard.
+STATE_DDL = """
+    user_id array<string>, opened array<bigint>, goals array<array<bigint>>,
+    has_spilled array<boolean>
+"""
+_NO_EVENTS = (NEVER, [], False)
 # A row is either a user's status or, if it has a moment in ``spilled``, one spilled goal.
 NEWS_DDL = """
     user_id string, opened bigint, reached bigint, is_changed boolean, looks_back boolean,
@@ -37,6 +52,11 @@ NEWS_DDL = """
 _NEWS_COLUMNS = pd.Index(column.split()[0] for column in NEWS_DDL.split(","))
 
 
+def shard_count(enrolled_users: int) -> int:
+    """How many shards hold so many users, with at most ``USERS_PER_SHARD`` each on average."""
+    return max(math.ceil(enrolled_users / USERS_PER_SHARD), _LEAST_SHARDS)
+
+
 @dataclass(frozen=True)
 class WindowTracker:
     """Windows of ``length`` microseconds, with at most ``most_goals`` goals in a user's state."""
@@ -67,37 +87,51 @@ class WindowTracker:
             yield _signals(coded.dictionary.filter(is_busy), _BYPASS, 0, 0)
 
     def update(
-        self, key: tuple[str, int], frames: Iterable[pd.DataFrame], state: GroupState
+        self, key: tuple[int, int], frames: Iterable[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        """Fold one user's signals into their state, and emit rows of ``NEWS_DDL``.
+        """Fold one shard's signals into its users' states, and emit rows of ``NEWS_DDL``.
 
         Only enrolled users have a state. A status is emitted if it changed or if goals spilled.
         It ``looks_back`` if the window has moved, and goals that spilled earlier may now be in it.
         """
-        user, lane = key
+        _, lane = key
         if lane:
-            yield from (_spilled(user, frame["moment"].tolist()) for frame in frames)
+            yield from (_spilled(_rows(frame, "user_id", "moment")) for frame in frames)
             return
 
-        opened, goals, had_spilled = state.get if state.exists else (NEVER, [], False)
-        before, seen = self._status(opened, goals), set()
+        stored = {row[0]: row[1:] for row in zip(*state.get)} if state.exists else {}
+        windows, spilling = {}, set()
         for frame in frames:
-            signals = list(zip(frame["kind"].tolist(), frame["moment"].tolist()))
-            seen.update(kind for kind, _ in signals)
-            opened = min([opened, *(moment for kind, moment in signals if kind == OPENING)])
-            goals = sorted({*goals, *(moment for kind, moment in signals if kind == GOAL)})
-            del goals[bisect.bisect_left(goals, opened) + 1 :]
-            if len(goals) > self.most_goals:
-                yield _spilled(user, goals)
-                goals = []
-                seen.add(_BYPASS)
-
-        if state.exists or ENROLMENT in seen:
-            state.update((opened, goals, had_spilled or _BYPASS in seen))
-            after = self._status(opened, goals)
-            if after != before or _BYPASS in seen:
-                looks_back = had_spilled and opened < before[0]
-                yield _news([(user, *after, after < before, looks_back, NEVER)])
+            spilled = []
+            for user, moments in _moments_by_user(frame).items():
+                if moments[ENROLMENT]:
+                    stored.setdefault(user, _NO_EVENTS)
+                if moments[_BYPASS]:
+                    spilling.add(user)
+                opened, goals = windows.get(user) or stored.get(user, _NO_EVENTS)[:2]
+                opened = min([opened, *moments[OPENING]])
+                goals = sorted({*goals, *moments[GOAL]})
+                del goals[bisect.bisect_left(goals, opened) + 1 :]
+                if len(goals) > self.most_goals:
+                    spilled += [(user, goal) for goal in goals]
+                    goals = []
+                    spilling.add(user)
+                windows[user] = opened, goals
+            if spilled:
+                yield _spilled(spilled)
+
+        enrolled, statuses = [user for user in windows if user in stored], []
+        for user in enrolled:
+            opened, goals, had_spilled = stored[user]
+            before, after = self._status(opened, goals), self._status(*windows[user])
+            stored[user] = (*windows[user], had_spilled or user in spilling)
+            if after != before or user in spilling:
+                looks_back = had_spilled and after[0] < opened
+                statuses.append((user, *after, after < before, looks_back, NEVER))
+        if enrolled:
+            state.update((list(stored), *map(list, zip(*stored.values()))))
+        if statuses:
+            yield _news(statuses)
 
     def _status(self, opened: int, goals: list[int]) -> tuple[int, int]:
         inside = (goal for goal in goals if opened <= goal <= opened + self.length)
@@ -110,8 +144,20 @@ def _signals(users: pa.Array, *columns: np.ndarray | int) -> pa.RecordBatch:
     return pa.record_batch(arrays, ["user_id", "kind", "moment", "lane"])
 
 
-def _spilled(user: str, goals: list[int]) -> pd.DataFrame:
-    return _news([(user, NEVER, NEVER, False, False, goal) for goal in goals])
+def _rows(frame: pd.DataFrame, *columns: str) -> Iterator[tuple]:
+    return zip(*(frame[name].tolist() for name in columns))
+
+
+def _moments_by_user(frame: pd.DataFrame) -> dict[str, tuple[list[int], ...]]:
+    """Each user's moments, as one list per kind of signal."""
+    moments = defaultdict(lambda: ([], [], [], []))
+    for user, kind, moment in _rows(frame, "user_id", "kind", "moment"):
+        moments[user][kind].append(moment)
+    return moments
+
+
+def _spilled(goals: Iterable[tuple[str, int]]) -> pd.DataFrame:
+    return _news([(user, NEVER, NEVER, False, False, goal) for user, goal in goals])
 
 
 def _news(rows: list[tuple]) -> pd.DataFrame:

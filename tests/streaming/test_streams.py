@@ -19,6 +19,7 @@ from metricworks.streaming.attribution import current_status, stream_conversion_
 from metricworks.streaming.delivery import stream_delivery_daily_metrics
 from metricworks.streaming.events import stream_event_dedup
 from metricworks.streaming.monitor import stream_experiment_monitor
+from metricworks.streaming.window_state import USERS_PER_SHARD, shard_count
 from tests.awkward_tables import awkward_rows
 from tests.comparison import assert_same_rows
 from tests.frames import write_parquet
@@ -42,10 +43,10 @@ def distinct_actions(rows):
     return {tuple(row.values()) for row in rows if row["event_name"] != "promo_end"}
 
 
-def conversion_statuses(rows):
+def conversion_statuses(rows, enrolled=ENROLLED):
     for (user,), events in grouped(rows, "user_id"):
         times = {kind: [e["event_dt"] for e in of] for (kind,), of in grouped(events, "event_name")}
-        if user in ENROLLED and "registration" in times:
+        if user in enrolled and "registration" in times:
             start = min(times["registration"])
             inside = [t for t in times.get("purchase", []) if start <= t <= start + timedelta(7)]
             yield user, start, min(inside, default=None), bool(inside)
@@ -251,6 +252,49 @@ def test_what_a_small_batch_reads_does_not_grow_with_the_history(spark, tmp_path
     assert not scanned
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_many_users_share_few_state_entries_and_keep_their_own_status(spark, tmp_path, monkeypatch):
+    chance, rows, reads, stop = random.Random(5), [], [], StreamingQuery.stop
+    users = ["", " ", "ann", "Ann", "ann ", "\U0001f600", *map(str, range(8000))]
+    enrolled = set(users[:5000])
+
+    def note_reads(query):
+        (state,) = query.lastProgress.stateOperators
+        reads.append(state.customMetrics["rocksdbGetCount"])
+        stop(query)
+
+    def events(user, kind, counts):
+        days = [chance.randint(1, 30) for _ in range(chance.choice(counts))]
+        event = {"user_id": user, "event_name": kind}
+        return [event | {"event_dt": datetime(2020, 12, day)} for day in days]
+
+    monkeypatch.setattr(StreamingQuery, "stop", note_reads)
+    names = [{"user_id": user} for user in enrolled]
+    write_parquet(tmp_path / "ab_participants.parquet", AB_PARTICIPANTS, names)
+    for number in range(3):
+        new = [row for user in users for row in events(user, "registration", [0, 1])]
+        new += [row for user in users for row in events(user, "purchase", [0, 0, 1, 2, 5])]
+        write_parquet(tmp_path / AB_EVENTS.name / f"{number}.parquet", AB_EVENTS, new)
+        rows += new
+        found = stream_conversion_attribution(
+            spark, str(tmp_path), str(tmp_path / "out"), purchases_in_state=2, state_partitions=2
+        )
+        assert_same_rows(found.collect(), conversion_statuses(rows, enrolled))
+    assert max(reads) < len(users) / 10
+
+
+@pytest.mark.parametrize("users", [0, 1, 10**5 + 1, 10**10])
+def test_state_entries_do_not_grow_with_the_enrolled_users(users):
+    assert users / shard_count(users) <= USERS_PER_SHARD
+
+
+def test_conversions_do_not_resume_from_a_state_of_another_layout(spark, arrivals, out):
+    (arrivals / AB_EVENTS.name).mkdir()
+    out.table("conversion_status").create_if_absent("user_id string", days=7)
+    with pytest.raises(ValueError, match="shards"):
+        stream_conversion_attribution(spark, str(arrivals), out.location)
+
+
 def test_a_late_session_corrects_the_audience_of_earlier_days(spark, arrivals, out):
     deliveries = [
         ([("ann", 3), ("bob", 2)], {2: 1, 3: 2}),
